@@ -16,12 +16,13 @@ def normal_address(text: str) -> str:
     dotted endings are not accepted.
     """
     groups = f"regexp_count({text}, '[^:]+')"
+    is_shortened = matches(text, f"{_GROUPS}::{_GROUPS}")
     filled_in = f"btrim(replace({text}, '::', concat(':', repeat('0:', 8 - {groups}))), ':')"
     return case(
         [
             (matches(text, rf"{_OCTET}(?:\.{_OCTET}){{3}}"), text),
             (matches(text, rf"{_GROUP}(?::{_GROUP}){{7}}"), _plain_groups(text)),
-            (f"{matches(text, f'{_GROUPS}::{_GROUPS}')} AND {groups} < 8", _plain_groups(filled_in)),
+            (f"{is_shortened} AND {groups} < 8", _plain_groups(filled_in)),
         ]
     )
 

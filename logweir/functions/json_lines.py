@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from logweir.functions.syntax import literal, matches
+from logweir.functions.syntax import identifier, literal, matches
 
 # The JSON types that a member can be required to have, as Spark names them in a variant.
 STRING = "STRING"
@@ -55,7 +55,7 @@ def _struct_of(paths: Iterable[list[str]]) -> str:
     for name, *rest in paths:
         children.setdefault(name, []).extend([rest] if rest else [])
     fields = (
-        f"`{name.replace('`', '``')}`: {_struct_of(nested) if nested else 'VARIANT'}"
+        f"{identifier(name)}: {_struct_of(nested) if nested else 'VARIANT'}"
         for name, nested in children.items()
     )
     return f"STRUCT<{', '.join(fields)}>"

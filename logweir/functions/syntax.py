@@ -31,6 +31,11 @@ def literal(value: object) -> str:
     raise TypeError(f"cannot write a {type(value).__name__} as a SQL constant")
 
 
+def identifier(*parts: str) -> str:
+    """A name, or a dotted one of several parts, whatever characters it holds."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The value of the first ``(condition, value)`` branch that holds."""
     whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)

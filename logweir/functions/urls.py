@@ -17,7 +17,8 @@ def url_path(url: str) -> str:
 def object_name(uri: str) -> str:
     """An object's uri without its leading ``gs://BUCKET/``, if anything follows that."""
     rest = f"substr({uri}, locate('/', {uri}, 6) + 1)"
-    return f"if(startswith({uri}, 'gs://') AND (NOT endswith({uri}, '/') OR {rest} <> ''), {rest}, {uri})"
+    has_rest = f"(NOT endswith({uri}, '/') OR {rest} <> '')"
+    return f"if(startswith({uri}, 'gs://') AND {has_rest}, {rest}, {uri})"
 
 
 def base_name(name: str) -> str:

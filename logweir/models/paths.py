@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import literal
-from logweir.operators.frames import extend, summarise
+from logweir.operators.frames import extend, join_back, summarise
 from logweir.session import checkpointed
 
-# A piece counts as variable once this many different ones occur in its place.
-MIN_VARIANTS = 8
-MIN_ROOT_VARIANTS = 50
+# A place in a path is variable if it takes this many forms. Forms that make up a large share of
+# its lines are spelled out all the same, so that cut-off lines do not blur a fixed piece.
+MIN_FORMS = 5
+MIN_FIXED_PERCENT = 5
 
 _ID = r"(?i)(?<![0-9a-z])(?=[a-f-]*[0-9])(?=[0-9-]*[a-f])[0-9a-f][0-9a-f-]{11,}(?![0-9a-z])"
 _NUMBER_OUTSIDE_EXTENSION = r"(?=[0-9])(?<![0-9]|\.[a-z]{1,4}|\.[a-z][0-9][a-z])[0-9]+"
@@ -19,36 +20,41 @@ _NUMBER_OUTSIDE_EXTENSION = r"(?=[0-9])(?<![0-9]|\.[a-z]{1,4}|\.[a-z][0-9][a-z])
 def path_templates(requests: DataFrame) -> DataFrame:
     """Per ``host``, the templates of its ``path`` values, with their lines and an example.
 
-    Within a piece between slashes, numbers become ``{n}`` and long hexadecimal ids ``{id}``. A
-    piece that still takes many forms under the same first folder, such as a title, becomes ``{*}``;
-    all hosts add to that evidence. The first folder usually names a product, so it stays as it is
-    unless a host has very many.
+    Below the first folder, which usually names a product, numbers become ``{n}`` and long
+    hexadecimal ids ``{id}``. The rare forms of a piece that still takes many, such as a title,
+    become ``{*}``. First folders are judged per host, and deeper pieces per first folder with the
+    evidence of all hosts.
     """
     shapes = checkpointed(_shapes(requests))
-    hosts = summarise(shapes, ["host"], roots="count(DISTINCT root)", host_lines="sum(line_count)")
-    rooted = shapes.join(hosts, "host").selectExpr(
-        "* EXCEPT (root)", f"if(roots >= {MIN_ROOT_VARIANTS}, '{{*}}', root) AS root"
+    roots = _fixed_forms(shapes.withColumnRenamed("root", "piece"), ["host"])
+    rooted = shapes.join(roots, "host").selectExpr(
+        "* EXCEPT (root, fixed)", "if(NOT array_contains(fixed, root), '{*}', root) AS root"
     )
-    places = summarise(
-        rooted.selectExpr("root", "depth", "posexplode(pieces) AS (place, piece)"),
-        ["root", "depth", "place"],
-        varies=f"count(DISTINCT piece) >= {MIN_VARIANTS}",
-    )
-    variable = summarise(places.where("varies"), ["root", "depth"], places="collect_list(place)")
-    pieces = "transform(pieces, (piece, place) -> if(array_contains(places, place), '{*}', piece))"
-    templates = extend(
-        rooted.join(variable, ["root", "depth"], "left"),
-        template=f"concat('/', root, array_join({pieces}, '/'))",
+    places = _fixed_forms(
+        rooted.selectExpr("root", "line_count", "posexplode(pieces) AS (place, piece)"),
+        ["root", "place"],
     )
+    by_root = summarise(places, ["root"], fixed="map_from_entries(collect_list((place, fixed)))")
+    blurred = "(piece, place) -> if(NOT array_contains(fixed[place], piece), '{*}', piece)"
+    template = f"concat('/', root, array_join(transform(pieces, {blurred}), '/'))"
     return summarise(
-        templates,
+        extend(rooted.join(by_root, "root"), template=template),
         ["host", "template"],
         line_count="sum(line_count)",
-        host_share="sum(line_count) / max(host_lines)",
+        host_share="sum(line_count) / max(total)",
         example_path="min(example_path)",
     )
 
 
+def _fixed_forms(pieces: DataFrame, place: list[str]) -> DataFrame:
+    """Per place, its ``total`` lines and the forms that stay ``fixed``; null if all of them do."""
+    forms = summarise(pieces, [*place, "piece"], lines="sum(line_count)")
+    totals = summarise(forms, place, total="sum(lines)")
+    common = f"collect_list(if(lines * 100 >= total * {MIN_FIXED_PERCENT}, piece, NULL))"
+    fixed = f"if(count(*) >= {MIN_FORMS}, {common}, NULL)"
+    return checkpointed(summarise(join_back(forms, totals, place), [*place, "total"], fixed=fixed))
+
+
 def _shapes(requests: DataFrame) -> DataFrame:
     """Count lines per host, first folder and further pieces, with numbers and ids masked."""
     bare = extend(requests, bare="regexp_extract(path, '^(?:[^/]*://[^/]*)?+/?([^?#]*)')")
@@ -61,4 +67,4 @@ def _shapes(requests: DataFrame) -> DataFrame:
         line_count="count(*)",
         example_path="concat('/', min(bare))",
     )
-    return extend(shapes, pieces="split(rest, '/')", depth="size(split(rest, '/'))").drop("rest")
+    return extend(shapes, pieces="split(rest, '/')").drop("rest")

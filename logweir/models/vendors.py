@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.functions.json_lines import all_json_members
-from logweir.functions.syntax import case, literal
+from logweir.functions.syntax import case, literal, matches
 from logweir.functions.text import is_data_line, is_present, split_on_tabs, split_on_whitespace
 from logweir.functions.urls import base_name
 from logweir.operators.formats import Formats, Layout
 from logweir.operators.frames import extend, summarise
+from logweir.operators.joins import broadcast_if_small
 from logweir.operators.mappers import as_source
-from logweir.operators.ordered import first_per_group, over
+from logweir.operators.ordered import first_per_group
 from logweir.operators.parse import parse_lines, with_layout
 from logweir.schema import CANONICAL_COLUMNS, MAPPED_COLUMNS
-from logweir.session import broadcast_if_small, checkpointed
+from logweir.session import checkpointed
 
 MIN_RESEMBLANCE = 0.5
 
@@ -29,7 +30,8 @@ _DELIMITERS = {
 }
 
 _FIELD = ["feed", "delimiter", "field"]
-_KNOWN = ["known_layout", "known_column"]
+_KNOWN = ["like_layout", "canonical_column"]
+_PROPOSAL = ["canonical_column", "like_layout", "resemblance"]
 
 
 def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> DataFrame:
@@ -37,19 +39,19 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
 
     The ``delimiter`` is the one that cuts most lines into equally many fields. A field is compared
     with the stored columns of each CDN, and with their raw times and URLs, by the overlap of its
-    values' patterns: ``resemblance`` runs from 0 to 1. ``canonical_column`` proposes the column
-    that it ``looks_like`` if it resembles that well, and better than the feed's other fields do.
+    values' patterns. Fields and columns are then paired off, best ``resemblance`` (0 to 1) first.
+    A field that resembles no free column well enough gets no ``canonical_column``.
     """
     data_lines = lines.where(is_data_line())
     unknown = with_layout(data_lines, formats).where("layout IS NULL")
     feed = f"regexp_replace({base_name('file_name')}, '[0-9]+', '#') AS feed"
-    feeds = unknown.selectExpr(feed, "line")
+    feeds = checkpointed(unknown.selectExpr(feed, "line"))
     values = checkpointed(_field_values(feeds.join(broadcast_if_small(_delimiters(feeds)), "feed")))
     places = summarise(
         values,
         [*_FIELD, "position"],
         lines="sum(count)",
-        example=f"max(if({is_present('value')}, (count, value), NULL))",
+        example=f"max(if({is_present('value')}, (xxhash64(value), value), NULL))",
     )
     fields = summarise(
         places, _FIELD, position="max_by(position, (lines, position))", example="max(example).value"
@@ -62,21 +64,29 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
         [*_FIELD, *_KNOWN],
         resemblance="round(sum(least(share, known_share)), 6)",
     )
-    best = first_per_group(overlaps, _FIELD, "resemblance DESC, known_column, known_layout", 1)
-    rivals = over(["feed", "known_column"], "resemblance DESC, position, field")
-    convincing = f"resemblance >= {MIN_RESEMBLANCE} AND row_number() {rivals} = 1"
-    return fields.join(best, _FIELD, "left").selectExpr(
-        "feed",
-        "delimiter",
-        "position",
-        "field",
-        "example",
-        f"if({convincing}, known_column, NULL) AS canonical_column",
-        "concat(known_layout, '.', known_column) AS looks_like",
-        "coalesce(resemblance, 0) AS resemblance",
+    return fields.join(_pair_off(overlaps), ["feed", "field"], "left").select(
+        "feed", "delimiter", "position", "field", "example", *_PROPOSAL
     )
 
 
+def _pair_off(overlaps: DataFrame) -> DataFrame:
+    """Within each feed, give each column to one field and each field one column, best first."""
+    convincing = overlaps.where(f"resemblance >= {MIN_RESEMBLANCE}")
+    column = ["feed", "canonical_column"]
+    best = first_per_group(convincing, [*column, "field"], "-resemblance, like_layout", 1)
+    # With n columns, fewer than n fields are taken by other columns, so n candidates are enough.
+    enough = len(CANONICAL_COLUMNS)
+    candidates = first_per_group(best.drop("place"), column, "-resemblance, field", enough)
+    ranked = f"sort_array(collect_list((-resemblance AS rank, field, {', '.join(_PROPOSAL)})))"
+    clashes = (
+        "array_contains(chosen.field, pair.field)"
+        " OR array_contains(chosen.canonical_column, pair.canonical_column)"
+    )
+    choose = f"(chosen, pair) -> if({clashes}, chosen, concat(chosen, array(pair)))"
+    feeds = summarise(candidates, ["feed"], pairs=ranked)
+    return feeds.selectExpr("feed", f"inline(aggregate(pairs, slice(pairs, 1, 0), {choose}))")
+
+
 def _delimiters(feeds: DataFrame) -> DataFrame:
     widths = ", ".join(f"size({split})" for split in _DELIMITERS.values())
     trials = feeds.selectExpr("feed", f"posexplode(array({widths})) AS (preference, width)")
@@ -130,18 +140,25 @@ def _raw_values(lines: DataFrame, formats: Formats) -> DataFrame:
 
 
 def _patterns(values: DataFrame, field: list[str], share: str) -> DataFrame:
-    """Each field's share of every pattern, at three levels of detail that add up to 1."""
+    """Each field's share of every pattern, at three levels of detail that add up to 1.
+
+    The levels are the text with its digits masked unless it is a short code, the sequence of
+    words, numbers and signs in it, and the set of those together with its rough length.
+    """
     # Recent times since 1970 look alike in seconds and milliseconds, with or without a point.
-    text = "regexp_replace(lower(value), '^1[0-9]{9}(?:[.]?[0-9]{3})?$', '<epoch>')"
-    digits_masked = "translate(text, '012345678', '999999999')"
-    levels = (
-        f"if(length(text) <= 4, text, {digits_masked})",
-        f"regexp_replace({digits_masked}, '9*+[a-z][a-z9]*', 'a')",
-        "regexp_replace(regexp_replace(text, '[0-9]+', '9'), '9?[a-z][a-z9]*', 'a')",
+    is_epoch = matches("value", "1[0-9]{9}(?:[.]?[0-9]{3})?")
+    text = case(
+        [("octet_length(value) <= 3", "lower(value)"), (is_epoch, "'<epoch>'")],
+        "regexp_replace(lower(value), '[0-8]', '9')",
     )
-    patterns = extend(values.where(is_present("value")), text=text).selectExpr(
-        *field, "count", f"posexplode(array({', '.join(levels)})) AS (level, pattern)"
+    masked = extend(values.where(is_present("value")), text=text)
+    sequences = extend(
+        summarise(masked, [*field, "text"], count="sum(count)"),
+        sequence="regexp_replace(regexp_replace(text, '[0-9]+', '9'), '9?[a-z][a-z9]*', 'a')",
     )
+    kinds = "array_join(sort_array(array_distinct(regexp_extract_all(sequence, '.', 0))), '')"
+    levels = f"array(text, sequence, concat({kinds}, floor(log2(length(text)))))"
+    patterns = sequences.selectExpr(*field, "count", f"posexplode({levels}) AS (level, pattern)")
     counts = checkpointed(summarise(patterns, [*field, "level", "pattern"], count="sum(count)"))
     shares = counts.join(summarise(counts, field, total="sum(count)"), field)
     return shares.selectExpr(*field, "level", "pattern", f"count / total AS {share}")

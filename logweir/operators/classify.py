@@ -27,7 +27,7 @@ class Needle:
 
     def __post_init__(self) -> None:
         if self.side not in ("host", "path"):
-            raise ValueError(f"marker {self.marker!r}: side must be host or path, not {self.side!r}")
+            raise ValueError(f"marker {self.marker!r}: {self.side!r} is neither host nor path")
 
     @property
     def found(self) -> str:
@@ -87,7 +87,8 @@ def listed_in(markers: str) -> Callable[[str], str]:
 
 def with_host_and_path(parsed: DataFrame, formats: Formats) -> DataFrame:
     """Add the lower-cased ``host`` and ``path`` that the rules look at; neither is ever null."""
-    logged = with_mapped(parsed, formats, {"_host": attrgetter("host"), "_path": attrgetter("path")})
+    picks = {"_host": attrgetter("host"), "_path": attrgetter("path")}
+    logged = with_mapped(parsed, formats, picks)
     lowered = extend(logged, host="lower(coalesce(_host, ''))", path="lower(coalesce(_path, ''))")
     return lowered.drop("_host", "_path")
 

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logweir.operators.frames import join_back, named
+from logweir.operators.frames import join_back, summarise
 from logweir.session import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked values, each linked ``node`` and its component's lowest, ``root``.
+    """For two columns of linked values, each linked ``node`` and its component's ``root``.
 
-    A link from a value to itself is ignored.
+    The root is the component's lowest node. Links to null and from a value to itself are ignored.
     """
     pairs = links.toDF("a", "b").where("a <> b")
-    edges = checkpointed(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    ordered = pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = checkpointed(ordered.distinct())
     while not _are_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
     return edges.selectExpr("explode(array(high, low)) AS node", "low AS root").distinct()
@@ -37,11 +38,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*named(lowest="min(low)"))
+    return summarise(edges, ["high"], lowest="min(low)")
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other link."""
     ends = edges.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
-    nodes = ends.groupBy("node").agg(*named(unsettled="count(*) > 1 AND max(is_high) = 1"))
+    nodes = summarise(ends, ["node"], unsettled="count(*) > 1 AND max(is_high) = 1")
     return nodes.where("unsettled").isEmpty()

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.syntax import literal
+from logweir.functions.syntax import array_of, literal
 from logweir.functions.text import is_data_line
 from logweir.operators.formats import Layout
 from logweir.operators.frames import extend, pin
 from logweir.operators.ordered import LINE_BLOCK, with_earlier_max
 
-_HEADER_START = "'#Fields:'"
+_HEADER_START = "#Fields:"
 
 
 def read_by_headers(lines: DataFrame, layout: Layout, fields: Mapping[str, str]) -> DataFrame:
@@ -22,23 +22,30 @@ def read_by_headers(lines: DataFrame, layout: Layout, fields: Mapping[str, str])
     null. ``header_differs`` tells whether the header departs from the layout. A field that the
     header does not name, or that lies beyond the line's end, is empty.
     """
-    names = f"if(contains(line, {_HEADER_START}), {layout.split('line')}, NULL)"
-    positions = ", ".join(f"int(array_position(_names, {literal(name)})) - 2" for name in fields.values())
-    differs = f"_names <> {literal(['#Fields:', *layout.field_names])}"
-    header = f"struct(line_no, {differs} AS differs, array({positions}) AS positions)"
-    marked = pin(lines, _names=names).selectExpr(
-        "uri", "line_no", "line", f"if(_names[0] = {_HEADER_START}, {header}, NULL) AS _own_header"
-    )
-    headed = with_earlier_max(marked, "_header", "_own_header", ["uri"], "line_no", LINE_BLOCK)
-
-    def value(index: int, name: str) -> str:
-        position = f"coalesce(_header.positions[{index}], {layout.positions.get(name, -1)})"
-        return f"coalesce(get(_tokens, {position}), '')"
-
-    return extend(headed.where(is_data_line()), _tokens=layout.split("line")).selectExpr(
+    tokens = layout.split("line")
+    own = extend(
+        pin(lines, _names=f"if(contains(line, '{_HEADER_START}'), {tokens}, NULL)"),
+        _own=_header(layout, fields.values()),
+    ).select("uri", "line_no", "line", "_own")
+    headed = with_earlier_max(own, "_header", "_own", ["uri"], "line_no", LINE_BLOCK)
+
+    def value(index: int, column: str) -> str:
+        declared = layout.positions.get(fields[column], -1)
+        token = f"get(_tokens, coalesce(_header.positions[{index}], {declared}))"
+        return f"coalesce({token}, '') AS {column}"
+
+    return extend(headed.where(is_data_line()), _tokens=tokens).selectExpr(
         "uri",
         "line_no",
         "_header.line_no AS header_line_no",
         "coalesce(_header.differs, false) AS header_differs",
-        *(f"{value(index, name)} AS {column}" for index, (column, name) in enumerate(fields.items())),
+        *(value(index, column) for index, column in enumerate(fields)),
     )
+
+
+def _header(layout: Layout, wanted: Iterable[str]) -> str:
+    """What the line split into ``_names`` says about the wanted fields; null unless a header."""
+    positions = (f"array_position(_names, {literal(name)}) - 2" for name in wanted)
+    differs = f"_names <> {literal([_HEADER_START, *layout.field_names])}"
+    header = f"struct(line_no, {differs} AS differs, {array_of(positions, 'int')} AS positions)"
+    return f"if(_names[0] = '{_HEADER_START}', {header}, NULL)"

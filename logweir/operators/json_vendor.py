@@ -16,7 +16,13 @@ from logweir.operators.mappers import Mapper, Source
 
 NAME_HINT = "newvendor-"
 
-_MEMBERS = {"at": INTEGER, "peer": STRING, "url": STRING, "reply.code": INTEGER, "reply.bytes": NUMBER}
+_MEMBERS = {
+    "at": INTEGER,
+    "peer": STRING,
+    "url": STRING,
+    "reply.code": INTEGER,
+    "reply.bytes": NUMBER,
+}
 
 LAYOUT = Layout(
     name="newvendor",

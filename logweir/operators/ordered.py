@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from logweir.functions.times import slot_number
-from logweir.operators.frames import extend, join_back, named
+from logweir.operators.frames import extend, join_back, summarise
 
 BLOCK_SECONDS = 600
 LINE_BLOCK = "shiftright(line_no, 14)"
@@ -59,11 +59,12 @@ def _with_earlier(
     block: str,
 ) -> DataFrame:
     blocked, block_keys = extend(rows, _block=block), [*keys, "_block"]
-    totals = blocked.groupBy(*block_keys).agg(*named(_total=aggregate))
+    totals = summarise(blocked, block_keys, _total=aggregate)
     earlier_blocks = f"{merge_blocks}(_total) {over(keys, '_block', EARLIER_ROWS)}"
     carried = totals.selectExpr(*block_keys, f"{earlier_blocks} AS _carried")
     result = merge_two.format("_carried", f"{aggregate} {over(block_keys, order, EARLIER_ROWS)}")
-    return extend(join_back(blocked, carried, block_keys), **{name: result}).drop("_block", "_carried")
+    joined = join_back(blocked, carried, block_keys)
+    return extend(joined, **{name: result}).drop("_block", "_carried")
 
 
 def with_overlapping_blocks(rows: DataFrame, time: str, reach_seconds: int) -> DataFrame:
@@ -75,9 +76,10 @@ def with_overlapping_blocks(rows: DataFrame, time: str, reach_seconds: int) -> D
     if abs(reach_seconds) > BLOCK_SECONDS:
         raise ValueError(f"the reach must be at most {BLOCK_SECONDS} seconds")
     reached = time_block(f"({time} + INTERVAL '{reach_seconds}' SECOND)")
+    blocks = "if(_home = _reached, array(_home), array(_home, _reached))"
     return (
         extend(rows, _home=time_block(time), _reached=reached)
-        .selectExpr("*", "explode(if(_home = _reached, array(_home), array(_home, _reached))) AS block")
+        .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr("*", "block <> _home AS is_copy")
         .drop("_home", "_reached")
     )

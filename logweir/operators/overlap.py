@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.operators.components import connected_components
-from logweir.operators.frames import join_back, named
+from logweir.operators.frames import join_back, summarise
 from logweir.session import checkpointed
 
 MIN_SHARED = 3
@@ -15,7 +15,7 @@ SMALL_SET_ITEMS = 16
 
 
 def overlap_groups(holdings: DataFrame, small_set_items: int = SMALL_SET_ITEMS) -> DataFrame:
-    """The ``node`` and ``root`` of holders that are linked, directly or in chains, by shared items.
+    """The ``node`` and ``root`` of holders that shared items link, directly or in chains.
 
     ``holdings`` has distinct rows of ``holder`` and ``item``. The result is exact:
 
@@ -26,13 +26,13 @@ def overlap_groups(holdings: DataFrame, small_set_items: int = SMALL_SET_ITEMS)
        Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (SIGMOD 2018).
     """
     shared = checkpointed(_where_item(holdings, "count(*) > 1"))
-    nominees = shared.groupBy("item").agg(*named(other="min(holder)"))
+    nominees = summarise(shared, ["item"], other="min(holder)")
     groups = connected_components(_frequent_pairs(join_back(shared, nominees, ["item"])))
 
     grouped = shared.join(groups.toDF("holder", "root"), "holder", "left")
     grouped = grouped.selectExpr("holder", "item", "coalesce(root, holder) AS root")
     undecided = _where_item(grouped, "min(root) <> max(root)")
-    sizes = undecided.groupBy("holder").agg(*named(items="count(*)")).where(f"items >= {MIN_SHARED}")
+    sizes = summarise(undecided, ["holder"], items="count(*)").where(f"items >= {MIN_SHARED}")
     undecided = checkpointed(join_back(undecided, sizes, ["holder"]))
     if undecided.isEmpty():
         return groups
@@ -42,7 +42,7 @@ def overlap_groups(holdings: DataFrame, small_set_items: int = SMALL_SET_ITEMS)
 
 
 def _where_item(holdings: DataFrame, condition: str) -> DataFrame:
-    items = holdings.groupBy("item").agg(*named(wanted=condition)).where("wanted")
+    items = summarise(holdings, ["item"], wanted=condition).where("wanted")
     return holdings.join(items, "item", "left_semi")
 
 
@@ -53,18 +53,15 @@ def _frequent_pairs(pairs: DataFrame) -> DataFrame:
 
 def _links_by_triples(small: DataFrame) -> DataFrame:
     """Link all sets that hold the same three items to the lowest of them."""
-    triples = (
-        small.groupBy("holder")
-        .agg(*named(rest="array_sort(collect_list(item))"))
-        .selectExpr("holder", "rest", "slice(rest, 1, 0) AS chosen")
-    )
+    sets = summarise(small, ["holder"], rest="sort_array(collect_list(item))")
+    triples = sets.selectExpr("holder", "rest", "slice(rest, 1, 0) AS chosen")
     for _ in range(MIN_SHARED):
         triples = triples.selectExpr("*", "posexplode(rest) AS (index, item)").selectExpr(
             "holder",
             "slice(rest, index + 2, size(rest)) AS rest",
             "array_append(chosen, item) AS chosen",
         )
-    lowest = triples.groupBy("chosen").agg(*named(other="min(holder)"))
+    lowest = summarise(triples, ["chosen"], other="min(holder)")
     return join_back(triples, lowest, ["chosen"]).select("holder", "other")
 
 

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.syntax import case, literal
+from logweir.functions.syntax import case, literal, matches
 from logweir.functions.text import is_data_line, unquoted
 from logweir.functions.urls import base_name, object_name
 from logweir.operators.formats import Formats, Layout
-from logweir.operators.frames import extend, named, pin
+from logweir.operators.frames import extend, pin, summarise
+from logweir.operators.joins import join_objects
 from logweir.operators.mappers import Mapper, Source, as_source
 from logweir.schema import CANONICAL_COLUMNS
 
@@ -22,10 +23,10 @@ def with_layout(objects: DataFrame, formats: Formats) -> DataFrame:
     """Add ``file_name`` and the ``layout`` that it implies, or null, to rows with a ``uri``."""
     # A cloudfront object is named after its distribution, whose id starts with a capital E.
     tests = [(f"startswith({base_name('file_name')}, 'E')", "cloudfront")]
-    tests += [(f"contains(_lower_name, {literal(hint)})", name) for hint, name in formats.name_hints]
+    tests += [(f"contains(_lower, {literal(hint)})", name) for hint, name in formats.name_hints]
     layout = case((test, literal(name if name in formats.names else None)) for test, name in tests)
-    with_names = extend(extend(objects, file_name=object_name("uri")), _lower_name="lower(file_name)")
-    return pin(with_names, layout=f"string({layout})").drop("_lower_name")
+    with_names = extend(extend(objects, file_name=object_name("uri")), _lower="lower(file_name)")
+    return pin(with_names, layout=f"string({layout})").drop("_lower")
 
 
 def with_layout_number(rows: DataFrame, formats: Formats) -> DataFrame:
@@ -61,8 +62,9 @@ def parse_as(lines: DataFrame, formats: Formats, layout: str, unquote: bool = Fa
     parsed = with_tokens(extend(lines, file_name=object_name("uri"), layout=name), formats)
     if not unquote:
         return parsed
-    quoted = parsed.withColumnRenamed("tokens", "_quoted")
-    return pin(quoted, tokens=f"transform(_quoted, token -> {unquoted('token')})").drop("_quoted")
+    is_plain = matches("array_join(_raw, '')", "(?>[!#-~]*)")
+    tokens = f"if({is_plain}, _raw, transform(_raw, token -> {unquoted('token')}))"
+    return pin(parsed.withColumnRenamed("tokens", "_raw"), tokens=tokens).drop("_raw")
 
 
 def parse_mixed_versions(lines: DataFrame, formats: Formats, current: str, older: str) -> DataFrame:
@@ -71,20 +73,15 @@ def parse_mixed_versions(lines: DataFrame, formats: Formats, current: str, older
     An object is of the older version if more of its data lines have that width than the current.
     """
     candidates = formats.only(current)
-    older_objects = (
-        parse_lines(lines.where(is_data_line()), candidates)
-        .groupBy("uri")
-        .agg(
-            *named(
-                older_lines=f"count_if(token_count = {formats.layout(older).width})",
-                current_lines=f"count_if(token_count = {formats.layout(current).width})",
-            )
-        )
-        .where("older_lines > current_lines")
-        .selectExpr("uri", f"{literal(older)} AS layout")
+    votes = summarise(
+        parse_lines(lines.where(is_data_line()), candidates),
+        ["uri"],
+        for_older=f"count_if(token_count = {formats.layout(older).width})",
+        for_current=f"count_if(token_count = {formats.layout(current).width})",
     )
+    outdated = extend(votes.where("for_older > for_current").select("uri"), layout=literal(older))
     named_alike = with_layout(lines, candidates).where("layout IS NOT NULL").drop("layout")
-    versioned = named_alike.join(older_objects, "uri", "left").fillna({"layout": current})
+    versioned = join_objects(named_alike, outdated, "left").fillna({"layout": current})
     return with_tokens(versioned, formats)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import any_of
-from logweir.operators.frames import extend, join_back, named
+from logweir.operators.frames import extend, join_back, summarise
 from logweir.operators.ordered import over
 
 # Rises with the value, and keeps the values of one band within about 1.6% of each other.
@@ -30,10 +30,9 @@ def exact_percentiles(
     """
     sums = sums or {}
     band_keys = [*keys, "band"]
-    counted = extend(rows.groupBy(*keys, "value").agg(*named(copies="count(*)")), band=_BAND)
-    bands = counted.groupBy(*band_keys).agg(
-        *named(band_rows="sum(copies)", **{name: f"sum(({sql}) * copies)" for name, sql in sums.items()})
-    )
+    counted = extend(summarise(rows, [*keys, "value"], copies="count(*)"), band=_BAND)
+    band_sums = {name: f"sum(({sql}) * copies)" for name, sql in sums.items()}
+    bands = summarise(counted, band_keys, band_rows="sum(copies)", **band_sums)
     group = f"OVER (PARTITION BY {', '.join(keys)})"
     placed = bands.selectExpr(
         *band_keys,
@@ -50,9 +49,9 @@ def exact_percentiles(
         join_back(counted, wanted, band_keys),
         last_rank=f"rows_below + sum(copies) {over(band_keys, 'value')}",
     )
-    return ranked.groupBy(*keys).agg(
-        *named(
-            **{name: f"max({name})" for name in ["row_count", *sums]},
-            **{name: f"min(if(last_rank >= {rank}, value, NULL))" for name, rank in ranks.items()},
-        )
+    return summarise(
+        ranked,
+        keys,
+        **{name: f"max({name})" for name in ["row_count", *sums]},
+        **{name: f"min(if(last_rank >= {rank}, value, NULL))" for name, rank in ranks.items()},
     )

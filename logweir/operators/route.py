@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import case, is_in, literal, lookup
 from logweir.operators.canonical import with_record, with_request_time
-from logweir.operators.classify import IS_NOMATCH, RuleSet, classify
+from logweir.operators.classify import IS_NOMATCH, RuleSet, with_host_and_path, with_service
 from logweir.operators.formats import Formats
 from logweir.operators.frames import extend, pin
 from logweir.operators.mappers import Source
@@ -32,6 +32,9 @@ IS_LOADED = "disposition = 'loaded'"
 IS_UNCLASSIFIED = "disposition = 'nomatch'"
 IS_REJECTED = "disposition NOT IN ('loaded', 'nomatch')"
 
+# The columns of a routed line that are needed to store its record.
+RECORD_INPUTS = ("file_name", "layout", "layout_no", "destination", "request_time", "tokens")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -56,8 +59,8 @@ def route(parsed: DataFrame, settings: Settings, tables: Collection[str]) -> Dat
     ``tables`` are the destinations that exist. ``time_text`` is the raw text of the time.
     """
     formats = settings.formats
-    classified = classify(parsed, formats, settings.rules).withColumnRenamed("service", "_service")
-    classified = extend(classified, service="if(layout IS NULL, NULL, _service)")
+    labelled = with_service(with_host_and_path(parsed, formats), settings.rules, "_label")
+    classified = extend(labelled, service="if(layout IS NULL, NULL, _label)")
     timed = with_mapped(with_request_time(classified, formats), formats, {"time_text": _time_text})
     no_time = formats.switch(
         lambda layout: is_in("time_text", formats.mapper(layout.name).no_time_texts), "boolean"
@@ -72,7 +75,7 @@ def route(parsed: DataFrame, settings: Settings, tables: Collection[str]) -> Dat
     }
     disposition = case(((test, literal(name)) for name, test in reasons.items()), "'loaded'")
     addressed = extend(timed, destination=destination_of(settings.routes))
-    return pin(addressed, disposition=disposition).drop("_service")
+    return pin(addressed, disposition=disposition).drop("_label")
 
 
 def route_lines(lines: DataFrame, settings: Settings, tables: Collection[str]) -> DataFrame:

@@ -7,32 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from logweir.functions.times import slot_number
-from logweir.operators.frames import extend, named
-from logweir.operators.ordered import over
+from logweir.operators.frames import extend, summarise
+from logweir.operators.ordered import EARLIER_ROWS, over
 
 PAUSE_SECONDS = 30 * 60
+PAUSE = f"INTERVAL '{PAUSE_SECONDS}' SECOND"
 
 
-def request_spans(
-    requests: DataFrame, keys: Sequence[str], pause_seconds: int = PAUSE_SECONDS, /, **aggregates: str
-) -> DataFrame:
+def request_spans(requests: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Condense requests to spans from ``session_start`` to ``session_end``.
 
     Requests in one slot of the pause's length always share a session. Grouping by that slot
     happens before the shuffle and leaves even the busiest viewer with 48 spans a day.
     """
-    slots = requests.groupBy(*keys, *named(_slot=slot_number("request_time", pause_seconds)))
+    slotted = extend(requests, _slot=slot_number("request_time", PAUSE_SECONDS))
     bounds = {"session_start": "min(request_time)", "session_end": "max(request_time)"}
-    return slots.agg(*named(**bounds, **aggregates)).drop("_slot")
+    return summarise(slotted, [*keys, "_slot"], **bounds, **aggregates).drop("_slot")
 
 
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], pause_seconds: int = PAUSE_SECONDS, /, **aggregates: str
-) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Unite spans, or whole sessions, that overlap or lie at most the pause apart."""
-    earlier = over(keys, "session_start", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    opens = f"session_start > max(session_end) {earlier} + INTERVAL '{pause_seconds}' SECOND"
-    marked = extend(spans, _opens=opens)
+    latest_end = f"max(session_end) {over(keys, 'session_start', EARLIER_ROWS)}"
+    marked = extend(spans, _opens=f"session_start > {latest_end} + {PAUSE}")
     numbered = extend(marked, _session=f"count_if(_opens) {over(keys, 'session_start')}")
     bounds = {"session_start": "min(session_start)", "session_end": "max(session_end)"}
-    return numbered.groupBy(*keys, "_session").agg(*named(**bounds, **aggregates)).drop("_session")
+    return summarise(numbered, [*keys, "_session"], **bounds, **aggregates).drop("_session")

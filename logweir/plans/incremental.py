@@ -6,12 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.requests import KNOWN_BYTES
+from logweir.functions.requests import BYTES
 from logweir.functions.syntax import case, literal
-from logweir.functions.text import if_present
+from logweir.functions.text import is_present
 from logweir.functions.urls import object_name
 from logweir.operators.canonical import with_load_time
-from logweir.operators.frames import constant_rows, extend, named
+from logweir.operators.frames import constant_rows, extend, join_back, summarise
+from logweir.operators.joins import broadcast_if_small, join_objects
 from logweir.operators.route import Settings, loadable_records, route_lines
 from logweir.plans.ingest import Outputs, load_lines
 from logweir.schema import CANONICAL_COLUMNS
@@ -26,7 +27,11 @@ def handled_names_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def load_new_objects(
-    lines: DataFrame, settings: Settings, outputs: Outputs, handled: VersionedTable, run_time: datetime
+    lines: DataFrame,
+    settings: Settings,
+    outputs: Outputs,
+    handled: VersionedTable,
+    run_time: datetime,
 ) -> DataFrame:
     """Load the objects whose names the warehouse does not hold yet; report one row per object.
 
@@ -37,23 +42,22 @@ def load_new_objects(
     store = outputs.warehouse.store
     before = store.folders()
     names = store.read(before).select("file_name").union(handled.read().select("file_name"))
-    action = case([("is_known", "'already_loaded'"), ("is_first", "'new'")], "'same_name'")
+    action = case([("is_known", "'already_loaded'"), ("uri = first_uri", "'new'")], "'same_name'")
+    uris = _objects_of(lines)
     objects = checkpointed(
-        _objects_of(lines)
+        join_back(uris, summarise(uris, ["file_name"], first_uri="min(uri)"), ["file_name"])
         .join(extend(names.distinct(), is_known="true"), "file_name", "left")
         .selectExpr("uri", "file_name", f"{action} AS action")
     )
-    new = objects.where("action = 'new'")
+    new = objects.where("action = 'new'").select("uri")
     if new.isEmpty():
         return extend(objects, appended_rows="0L")
 
-    load_lines(lines.join(new, "uri", "left_semi"), settings, outputs, run_time)
+    load_lines(join_objects(lines, new), settings, outputs, run_time)
     appended = store.read(store.folders() - before).groupBy("file_name").count()
-    report = checkpointed(
-        objects.join(appended, "file_name", "left").selectExpr(
-            "uri", "file_name", "action", "if(action = 'new', coalesce(count, 0), 0) AS appended_rows"
-        )
-    )
+    appended_rows = "if(action = 'new', coalesce(count, 0), 0) AS appended_rows"
+    counted = objects.join(appended, "file_name", "left")
+    report = checkpointed(counted.selectExpr("uri", "file_name", "action", appended_rows))
     traceless = report.where("action = 'new' AND appended_rows = 0")
     handled.append(extend(traceless, load_date=literal(run_time.date())))
     return report
@@ -64,40 +68,37 @@ def reload_redelivered(
 ) -> DataFrame:
     """Replace the stored rows of every file name that occurs in ``lines`` again.
 
-    Only the days that hold such rows are rewritten, and one commit swaps old for new in all
-    tables. Returns rows and bytes per table and file name, counted before and after.
+    Of several objects with one name, the lowest uri is loaded. Only the days that hold such rows
+    are rewritten, and one commit swaps old for new in all tables. Returns rows and bytes per table
+    and file name, counted before and after.
     """
     store = warehouse.store
     before = store.folders()
-    stored_names = store.read(before).select("file_name", *store.partition_by).distinct()
-    redelivered = checkpointed(_objects_of(lines).where("is_first").join(stored_names, "file_name"))
+    stored = store.read(before).select("file_name", *store.partition_by).distinct()
+    delivered = summarise(_objects_of(lines), ["file_name"], uri="min(uri)")
+    redelivered = checkpointed(delivered.join(stored, "file_name"))
+    names = broadcast_if_small(redelivered.select("file_name").distinct())
     touched = store.folders_of(redelivered, among=before)
 
-    kept = warehouse.read(touched).join(redelivered, "file_name", "left_anti")
-    routed = route_lines(lines.join(redelivered, "uri", "left_semi"), settings, warehouse.tables)
+    record = ["layout", "destination", *CANONICAL_COLUMNS]
+    kept = warehouse.read(touched).join(names, "file_name", "left_anti")
+    new_lines = join_objects(lines, redelivered.select("uri").distinct())
+    routed = route_lines(new_lines, settings, warehouse.tables)
     fresh = with_load_time(loadable_records(routed, settings.formats), run_time)
-    staged = warehouse.stage(kept.union(fresh.selectExpr(*kept.columns)))
+    staged = warehouse.stage(kept.selectExpr(*record).union(fresh.selectExpr(*record)))
     store.commit(staged, touched)
 
-    old, new = extend(warehouse.read(touched), is_new="false"), extend(warehouse.read(staged), is_new="true")
-    return (
-        old.union(new)
-        .groupBy("destination", "file_name")
-        .agg(
-            *named(
-                rows_before="count_if(NOT is_new)",
-                rows_after="count_if(is_new)",
-                bytes_before=f"sum(if(is_new, 0D, {KNOWN_BYTES}))",
-                bytes_after=f"sum(if(is_new, {KNOWN_BYTES}, 0D))",
-            )
-        )
-        .join(redelivered, "file_name", "left_semi")
-        .select("destination", "file_name", "rows_before", "rows_after", "bytes_before", "bytes_after")
-    )
+    file = ["destination", "file_name"]
+    old = summarise(warehouse.read(touched), file, rows_before="count(*)", bytes_before=BYTES)
+    new = summarise(warehouse.read(staged), file, rows_after="count(*)", bytes_after=BYTES)
+    both = old.join(new, file, "full").join(names, "file_name").fillna(0)
+    return both.select(*file, "rows_before", "rows_after", "bytes_before", "bytes_after")
 
 
-def widen_and_load(lines: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime) -> DataFrame:
-    """Give every table all canonical columns, load, and count the values that would have been lost."""
+def widen_and_load(
+    lines: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime
+) -> DataFrame:
+    """Give every table all canonical columns, load, and count the values that are thereby kept."""
     warehouse = outputs.warehouse
     added = [
         (destination, column)
@@ -108,25 +109,16 @@ def widen_and_load(lines: DataFrame, settings: Settings, outputs: Outputs, run_t
     warehouse.declare({destination: list(CANONICAL_COLUMNS) for destination, _ in added})
     before = warehouse.store.folders()
     load_lines(lines, settings, outputs, run_time)
+    appended = warehouse.read(warehouse.store.folders() - before)
 
-    value_counts = {
-        column: f"count({if_present(column) if CANONICAL_COLUMNS[column] == 'string' else column})"
-        for _, column in added
-    }
-    old = warehouse.read(before).groupBy("destination").agg(*named(old_rows="count(*)"))
-    new = warehouse.read(warehouse.store.folders() - before).groupBy("destination")
-    new = new.agg(*named(new_rows="count(*)", **value_counts))
-    gained = case((f"column_name = {literal(column)}", column) for column in value_counts)
-    return (
-        constant_rows(lines.sparkSession, added, "destination string, column_name string")
-        .join(old, "destination", "left")
-        .join(new, "destination", "left")
-        .selectExpr("destination", "column_name", "old_rows", "new_rows", f"bigint({gained}) AS gained_values")
-        .fillna(0)
-    )
+    value_counts = {column: f"count_if({is_present(f'string({column})')})" for _, column in added}
+    old = summarise(warehouse.read(before), ["destination"], old_rows="count(*)")
+    new = summarise(appended, ["destination"], new_rows="count(*)", **value_counts)
+    pairs = constant_rows(lines.sparkSession, added, "destination string, column_name string")
+    counted = pairs.join(old, "destination", "left").join(new, "destination", "left").fillna(0)
+    gained = case(((f"column_name = {literal(column)}", column) for column in value_counts), "0L")
+    return counted.selectExpr(*pairs.columns, "old_rows", "new_rows", f"{gained} AS gained_values")
 
 
 def _objects_of(lines: DataFrame) -> DataFrame:
-    """Each ``uri`` with its ``file_name``, and whether it ``is_first`` among those of that name."""
-    objects = extend(lines.select("uri").distinct(), file_name=object_name("uri"))
-    return extend(objects, is_first="uri = min(uri) OVER (PARTITION BY file_name)")
+    return extend(lines.select("uri").distinct(), file_name=object_name("uri"))

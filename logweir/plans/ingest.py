@@ -14,11 +14,13 @@ from logweir.operators.route import (
     FAILURES,
     IS_REJECTED,
     IS_UNCLASSIFIED,
+    RECORD_INPUTS,
     Settings,
     loadable_records,
     route_lines,
 )
 from logweir.session import cached
+from logweir.sinks.catalog import CatalogTables
 from logweir.sinks.quarantine import rejected_lines, rejected_lines_table, unreadable_objects_table
 from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.versioned import Step, VersionedTable
@@ -35,22 +37,35 @@ from logweir.sources.log_files import (
 
 log = logging.getLogger(__name__)
 
+_FOR_QUARANTINE_ONLY = ("uri", "line_no", "time_text", "line")
+
 
 @dataclass(frozen=True)
 class Outputs:
     """Everything that a load writes to."""
 
-    warehouse: Warehouse
+    warehouse: Warehouse | CatalogTables
     export: UnclassifiedExport
     rejected_lines: VersionedTable
     unreadable_objects: VersionedTable
 
     @classmethod
-    def of_project(cls, spark: SparkSession, root: str, project: str, export_prefix: str) -> Outputs:
-        """The outputs of a project whose warehouse exists under ``root``."""
+    def of_project(
+        cls,
+        spark: SparkSession,
+        root: str,
+        project: str,
+        export_prefix: str,
+        in_catalog: bool = False,
+    ) -> Outputs:
+        """A project's outputs under ``root``; with ``in_catalog``, it names a Spark catalog."""
         folder = project_folder(root, project)
+        if in_catalog:
+            warehouse = CatalogTables(spark, project)
+        else:
+            warehouse = Warehouse(spark, warehouse_path(root, project))
         return cls(
-            Warehouse(spark, warehouse_path(root, project)),
+            warehouse,
             UnclassifiedExport(spark, export_prefix),
             rejected_lines_table(spark, f"{folder}/rejected_lines"),
             unreadable_objects_table(spark, f"{folder}/unreadable_objects"),
@@ -95,6 +110,7 @@ def ingest(
     settings: Settings,
     run_time: datetime | None = None,
     set_aside_damaged: bool = False,
+    in_catalog: bool = False,
     uri_of: UriOfPath = own_uri,
 ) -> LoadReport:
     """Load the gzip files that a comma-separated list of paths and globs names.
@@ -102,18 +118,26 @@ def ingest(
     A plain path that does not exist fails the launch before anything is written, and so does a
     damaged file unless ``set_aside_damaged`` is set. No bad line ever does.
     """
-    outputs = Outputs.of_project(spark, root, project, export_prefix)
+    outputs = Outputs.of_project(spark, root, project, export_prefix, in_catalog)
     entries = input_entries(input_list)
     log.info("input entries (%d): %s", len(entries), ",".join(entries))
     files = find_files(spark, entries)
-    read, load = (read_file_bytes, load_objects) if set_aside_damaged else (read_log_files, load_lines)
-    report = LoadReport(entries, load(read(spark, files, uri_of), settings, outputs, run_time or now()))
+    run_time = run_time or now()
+    if set_aside_damaged:
+        counts = load_objects(read_file_bytes(spark, files, uri_of), settings, outputs, run_time)
+    else:
+        counts = load_lines(read_log_files(spark, files, uri_of), settings, outputs, run_time)
+    report = LoadReport(entries, counts)
     log.info("counters: %s; lines by disposition: %s", report.counters(), dict(report.lines))
     return report
 
 
 def load_lines(
-    lines: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime, step: Step | None = None
+    lines: DataFrame,
+    settings: Settings,
+    outputs: Outputs,
+    run_time: datetime,
+    step: Step | None = None,
 ) -> Counter[str]:
     """Read and route raw lines once, write all three outputs, and count lines by disposition.
 
@@ -121,16 +145,13 @@ def load_lines(
     are still missing and doubles none.
     """
     formats = settings.formats
+    # A line is kept either as tokens or, if it goes to quarantine, as text.
     routed = route_lines(lines, settings, outputs.warehouse.tables).selectExpr(
-        "file_name",
-        "layout",
-        "layout_no",
         "service",
-        "destination",
         "disposition",
-        "request_time",
+        *(name for name in RECORD_INPUTS if name != "tokens"),
         f"if({IS_REJECTED}, NULL, tokens) AS tokens",
-        *(f"if({IS_REJECTED}, {name}, NULL) AS {name}" for name in ("uri", "line_no", "time_text", "line")),
+        *(f"if({IS_REJECTED}, {name}, NULL) AS {name}" for name in _FOR_QUARANTINE_ONLY),
     )
     with cached(routed):
         counts = count_dispositions(routed)
@@ -155,7 +176,7 @@ def load_objects(
 
 
 def quarantine(routed: DataFrame, table: VersionedTable) -> Counter[str]:
-    """Store the rejected ones among routed lines, without loading any, and count them by reason."""
+    """Store the rejected ones among routed lines, without a load, and count them by reason."""
     staged = table.stage(rejected_lines(routed))
     table.commit(staged)
     counts = Counter(dict(table.read(staged).groupBy("reason").count().collect()))

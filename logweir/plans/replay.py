@@ -1,7 +1,8 @@
-"""After a rule change, load what the old rules left unclassified, without the original objects."""
+"""After a change of settings, load what was held back, without the original objects."""
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from datetime import datetime
 
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from logweir.operators.canonical import with_load_time
 from logweir.operators.route import IS_LOADED, Settings, loadable_records, route
-from logweir.plans.ingest import count_dispositions
+from logweir.plans.ingest import Outputs, count_dispositions, load_lines
 from logweir.session import cached
 from logweir.sinks.unclassified import UnclassifiedExport
+from logweir.sinks.versioned import Step
 from logweir.sinks.warehouse import Warehouse
 
 
@@ -36,3 +38,21 @@ def replay(
         remainder.write(routed.where(f"NOT {IS_LOADED}"), formats, run_time)
         warehouse.append(with_load_time(loadable_records(routed, formats), run_time))
     return counts
+
+
+def release_quarantined(settings: Settings, outputs: Outputs, run_time: datetime) -> Counter[str]:
+    """Put the quarantined lines through the load again, as after adding a route, table or vendor.
+
+    Lines that are still rejected return to quarantine with their present reason. The release
+    notes what it takes on before it writes anything, so after a stop the next call finishes it.
+    """
+    quarantine = outputs.rejected_lines
+    release = quarantine.version().properties.get("release")
+    if release is None:
+        release = {"id": uuid.uuid4().hex[:12], "folders": sorted(quarantine.folders())}
+        quarantine.commit(properties={"release": release})
+    held = frozenset(release["folders"])
+    lines = quarantine.read(held).select("uri", "line_no", "line")
+    counts = load_lines(lines, settings, outputs, run_time, Step(release["id"], 0))
+    quarantine.commit(retired=held, properties={"release": None})
+    return counts

@@ -42,23 +42,25 @@ def ingest_in_slices(
     storage = Storage(spark, plan_file)
     if not storage.exists(plan_file):
         files = find_files(spark, entries)
+        starts = range(0, len(files), files_per_slice)
         plan = {
             "load_id": uuid.uuid4().hex[:12],
             "entries": entries,
             "run_time": (run_time or now()).isoformat(),
-            "slices": [files[at : at + files_per_slice] for at in range(0, len(files), files_per_slice)],
+            "slices": [files[start : start + files_per_slice] for start in starts],
         }
         storage.write_text(plan_file, json.dumps(plan))
     plan = json.loads(storage.read_text(plan_file))
     if plan["entries"] != entries:
         raise ValueError(f"{plan_file} belongs to a load of another input list")
 
+    run_time = datetime.fromisoformat(plan["run_time"])
     counts: Counter[str] = Counter()
     progress = outputs.warehouse.store.version()
     for number, files in enumerate(plan["slices"]):
         step = Step(plan["load_id"], number)
         if not progress.has_taken(step):
             lines = read_log_files(spark, files, uri_of)
-            counts += load_lines(lines, settings, outputs, datetime.fromisoformat(plan["run_time"]), step)
+            counts += load_lines(lines, settings, outputs, run_time, step)
             log.info("finished slice %d of %d", number + 1, len(plan["slices"]))
     return LoadReport(entries, counts)

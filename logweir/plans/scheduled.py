@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import any_of, is_in, literal
 from logweir.operators.canonical import with_record
-from logweir.operators.frames import collect_at_most, named
-from logweir.operators.route import IS_LOADED, Settings, route_lines
+from logweir.operators.frames import collect_at_most, extend, summarise
+from logweir.operators.joins import join_objects
+from logweir.operators.route import IS_LOADED, RECORD_INPUTS, Settings, route_lines
 from logweir.session import cached, checkpointed
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources.input_lists import failed_runs, object_reads
@@ -44,29 +45,31 @@ def run_launches(
         log.warning("%d launches name a path that does not exist and load nothing", failures)
 
     tables = {project: sorted(warehouse.tables) for project, warehouse in warehouses.items()}
-    project_has_table = any_of(
-        f"(project = {literal(project)} AND {is_in('destination', names)})"
+    reaches = {
+        project: f"(project = {literal(project)} AND {is_in('destination', names)})"
         for project, names in tables.items()
-    )
+    }
     launches = runs.selectExpr("run_id", "project", "started_at AS date_insert")
-    routed = route_lines(lines, settings, {name for names in tables.values() for name in names})
-    loads = (
-        routed.where(IS_LOADED)
-        .select("uri", "file_name", "layout", "layout_no", "destination", "request_time", "tokens")
-        .join(object_reads(runs, objects).join(launches, "run_id"), "uri")
-        .where(project_has_table)
-    )
-    with cached(loads):
+    reads = checkpointed(object_reads(runs, objects).join(launches, "run_id"))
+    routed = route_lines(lines, settings, set().union(*tables.values()))
+
+    with cached(routed.where(IS_LOADED).selectExpr("uri", "line_no", *RECORD_INPUTS)) as loadable:
+        copies = join_objects(loadable, reads)
         for project, warehouse in warehouses.items():
-            warehouse.append(with_record(loads.where(f"project = {literal(project)}"), settings.formats))
-        table_spec = named(table_spec="concat(project, ':', destination)")
-        return checkpointed(
-            loads.groupBy("run_id", *table_spec, "date_insert").agg(
-                *named(
-                    appended_rows="count(*)",
-                    objects="count(DISTINCT uri)",
-                    first_request="min(request_time)",
-                    last_request="max(request_time)",
-                )
-            )
+            warehouse.append(with_record(copies.where(reaches[project]), settings.formats))
+        yields = summarise(
+            loadable,
+            ["uri", "destination"],
+            lines="count(*)",
+            earliest="min(request_time)",
+            latest="max(request_time)",
         )
+        appended = checkpointed(yields).join(reads, "uri").where(any_of(reaches.values()))
+    return summarise(
+        extend(appended, table_spec="concat(project, ':', destination)"),
+        ["run_id", "table_spec", "date_insert"],
+        appended_rows="sum(lines)",
+        objects="count(DISTINCT uri)",
+        first_request="min(earliest)",
+        last_request="max(latest)",
+    )

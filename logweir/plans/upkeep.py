@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.requests import KNOWN_BYTES
-from logweir.functions.syntax import case, is_in, literal
+from logweir.functions.requests import BYTES, HOST_AND_PATH
+from logweir.functions.syntax import is_in, literal
 from logweir.operators.classify import RuleSet, with_service
-from logweir.operators.frames import extend, named
+from logweir.operators.frames import extend, summarise
 from logweir.operators.route import destination_of
 from logweir.session import checkpointed
 from logweir.sinks.versioned import Folders, VersionedTable, partition_of
@@ -30,7 +30,9 @@ def remove_copies(store: VersionedTable) -> DataFrame:
     """
     live = store.folders()
     identity = [column for column in store.columns if column != "date_insert"]
-    groups = store.read(live).groupBy(*identity).agg(*named(date_insert="min(date_insert)", copies="count(*)"))
+    groups = summarise(
+        store.read(live), identity, date_insert="min(date_insert)", copies="count(*)"
+    )
     groups = checkpointed(groups.selectExpr(*store.columns, "copies"))
     days = groups.where("copies > 1").select(*PARTITION_COLUMNS).distinct()
     cleaned = groups.join(days, list(PARTITION_COLUMNS), "left_semi")
@@ -45,15 +47,14 @@ def compact_and_expire(store: VersionedTable, keep_from: date) -> DataFrame:
     table and day with its ``action``, and its rows before and after.
     """
     live = store.folders()
-    expired = frozenset(folder for folder in live if partition_of(folder)[-1] < keep_from.isoformat())
+    expired = frozenset(each for each in live if partition_of(each)[-1] < keep_from.isoformat())
     writes = Counter(map(partition_of, live))
     scattered = frozenset(folder for folder in live - expired if writes[partition_of(folder)] > 1)
     rows = store.read(scattered)
     _publish(store, store.stage(rows), expired | scattered, rows.count())
 
-    before = store.read(live).groupBy(*PARTITION_COLUMNS).agg(*named(rows_before="count(*)"))
-    after = store.read().groupBy(*PARTITION_COLUMNS)
-    after = after.agg(*named(rows_after="count(*)", bytes_after=f"sum({KNOWN_BYTES})"))
+    before = summarise(store.read(live), PARTITION_COLUMNS, rows_before="count(*)")
+    after = summarise(store.read(), PARTITION_COLUMNS, rows_after="count(*)", bytes_after=BYTES)
     return before.join(after, list(PARTITION_COLUMNS), "left").selectExpr(
         *PARTITION_COLUMNS,
         f"if(date_start < {literal(keep_from)}, 'expired', 'compacted') AS action",
@@ -72,15 +73,16 @@ def reclassify(warehouse: Warehouse, rules: RuleSet, routes: Mapping[str, str])
     store, tables = warehouse.store, sorted(warehouse.tables)
 
     def judged(folders: Folders) -> DataFrame:
-        rows = extend(
-            warehouse.read(folders).withColumnRenamed("destination", "old_destination"),
-            host="lower(coalesce(request_host, ''))",
-            path="lower(coalesce(request_path, ''))",
+        rows = warehouse.read(folders).withColumnRenamed("destination", "old_destination")
+        classified = with_service(extend(rows, **HOST_AND_PATH), rules)
+        proposed = extend(classified, target=destination_of(routes))
+        exists = is_in("target", tables)
+        resolution = "if(target = old_destination, 'confirmed', 'moved')"
+        return extend(
+            proposed,
+            new_destination=f"if({exists}, target, old_destination)",
+            outcome=f"if({exists}, {resolution}, 'unresolved')",
         )
-        proposed = extend(with_service(rows, rules), proposal=destination_of(routes))
-        placed = "if(proposal = old_destination, 'confirmed', 'moved')"
-        decided = extend(proposed, outcome=case([(is_in("proposal", tables), placed)], "'unresolved'"))
-        return extend(decided, new_destination="if(outcome = 'moved', proposal, old_destination)")
 
     live = store.folders()
     move_columns = ["old_destination", "new_destination", "outcome"]
@@ -88,7 +90,7 @@ def reclassify(warehouse: Warehouse, rules: RuleSet, routes: Mapping[str, str])
     losing = store.folders_of(moves.where("outcome = 'moved'"), among=live)
     staged = warehouse.stage(judged(losing).withColumnRenamed("new_destination", "destination"))
     _publish(store, staged, losing, store.read(losing).count())
-    return moves.groupBy(*move_columns).agg(*named(row_count="sum(count)"))
+    return summarise(moves, move_columns, row_count="sum(count)")
 
 
 def _publish(store: VersionedTable, staged: Folders, retired: Folders, expected_rows: int) -> None:

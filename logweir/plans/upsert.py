@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.syntax import is_in
 from logweir.functions.text import is_present
-from logweir.operators.frames import extend, named
+from logweir.operators.frames import extend, summarise
 from logweir.operators.ordered import first_per_group
 from logweir.schema import STORED_COLUMNS
-from logweir.session import cached, checkpointed
 from logweir.sinks.versioned import VersionedTable
 
 REQUEST_KEY = ["layout", "request_id", "date_start"]
 LAYOUTS_WITH_IDS = ("akamai", "cloudfront")
 
-_HAS_KEY = f"layout IN {LAYOUTS_WITH_IDS} AND {is_present('request_id')}"
+_HAS_KEY = f"{is_in('layout', LAYOUTS_WITH_IDS)} AND {is_present('request_id')}"
 
 
 def latest_requests_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -33,13 +33,13 @@ def merge(table: VersionedTable, incoming: DataFrame) -> DataFrame:
 
     An incoming version beats the stored one, and among incoming ones the greatest uri and then
     line wins. Only the days that receive rows are rewritten. Returns the key of each incoming
-    request with its ``action``, inserted or updated.
+    request with its ``action``, inserted or updated. ``incoming`` is read more than once.
     """
-    with cached(incoming.where(_HAS_KEY).selectExpr(*STORED_COLUMNS, "uri", "line_no")) as fresh:
-        touched = table.folders_of(fresh)
-        versions = fresh.union(extend(table.read(touched), uri="NULL", line_no="NULL"))
-        order = "uri DESC NULLS LAST, line_no DESC"
-        table.replace(touched, first_per_group(versions, REQUEST_KEY, order, 1))
-        origins = versions.groupBy(*REQUEST_KEY).agg(*named(incoming="count(uri)", total="count(*)"))
-        action = "if(total > incoming, 'updated', 'inserted') AS action"
-        return checkpointed(origins.where("incoming > 0").selectExpr(*REQUEST_KEY, action))
+    fresh = incoming.where(_HAS_KEY).selectExpr(*STORED_COLUMNS, "uri", "line_no")
+    touched = table.folders_of(fresh)
+    versions = fresh.union(extend(table.read(touched), uri="NULL", line_no="NULL"))
+    order = "uri DESC NULLS LAST, line_no DESC"
+    table.replace(touched, first_per_group(versions, REQUEST_KEY, order, 1))
+    origins = summarise(versions, REQUEST_KEY, incoming="count(uri)", total="count(*)")
+    action = "if(total > incoming, 'updated', 'inserted') AS action"
+    return origins.where("incoming > 0").selectExpr(*REQUEST_KEY, action)

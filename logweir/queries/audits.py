@@ -61,6 +61,12 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.profile_fields(data.lines, data.formats)
 
 
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logged numbers that are stored as null because they are malformed."""
+    data = DataFolder(spark, data_dir)
+    return layouts.conversion_losses(data.lines, data.formats)
+
+
 def infer_layout_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise each object's layout from its lines, to catch misleading names."""
     data = DataFolder(spark, data_dir)

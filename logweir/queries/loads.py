@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.requests import BYTES
+from logweir.functions.syntax import is_in
 from logweir.operators.canonical import with_load_time
 from logweir.operators.classify import IS_NOMATCH, classify_lines
 from logweir.operators.frames import summarise
@@ -14,6 +15,7 @@ from logweir.operators.parse import field_values
 from logweir.operators.route import loadable_records
 from logweir.plans import incremental, ingest, masking, replay, scheduled, upkeep, upsert
 from logweir.queries.workspace import RUN_TIME, Workspace
+from logweir.session import checkpointed
 from logweir.sinks.quarantine import rejected_lines_table
 from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.warehouse import request_store
@@ -76,13 +78,19 @@ def widen_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_requests_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed requests into the stored ones, and list each in its latest version."""
+    """Merge the landed requests into the stored ones, and list each in its latest version.
+
+    The merge is repeated, as a retried job would do, before the table is read.
+    """
     space = Workspace(spark, data_dir)
     data, key = space.data, upsert.REQUEST_KEY
     table = upsert.latest_requests_table(spark, f"{space.root}/latest_requests")
     upsert.fill_from_history(table, data.requests)
-    records = with_load_time(loadable_records(data.routed_lines(), data.formats), RUN_TIME)
-    actions = upsert.merge(table, space.new_warehouse().conform(records, "uri", "line_no"))
+    routed = data.routed_lines().where(is_in("layout", upsert.LAYOUTS_WITH_IDS))
+    records = with_load_time(loadable_records(routed, data.formats), RUN_TIME)
+    incoming = checkpointed(space.new_warehouse().conform(records, "uri", "line_no"))
+    actions = upsert.merge(table, incoming)
+    upsert.merge(table, incoming)
     merged = table.read().join(actions, key, "left").fillna({"action": "kept"})
     return merged.selectExpr(*key, "action", "total_bytes", "file_name", "date_insert")
 
@@ -120,6 +128,21 @@ def replay_unclassified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release quarantined lines under the draft rules; count the rows that each table gains."""
+    space = Workspace(spark, data_dir)
+    outputs = space.new_outputs()
+    ingest.quarantine(space.data.routed_lines(), outputs.rejected_lines)
+    replay.release_quarantined(space.data.settings("draft"), outputs, RUN_TIME)
+    return summarise(
+        outputs.warehouse.read(),
+        ["destination", "date_start"],
+        recovered_rows="count(*)",
+        files="count(DISTINCT file_name)",
+        bytes=BYTES,
+    )
+
+
 def reclassify_loaded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the draft rules to the stored history, and count the rows that move between tables."""
     space = Workspace(spark, data_dir)

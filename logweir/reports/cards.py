@@ -21,8 +21,8 @@ def sharing_groups(requests: DataFrame, max_cards: int = 3) -> DataFrame:
         f" AND {is_present('client_ip')}"
     )
     uses = carded.selectExpr("custom_field_unprocessed AS card", "client_ip").distinct()
-    anchor = f"if(count(*) <= {max_cards}, min(card), NULL)"
-    uses = checkpointed(join_back(uses, summarise(uses, ["client_ip"], anchor=anchor), ["client_ip"]))
+    anchors = summarise(uses, ["client_ip"], anchor=f"if(count(*) <= {max_cards}, min(card), NULL)")
+    uses = checkpointed(join_back(uses, anchors, ["client_ip"]))
 
     roots = connected_components(uses.select("card", "anchor")).toDF("card", "root")
     # Counting an address under its lowest card counts it exactly once in its group.

@@ -10,6 +10,7 @@ from logweir.functions.urls import folder_of
 from logweir.operators.canonical import canonical_records
 from logweir.operators.formats import Formats
 from logweir.operators.frames import extend, join_back, summarise
+from logweir.operators.joins import join_objects
 from logweir.operators.ordered import (
     BLOCK_SECONDS,
     LINE_BLOCK,
@@ -39,7 +40,7 @@ def copied_objects(lines: DataFrame, objects: DataFrame) -> DataFrame:
     unordered = {"line_count": "count(*)", "checksum": "sum(xxhash64(line) & 16777215)"}
     checksums = checkpointed(summarise(lines, ["uri"], **unordered))
     repeated = checksums.groupBy(*unordered).count().where("count > 1")
-    suspects = lines.join(join_back(checksums, repeated, list(unordered)), "uri", "left_semi")
+    suspects = join_objects(lines, checksums.join(repeated, list(unordered)).select("uri"))
 
     texts = suspects.selectExpr("uri", "line_no", "sha2(line, 256) AS text")
     placed = with_earlier_count(texts, "place", ["uri"], "line_no", LINE_BLOCK)

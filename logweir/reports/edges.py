@@ -50,10 +50,10 @@ def hop_latency(requests: DataFrame) -> DataFrame:
     """Time spent at each step of the cache hierarchy, from breadcrumbs like ``[a=IP,c=g,l=19]``."""
     bracketed = literal(r"\[([^\[\]]*)\]")
     each_hop = f"regexp_extract_all({with_escapes_read('breadcrumbs', '[]')}, {bracketed})"
-    items = (
-        requests.where("breadcrumbs IS NOT NULL")
-        .selectExpr("date_start", f"posexplode({each_hop}) AS (position, hop)")
-        .selectExpr("*", *(f"regexp_extract(hop, '(?:^|,){key}=([^,]*)') AS {key}" for key in "acl"))
+    trails = requests.where("breadcrumbs IS NOT NULL")
+    items = extend(
+        trails.selectExpr("date_start", f"posexplode({each_hop}) AS (position, hop)"),
+        **{key: f"regexp_extract(hop, '(?:^|,){key}=([^,]*)')" for key in ("a", "c", "l")},
     )
     hops = extend(
         items, hop_no="position + 1", component="if(c = '', 'unknown', c)", millis=as_integer("l")

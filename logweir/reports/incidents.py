@@ -12,16 +12,17 @@ from logweir.functions.syntax import sums_of
 from logweir.functions.text import if_present
 from logweir.functions.times import slot_number, slot_start
 from logweir.operators.frames import extend, summarise
+from logweir.operators.joins import broadcast_if_small
 from logweir.operators.ordered import first_per_group, over
-from logweir.session import broadcast_if_small, checkpointed
+from logweir.session import checkpointed
 
 SLOT_SECONDS = 600
 MIN_ERRORS = 3
 MIN_ERROR_PERCENT = 20
 
 # The log-likelihood that each attribute of an explanation has to earn. It lies above what the
-# best of a few hundred unrelated values reaches by chance.
-EVIDENCE_PER_ATTRIBUTE = 7
+# best of a hundred unrelated values usually reaches by chance.
+EVIDENCE_PER_ATTRIBUTE = 6
 
 _INCIDENT = ["layout", "started_at", "ended_at"]
 _COUNTS = {"requests": "count(*)", "server_errors": SERVER_ERRORS}
@@ -40,7 +41,7 @@ def incident_requests(requests: DataFrame) -> DataFrame:
     bad = summarise(slotted, ["layout", "slot"], **_COUNTS).where(
         f"server_errors >= {MIN_ERRORS} AND server_errors * 100 >= requests * {MIN_ERROR_PERCENT}"
     )
-    runs = bad.selectExpr("layout", "slot", f"slot - row_number() {over(['layout'], 'slot')} AS run")
+    runs = extend(bad.drop(*_COUNTS), run=f"slot - row_number() {over(['layout'], 'slot')}")
     bounded = extend(
         runs,
         started_at=slot_start("min(slot) OVER (PARTITION BY layout, run)", SLOT_SECONDS),
@@ -96,7 +97,9 @@ def explanations(requests: DataFrame, most: int = 3) -> DataFrame:
 
 def _best_combinations(cells: DataFrame) -> DataFrame:
     """Per incident, the combination with the best likelihood ratio, if any earns its attributes."""
-    totals = summarise(cells, _INCIDENT, all_requests="sum(requests)", all_errors="sum(server_errors)")
+    totals = summarise(
+        cells, _INCIDENT, all_requests="sum(requests)", all_errors="sum(server_errors)"
+    )
     for name in _ATTRIBUTES:
         cells = cells.selectExpr(f"* EXCEPT ({name})", f"explode(array({name}, NULL)) AS {name}")
     combinations = summarise(cells, [*_INCIDENT, *_ATTRIBUTES], **sums_of(_COUNTS))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import array_of, literal
-from logweir.functions.text import as_double, as_integer, is_data_line, split_on_tabs
+from logweir.functions.text import as_double, as_integer, is_data_line, is_present, split_on_tabs
 from logweir.functions.times import from_millis
+from logweir.operators.canonical import canonical_records
 from logweir.operators.formats import Formats, Layout
-from logweir.operators.frames import extend, named, pin, summarise
-from logweir.operators.parse import field_names, field_values, parse_lines, with_layout
+from logweir.operators.frames import extend, pin, summarise
+from logweir.operators.mappers import Mapper, as_source
+from logweir.operators.parse import field_names, field_values, parse_lines, with_layout, with_mapped
+from logweir.schema import CANONICAL_COLUMNS, MAPPED_COLUMNS
 
 OUT_OF_BOUNDS = "[OUT OF BOUNDS]"
 
@@ -94,6 +99,37 @@ def profile_fields(lines: DataFrame, formats: Formats) -> DataFrame:
     )
 
 
+def conversion_losses(lines: DataFrame, formats: Formats) -> DataFrame:
+    """Per layout and numeric column, the logged values that become null because they are malformed.
+
+    A load stores such a line all the same, so a CDN that starts to log ``12ms`` for ``12`` would
+    otherwise go unnoticed.
+    """
+    numeric = [column for column in MAPPED_COLUMNS if CANONICAL_COLUMNS[column] != "string"]
+    records = canonical_records(lines, formats, numeric)
+    picks = {f"_{column}": partial(_main_field, column) for column in numeric}
+    cells = ", ".join(f"'{column}', _{column}, {column} IS NULL" for column in numeric)
+    logged = with_mapped(records, formats, picks).selectExpr(
+        "layout", f"stack({len(numeric)}, {cells}) AS (column_name, text, is_lost)"
+    )
+    texts = summarise(
+        extend(logged.where(is_present("text")), lost_text="if(is_lost, text, NULL)"),
+        ["layout", "column_name", "lost_text"],
+        copies="count(*)",
+    )
+    return summarise(
+        extend(texts, lost="if(lost_text IS NULL, 0, copies)"),
+        ["layout", "column_name"],
+        logged_values="sum(copies)",
+        lost_values="sum(lost)",
+        commonest_lost_text="min(struct(-lost, lost_text)).lost_text",
+    )
+
+
+def _main_field(column: str, mapper: Mapper) -> str | None:
+    return as_source(mapper.columns.get(column)).fields[0]
+
+
 def layouts_by_content(lines: DataFrame, formats: Formats) -> DataFrame:
     """Per object, the layout that most of its data lines fit, beside the one its name implies.
 

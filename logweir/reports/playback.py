@@ -44,8 +44,9 @@ def quality(requests: DataFrame) -> DataFrame:
         last_bitrate="max(bitrate)",
     )
     blocks = _chain(extend(instants, block=time_block("started_at")), ["sid", "block"])
-    playbacks = extend(_chain(blocks, ["sid"]), mean_bitrate="try_divide(bitrate_sum, video_requests)")
-    return playbacks.select("sid", "requests", "started_at", "stalls", "mean_bitrate", "downshifts")
+    playbacks = _chain(blocks, ["sid"])
+    mean = "try_divide(bitrate_sum, video_requests) AS mean_bitrate"
+    return playbacks.selectExpr("sid", "requests", "started_at", "stalls", mean, "downshifts")
 
 
 def _first_item(key: str) -> str:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import array_of, case, is_in, literal
 from logweir.operators.classify import IS_NOMATCH, NOMATCH, RuleSet, listed_in, with_service
-from logweir.operators.frames import constant_rows, extend, summarise
+from logweir.operators.frames import constant_rows, extend, pin, summarise
+from logweir.operators.joins import broadcast_if_small
 from logweir.operators.ordered import first_per_group
-from logweir.session import broadcast_if_small, checkpointed
+from logweir.session import checkpointed
 
 
 def hits_and_shadowing(requests: DataFrame, rule_sets: Mapping[str, RuleSet]) -> DataFrame:
@@ -174,7 +175,9 @@ def propose_needles(classified: DataFrame, count: int = 10, min_length: int = 4)
 
 def _count_outcomes(requests: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     """Count ``lines`` per combination of test results. Few occur, so all later work is tiny."""
-    return summarise(extend(requests, **tests), list(tests), lines="count(*)")
+    outcomes = pin(requests, outcome=array_of(tests.values(), "boolean"))
+    results = (f"outcome[{index}] AS {name}" for index, name in enumerate(tests))
+    return summarise(outcomes, ["outcome"], lines="count(*)").selectExpr("lines", *results)
 
 
 def _that_hold(conditions: Mapping[int, str]) -> str:

@@ -45,7 +45,12 @@ LOAD_COLUMNS = ("date_start", "request_time", "file_name", "date_insert")
 MAPPED_COLUMNS = tuple(column for column in CANONICAL_COLUMNS if column not in LOAD_COLUMNS)
 
 # A stored request: the CDN and table that it belongs to, then its canonical record.
-STORED_COLUMNS = {"layout": "string", "dataset": "string", "table_name": "string", **CANONICAL_COLUMNS}
+STORED_COLUMNS = {
+    "layout": "string",
+    "dataset": "string",
+    "table_name": "string",
+    **CANONICAL_COLUMNS,
+}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -10,10 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
 
 
-def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session set up for the jobs. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("logweir").config(
         map={
@@ -56,16 +57,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute the narrow side of a join, and broadcast it if a count shows that this is safe.
-
-    Left to itself, Spark learns the size of a derived side only after it has begun to shuffle the
-    other one. Beyond the limit the join is an ordinary shuffle join.
-    """
-    computed = checkpointed(rows)
-    return computed.hint("broadcast") if computed.count() <= MAX_BROADCAST_ROWS else computed
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Spark recomputes the part that a lost executor held."""

@@ -11,12 +11,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.syntax import literal
 from logweir.operators.formats import Formats, Layout
-from logweir.operators.frames import constant_rows, pin
+from logweir.operators.frames import pin
 from logweir.operators.parse import field_names, field_values, with_layout_number
 from logweir.sinks.versioned import Step
-from logweir.storage import Storage, bulk_listing, escape_glob
+from logweir.sources.log_files import read_gzip_text
+from logweir.storage import Storage, escape_glob
 
 STAMP_FORMAT = "%Y%m%d-%H%M%S"
 
@@ -35,11 +35,12 @@ class UnclassifiedExport:
         """Export split and classified lines. A layout without lines gets no folder.
 
         Each layout gets one file, or several once it outgrows Spark's advisory partition size. A
-        step writes to ``STAMP.WRITER-NUMBER``; repeating it skips the layouts that it has finished.
+        step writes to ``STAMP.WRITER-NUMBER``, and skips its finished layouts when it is repeated.
         """
         names = f"concat({field_names(formats)}, array('_model', '_file_name', '_service'))"
         values = f"concat({field_values(formats)}, array(layout, file_name, service))"
-        records = classified.selectExpr("layout", f"to_json(map_from_arrays({names}, {values})) AS text")
+        text = f"to_json(map_from_arrays({names}, {values}))"
+        records = classified.selectExpr("layout", f"{text} AS text")
         with self._storage.staging_folder(self.prefix) as staging:
             writer = records.hint("rebalance", "layout").write.partitionBy("layout")
             writer.text(staging, compression="gzip")
@@ -47,39 +48,34 @@ class UnclassifiedExport:
                 self._publish(folder, run_time.strftime(STAMP_FORMAT), step)
 
     def read(self, formats: Formats, run_time: datetime | None = None) -> DataFrame:
-        """The records of one run, or of all, as split lines with the ``folder`` that they lie in."""
+        """The records of one run, or of all, as split lines with the ``folder`` they lie in."""
         stamp = run_time.strftime(STAMP_FORMAT) if run_time else ""
         files = self._storage.glob(f"{escape_glob(self.prefix)}/[^_]*/{stamp}*/*.txt.gz")
-        if files:
-            with bulk_listing(self.spark):
-                texts = self.spark.read.text([escape_glob(file) for file in files])
-            texts = texts.selectExpr("value", "_metadata.file_path AS file")
-        else:
-            texts = constant_rows(self.spark, [], "value string, file string")
-        records = pin(texts, record="from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))")
-        described = records.selectExpr(
+        record = "from_json(line, 'map<string, string>', map('mode', 'FAILFAST'))"
+        records = pin(read_gzip_text(self.spark, files), record=record).selectExpr(
             "record",
             "record['_model'] AS layout",
             "record['_file_name'] AS file_name",
-            "substring_index(substring_index(file, '/', -3), '/', 2) AS folder",
+            "substring_index(substring_index(path, '/', -3), '/', 2) AS folder",
         )
-        numbered = with_layout_number(described, formats)
-        return pin(numbered, tokens=formats.switch(_tokens_of_record, "array<string>")).drop("record")
+        names = formats.constant(_names_by_position, "array<string>")
+        tokens = f"transform({names}, name -> coalesce(record[name], ''))"
+        return pin(with_layout_number(records, formats), tokens=tokens).drop("record")
 
     def _publish(self, folder: str, stamp: str, step: Step | None) -> None:
         layout = unquote(folder.rpartition("=")[2])
+        parent = f"{self.prefix}/{layout}"
         suffix = f".{step.writer}-{step.number:06d}" if step else ""
-        if step and self._storage.glob(f"{escape_glob(f'{self.prefix}/{layout}')}/*{escape_glob(suffix)}"):
+        if step and self._storage.glob(f"{escape_glob(parent)}/*{escape_glob(suffix)}"):
             return
         parts = self._storage.glob(f"{escape_glob(folder)}/part-*")
         for shard, part in enumerate(parts):
             name = f"{layout}_nomatch_{stamp}-{shard:04d}-of-{len(parts):04d}.txt.gz"
             self._storage.move(part, f"{folder}/{name}")
-        target = f"{self.prefix}/{layout}/{stamp}{suffix}"
-        if not self._storage.move(folder, target):
-            raise FileExistsError(f"{target} was already written by another run of the same second")
+        if not self._storage.move(folder, f"{parent}/{stamp}{suffix}"):
+            raise FileExistsError(f"another run of the same second has written {parent}/{stamp}")
 
 
-def _tokens_of_record(layout: Layout) -> str:
-    fields = {position: f"record[{literal(name)}]" for name, position in layout.positions.items()}
-    return f"array({', '.join(fields.get(position, literal('')) for position in range(layout.width))})"
+def _names_by_position(layout: Layout) -> list[str | None]:
+    names = {position: name for name, position in layout.positions.items()}
+    return [names.get(position) for position in range(layout.width)]

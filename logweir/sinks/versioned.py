@@ -66,7 +66,11 @@ class VersionedTable:
     """A table at ``path``; it reads as empty until its first commit."""
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], partition_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        partition_by: Sequence[str],
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -148,7 +152,8 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Paths of retired and never published data, to be purged while no job is running."""
-        return sorted(f"{self.path}/data/{each}" for each in self._written("batch=*") - self.folders())
+        unused = self._written("batch=*") - self.folders()
+        return sorted(f"{self.path}/data/{folder}" for folder in unused)
 
     def _written(self, batch: str) -> Folders:
         levels = [batch, *(f"{column}=*" for column in self.partition_by)]

@@ -43,7 +43,9 @@ class Warehouse:
             raise MissingTable(f"there is no warehouse at {path}")
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, tables: Mapping[str, Sequence[str]]) -> Warehouse:
+    def create(
+        cls, spark: SparkSession, path: str, tables: Mapping[str, Sequence[str]]
+    ) -> Warehouse:
         """Set up empty tables, given as ``{"dataset.table": canonical columns}``."""
         store = request_store(spark, path)
         if store.version().number:

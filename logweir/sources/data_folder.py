@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -82,15 +83,14 @@ class DataFolder:
 
     @cached_property
     def rule_sets(self) -> dict[str, RuleSet]:
-        markers = sorted(set(self._small("service_markers")))
-        rules = self._small("service_rules")
-        return {
-            name: RuleSet(
-                tuple(Needle(m.marker, m.side, m.needle) for m in markers if m.rule_set == name),
-                tuple(Rule(r.rule_no, r.family, r.kind, r.service) for r in rules if r.rule_set == name),
-            )
-            for name in sorted({row.rule_set for row in [*markers, *rules]})
-        }
+        """The needles and rules of each rule set, by its name."""
+        needles, rules = defaultdict(list), defaultdict(list)
+        for row in sorted(set(self._small("service_markers"))):
+            needles[row.rule_set].append(Needle(row.marker, row.side, row.needle))
+        for row in self._small("service_rules"):
+            rules[row.rule_set].append(Rule(row.rule_no, row.family, row.kind, row.service))
+        names = sorted({*needles, *rules})
+        return {name: RuleSet(tuple(needles[name]), tuple(rules[name])) for name in names}
 
     def rules(self, rule_set: str = "current") -> RuleSet:
         """The named rule set; one without rows classifies nothing."""

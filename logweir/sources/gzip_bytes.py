@@ -53,7 +53,8 @@ def unpack_lines(objects: DataFrame, strict: bool = False) -> DataFrame:
     ``strict``. Lines end at LF, CRLF or CR, and malformed UTF-8 becomes U+FFFD.
     """
     unpack = partial(_unpack_batches, strict=strict)
-    return objects.select("uri", "content").mapInArrow(unpack, "uri string, line_no bigint, line string")
+    schema = "uri string, line_no bigint, line string"
+    return objects.select("uri", "content").mapInArrow(unpack, schema)
 
 
 def _inflate(content: bytes) -> Iterator[bytes]:

@@ -29,7 +29,8 @@ def expand(runs: DataFrame, objects: DataFrame) -> DataFrame:
     entries = list_entries(runs)
     globs = entries.where(_IS_GLOB).select("entry").distinct()
     named_plainly = objects.selectExpr("uri AS entry", "uri").where(f"NOT {_IS_GLOB}")
-    return entries.join(named_plainly.union(match_globs(globs, objects)), "entry", "left").selectExpr(
+    matches = named_plainly.union(match_globs(globs, objects))
+    return entries.join(matches, "entry", "left").selectExpr(
         "run_id",
         "entry_no",
         "entry",
@@ -69,7 +70,8 @@ def match_globs(globs: DataFrame, objects: DataFrame) -> DataFrame:
     )
     shaped = extend(_split(globs, "entry"), shape=f"transform(segments, segment -> {literal_ends})")
     shapes = shaped.select("depth", "shape").distinct()
-    cut_uris = _split(objects, "uri").join(shapes, "depth").selectExpr("uri", "shape", f"{literal_text} AS text")
+    shaped_uris = _split(objects, "uri").join(shapes, "depth")
+    cut_uris = shaped_uris.selectExpr("uri", "shape", f"{literal_text} AS text")
     cut_globs = shaped.selectExpr("entry", "shape", f"{literal_text} AS text")
     # Both sides have equally many slashes, so no wildcard of the LIKE pattern can match one.
     pattern = f"translate(regexp_replace(entry, '[!%_]', {literal('!$0')}), '*?', '%_')"

@@ -15,11 +15,10 @@ TAB_SEPARATED = ("cloudfront_legacy", "raiway")
 def read_layout_files(spark: SparkSession, folder: str) -> Formats:
     """The built-in layouts that have a ``LAYOUT_model.json`` in the folder."""
     storage = Storage(spark, folder)
-    files = {name: f"{folder.rstrip('/')}/{name}_model.json" for name in BUILT_IN_MAPPERS}
-    return Formats(
-        tuple(
-            Layout.from_json(name, "tab" if name in TAB_SEPARATED else "whitespace", storage.read_text(file))
-            for name, file in files.items()
-            if storage.exists(file)
-        )
-    )
+    layouts = []
+    for name in BUILT_IN_MAPPERS:
+        file = f"{folder.rstrip('/')}/{name}_model.json"
+        if storage.exists(file):
+            split_on = "tab" if name in TAB_SEPARATED else "whitespace"
+            layouts.append(Layout.from_json(name, split_on, storage.read_text(file)))
+    return Formats(tuple(layouts))

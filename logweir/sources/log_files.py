@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.text import percent_decoded
 from logweir.operators.frames import constant_rows
 from logweir.sources.gzip_bytes import unpack_lines
 from logweir.storage import Storage, bulk_listing, escape_glob
@@ -15,7 +16,6 @@ from logweir.storage import Storage, bulk_listing, escape_glob
 LARGE_FILE_BYTES = 4 << 20
 
 _BLANKS = "".join(map(chr, range(0x21)))
-_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 UriOfPath = Callable[[str], str]
 
@@ -49,28 +49,40 @@ def own_uri(path: str) -> str:
     return f"if(startswith({path}, 'file:'), substr({path}, 6), {path})"
 
 
-def read_log_files(spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri
+) -> DataFrame:
     """The ``uri``, ``line_no`` and ``line`` of gzip files. A damaged file fails the job.
 
     Files ending in ``.gz`` are streamed by Spark's text source, which has no line numbers to give.
     Any other is read as bytes and unpacked as gzip all the same. When the files are copies,
     ``uri_of`` turns the SQL for a file's path into the SQL for its original uri.
     """
-    lines = constant_rows(spark, [], "uri string, line_no bigint, line string").limit(0)
-    if suffixed := [escape_glob(file) for file in files if file.endswith(".gz")]:
-        with bulk_listing(spark):
-            text = spark.read.text(suffixed)
-        columns = (f"{uri_of(_PATH)} AS uri", "bigint(NULL) AS line_no", "value AS line")
-        small = text.where(f"_metadata.file_size <= {LARGE_FILE_BYTES}").selectExpr(*columns)
-        large = text.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").selectExpr(*columns)
-        lines = small.union(large.hint("rebalance"))
+    texts = read_gzip_text(spark, [file for file in files if file.endswith(".gz")])
+    lines = texts.selectExpr(f"{uri_of('path')} AS uri", "bigint(NULL) AS line_no", "line")
     if others := [file for file in files if not file.endswith(".gz")]:
         unpacked = unpack_lines(read_file_bytes(spark, others, uri_of), strict=True)
-        lines = lines.union(unpacked.hint("rebalance"))
+        return lines.union(unpacked.hint("rebalance"))
     return lines
 
 
-def read_file_bytes(spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri) -> DataFrame:
+def read_gzip_text(
+    spark: SparkSession, files: Sequence[str], large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """The ``path`` and ``line`` of ``.gz`` files, with the lines of large ones spread out."""
+    if not files:
+        return constant_rows(spark, [], "path string, line string")
+    with bulk_listing(spark):
+        text = spark.read.text([escape_glob(file) for file in files])
+    text = text.selectExpr("value AS line", "_metadata.file_path", "_metadata.file_size")
+    is_large = f"file_size > {large_bytes}"
+    spread = text.where(f"NOT {is_large}").union(text.where(is_large).hint("rebalance"))
+    return spread.selectExpr(f"{percent_decoded('file_path')} AS path", "line")
+
+
+def read_file_bytes(
+    spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri
+) -> DataFrame:
     """The ``uri`` and stored ``content`` of files of up to 2 GB each."""
     if not files:
         return constant_rows(spark, [], "uri string, content binary")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
@@ -14,7 +13,8 @@ from logweir.session import setting
 
 def escape_glob(path: str, keep: str = "") -> str:
     """A pattern that matches the path literally, apart from the wildcards in ``keep``."""
-    return re.sub(r"[\\*?\[\]{}]", lambda sign: sign[0] if sign[0] in keep else "\\" + sign[0], path)
+    special = set("\\*?[]{}") - set(keep)
+    return "".join(f"\\{sign}" if sign in special else sign for sign in path)
 
 
 def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -29,7 +29,8 @@ class Storage:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(path).getFileSystem(configuration)
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))

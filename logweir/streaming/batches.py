@@ -23,8 +23,8 @@ def arriving_lines(
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the Parquet files of log lines that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def each_batch(
@@ -41,7 +41,11 @@ def each_batch(
 
 
 def keep_updated(
-    totals: DataFrame, table: VersionedTable, keys: Sequence[str], checkpoint: str, keep: str = "true"
+    totals: DataFrame,
+    table: VersionedTable,
+    keys: Sequence[str],
+    checkpoint: str,
+    keep: str = "true",
 ) -> DataStreamWriter:
     """Mirror the rows of a streaming aggregation that meet ``keep`` in a table.
 

@@ -57,10 +57,10 @@ def pass_on_once(
 
     def append_unseen(batch: DataFrame, step: Step) -> None:
         timed = canonical_records(batch.where(is_data_line()), formats, columns=[])
-        distinct = timed.selectExpr("layout", "request_time", f"{trimmed('line')} AS line").distinct()
-        keyed = extend(distinct, line_digest=digest("line"), hour_no=slot_number("request_time", 3600))
+        texts = timed.selectExpr("layout", "request_time", f"{trimmed('line')} AS line").distinct()
+        keyed = extend(texts, line_digest=digest("line"), hour_no=slot_number("request_time", 3600))
         with cached(keyed):
             seen = table.read(table.folders_of(keyed))
-            table.append(keyed.join(seen, ["layout", "request_time", "line_digest"], "left_anti"), step)
+            table.append(keyed.join(seen, ["line_digest", "layout"], "left_anti"), step)
 
     return each_batch(lines, checkpoint, append_unseen)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logweir.operators.canonical import canonical_records
 from logweir.operators.formats import Formats
-from logweir.operators.frames import named
+from logweir.operators.frames import summarise
 from logweir.operators.ordered import first_per_group, time_block, with_earlier_max
 from logweir.session import cached, checkpointed
 from logweir.sinks.versioned import Step, VersionedTable
@@ -22,10 +22,15 @@ LATE_LINE_COLUMNS = {
     "request_time": "timestamp_ntz",
     "high_mark": "timestamp_ntz",
 }
-PROGRESS_COLUMNS = {"layout": "string", "arrived_at": "timestamp_ntz", "request_time": "timestamp_ntz"}
+PROGRESS_COLUMNS = {
+    "layout": "string",
+    "arrived_at": "timestamp_ntz",
+    "request_time": "timestamp_ntz",
+}
 
 
 def late_lines_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The side table of late lines."""
     return VersionedTable(spark, path, LATE_LINE_COLUMNS, ["layout"])
 
 
@@ -53,7 +58,8 @@ def divert_late_lines(
         before = progress.folders()
         timed = canonical_records(batch, formats, columns=[])
         with cached(timed.select("uri", "line_no", *PROGRESS_COLUMNS)) as lines:
-            marks = checkpointed(_high_marks(progress.read(before).union(lines.select(*PROGRESS_COLUMNS))))
+            sightings = progress.read(before).union(lines.select(*PROGRESS_COLUMNS))
+            marks = checkpointed(_high_marks(sightings))
             marked = lines.join(marks.drop("request_time"), ["layout", "arrived_at"])
             late.append(marked.where(f"request_time < high_mark - INTERVAL '{hours}' HOUR"), step)
         progress.replace(before, _summarised(marks), step)
@@ -62,7 +68,7 @@ def divert_late_lines(
 
 
 def _high_marks(sightings: DataFrame) -> DataFrame:
-    arrivals = sightings.groupBy("layout", "arrived_at").agg(*named(request_time="max(request_time)"))
+    arrivals = summarise(sightings, ["layout", "arrived_at"], request_time="max(request_time)")
     block = time_block("arrived_at")
     return with_earlier_max(arrivals, "high_mark", "request_time", ["layout"], "arrived_at", block)
 

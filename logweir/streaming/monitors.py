@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logweir.functions.requests import IS_SERVER_ERROR, KNOWN_BYTES
+from logweir.functions.requests import BYTES, IS_SERVER_ERROR, SERVER_ERRORS
 from logweir.functions.text import is_present
 from logweir.operators.canonical import canonical_records, to_records
 from logweir.operators.classify import RuleSet, classify_lines
 from logweir.operators.formats import Formats
-from logweir.operators.frames import extend, join_back, named
+from logweir.operators.frames import extend, summarise
 from logweir.sinks.versioned import VersionedTable
 from logweir.streaming.batches import keep_updated
 
@@ -44,19 +44,22 @@ EDGE_COLUMNS = {
     "last_error_at": "timestamp_ntz",
 }
 
-_COUNTS = {"requests": "count(*)", "server_errors": f"count_if({IS_SERVER_ERROR})"}
+_COUNTS = {"requests": "count(*)", "server_errors": SERVER_ERRORS}
 _WINDOW_BOUNDS = {"window_start": "window.start", "day": "CAST(window.start AS DATE)"}
 
 
 def traffic_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The output of ``track_traffic``."""
     return VersionedTable(spark, path, TRAFFIC_COLUMNS, ["day"])
 
 
 def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The output of ``raise_error_alerts``."""
     return VersionedTable(spark, path, ALERT_COLUMNS, ["day"])
 
 
 def edge_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The output of ``track_edges``."""
     return VersionedTable(spark, path, EDGE_COLUMNS, ["layout"])
 
 
@@ -65,11 +68,9 @@ def track_traffic(
 ) -> DataStreamWriter:
     """Keep five-minute figures per CDN and service. A late line corrects its own window."""
     classified = classify_lines(lines, formats, rules)
-    totals = (
-        to_records(classified, formats, ["total_bytes", "http_status_code"])
-        .groupBy(F.window("request_time", "5 minutes"), "layout", "service")
-        .agg(*named(**_COUNTS, bytes=f"sum({KNOWN_BYTES})"))
-    )
+    records = to_records(classified, formats, ["total_bytes", "http_status_code"])
+    windowed = records.withColumn("window", F.window("request_time", "5 minutes"))
+    totals = summarise(windowed, ["window", "layout", "service"], **_COUNTS, bytes=BYTES)
     windows = extend(totals, **_WINDOW_BOUNDS).drop("window")
     return keep_updated(windows, table, ["window_start", "layout", "service"], checkpoint)
 
@@ -86,11 +87,9 @@ def raise_error_alerts(
 
     Late lines count too, so they may raise an alert or withdraw one.
     """
-    totals = (
-        canonical_records(lines, formats, ["http_status_code"])
-        .groupBy(F.window("request_time", "15 minutes", "5 minutes"), "layout")
-        .agg(*named(**_COUNTS))
-    )
+    records = canonical_records(lines, formats, ["http_status_code"])
+    windowed = records.withColumn("window", F.window("request_time", "15 minutes", "5 minutes"))
+    totals = summarise(windowed, ["window", "layout"], **_COUNTS)
     windows = extend(totals, **_WINDOW_BOUNDS, error_rate="server_errors / requests").drop("window")
     alarming = f"server_errors >= {min_errors} AND server_errors * 100 >= requests * {min_percent}"
     return keep_updated(windows, table, ["layout", "window_start"], checkpoint, keep=alarming)
@@ -99,25 +98,21 @@ def raise_error_alerts(
 def track_edges(
     lines: DataFrame, formats: Formats, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep one row per edge with its latest request and server error, in whatever order lines come."""
-    totals = (
-        canonical_records(lines, formats, ["edge_ip", "http_status_code"])
-        .where(is_present("edge_ip"))
-        .groupBy("layout", "edge_ip")
-        .agg(
-            *named(
-                requests="count(*)",
-                latest="max(struct(request_time, http_status_code))",
-                last_error_at=f"max(if({IS_SERVER_ERROR}, request_time, NULL))",
-            )
-        )
+    """Keep one row per edge with its latest request and server error, however lines are ordered."""
+    records = canonical_records(lines, formats, ["edge_ip", "http_status_code"])
+    edges = summarise(
+        records.where(is_present("edge_ip")),
+        ["layout", "edge_ip"],
+        requests="count(*)",
+        last_seen="max(request_time)",
+        last_status="max(struct(request_time, http_status_code)).http_status_code",
+        last_error_at=f"max(if({IS_SERVER_ERROR}, request_time, NULL))",
     )
-    edges = extend(totals, last_seen="latest.request_time", last_status="latest.http_status_code")
-    return keep_updated(edges.drop("latest"), table, ["layout", "edge_ip"], checkpoint)
+    return keep_updated(edges, table, ["layout", "edge_ip"], checkpoint)
 
 
 def with_silence(edges: DataFrame, hours: int = 2) -> DataFrame:
     """Mark as ``silent`` the edges last heard from long before the latest edge of their CDN."""
-    newest = edges.groupBy("layout").agg(*named(_newest="max(last_seen)"))
+    newest = summarise(edges, ["layout"], _newest="max(last_seen)")
     silent = f"last_seen < _newest - INTERVAL '{hours}' HOUR"
-    return extend(join_back(edges, newest, ["layout"]), silent=silent).drop("_newest")
+    return extend(edges.join(newest, "layout"), silent=silent).drop("_newest")

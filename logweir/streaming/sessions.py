@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from logweir.functions.requests import KNOWN_BYTES
+from logweir.functions.requests import VOLUME
+from logweir.functions.syntax import sums_of
 from logweir.functions.text import is_present
 from logweir.operators.canonical import to_records
 from logweir.operators.classify import IS_NOMATCH, RuleSet, classify_lines
 from logweir.operators.formats import Formats
 from logweir.operators.frames import collect_at_most, extend
-from logweir.operators.sessions import PAUSE_SECONDS, merge_spans, request_spans
+from logweir.operators.sessions import PAUSE, merge_spans, request_spans
 from logweir.session import cached
 from logweir.sinks.versioned import MAX_PARTITIONS, Folders, Step, VersionedTable
 from logweir.streaming.batches import each_batch
@@ -38,16 +39,16 @@ def session_table(spark: SparkSession, path: str) -> VersionedTable:
 def track_sessions(
     lines: DataFrame, formats: Formats, rules: RuleSet, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Merge each batch's requests with the stored sessions of the same days, per client and service."""
+    """Merge each batch with the stored sessions of the same days, per client and service."""
 
     def merge(batch: DataFrame, step: Step) -> None:
         classified = classify_lines(batch, formats, rules).where(f"NOT {IS_NOMATCH}")
-        requests = to_records(classified, formats, ["client_ip", "total_bytes"]).where(is_present("client_ip"))
-        spans = request_spans(requests, _VIEWER, requests="count(*)", bytes=f"sum({KNOWN_BYTES})")
+        requests = to_records(classified, formats, ["client_ip", "total_bytes"])
+        spans = request_spans(requests.where(is_present("client_ip")), _VIEWER, **VOLUME)
         with cached(spans):
             nearby = _folders_within_reach(table, spans)
             both = table.read(nearby).drop("first_day", "last_day").unionByName(spans)
-            sessions = merge_spans(both, _VIEWER, requests="sum(requests)", bytes="sum(bytes)")
+            sessions = merge_spans(both, _VIEWER, **sums_of(VOLUME))
             dated = extend(sessions, first_day="date(session_start)", last_day="date(session_end)")
             table.replace(nearby, dated, step)
 
@@ -55,8 +56,8 @@ def track_sessions(
 
 
 def _folders_within_reach(table: VersionedTable, spans: DataFrame) -> Folders:
-    pause = f"INTERVAL '{PAUSE_SECONDS}' SECOND"
-    moments = f"array(session_start - {pause}, session_start, session_end + {pause})"
-    reached = spans.selectExpr(f"explode({moments}) AS moment").selectExpr("string(date(moment)) AS day")
-    days = [row.day for row in collect_at_most(reached.distinct(), MAX_PARTITIONS, "days")]
+    moments = (f"session_start - {PAUSE}", f"session_end + {PAUSE}")
+    dates = ", ".join(f"string(date({moment}))" for moment in moments)
+    reached = spans.selectExpr(f"explode(array({dates})) AS day").distinct()
+    days = [row.day for row in collect_at_most(reached, MAX_PARTITIONS, "days")]
     return table.folders(lambda span: any(span[0] <= day <= span[1] for day in days))

@@ -41,5 +41,6 @@ def segments(requests: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     if not scaled:
         return extend(clients, segment="0")
     points = clients.withColumn("features", array_to_vector(F.expr(array_of(scaled, "double"))))
-    model = KMeans(k=count, seed=seed, tol=0.02, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=count, seed=seed, tol=0.02, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

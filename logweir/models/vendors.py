@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.functions.json_lines import all_json_members
-from logweir.functions.syntax import case, literal, matches
+from logweir.functions.syntax import array_of, case, literal, matches
 from logweir.functions.text import is_data_line, is_present, split_on_tabs, split_on_whitespace
 from logweir.functions.urls import base_name
 from logweir.operators.formats import Formats, Layout
@@ -29,6 +29,7 @@ _DELIMITERS = {
     "whitespace": split_on_whitespace("line"),
 }
 
+_LOT = "(1 + pmod(xxhash64(value), 1000000))"
 _FIELD = ["feed", "delimiter", "field"]
 _KNOWN = ["like_layout", "canonical_column"]
 _PROPOSAL = ["canonical_column", "like_layout", "resemblance"]
@@ -51,7 +52,7 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
         values,
         [*_FIELD, "position"],
         lines="sum(count)",
-        example=f"max(if({is_present('value')}, (xxhash64(value), value), NULL))",
+        example=f"max(if({is_present('value')}, (count / {_LOT}, value), NULL))",
     )
     fields = summarise(
         places, _FIELD, position="max_by(position, (lines, position))", example="max(example).value"
@@ -59,10 +60,11 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
 
     known = _stored_values(stored).union(_raw_values(data_lines, formats))
     known = _patterns(known.groupBy(*_KNOWN, "value").count(), _KNOWN, "known_share")
+    per_level = (f"sum(if(level = {level}, least(share, known_share), 0))" for level in (0, 1))
     overlaps = summarise(
         _patterns(values, _FIELD, "share").join(known, ["level", "pattern"]),
         [*_FIELD, *_KNOWN],
-        resemblance="round(sum(least(share, known_share)), 6)",
+        resemblance=f"round(sqrt({' * '.join(per_level)}), 6)",
     )
     return fields.join(_pair_off(overlaps), ["feed", "field"], "left").select(
         "feed", "delimiter", "position", "field", "example", *_PROPOSAL
@@ -119,9 +121,10 @@ def _stored_values(stored: DataFrame) -> DataFrame:
             return f"if({column} % 1 = 0, string(try_cast({column} AS BIGINT)), string({column}))"
         return f"string({column})"
 
-    cells = ", ".join(f"'{column}', {as_logged(column)}" for column in MAPPED_COLUMNS)
-    values = stored.selectExpr("layout", f"explode(map({cells}))").toDF(*_KNOWN, "value")
-    return values.where(is_present("value"))
+    texts = array_of(map(as_logged, MAPPED_COLUMNS), "string")
+    cells = stored.selectExpr("layout", f"posexplode({texts}) AS (index, value)")
+    named_cells = cells.selectExpr("layout", f"{literal(MAPPED_COLUMNS)}[index]", "value")
+    return named_cells.toDF(*_KNOWN, "value").where(is_present("value"))
 
 
 def _raw_values(lines: DataFrame, formats: Formats) -> DataFrame:
@@ -140,10 +143,10 @@ def _raw_values(lines: DataFrame, formats: Formats) -> DataFrame:
 
 
 def _patterns(values: DataFrame, field: list[str], share: str) -> DataFrame:
-    """Each field's share of every pattern, at three levels of detail that add up to 1.
+    """Each field's share of every pattern, on two levels: its words, and its values' outlines.
 
-    The levels are the text with its digits masked unless it is a short code, the sequence of
-    words, numbers and signs in it, and the set of those together with its rough length.
+    Digits are masked, except in short codes. An outline tells which signs a value has, whether it
+    has letters and digits, and roughly how long it is.
     """
     # Recent times since 1970 look alike in seconds and milliseconds, with or without a point.
     is_epoch = matches("value", "1[0-9]{9}(?:[.]?[0-9]{3})?")
@@ -152,13 +155,13 @@ def _patterns(values: DataFrame, field: list[str], share: str) -> DataFrame:
         "regexp_replace(lower(value), '[0-8]', '9')",
     )
     masked = extend(values.where(is_present("value")), text=text)
-    sequences = extend(
-        summarise(masked, [*field, "text"], count="sum(count)"),
-        sequence="regexp_replace(regexp_replace(text, '[0-9]+', '9'), '9?[a-z][a-z9]*', 'a')",
-    )
-    kinds = "array_join(sort_array(array_distinct(regexp_extract_all(sequence, '.', 0))), '')"
-    levels = f"array(text, sequence, concat({kinds}, floor(log2(length(text)))))"
-    patterns = sequences.selectExpr(*field, "count", f"posexplode({levels}) AS (level, pattern)")
+    texts = summarise(masked, [*field, "text"], count="sum(count)")
+    words = "regexp_extract_all(text, '[a-z]+|[0-9]+', 0)"
+    traits = ", ".join(f"int(text RLIKE '[{kind}]')" for kind in ("a-z", "0-9", *"./:=-"))
+    outline = f"concat({traits}, floor(log(4, length(text))))"
+    levels = f"posexplode(array({words}, array({outline}))) AS (level, patterns)"
+    patterns = texts.selectExpr("*", levels).selectExpr("*", "explode(patterns) AS pattern")
     counts = checkpointed(summarise(patterns, [*field, "level", "pattern"], count="sum(count)"))
-    shares = counts.join(summarise(counts, field, total="sum(count)"), field)
+    totals = summarise(counts, [*field, "level"], total="sum(count)")
+    shares = counts.join(totals, [*field, "level"])
     return shares.selectExpr(*field, "level", "pattern", f"count / total AS {share}")

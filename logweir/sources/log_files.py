@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from logweir.operators.frames import constant_rows
 from logweir.sources.gzip_bytes import unpack_lines
 from logweir.storage import Storage, bulk_listing, escape_glob
 
+log = logging.getLogger(__name__)
+
 # Gzip cannot be split, so one task has to unpack a file. The lines of a file larger than this are
 # then shuffled, so that many tasks share the far greater work of parsing them.
 LARGE_FILE_BYTES = 4 << 20
@@ -27,9 +30,11 @@ def input_entries(input_list: str | None) -> list[str]:
 
 
 def find_files(spark: SparkSession, entries: Sequence[str]) -> list[str]:
-    """The paths that the entries name, once for each entry that names them.
+    """The files that the entries name, once for each entry that names them.
 
-    Only ``*`` and ``?`` are wildcards. A glob may match nothing, but a plain path has to exist.
+    Only ``*`` and ``?`` are wildcards. A glob may match nothing, but a plain path has to be a file.
+    Spark cannot read files whose names start with a dot or an underscore, so globs skip those with
+    a warning, and a plain path to one is refused.
     """
     stores: dict[tuple[str, ...], Storage] = {}
     files = []
@@ -37,10 +42,16 @@ def find_files(spark: SparkSession, entries: Sequence[str]) -> list[str]:
         bucket = tuple(entry.split("/")[:3])
         if bucket not in stores:
             stores[bucket] = Storage(spark, entry)
-        found = stores[bucket].glob(escape_glob(entry, keep="*?"))
-        if not found and "*" not in entry and "?" not in entry:
-            raise FileNotFoundError(f"the input list names {entry}, which does not exist")
-        files += found
+        found = stores[bucket].glob_files(escape_glob(entry, keep="*?"))
+        hidden = {file for file in found if file.rpartition("/")[2].startswith((".", "_"))}
+        if "*" not in entry and "?" not in entry:
+            if not found:
+                raise FileNotFoundError(f"the input list names {entry}, which is no file")
+            if hidden:
+                raise ValueError(f"Spark cannot read the hidden file {entry}")
+        elif hidden:
+            log.warning("skipping hidden files: %s", ", ".join(sorted(hidden)))
+        files += [file for file in found if file not in hidden]
     return files
 
 

@@ -45,6 +45,11 @@ class Storage:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(joined.split("\0"))
 
+    def glob_files(self, pattern: str) -> list[str]:
+        """Like ``glob``, but without folders that hold anything."""
+        folders = {child.rpartition("/")[0] for child in self.glob(f"{pattern}/*")}
+        return [path for path in self.glob(pattern) if path not in folders]
+
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()

@@ -1,12 +1,15 @@
-"""Running the DuckDB statements, and comparing tables regardless of row order."""
+"""Running DuckDB statements and SQL functions, and comparing tables regardless of row order."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from logweir.sources.data_folder import SCHEMAS
 
@@ -43,3 +46,37 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
+
+
+def rows(table: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns or expressions, or all columns, as sorted tuples."""
+    chosen = table.selectExpr(*columns) if columns else table
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
+
+
+def evaluate(spark: SparkSession, function: Callable[..., str], inputs: Iterable) -> list:
+    """A SQL function's value for each text, or tuple of texts, in order."""
+    arguments = [each if isinstance(each, tuple) else (each,) for each in inputs]
+    columns = {f"c{no}": pa.array(texts, pa.string()) for no, texts in enumerate(zip(*arguments))}
+    values = spark.createDataFrame(pa.table(columns)).selectExpr(function(*columns))
+    return values.toArrow().column(0).to_pylist()
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, target: object, method: str, number: int) -> None:
+    """Make the given call of a method, counted from 1, stop the job instead of running."""
+    calls, original = count(1), getattr(target, method)
+
+    def stopping(*arguments, **options):
+        if next(calls) == number:
+            raise Stop
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(target, method, stopping)

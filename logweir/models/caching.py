@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from logweir.functions.requests import asset_of
 from logweir.functions.syntax import literal
 from logweir.functions.text import is_present
-from logweir.operators.frames import extend, summarise
+from logweir.operators.frames import extend, join_back, summarise
 from logweir.session import checkpointed
 
 # An estimate from this many requests lies halfway between its own rate and the more general one.
@@ -41,15 +41,12 @@ def miss_probabilities(requests: DataFrame, test_from: date) -> DataFrame:
     weight = f"(sum(requests) + {PRIOR_REQUESTS})"
     prior_misses = literal(PRIOR_REQUESTS * overall)
     kinds = summarise(cells, _KIND, rate=f"(sum(misses) + {prior_misses}) / {weight}")
-    assets = summarise(
-        cells.join(kinds, _KIND), ["asset"], departure=f"sum(misses - requests * rate) / {weight}"
-    )
+    departure = f"sum(misses - requests * rate) / {weight}"
+    assets = summarise(join_back(cells, kinds, _KIND), ["asset"], departure=departure)
 
     paths = summarise(logged.where(f"date_start >= {literal(test_from)}"), _PATH, **_COUNTS)
+    rated = join_back(extend(paths, **_FEATURES), kinds, _KIND, "left")
     chance = f"coalesce(rate, {literal(overall)}) + coalesce(departure, 0)"
-    return (
-        extend(paths, **_FEATURES)
-        .join(kinds, _KIND, "left")
-        .join(assets, "asset", "left")
-        .selectExpr(*_PATH, *_COUNTS, f"least(greatest({chance}, 0D), 1D) AS miss_probability")
+    return join_back(rated, assets, ["asset"], "left").selectExpr(
+        *_PATH, *_COUNTS, f"least(greatest({chance}, 0D), 1D) AS miss_probability"
     )

@@ -38,7 +38,7 @@ def path_templates(requests: DataFrame) -> DataFrame:
     blurred = "(piece, place) -> if(NOT array_contains(fixed[place], piece), '{*}', piece)"
     template = f"concat('/', root, array_join(transform(pieces, {blurred}), '/'))"
     return summarise(
-        extend(rooted.join(by_root, "root"), template=template),
+        extend(join_back(rooted, by_root, ["root"]), template=template),
         ["host", "template"],
         line_count="sum(line_count)",
         host_share="sum(line_count) / max(total)",

@@ -36,15 +36,19 @@ def pin(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))") if fields else rows
 
 
-def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join rows to a summary made from them, with null keys matching each other.
-
-    Such a join also adds no not-null filters to either side, so Spark can see that both start
-    from the same shuffle and compute it once.
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary that is grouped by ``keys``, with null keys matching each other.
+
+    Unlike a plain join, this shuffles the summary anew, which is what allows Spark to split a hot
+    key of ``rows`` over many tasks. It also adds no not-null filters, so Spark can see when both
+    sides start from the same shuffle and compute that once.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_keys = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_keys)).drop(*renamed.values())
+    joined = rows.join(summary.withColumnsRenamed(renamed), F.expr(same_keys), how)
+    return joined.drop(*renamed.values())
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from logweir.functions.times import slot_number
-from logweir.operators.frames import extend, join_back, summarise
+from logweir.operators.frames import extend, summarise
 
 BLOCK_SECONDS = 600
 LINE_BLOCK = "shiftright(line_no, 14)"
@@ -35,8 +35,8 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows, or null.
 
-    ``order`` must be unique within a key, and ``block`` must not decrease along it. With a struct
-    that starts with the order as the value, this carries the latest earlier value forward.
+    Keys must not be null, ``order`` must be unique within a key, and ``block`` must not decrease
+    along it. With a struct that starts with the order, this carries the latest value forward.
     """
     return _with_earlier(rows, name, f"max({value})", "max", "greatest({}, {})", keys, order, block)
 
@@ -58,12 +58,12 @@ def _with_earlier(
     order: str,
     block: str,
 ) -> DataFrame:
-    blocked, block_keys = extend(rows, _block=block), [*keys, "_block"]
+    blocked, block_keys = extend(rows, _block=f"coalesce({block}, 0)"), [*keys, "_block"]
     totals = summarise(blocked, block_keys, _total=aggregate)
     earlier_blocks = f"{merge_blocks}(_total) {over(keys, '_block', EARLIER_ROWS)}"
     carried = totals.selectExpr(*block_keys, f"{earlier_blocks} AS _carried")
     result = merge_two.format("_carried", f"{aggregate} {over(block_keys, order, EARLIER_ROWS)}")
-    joined = join_back(blocked, carried, block_keys)
+    joined = blocked.join(carried, block_keys)
     return extend(joined, **{name: result}).drop("_block", "_carried")
 
 

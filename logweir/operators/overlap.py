@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from logweir.operators.components import connected_components
 from logweir.operators.frames import join_back, summarise
+from logweir.operators.ordered import first_per_group
 from logweir.session import checkpointed
 
 MIN_SHARED = 3
@@ -29,21 +30,23 @@ def overlap_groups(holdings: DataFrame, small_set_items: int = SMALL_SET_ITEMS)
     nominees = summarise(shared, ["item"], other="min(holder)")
     groups = connected_components(_frequent_pairs(join_back(shared, nominees, ["item"])))
 
-    grouped = shared.join(groups.toDF("holder", "root"), "holder", "left")
+    grouped = join_back(shared, groups.toDF("holder", "root"), ["holder"], "left")
     grouped = grouped.selectExpr("holder", "item", "coalesce(root, holder) AS root")
     undecided = _where_item(grouped, "min(root) <> max(root)")
     sizes = summarise(undecided, ["holder"], items="count(*)").where(f"items >= {MIN_SHARED}")
     undecided = checkpointed(join_back(undecided, sizes, ["holder"]))
     if undecided.isEmpty():
         return groups
-    small = _links_by_triples(undecided.where(f"items <= {small_set_items}"))
-    large = _links_by_counting(undecided.where(f"items > {small_set_items}"), undecided)
-    return connected_components(groups.union(small).union(large))
+    links = groups.union(_links_by_triples(undecided.where(f"items <= {small_set_items}")))
+    large = undecided.where(f"items > {small_set_items}")
+    if not large.isEmpty():
+        links = links.union(_links_by_counting(large, undecided))
+    return connected_components(links)
 
 
 def _where_item(holdings: DataFrame, condition: str) -> DataFrame:
     items = summarise(holdings, ["item"], wanted=condition).where("wanted")
-    return holdings.join(items, "item", "left_semi")
+    return join_back(holdings, items, ["item"], "left_semi")
 
 
 def _frequent_pairs(pairs: DataFrame) -> DataFrame:
@@ -66,8 +69,24 @@ def _links_by_triples(small: DataFrame) -> DataFrame:
 
 
 def _links_by_counting(large: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Count what each large set shares with sets of other groups; its own group is never paired."""
+    """Count what each large set shares with the sets of other groups.
+
+    Any three shared items include one that is not among the set's two commonest. So partners are
+    sought through its other items only, and an item that everybody holds pairs nobody.
+    """
     others = everyone.selectExpr("item", "root AS other_root", "holder AS other")
-    other_groups = others.select("item", "other_root").distinct()
-    reaching = large.join(other_groups, "item").where("root <> other_root")
-    return _frequent_pairs(reaching.join(others, ["item", "other_root"]))
+    weighed = join_back(large, summarise(everyone, ["item"], holders="count(*)"), ["item"])
+    commonest = first_per_group(weighed, ["holder"], "holders DESC, item", MIN_SHARED - 1)
+    commonest = commonest.select("holder", "item")
+    reaching = (
+        large.join(commonest, ["holder", "item"], "left_anti")
+        .join(others.select("item", "other_root").distinct(), "item")
+        .where("root <> other_root")
+    )
+    by_rare_items = reaching.join(others, ["item", "other_root"]).select("holder", "other")
+    by_common_items = (
+        by_rare_items.distinct()
+        .join(commonest, "holder")
+        .join(others, ["other", "item"], "left_semi")
+    )
+    return _frequent_pairs(by_rare_items.union(by_common_items.select("holder", "other")))

@@ -12,6 +12,7 @@ from logweir.functions.requests import BYTES, HOST_AND_PATH
 from logweir.functions.syntax import is_in, literal
 from logweir.operators.classify import RuleSet, with_service
 from logweir.operators.frames import extend, summarise
+from logweir.operators.joins import broadcast_if_small
 from logweir.operators.route import destination_of
 from logweir.session import checkpointed
 from logweir.sinks.versioned import Folders, VersionedTable, partition_of
@@ -34,7 +35,7 @@ def remove_copies(store: VersionedTable) -> DataFrame:
         store.read(live), identity, date_insert="min(date_insert)", copies="count(*)"
     )
     groups = checkpointed(groups.selectExpr(*store.columns, "copies"))
-    days = groups.where("copies > 1").select(*PARTITION_COLUMNS).distinct()
+    days = broadcast_if_small(groups.where("copies > 1").select(*PARTITION_COLUMNS).distinct())
     cleaned = groups.join(days, list(PARTITION_COLUMNS), "left_semi")
     _publish(store, store.stage(cleaned), store.folders_of(days, among=live), cleaned.count())
     return groups

@@ -30,4 +30,4 @@ def sharing_groups(requests: DataFrame, max_cards: int = 3) -> DataFrame:
     members = checkpointed(extend(cards.join(roots, "card", "left"), group_card="nvl(root, card)"))
     sizes = {"group_cards": "count(*)", "group_addresses": "sum(addresses)"}
     groups = summarise(members, ["group_card"], **sizes)
-    return members.join(groups, "group_card").select("card", "group_card", *sizes)
+    return join_back(members, groups, ["group_card"]).select("card", "group_card", *sizes)

@@ -40,7 +40,7 @@ def copied_objects(lines: DataFrame, objects: DataFrame) -> DataFrame:
     unordered = {"line_count": "count(*)", "checksum": "sum(xxhash64(line) & 16777215)"}
     checksums = checkpointed(summarise(lines, ["uri"], **unordered))
     repeated = checksums.groupBy(*unordered).count().where("count > 1")
-    suspects = join_objects(lines, checksums.join(repeated, list(unordered)).select("uri"))
+    suspects = join_objects(lines, join_back(checksums, repeated, list(unordered)).select("uri"))
 
     texts = suspects.selectExpr("uri", "line_no", "sha2(line, 256) AS text")
     placed = with_earlier_count(texts, "place", ["uri"], "line_no", LINE_BLOCK)
@@ -91,8 +91,9 @@ def gaps(objects: DataFrame, factor: int = 3) -> DataFrame:
     block = f"millis div {BLOCK_SECONDS * 1000}"
     pairs = with_earlier_max(arrivals, "previous", "millis", ["folder"], "millis", block)
     silences = checkpointed(extend(pairs.where("previous IS NOT NULL"), value="millis - previous"))
+    usual = exact_percentiles(silences, ["folder"], {"usual_gap_ms": 50})
     return (
-        silences.join(exact_percentiles(silences, ["folder"], {"usual_gap_ms": 50}), "folder")
+        join_back(silences, usual, ["folder"])
         .where(f"value > {factor} * usual_gap_ms")
         .selectExpr(
             "folder",
@@ -116,6 +117,6 @@ def overlapping_objects(lines: DataFrame) -> DataFrame:
         group_lines="sum(copies)",
         distinct_lines="count(DISTINCT item)",
     )
-    return members.join(sizes.join(contents, "group_uri"), "group_uri").selectExpr(
+    return join_back(members, sizes.join(contents, "group_uri"), ["group_uri"]).selectExpr(
         "holder AS uri", "group_uri", "group_size", "group_lines", "distinct_lines"
     )

@@ -19,7 +19,7 @@ from logweir.functions.requests import (
 from logweir.functions.syntax import sums_of
 from logweir.functions.text import is_present
 from logweir.functions.times import millis_between
-from logweir.operators.frames import extend, summarise
+from logweir.operators.frames import extend, join_back, summarise
 from logweir.operators.ordered import over, time_block, with_earlier_max, with_overlapping_blocks
 from logweir.operators.sessions import merge_spans, request_spans
 
@@ -89,7 +89,7 @@ def retry_outcomes(requests: DataFrame, within_seconds: int = 60) -> DataFrame:
     usable = requests.where(f"{HAS_CLIENT_AND_TIME} AND {is_present('request_path')}")
     ever_failed = usable.where(IS_ERROR).select(*fetch).distinct()
     attempts = summarise(
-        usable.where(f"{IS_SUCCESS} OR {IS_ERROR}").join(ever_failed, fetch, "left_semi"),
+        join_back(usable.where(f"{IS_SUCCESS} OR {IS_ERROR}"), ever_failed, fetch, "left_semi"),
         [*fetch, "request_time", "layout", "http_status_code"],
         copies="count(*)",
     )

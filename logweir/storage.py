@@ -32,6 +32,10 @@ class Storage:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(path).getFileSystem(configuration)
 
+    def qualified(self, path: str) -> str:
+        """The path made absolute, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.operators.canonical import canonical_records
 from logweir.operators.formats import Formats
 from logweir.operators.frames import summarise
+from logweir.operators.joins import broadcast_if_small
 from logweir.operators.ordered import first_per_group, time_block, with_earlier_max
-from logweir.session import cached, checkpointed
+from logweir.session import cached
 from logweir.sinks.versioned import Step, VersionedTable
 from logweir.streaming.batches import each_batch
 
@@ -59,7 +60,7 @@ def divert_late_lines(
         timed = canonical_records(batch, formats, columns=[])
         with cached(timed.select("uri", "line_no", *PROGRESS_COLUMNS)) as lines:
             sightings = progress.read(before).union(lines.select(*PROGRESS_COLUMNS))
-            marks = checkpointed(_high_marks(sightings))
+            marks = broadcast_if_small(_high_marks(sightings))
             marked = lines.join(marks.drop("request_time"), ["layout", "arrived_at"])
             late.append(marked.where(f"request_time < high_mark - INTERVAL '{hours}' HOUR"), step)
         progress.replace(before, _summarised(marks), step)

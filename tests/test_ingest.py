@@ -99,13 +99,8 @@ def test_load_into_catalog_tables(spark, launch, tmp_path):
 
 
 def test_stored_bytes_load_like_their_lines(spark, awkward_dir):
-    expected = f"""
-        SELECT destination, file_name, count(*) AS stored_rows,
-               sum(greatest(total_bytes, 0)) AS bytes,
-               min(request_time) AS first_request, max(request_time) AS last_request
-        FROM ({load_statements()["appended_records"]}) WHERE rule_set = 'current' GROUP BY ALL"""
-    loaded = ingest_gzip_objects(spark, awkward_dir).toArrow()
-    assert_same_rows(loaded, run_sql(expected, awkward_dir))
+    expected = run_sql(load_statements()["stored_rows_per_file"], awkward_dir)
+    assert_same_rows(ingest_gzip_objects(spark, awkward_dir).toArrow(), expected)
 
 
 @pytest.mark.parametrize("stopping_table", ["rejected_lines", "warehouse"])

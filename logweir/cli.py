@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources.data_folder import DataFolder
 from logweir.sources.layout_files import read_layout_files
-from logweir.streaming.batches import arriving_lines
+from logweir.streaming.batches import arriving_log_files
 from logweir.streaming.ingest import load_continuously
 
 Arguments = argparse.Namespace
@@ -72,9 +72,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Load Parquet files of log lines as they arrive."""
+    """Load .gz log files as they arrive."""
     settings, outputs = _settings(spark, args), _outputs(spark, args)
-    arrivals = arriving_lines(spark, args.arrivals)
+    arrivals = arriving_log_files(spark, args.arrivals)
     job = load_continuously(arrivals, settings, outputs, args.checkpoint)
     trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
     job.trigger(**trigger).start().awaitTermination()
@@ -83,7 +83,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Load an unclassified export under changed rules, and export the rest anew."""
     settings, outputs = _settings(spark, args), _outputs(spark, args)
-    exported = UnclassifiedExport(spark, args.from_prefix).read(settings.formats)
+    exported = UnclassifiedExport(spark, args.from_prefix).read(settings.formats, args.from_run)
     counts = replay.replay(exported, settings, outputs.warehouse, outputs.export, ingest.now())
     print(json.dumps(counts))
 
@@ -108,11 +108,11 @@ def _dedupe(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Expire old days, merge small appends, and print the folders that can now be purged."""
+    """Expire old days, merge small appends, and print the paths that can now be purged."""
     store = _warehouse(spark, args).store
     upkeep.compact_and_expire(store, args.keep_from)
-    for folder in store.unused_folders():
-        print(folder)
+    for path in store.unused_paths():
+        print(path)
 
 
 def _mask(spark: SparkSession, args: Arguments) -> None:
@@ -185,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--once", action="store_true", help="stop when all present files are loaded")
     option = command("replay", _replay, load)
     option("--from-prefix", required=True, help="the export to read")
+    option("--from-run", type=datetime.fromisoformat, help="read only the run of this time")
     command("release", _release, load)
     command("reclassify", _reclassify, rules)
     command("dedupe", _dedupe, project)

@@ -98,7 +98,8 @@ def with_mapped(
     for name, pick in picks.items():
         fields, outputs[name] = _mapped_value(formats, name, pick)
         inputs.update(fields)
-    return (pin if pinned else extend)(extend(parsed, **inputs), **outputs).drop(*inputs)
+    add = pin if pinned else extend
+    return add(extend(parsed, **inputs), **outputs).drop(*inputs)
 
 
 def _mapped_value(formats: Formats, name: str, pick: Pick) -> tuple[dict[str, str], str]:
@@ -108,16 +109,17 @@ def _mapped_value(formats: Formats, name: str, pick: Pick) -> tuple[dict[str, st
     most_fields = max((len(source.fields) for source in sources.values()), default=0)
     columns = [f"_{name}_field_{index}" for index in range(most_fields)]
 
-    def position(column: str, layout: Layout) -> int | None:
-        return layout.positions.get(dict(zip(columns, sources[layout.name].fields)).get(column))
+    def position(index: int, layout: Layout) -> int | None:
+        fields = sources[layout.name].fields
+        return layout.positions.get(fields[index]) if index < len(fields) else None
 
     def converted(layout: Layout) -> str:
         source = sources[layout.name]
         return source.convert(*columns[: len(source.fields)])
 
     fields = {
-        column: f"get(tokens, {formats.constant(partial(position, column), 'int')})"
-        for column in columns
+        column: f"get(tokens, {formats.constant(partial(position, index), 'int')})"
+        for index, column in enumerate(columns)
     }
     return fields, formats.switch(converted, sql_type)
 

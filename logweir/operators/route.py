@@ -94,4 +94,5 @@ def _time_text(mapper: Mapper) -> Source:
 
 
 def _joined(*fields: str) -> str:
-    return "concat({})".format(", ' ', ".join(fields))
+    spaced = ", ' ', ".join(fields)
+    return f"concat({spaced})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections import Counter
 from datetime import datetime
@@ -27,16 +28,19 @@ def replay(
     """Route the records of ``UnclassifiedExport.read`` anew, and count them by disposition.
 
     Those that now have a table are appended under their original file name. All others are
-    written to ``remainder``, from where they can be replayed again.
+    written to ``remainder``, from where they can be replayed again. Replaying the same files once
+    more, as after a stop, doubles nothing.
     """
     formats = settings.formats
+    files = "\n".join(sorted(exported.inputFiles()))
+    step = Step(hashlib.sha256(files.encode()).hexdigest()[:16], 0)
     routed = route(exported, settings, warehouse.tables).drop("host", "path", "time_text", "folder")
     with cached(routed):
         counts = count_dispositions(routed)
         if counts["unknown_layout"]:
             raise LookupError("the export holds records of a layout that is no longer declared")
-        remainder.write(routed.where(f"NOT {IS_LOADED}"), formats, run_time)
-        warehouse.append(with_load_time(loadable_records(routed, formats), run_time))
+        remainder.write(routed.where(f"NOT {IS_LOADED}"), formats, run_time, step)
+        warehouse.append(with_load_time(loadable_records(routed, formats), run_time), step)
     return counts
 
 

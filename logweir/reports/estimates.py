@@ -60,7 +60,7 @@ def latency_quantiles(requests: DataFrame) -> DataFrame:
     """Latency quantiles per CDN and service, and per CDN overall under a null ``table_name``."""
     quantiles = f"percentile_approx(latency, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
-        extend(requests.where("turnaround_time >= 0"), latency=LATENCY_MS)
+        extend(_per_core(requests).where("turnaround_time >= 0"), latency=LATENCY_MS)
         .groupingSets([["layout", "table_name"], ["layout"]], "layout", "table_name")
         .agg(*named(requests="count(*)", ms=quantiles))
         .selectExpr("* EXCEPT (ms)", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms")
@@ -74,9 +74,7 @@ def heavy_paths(requests: DataFrame, one_in: int = 500) -> DataFrame:
     A second pass then counts just these.
     """
     paths = requests.where(is_present("request_path")).select("request_path")
-    # One summary per core keeps the final merge small however many files there are.
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    summary = paths.coalesce(cores).freqItems(["request_path"], 1 / (2 * one_in)).toDF("paths")
+    summary = _per_core(paths).freqItems(["request_path"], 1 / (2 * one_in)).toDF("paths")
     candidates = F.broadcast(summary.selectExpr("explode(paths) AS candidate"))
     marked = paths.join(candidates, F.expr("request_path = candidate"), "left")
     counts = summarise(marked, ["candidate"], uses="count(*)")
@@ -85,3 +83,8 @@ def heavy_paths(requests: DataFrame, one_in: int = 500) -> DataFrame:
         .selectExpr("inline(counts) AS (request_path, estimated_requests)", "total_requests")
         .where(f"request_path IS NOT NULL AND estimated_requests * {one_in} >= total_requests")
     )
+
+
+def _per_core(rows: DataFrame) -> DataFrame:
+    """Have each core build one summary, so that merging them is cheap however many files exist."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -77,11 +77,16 @@ class VersionedTable:
         self.columns = dict(columns)
         self.partition_by = tuple(partition_by)
         self._storage = Storage(spark, self.path)
+        self._seen: Version | None = None
 
     def version(self) -> Version:
-        """The latest version."""
-        files = self._storage.glob(f"{escape_glob(self.path)}/versions/*.json")
-        return Version(**json.loads(self._storage.read_text(files[-1]))) if files else Version()
+        """The latest version. Only the first call lists the files; later ones look ahead."""
+        if self._seen is None:
+            files = self._version_files()
+            self._seen = self._load(files[-1]) if files else Version()
+        while self._storage.exists(following := self._version_file(self._seen.number + 1)):
+            self._seen = self._load(following)
+        return self._seen
 
     def folders(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> Folders:
         """The live folders of the wanted partitions."""
@@ -137,7 +142,7 @@ class VersionedTable:
                 {**current.last_steps, **({step.writer: step.number} if step else {})},
                 {**current.properties, **(properties or {})},
             )
-            file = f"{self.path}/versions/{following.number:010d}.json"
+            file = self._version_file(following.number)
             if self._storage.write_text(file, json.dumps(asdict(following))):
                 return
 
@@ -150,10 +155,19 @@ class VersionedTable:
         if step is None or not self.version().has_taken(step):
             self.commit(self.stage(rows), folders, step)
 
-    def unused_folders(self) -> list[str]:
-        """Paths of retired and never published data, to be purged while no job is running."""
+    def unused_paths(self) -> list[str]:
+        """Retired or unpublished data and old versions, to be purged while no job is running."""
         unused = self._written("batch=*") - self.folders()
-        return sorted(f"{self.path}/data/{folder}" for folder in unused)
+        return [*sorted(f"{self.path}/data/{each}" for each in unused), *self._version_files()[:-1]]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _version_files(self) -> list[str]:
+        return self._storage.glob(f"{escape_glob(self.path)}/versions/*.json")
+
+    def _load(self, file: str) -> Version:
+        return Version(**json.loads(self._storage.read_text(file)))
 
     def _written(self, batch: str) -> Folders:
         levels = [batch, *(f"{column}=*" for column in self.partition_by)]

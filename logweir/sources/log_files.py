@@ -70,7 +70,7 @@ def read_log_files(
     ``uri_of`` turns the SQL for a file's path into the SQL for its original uri.
     """
     texts = read_gzip_text(spark, [file for file in files if file.endswith(".gz")])
-    lines = texts.selectExpr(f"{uri_of('path')} AS uri", "bigint(NULL) AS line_no", "line")
+    lines = as_log_lines(texts, uri_of)
     if others := [file for file in files if not file.endswith(".gz")]:
         unpacked = unpack_lines(read_file_bytes(spark, others, uri_of), strict=True)
         return lines.union(unpacked.hint("rebalance"))
@@ -84,13 +84,22 @@ def read_gzip_text(
     if not files:
         return constant_rows(spark, [], "path string, line string")
     with bulk_listing(spark):
-        text = spark.read.text([escape_glob(file) for file in files])
+        return spread_lines(spark.read.text([escape_glob(file) for file in files]), large_bytes)
+
+
+def spread_lines(text: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The ``path`` and ``line`` of a batch or stream of text. Only large files are shuffled."""
     text = text.selectExpr("value AS line", "_metadata.file_path", "_metadata.file_size")
     is_large = f"file_size > {large_bytes}"
     spread = text.where(f"NOT {is_large}").union(text.where(is_large).hint("rebalance"))
     return spread.selectExpr(f"{percent_decoded('file_path')} AS path", "line")
 
 
+def as_log_lines(texts: DataFrame, uri_of: UriOfPath = own_uri) -> DataFrame:
+    """Give rows of ``path`` and ``line`` the columns of log lines."""
+    return texts.selectExpr(f"{uri_of('path')} AS uri", "bigint(NULL) AS line_no", "line")
+
+
 def read_file_bytes(
     spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from logweir.plans import masking
 from logweir.plans.ingest import warehouse_path
 from logweir.session import setting
 from logweir.sinks.warehouse import Warehouse
-from tests.samples import arrow_table, log_line, numbered, uri, write_gzip
+from tests.samples import log_line, write_gzip
 from tests.support import rows
 
 
@@ -23,9 +23,7 @@ def test_load_repair_and_upkeep(spark, empty_dir, tmp_path, capsys):
 
     hosts = ["web.example", "web.example", "shop.example", "box.example"]
     file = write_gzip(tmp_path / "akamai.gz", [log_line(host=host) for host in hosts])
-    (tmp_path / "arrivals").mkdir()
-    arrival = arrow_table("log_lines", numbered({uri(): [log_line(path="/live/vod")]}))
-    pq.write_table(arrival, tmp_path / "arrivals" / "1.parquet")
+    write_gzip(tmp_path / "arrivals" / "day" / "akamai.gz", [log_line(path="/live/vod")])
     project = f"--root {tmp_path} --project main"
     settings = f"{project} --settings {empty_dir}"
     load = f"{settings} --export-prefix {tmp_path}/export"

@@ -34,9 +34,9 @@ def records(spark, *requests):
 
 def test_staged_rows_stay_invisible_until_committed(table):
     staged = table.stage(values(table, (1, "a")))
-    assert table.read().isEmpty() and len(table.unused_folders()) == 1
+    assert table.read().isEmpty() and len(table.unused_paths()) == 1
     table.commit(staged)
-    assert rows(table.read()) == [(1, "a")] and not table.unused_folders()
+    assert rows(table.read()) == [(1, "a")] and not table.unused_paths()
 
 
 def test_replacing_touches_only_the_folders_that_were_read(table):

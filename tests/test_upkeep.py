@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hmac
+import shutil
 
 import pytest
 
 from logweir.operators.frames import extend
 from logweir.plans import incremental, masking, upkeep, upsert
+from logweir.sinks.warehouse import Warehouse
 from tests.samples import NOON, RUN_TIME, frame, log_line, numbered, request, uri
 from tests.support import Stop, physical_plan, rows, stop_at_call
 
@@ -44,12 +46,24 @@ def test_compaction_keeps_every_retained_row_in_one_file(scattered):
     columns = ("action", "rows_before", "rows_after", "bytes_after")
     assert rows(report, *columns) == [("compacted", 6, 6, 600.0), ("expired", 3, 0, 0.0)]
     assert rows(scattered.read()) == retained
-    assert len(scattered.read().inputFiles()) == 1 and len(scattered.unused_folders()) == 6
+    assert len(scattered.read().inputFiles()) == 1
     version = scattered.version()
     upkeep.compact_and_expire(scattered, NOON.date())
     assert scattered.version() == version
 
 
+def test_table_needs_none_of_its_unused_paths(spark, scattered, tmp_path):
+    upkeep.compact_and_expire(scattered, NOON.date())
+    unused = {path.removeprefix("file:") for path in scattered.unused_paths()}
+    assert sum("/data/" in path for path in unused) == 6
+
+    def purged(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    shutil.copytree(scattered.path, tmp_path / "purged", ignore=purged)
+    assert Warehouse(spark, f"{tmp_path}/purged").read().count() == 6
+
+
 def test_stopped_compaction_changes_nothing(scattered, monkeypatch):
     stop_at_call(monkeypatch, scattered, "commit", 1)
     with pytest.raises(Stop):

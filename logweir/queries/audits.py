@@ -46,7 +46,7 @@ def audit_layout_sample(
     """Show one random line of each matching object, token by token beside a layout's fields."""
     data = DataFolder(spark, data_dir)
     declared = data.all_formats.layout(layout)
-    return layouts.spot_check(data.objects, data.table("log_lines"), declared, suffix, seed)
+    return layouts.spot_check(data.objects, data.lines, declared, suffix, seed)
 
 
 def layout_width_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def infer_new_vendor_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find objects that were delivered again under another name or bucket."""
     data = DataFolder(spark, data_dir)
-    return deliveries.copied_objects(data.table("log_lines"), data.objects)
+    return deliveries.copied_objects(data.lines, data.objects)
 
 
 def dedupe_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

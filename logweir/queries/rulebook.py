@@ -41,7 +41,7 @@ def sample_lines_per_service(spark: SparkSession, data_dir: str, seed: int = 0)
     """Draw equally many raw lines of each layout and service, for checking the rules by eye."""
     data = DataFolder(spark, data_dir)
     classified = with_service(_data_requests(data), data.rules())
-    return rules.sample_per_service(classified, data.table("log_lines"), seed=seed)
+    return rules.sample_per_service(classified, data.lines, seed=seed)
 
 
 def propose_needles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ class UnclassifiedExport:
         records = classified.selectExpr("layout", f"{text} AS text")
         with self._storage.staging_folder(self.prefix) as staging:
             writer = records.hint("rebalance", "layout").write.partitionBy("layout")
-            writer.text(staging, compression="gzip")
+            writer.option("zlib.compress.level", "BEST_SPEED").text(staging, compression="gzip")
             for folder in self._storage.glob(f"{escape_glob(staging)}/layout=*"):
                 self._publish(folder, run_time.strftime(STAMP_FORMAT), step)
 
@@ -59,7 +59,9 @@ class UnclassifiedExport:
             "substring_index(substring_index(path, '/', -3), '/', 2) AS folder",
         )
         names = formats.constant(_names_by_position, "array<string>")
-        tokens = f"transform({names}, name -> coalesce(record[name], ''))"
+        # Looking a name up scans the whole map, so first try the place where it was written.
+        value = "if(get(map_keys(record), at) = name, map_values(record)[at], record[name])"
+        tokens = f"transform({names}, (name, at) -> coalesce({value}, ''))"
         return pin(with_layout_number(records, formats), tokens=tokens).drop("record")
 
     def _publish(self, folder: str, stamp: str, step: Step | None) -> None:

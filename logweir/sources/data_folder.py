@@ -45,16 +45,8 @@ class DataFolder:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The landed log lines.
-
-        Logs compress so well that a table too small to give every core a split is still seconds
-        of parsing, so such a table is spread first. Larger ones are never shuffled here.
-        """
-        lines = self.table("log_lines")
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * lines.rdd.getNumPartitions() <= cores:
-            return lines.repartition(cores, "uri", "line_no")
-        return lines
+        """The text of the landed log objects."""
+        return self.table("log_lines")
 
     @cached_property
     def objects(self) -> DataFrame:

@@ -150,6 +150,7 @@ def _objects(chance: Random) -> dict[str, list[str]]:
         uri("raiway", "copy-2"): original,
         uri("raiway", "reversed"): original[::-1],
         uri("akamai", "old"): older,
+        "newvendor-1.gz": ['{"at": -1, "url": "urn:x", "a": {"b": {}}, "a": null}', "{", "{}"],
         uri("akamai", "resend"): [f" {line}" for line in older[:6]] + lines("akamai", 6),
         uri("cloudfront", "headers"): [
             *lines("cloudfront", 3),

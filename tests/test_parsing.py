@@ -171,7 +171,7 @@ def test_json_lines_need_a_complete_object_and_an_integer_time(spark, tmp_path):
 
 def test_load_is_one_compiled_stage_without_shuffle_or_python(spark, typical_dir):
     data = DataFolder(spark, typical_dir)
-    routed = route_lines(data.table("log_lines"), data.settings(), data.target_tables)
+    routed = route_lines(data.lines, data.settings(), data.target_tables)
     records = loadable_records(routed, data.formats)
     plan = physical_plan(records)
     assert "Exchange" not in plan and "Python" not in plan and plan.count("FileScan") == 1

@@ -1,7 +1,9 @@
-"""Every ready-made query against its DuckDB statement, and on folders that hold little."""
+"""Every ready-made query on typical, awkward and empty tables, against its DuckDB statement."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logweir.cli import ready_made_queries
@@ -11,26 +13,31 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = ready_made_queries()
 STATEMENTS = load_statements()
 
+pytestmark = pytest.mark.parametrize("folder", ["typical_dir", "awkward_dir", "empty_dir"])
+
+
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """All selected queries, run a few at a time, since one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("folder", ["typical_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_equals_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+def test_query_equals_its_statement(running, request, name, folder):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(folder))
+    assert_same_rows(running[name, folder].result(), expected)
     if folder == "awkward_dir":
         assert expected.num_rows, "the awkward folder should give every query something to find"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_statement_copes_with_awkward_rows(spark, awkward_dir, name):
-    QUERIES[name](spark, awkward_dir).toArrow()
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
-    if name in STATEMENTS:
-        assert_same_rows(result, run_sql(STATEMENTS[name], empty_dir))
-    else:
-        assert result.num_rows == 0
+def test_query_without_statement_has_rows_unless_the_tables_are_empty(running, name, folder):
+    assert (running[name, folder].result().num_rows == 0) == (folder == "empty_dir")

@@ -14,7 +14,8 @@ MIN_FORMS = 5
 MIN_FIXED_PERCENT = 5
 
 _ID = r"(?i)(?<![0-9a-z])(?=[a-f-]*[0-9])(?=[0-9-]*[a-f])[0-9a-f][0-9a-f-]{11,}(?![0-9a-z])"
-_NUMBER_OUTSIDE_EXTENSION = r"(?=[0-9])(?<![0-9]|\.[a-z]{1,4}|\.[a-z][0-9][a-z])[0-9]+"
+# Digits that belong to a percent escape or to an extension such as .m3u8 are no number.
+_NUMBER = r"(?=[0-9])(?<![0-9%]|%[a-f]|\.[a-z]{1,4}|\.[a-z][0-9][a-z])[0-9]+"
 
 
 def path_templates(requests: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def _shapes(requests: DataFrame) -> DataFrame:
     bare = extend(requests, bare="regexp_extract(path, '^(?:[^/]*://[^/]*)?+/?([^?#]*)')")
     rooted = extend(bare, root="substring_index(bare, '/', 1)")
     rest = f"regexp_replace(substr(bare, length(root) + 1), {literal(_ID)}, '{{id}}')"
-    rest = f"regexp_replace({rest}, {literal(_NUMBER_OUTSIDE_EXTENSION)}, '{{n}}')"
+    rest = f"regexp_replace({rest}, {literal(_NUMBER)}, '{{n}}')"
     shapes = summarise(
         extend(rooted, rest=rest),
         ["host", "root", "rest"],

@@ -31,6 +31,7 @@ class Needle:
 
     @property
     def found(self) -> str:
+        """The test as a condition on the columns ``host`` and ``path``."""
         return f"contains({self.side}, {literal(self.text)})"
 
 
@@ -59,12 +60,9 @@ class RuleSet:
 
     @property
     def markers(self) -> list[str]:
+        """The markers that have needles, in ascending order."""
         return sorted({needle.marker for needle in self.needles})
 
-    @property
-    def in_order(self) -> list[Rule]:
-        return sorted(self.rules, key=lambda rule: rule.number)
-
     def holds(self, marker: str) -> str:
         """Whether a marker holds for the columns ``host`` and ``path``."""
         return any_of(needle.found for needle in self.needles if needle.marker == marker)
@@ -76,7 +74,8 @@ class RuleSet:
 
     def service(self, holds: Callable[[str], str]) -> str:
         """The service, given the condition under which a marker holds."""
-        branches = ((rule.matches(holds), literal(rule.service)) for rule in self.in_order)
+        in_order = sorted(self.rules, key=attrgetter("number"))
+        branches = ((rule.matches(holds), literal(rule.service)) for rule in in_order)
         return case(branches, literal(NOMATCH))
 
 

@@ -66,14 +66,17 @@ class Formats:
 
     @property
     def names(self) -> list[str]:
+        """The layouts' names; a name's index is its ``layout_no``."""
         return [layout.name for layout in self.layouts]
 
     def layout(self, name: str) -> Layout:
+        """The named layout, which has to be declared."""
         if name not in self.names:
             raise LookupError(f"no layout named {name!r}; known layouts: {self.names}")
         return self.layouts[self.names.index(name)]
 
     def mapper(self, name: str) -> Mapper:
+        """The named layout's mapper, which has to be registered."""
         if name not in self.mappers:
             raise LookupError(f"layout {name!r} has no mapper; add one with Formats.with_vendor")
         return self.mappers[name]

@@ -25,7 +25,7 @@ from logweir.sinks.quarantine import rejected_lines, rejected_lines_table, unrea
 from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.versioned import Step, VersionedTable
 from logweir.sinks.warehouse import Warehouse, project_folder
-from logweir.sources.gzip_bytes import IS_UNREADABLE, unpack_lines, verify
+from logweir.sources.gzip_bytes import IS_UNREADABLE, verify
 from logweir.sources.log_files import (
     UriOfPath,
     find_files,
@@ -33,6 +33,7 @@ from logweir.sources.log_files import (
     own_uri,
     read_file_bytes,
     read_log_files,
+    unpack_spread_out,
 )
 
 log = logging.getLogger(__name__)
@@ -80,6 +81,7 @@ class LoadReport:
     lines: Counter[str]
 
     def counters(self) -> dict[str, int]:
+        """The figures that a scheduler watches."""
         return {
             "input_files_count": len(self.input_files),
             "parsed_rows": self.lines.total() - self.lines["unknown_layout"],
@@ -167,9 +169,7 @@ def load_objects(
     objects: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime
 ) -> Counter[str]:
     """Load objects from their stored bytes. A broken one is set aside whole, with its reason."""
-    # One task unpacks an object; the shuffle lets many tasks parse a large one.
-    lines = unpack_lines(objects).repartition("uri", "line_no")
-    counts = load_lines(lines, settings, outputs, run_time)
+    counts = load_lines(unpack_spread_out(objects), settings, outputs, run_time)
     unreadable = verify(objects).where(IS_UNREADABLE).withColumnRenamed("status", "reason")
     outputs.unreadable_objects.append(unreadable)
     return counts

@@ -41,18 +41,26 @@ def remove_copies(store: VersionedTable) -> DataFrame:
     return groups
 
 
+def compact(table: VersionedTable, expired: Folders = frozenset()) -> None:
+    """Merge the appends of each partition of any table, and retire ``expired`` in the same commit.
+
+    A partition that consists of one write is compact already and is left alone.
+    """
+    retained = table.folders() - expired
+    writes = Counter(map(partition_of, retained))
+    scattered = frozenset(folder for folder in retained if writes[partition_of(folder)] > 1)
+    rows = table.read(scattered)
+    _publish(table, table.stage(rows), expired | scattered, rows.count())
+
+
 def compact_and_expire(store: VersionedTable, keep_from: date) -> DataFrame:
     """Drop the days before ``keep_from`` and merge the appends of each other day into few files.
 
-    A day that consists of one write is compact already and is left alone. Returns one row per
-    table and day with its ``action``, and its rows before and after.
+    Returns one row per table and day with its ``action``, and its rows before and after.
     """
     live = store.folders()
     expired = frozenset(each for each in live if partition_of(each)[-1] < keep_from.isoformat())
-    writes = Counter(map(partition_of, live))
-    scattered = frozenset(folder for folder in live - expired if writes[partition_of(folder)] > 1)
-    rows = store.read(scattered)
-    _publish(store, store.stage(rows), expired | scattered, rows.count())
+    compact(store, expired)
 
     before = summarise(store.read(live), PARTITION_COLUMNS, rows_before="count(*)")
     after = summarise(store.read(), PARTITION_COLUMNS, rows_after="count(*)", bytes_after=BYTES)

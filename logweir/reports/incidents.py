@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logweir.functions.requests import CLIENT, IS_SERVER_ERROR, SERVER_ERRORS, player_of
-from logweir.functions.syntax import sums_of
+from logweir.functions.syntax import array_of, sums_of
 from logweir.functions.text import if_present
 from logweir.functions.times import slot_number, slot_start
 from logweir.operators.frames import extend, summarise
@@ -20,9 +17,10 @@ SLOT_SECONDS = 600
 MIN_ERRORS = 3
 MIN_ERROR_PERCENT = 20
 
-# The log-likelihood that each attribute of an explanation has to earn. It lies above what the
-# best of a hundred unrelated values usually reaches by chance.
-EVIDENCE_PER_ATTRIBUTE = 6
+# The share of server errors that needs no explanation.
+NORMAL_ERROR_RATE = 0.01
+# The log-likelihood that naming one value has to earn: about the cost of picking one of twenty.
+COST_PER_VALUE = 3
 
 _INCIDENT = ["layout", "started_at", "ended_at"]
 _COUNTS = {"requests": "count(*)", "server_errors": SERVER_ERRORS}
@@ -32,6 +30,10 @@ _ATTRIBUTES = {
     "network": "string(asnum)",
     "player": player_of("user_agent"),
 }
+_EXCESS_LIKELIHOOD = (
+    f"server_errors * ln(error_rate / {NORMAL_ERROR_RATE})"
+    f" + (requests - server_errors) * coalesce(ln((1 - error_rate) / {1 - NORMAL_ERROR_RATE}), 0)"
+)
 
 
 def incident_requests(requests: DataFrame) -> DataFrame:
@@ -61,71 +63,42 @@ def incidents(requests: DataFrame) -> DataFrame:
     )
 
 
-def explanations(requests: DataFrame, most: int = 3) -> DataFrame:
+def explanations(requests: DataFrame, most: int = 10) -> DataFrame:
     """Per incident, the few combinations of edge, host, network and player that its errors hit.
 
-    The combination whose error rate stands out most from the incident's other requests comes
-    first; its requests are set aside and the search is repeated. ``*`` stands for any value.
-    Errors that no combination explains get a last row of four stars, which means that they are
-    spread over the whole CDN. An incident's ``error_share`` values add up to 1.
+    Each of the 16 ways to group an incident's requests by some of these attributes is tried. A
+    group earns the log-likelihood by which its errors exceed the normal rate, less a cost for each
+    value that it names. The grouping whose failing groups earn most is the explanation, and its
+    ``most`` largest groups are returned. ``*`` stands for any value, so a row of four stars means
+    that the errors are spread over the whole CDN.
     """
-    attributes = {name: f"coalesce({sql}, '-')" for name, sql in _ATTRIBUTES.items()}
-    described = extend(incident_requests(requests), **attributes)
-    unexplained = checkpointed(summarise(described, [*_INCIDENT, *attributes], **_COUNTS))
-
-    found = []
-    for turn in range(most):
-        best = checkpointed(_best_combinations(unexplained))
-        if best.isEmpty():
-            break
-        found.append(extend(best, turn=str(turn)))
-        unexplained = _without(unexplained, best)
-    rest = summarise(unexplained, _INCIDENT, **sums_of(_COUNTS)).where("server_errors > 0")
-    found.append(extend(rest, turn=str(most), **dict.fromkeys(attributes, "string(NULL)")))
-
-    all_errors = f"sum(server_errors) OVER (PARTITION BY {', '.join(_INCIDENT)})"
-    starred = reduce(DataFrame.unionByName, found).fillna("*", list(attributes))
-    return starred.selectExpr(
-        *_INCIDENT,
-        f"row_number() {over(_INCIDENT, 'turn')} AS place",
-        *attributes,
-        *_COUNTS,
-        "server_errors / requests AS error_rate",
-        f"server_errors / {all_errors} AS error_share",
-    )
-
-
-def _best_combinations(cells: DataFrame) -> DataFrame:
-    """Per incident, the combination with the best likelihood ratio, if any earns its attributes."""
-    totals = summarise(
-        cells, _INCIDENT, all_requests="sum(requests)", all_errors="sum(server_errors)"
-    )
-    for name in _ATTRIBUTES:
+    attributes = {name: f"coalesce({if_present(sql)}, '-')" for name, sql in _ATTRIBUTES.items()}
+    group = [*_INCIDENT, *attributes]
+    cells = summarise(extend(incident_requests(requests), **attributes), group, **_COUNTS)
+    for name in attributes:
         cells = cells.selectExpr(f"* EXCEPT ({name})", f"explode(array({name}, NULL)) AS {name}")
-    combinations = summarise(cells, [*_INCIDENT, *_ATTRIBUTES], **sums_of(_COUNTS))
-    evidence = (
-        f"{_log_likelihood('server_errors', 'requests')}"
-        f" + {_log_likelihood('(all_errors - server_errors)', '(all_requests - requests)')}"
-        f" - {_log_likelihood('all_errors', 'all_requests')}"
+    uses = [f"int({name} IS NOT NULL)" for name in attributes]
+    groups = extend(
+        summarise(cells, group, **sums_of(_COUNTS)),
+        error_rate="server_errors / requests",
+        grouped_by=array_of(uses, "int"),
     )
-    attribute_count = " + ".join(f"int({name} IS NOT NULL)" for name in _ATTRIBUTES)
-    scored = extend(
-        combinations.join(totals, _INCIDENT),
-        score=f"{evidence} - {EVIDENCE_PER_ATTRIBUTE} * ({attribute_count})",
+    earning = f"{_EXCESS_LIKELIHOOD} - {COST_PER_VALUE} * ({' + '.join(uses)})"
+    scored = extend(groups.where(f"error_rate > {NORMAL_ERROR_RATE}"), earning=earning)
+    failing = checkpointed(scored.where("earning > 0"))
+
+    grouping = [*_INCIDENT, "grouped_by"]
+    totals = extend(
+        summarise(failing, grouping, total="round(sum(earning), 6)", covered="sum(server_errors)"),
+        all_errors=f"max(covered) OVER (PARTITION BY {', '.join(_INCIDENT)})",
+    )
+    best = first_per_group(totals, _INCIDENT, "total DESC, grouped_by DESC", 1).drop("place")
+    order = f"server_errors DESC, {', '.join(attributes)}"
+    return first_per_group(failing.join(best, grouping), _INCIDENT, order, most).selectExpr(
+        *_INCIDENT,
+        "place",
+        *(f"coalesce({name}, '*') AS {name}" for name in attributes),
+        *_COUNTS,
+        "error_rate",
+        "server_errors / all_errors AS error_share",
     )
-    worse = scored.where("score > 0 AND server_errors / requests > all_errors / all_requests")
-    best = first_per_group(worse, _INCIDENT, f"score DESC, {', '.join(_ATTRIBUTES)}", 1)
-    return best.select(*_INCIDENT, *_ATTRIBUTES, *_COUNTS)
-
-
-def _log_likelihood(errors: str, requests: str) -> str:
-    outcomes = (errors, f"({requests} - {errors})")
-    terms = (f"if({count} > 0, {count} * ln({count} / {requests}), 0D)" for count in outcomes)
-    return f"({' + '.join(terms)})"
-
-
-def _without(cells: DataFrame, combinations: DataFrame) -> DataFrame:
-    same = [f"cell.{key} = found.{key}" for key in _INCIDENT]
-    same += [f"(found.{name} IS NULL OR cell.{name} = found.{name})" for name in _ATTRIBUTES]
-    covered = F.expr(" AND ".join(same))
-    return cells.alias("cell").join(combinations.alias("found"), covered, "left_anti")

@@ -54,6 +54,7 @@ class Version:
     properties: dict[str, Any] = field(default_factory=dict)
 
     def has_taken(self, step: Step | None) -> bool:
+        """Whether this step, or a later one of its writer, is already committed."""
         return step is not None and step.number <= self.last_steps.get(step.writer, -1)
 
 

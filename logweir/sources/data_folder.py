@@ -41,6 +41,7 @@ class DataFolder:
         self.path = str(path).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
+        """One of the tables in ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     @cached_property
@@ -99,6 +100,7 @@ class DataFolder:
         return dict(self._small("target_tables"))
 
     def settings(self, rule_set: str = "current") -> Settings:
+        """All that a load needs to know, under the named rule set."""
         return Settings(self.formats, self.rules(rule_set), self.routes)
 
     def routed_lines(self) -> DataFrame:

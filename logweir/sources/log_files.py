@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.text import percent_decoded
 from logweir.operators.frames import constant_rows
 from logweir.sources.gzip_bytes import unpack_lines
+from logweir.sources.spreading import lines_spread_out
 from logweir.storage import Storage, bulk_listing, escape_glob
 
 log = logging.getLogger(__name__)
 
-# Gzip cannot be split, so one task has to unpack a file. The lines of a file larger than this are
-# then shuffled, so that many tasks share the far greater work of parsing them.
-LARGE_FILE_BYTES = 4 << 20
-
 _BLANKS = "".join(map(chr, range(0x21)))
+_LOOKUP_THREADS = 16
 
 UriOfPath = Callable[[str], str]
 
@@ -36,23 +36,22 @@ def find_files(spark: SparkSession, entries: Sequence[str]) -> list[str]:
     Spark cannot read files whose names start with a dot or an underscore, so globs skip those with
     a warning, and a plain path to one is refused.
     """
-    stores: dict[tuple[str, ...], Storage] = {}
-    files = []
-    for entry in entries:
-        bucket = tuple(entry.split("/")[:3])
-        if bucket not in stores:
-            stores[bucket] = Storage(spark, entry)
-        found = stores[bucket].glob_files(escape_glob(entry, keep="*?"))
-        hidden = {file for file in found if file.rpartition("/")[2].startswith((".", "_"))}
-        if "*" not in entry and "?" not in entry:
-            if not found:
-                raise FileNotFoundError(f"the input list names {entry}, which is no file")
-            if hidden:
-                raise ValueError(f"Spark cannot read the hidden file {entry}")
-        elif hidden:
-            log.warning("skipping hidden files: %s", ", ".join(sorted(hidden)))
-        files += [file for file in found if file not in hidden]
-    return files
+    # Lookups mostly wait for the store, so a long list is resolved by several threads.
+    with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+        return [file for found in pool.map(partial(_find, spark), entries) for file in found]
+
+
+def _find(spark: SparkSession, entry: str) -> list[str]:
+    found = Storage(spark, entry).glob_files(escape_glob(entry, keep="*?"))
+    hidden = {file for file in found if file.rpartition("/")[2].startswith((".", "_"))}
+    if "*" not in entry and "?" not in entry:
+        if not found:
+            raise FileNotFoundError(f"the input list names {entry}, which is no file")
+        if hidden:
+            raise ValueError(f"Spark cannot read the hidden file {entry}")
+    elif hidden:
+        log.warning("skipping hidden files: %s", ", ".join(sorted(hidden)))
+    return [file for file in found if file not in hidden]
 
 
 def own_uri(path: str) -> str:
@@ -72,27 +71,29 @@ def read_log_files(
     texts = read_gzip_text(spark, [file for file in files if file.endswith(".gz")])
     lines = as_log_lines(texts, uri_of)
     if others := [file for file in files if not file.endswith(".gz")]:
-        unpacked = unpack_lines(read_file_bytes(spark, others, uri_of), strict=True)
-        return lines.union(unpacked.hint("rebalance"))
+        return lines.union(unpack_spread_out(read_file_bytes(spark, others, uri_of), strict=True))
     return lines
 
 
-def read_gzip_text(
-    spark: SparkSession, files: Sequence[str], large_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def read_gzip_text(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """The ``path`` and ``line`` of ``.gz`` files, with the lines of large ones spread out."""
     if not files:
         return constant_rows(spark, [], "path string, line string")
     with bulk_listing(spark):
-        return spread_lines(spark.read.text([escape_glob(file) for file in files]), large_bytes)
+        return with_paths(spark.read.text([escape_glob(file) for file in files]))
+
+
+def with_paths(text: DataFrame) -> DataFrame:
+    """The ``path`` and ``line`` of Spark's text source, with large files spread out."""
+    lines = lines_spread_out(
+        text, "_metadata.file_size", lambda part: part.select("value", "_metadata.file_path")
+    )
+    return lines.selectExpr(f"{percent_decoded('file_path')} AS path", "value AS line")
 
 
-def spread_lines(text: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The ``path`` and ``line`` of a batch or stream of text. Only large files are shuffled."""
-    text = text.selectExpr("value AS line", "_metadata.file_path", "_metadata.file_size")
-    is_large = f"file_size > {large_bytes}"
-    spread = text.where(f"NOT {is_large}").union(text.where(is_large).hint("rebalance"))
-    return spread.selectExpr(f"{percent_decoded('file_path')} AS path", "line")
+def unpack_spread_out(objects: DataFrame, strict: bool = False) -> DataFrame:
+    """Like ``gzip_bytes.unpack_lines``, with the lines of large objects spread out."""
+    return lines_spread_out(objects, "length(content)", partial(unpack_lines, strict=strict))
 
 
 def as_log_lines(texts: DataFrame, uri_of: UriOfPath = own_uri) -> DataFrame:

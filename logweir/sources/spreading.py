@@ -1,0 +1,29 @@
+"""Keep one huge gzip object from holding a whole load up."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+NEVER_LARGE_BYTES = 1 << 20
+# Spark gives a task up to this many bytes of small files anyway.
+ALWAYS_LARGE_BYTES = 128 << 20
+
+
+def lines_spread_out(
+    source: DataFrame, size: str, to_lines: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``to_lines`` to a source, and shuffle just the lines that come from large objects.
+
+    Gzip cannot be split, so one task has to unpack an object, but after a shuffle many tasks share
+    the far greater work of parsing it. An object is large if its stored ``size`` exceeds half of
+    one core's share of the input.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    limit = ALWAYS_LARGE_BYTES
+    if not source.isStreaming:
+        total = int(str(source._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        limit = min(max(total // (2 * cores), NEVER_LARGE_BYTES), limit)
+    small, large = source.where(f"{size} <= {limit}"), source.where(f"{size} > {limit}")
+    return to_lines(small).union(to_lines(large).repartition(cores))

@@ -37,6 +37,7 @@ class Storage:
         return self._files.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
         return self._files.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
@@ -55,6 +56,7 @@ class Storage:
         return [path for path in self.glob(pattern) if path not in folders]
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         with closing(self._files.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.session import cached
 from logweir.sinks.versioned import Step, VersionedTable
 from logweir.sources.data_folder import SCHEMAS
-from logweir.sources.log_files import as_log_lines, spread_lines
+from logweir.sources.log_files import as_log_lines, with_paths
 from logweir.storage import Storage
 
 BYTES_PER_BATCH = 64 << 30
@@ -23,7 +23,7 @@ def arriving_log_files(
     """A stream of the lines of the ``.gz`` files that appear anywhere under a folder."""
     reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", bytes_per_batch)
     text = reader.text(folder, pathGlobFilter="*.gz", recursiveFileLookup=True)
-    return as_log_lines(spread_lines(text))
+    return as_log_lines(with_paths(text))
 
 
 def arriving_lines(

@@ -127,13 +127,16 @@ def test_incidents_are_explained_by_their_planted_causes(spark):
             for edge, host, player, _ in product("abcde", "fgh", "pq", range(10))
         ]
 
-    requests = outage("akamai", lambda edge, host, player: edge == "a" or host + player == "fp")
+    requests = outage("akamai", lambda edge, *_: edge in "ab")
+    requests += outage("housecdn", lambda _, host, player: host in "fg" and player == "p")
     requests += outage("raiway", lambda *_: chance.random() < 0.5)
     explained = incidents.explanations(stored(spark, requests))
     columns = ("layout", "place", "edge", "host", "network", "player", "error_share")
     assert rows(explained, *columns) == [
-        ("akamai", 1, "a", "*", "*", "*", 0.6),
-        ("akamai", 2, "*", "f", "*", "p/1", 0.4),
+        ("akamai", 1, "a", "*", "*", "*", 0.5),
+        ("akamai", 2, "b", "*", "*", "*", 0.5),
+        ("housecdn", 1, "*", "f", "*", "p/1", 0.5),
+        ("housecdn", 2, "*", "g", "*", "p/1", 0.5),
         ("raiway", 1, "*", "*", "*", "*", 1.0),
     ]
 

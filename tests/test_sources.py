@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from logweir.operators.frames import summarise
 from logweir.sources import gzip_bytes, log_files
 from tests.samples import frame, packed, write_gzip
 from tests.support import rows
@@ -83,8 +84,11 @@ def test_file_that_spark_would_skip_fails(spark, tmp_path):
         log_files.find_files(spark, [write_gzip(tmp_path / "_akamai.gz", ["a"])])
 
 
-def test_large_and_small_files_are_each_read_once(spark, tmp_path):
-    numbers = [str(number) for number in range(500)]
-    files = [write_gzip(tmp_path / "large.gz", numbers), write_gzip(tmp_path / "small.gz", ["x"])]
-    texts = log_files.read_gzip_text(spark, files, large_bytes=100)
-    assert sorted(row.line for row in texts.collect()) == sorted([*numbers, "x"])
+@pytest.mark.parametrize("suffix", [".gz", ".log"])
+def test_only_the_lines_of_a_large_file_are_spread_over_tasks(spark, tmp_path, suffix):
+    chance = Random(10)
+    contents = {"large": [chance.randbytes(200).hex() for _ in range(12_000)], "small": ["x"] * 99}
+    files = [write_gzip(tmp_path / f"{name}{suffix}", lines) for name, lines in contents.items()]
+    lines = log_files.read_log_files(spark, files).selectExpr("*", "spark_partition_id() AS task")
+    spread = summarise(lines, ["uri"], lines="count(*)", is_spread="count(DISTINCT task) > 1")
+    assert rows(spread) == [(files[0], 12_000, True), (files[1], 99, False)]

@@ -19,7 +19,7 @@ from logweir.schema import MAPPED_COLUMNS
 
 # Spark generates one Java method per step. With all columns in one step, that method is too large
 # for the JVM to compile, and the whole load runs at half the speed.
-_COLUMNS_PER_STEP = 7
+_COLUMNS_PER_STEP = 10
 
 
 def with_request_time(parsed: DataFrame, formats: Formats) -> DataFrame:

@@ -37,7 +37,8 @@ def run_launches(
     """Append each launch's objects to its project, and report the rows per launch and table.
 
     A launch that names an absent path loads nothing; the others go on. An object is loaded once
-    for each time that it is listed, but parsed only once for all launches together.
+    for each time that it is listed, but parsed only once for all launches together. Only the
+    warehouses are written; ``reports.launches`` accounts for the lines that reach no table.
     """
     if unknown := sorted(set(projects_of(runs)) - warehouses.keys()):
         raise LookupError(f"no warehouse was given for the projects {', '.join(unknown)}")

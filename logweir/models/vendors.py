@@ -29,14 +29,16 @@ _DELIMITERS = {
     "whitespace": split_on_whitespace("line"),
 }
 
+# Dividing counts by a lot draws an example that is typical, not the commonest placeholder.
 _LOT = "(1 + pmod(xxhash64(value), 1000000))"
+
 _FIELD = ["feed", "delimiter", "field"]
 _KNOWN = ["like_layout", "canonical_column"]
 _PROPOSAL = ["canonical_column", "like_layout", "resemblance"]
 
 
 def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> DataFrame:
-    """One row per field of each unknown ``feed``, the objects whose names differ only in numbers.
+    """One row per field of each unknown ``feed``, the objects whose names differ only in ids.
 
     The ``delimiter`` is the one that cuts most lines into equally many fields. A field is compared
     with the stored columns of each CDN, and with their raw times and URLs, by the overlap of its
@@ -45,7 +47,7 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
     """
     data_lines = lines.where(is_data_line())
     unknown = with_layout(data_lines, formats).where("layout IS NULL")
-    feed = f"regexp_replace({base_name('file_name')}, '[0-9]+', '#') AS feed"
+    feed = f"regexp_replace({base_name('file_name')}, '[A-Za-z]*[0-9][0-9A-Za-z]*', '#') AS feed"
     feeds = checkpointed(unknown.selectExpr(feed, "line"))
     values = checkpointed(_field_values(feeds.join(broadcast_if_small(_delimiters(feeds)), "feed")))
     places = summarise(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections import Counter
 from datetime import datetime
@@ -17,6 +18,8 @@ from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.versioned import Step
 from logweir.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def replay(
     exported: DataFrame,
@@ -28,12 +31,15 @@ def replay(
     """Route the records of ``UnclassifiedExport.read`` anew, and count them by disposition.
 
     Those that now have a table are appended under their original file name. All others are
-    written to ``remainder``, from where they can be replayed again. Replaying the same files once
-    more, as after a stop, doubles nothing.
+    written to ``remainder``, which is the export to replay after the next change. A stopped
+    replay can be repeated, and repeating a finished one does nothing.
     """
     formats = settings.formats
     files = "\n".join(sorted(exported.inputFiles()))
     step = Step(hashlib.sha256(files.encode()).hexdigest()[:16], 0)
+    if warehouse.store.version().has_taken(step):
+        log.warning("these files have been replayed already")
+        return Counter()
     routed = route(exported, settings, warehouse.tables).drop("host", "path", "time_text", "folder")
     with cached(routed):
         counts = count_dispositions(routed)

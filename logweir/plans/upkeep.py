@@ -81,7 +81,7 @@ def reclassify(warehouse: Warehouse, rules: RuleSet, routes: Mapping[str, str])
     """
     store, tables = warehouse.store, sorted(warehouse.tables)
 
-    def judged(folders: Folders) -> DataFrame:
+    def placed(folders: Folders) -> DataFrame:
         rows = warehouse.read(folders).withColumnRenamed("destination", "old_destination")
         classified = with_service(extend(rows, **HOST_AND_PATH), rules)
         proposed = extend(classified, target=destination_of(routes))
@@ -95,9 +95,9 @@ def reclassify(warehouse: Warehouse, rules: RuleSet, routes: Mapping[str, str])
 
     live = store.folders()
     move_columns = ["old_destination", "new_destination", "outcome"]
-    moves = checkpointed(judged(live).groupBy(*PARTITION_COLUMNS, *move_columns).count())
+    moves = checkpointed(placed(live).groupBy(*PARTITION_COLUMNS, *move_columns).count())
     losing = store.folders_of(moves.where("outcome = 'moved'"), among=live)
-    staged = warehouse.stage(judged(losing).withColumnRenamed("new_destination", "destination"))
+    staged = warehouse.stage(placed(losing).withColumnRenamed("new_destination", "destination"))
     _publish(store, staged, losing, store.read(losing).count())
     return summarise(moves, move_columns, row_count="sum(count)")
 

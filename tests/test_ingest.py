@@ -157,9 +157,8 @@ def test_replay_divides_the_export_between_tables_and_a_new_export(spark, sample
     remainder = UnclassifiedExport(spark, f"{tmp_path}/remainder")
     exported = loaded.export.read(sample.formats)
     draft = sample.settings("draft")
-    for _ in range(2):
-        counts = replay.replay(exported, draft, loaded.warehouse, remainder, RUN_TIME)
-        assert counts == {"loaded": 1, "nomatch": 1}
+    for expected in ({"loaded": 1, "nomatch": 1}, {}):
+        assert replay.replay(exported, draft, loaded.warehouse, remainder, RUN_TIME) == expected
         assert held(replace(loaded, export=remainder), sample) == (3, 1, 3)
 
 

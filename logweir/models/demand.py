@@ -10,43 +10,61 @@ from logweir.functions.syntax import literal
 from logweir.operators.frames import extend, summarise
 
 HISTORY_DAYS = 7
-# How far a CDN's own daily curve is drawn toward the curve of all CDNs together.
-POOLING = 0.5
+# How far at most a CDN's own daily curve is drawn toward the curve of all CDNs together.
+MAX_POOLING = 0.5
 
 
 def forecast_day(requests: DataFrame, day: date) -> DataFrame:
     """The actual, baseline and forecast requests of each CDN in the 24 hours of a day.
 
     The baseline is the mean of the same hour in the week before. All CDNs serve the same audience,
-    so their joint curve is a steadier guide to the shape of a day; the forecast blends each
-    baseline with that curve, scaled to the CDN's own volume. Only earlier days are learned from.
+    so their joint curve is a steadier guide to the shape of a day. The forecast draws each baseline
+    toward it, but only as far as day-to-day noise can explain the difference between the two. Only
+    earlier days are learned from.
+    """
+    same_hour, same_cdn = "OVER (PARTITION BY hour)", "OVER (PARTITION BY layout)"
+    joint_share = f"coalesce(try_divide(sum(own) {same_hour}, sum(volume) {same_hour}), 0)"
+    hours = extend(_hours(requests, day), gap=f"volume * {joint_share} - own")
+    pooling = f"least({literal(MAX_POOLING)}, try_divide(noise, sum(gap * gap) {same_cdn}))"
+    return hours.selectExpr(
+        "layout",
+        f"{literal(datetime.combine(day, time()))} + INTERVAL '1' HOUR * hour AS hour_start",
+        "actual AS actual_requests",
+        "own AS baseline_requests",
+        f"own + {pooling} * gap AS forecast_requests",
+    )
+
+
+def _hours(requests: DataFrame, day: date) -> DataFrame:
+    """24 rows per CDN with any history.
+
+    Each has the hour's ``actual`` count and ``own`` mean, and the CDN's sums over all hours of
+    these means (``volume``) and of their variances (``noise``).
     """
     timed = extend(
         requests.where("request_time IS NOT NULL"),
         hour="hour(request_time)",
         age=f"datediff({literal(day)}, date(request_time))",
     )
-    counts = summarise(
-        timed,
+    recent = f"if(age BETWEEN 1 AND {HISTORY_DAYS}, double(count), 0)"
+    hours = summarise(
+        timed.groupBy("layout", "hour", "age").count(),
         ["layout", "hour"],
-        actual="count_if(age = 0)",
-        mean=f"count_if(age BETWEEN 1 AND {HISTORY_DAYS}) / {HISTORY_DAYS}",
-        has_history="bool_or(age > 0)",
+        actual="sum(if(age = 0, count, 0))",
+        mean=f"sum({recent}) / {HISTORY_DAYS}",
+        mean_square=f"sum(pow({recent}, 2)) / {HISTORY_DAYS}",
+        oldest="max(age)",
     )
     cdns = summarise(
-        counts,
+        hours,
         ["layout"],
-        has_history="bool_or(has_history)",
+        has_history="max(oldest) > 0",
         volume="sum(mean)",
+        noise=f"greatest(sum(mean_square - mean * mean), 0) / {HISTORY_DAYS - 1}",
         by_hour="map_from_entries(collect_list((hour, (actual, mean))))",
     )
-    hours = cdns.where("has_history").selectExpr("*", "explode(sequence(0, 23)) AS hour")
-    same_hour = "OVER (PARTITION BY hour)"
-    joint = f"volume * coalesce(try_divide(sum(own) {same_hour}, sum(volume) {same_hour}), 0)"
-    return extend(hours, own="coalesce(by_hour[hour].mean, 0)").selectExpr(
-        "layout",
-        f"{literal(datetime.combine(day, time()))} + INTERVAL '1' HOUR * hour AS hour_start",
-        "coalesce(by_hour[hour].actual, 0) AS actual_requests",
-        "own AS baseline_requests",
-        f"own + {literal(POOLING)} * ({joint} - own) AS forecast_requests",
+    return extend(
+        cdns.where("has_history").selectExpr("*", "explode(sequence(0, 23)) AS hour"),
+        actual="coalesce(by_hour[hour].actual, 0)",
+        own="coalesce(by_hour[hour].mean, 0)",
     )

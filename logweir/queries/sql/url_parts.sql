@@ -1,9 +1,9 @@
 -- The host and path of each logged URL by the grammar of RFC 2396.
--- uses: parsed_lines
+-- uses: parsed_lines, vendor_objects
 WITH pieces AS (
     SELECT url, unnest(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)',
                                       ['scheme', 'authority', 'path']))
-    FROM (SELECT DISTINCT f['csUri'] AS url FROM parsed_lines)
+    FROM (SELECT f['csUri'] AS url FROM parsed_lines UNION SELECT url FROM vendor_objects)
 ), judged AS (
     SELECT *,
            scheme <> '' AND authority = '' AND NOT starts_with(path, '/') AS is_opaque,

@@ -55,6 +55,13 @@ def test_forecast_learns_from_earlier_days_only(spark):
     assert rows(busy) == [("akamai", NOON, 1, 1.0, 1.0)]
 
 
+def test_steady_cdns_keep_their_own_curves(spark):
+    habits = {"akamai": 0, "raiway": 8 * 3600}
+    days = [request(at - age * 86400, layout=cdn) for cdn, at in habits.items() for age in range(8)]
+    forecast = demand.forecast_day(stored(spark, days), NOON.date())
+    assert forecast.where("forecast_requests <> actual_requests").isEmpty()
+
+
 def test_misses_rank_above_hits_and_test_rows_teach_nothing(spark, larger_dir):
     result = analytics.predict_cache_misses(spark, larger_dir)
     levels = result.toPandas().groupby("miss_probability")[["requests", "misses"]].sum()

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import gzip
+import zlib
+from contextlib import suppress
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from logweir.operators.frames import summarise
+from logweir.queries.lines import read_gzip_objects
 from logweir.sources import gzip_bytes, log_files
-from tests.samples import frame, packed, write_gzip
+from tests.samples import frame, numbered, packed, write_gzip
 from tests.support import rows
 
 SOUND = gzip.compress(b"a\n")
@@ -53,6 +57,16 @@ def test_large_object_makes_the_round_trip(spark):
     assert rows(gzip_bytes.unpack_lines(objects), "line_no", "line") == [*enumerate(lines, 1)]
 
 
+def test_drop_folder_unpacks_as_with_the_standard_library(spark, larger_dir):
+    expected = []
+    for stored in pq.read_table(f"{larger_dir}/gzip_objects.parquet").to_pylist():
+        with suppress(OSError, EOFError, zlib.error):
+            lines = gzip.decompress(stored["content"]).splitlines()
+            texts = (line.decode(errors="replace") for line in lines)
+            expected += numbered({stored["uri"]: texts})
+    assert rows(read_gzip_objects(spark, larger_dir), "uri", "line_no", "line") == sorted(expected)
+
+
 def test_input_entries():
     assert log_files.input_entries(" a ,,\n b*\t,a,") == ["a", "b*", "a"]
     assert log_files.input_entries(None) == log_files.input_entries(" ") == []

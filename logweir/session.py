@@ -23,6 +23,9 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Logs come in many small files and compress tenfold. Spark's default of 4 MB would
+            # give a task too few of such files, and too much of one small table.
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(options or {}),
         }

@@ -10,6 +10,7 @@ from logweir.operators.ordered import LINE_BLOCK
 from logweir.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_HOT_GROUPS = 50_000
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -38,5 +39,21 @@ def join_objects(
     return blocked.join(repeated, ["uri", "_block"], how).drop("_block")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, hot_groups: int = MAX_HOT_GROUPS
+) -> DataFrame:
+    """Inner-join rows to one narrow row per ``key``, whose column ``size`` counts the key's rows.
+
+    At most ``hot_groups`` groups can each have that share of all rows. They are broadcast, so their
+    rows stay where they are, and only smaller groups are shuffled. Both sides are read more than
+    once, and should be stored tables.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_hot = F.col(size) >= total / hot_groups
+    hot = groups.where(is_hot)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.where(~is_hot), key))
+
+
 def _size(rows: DataFrame) -> int:
     return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0

@@ -20,8 +20,7 @@ from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources.data_folder import DataFolder
 from logweir.sources.layout_files import read_layout_files
-from logweir.streaming.batches import arriving_log_files
-from logweir.streaming.ingest import load_continuously
+from logweir.streaming.ingest import load_arriving_files
 
 Arguments = argparse.Namespace
 
@@ -59,6 +58,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
         args.export_prefix,
         root=args.root,
         settings=_settings(spark, args),
+        launch_id=args.launch_id,
+        shards=args.shards,
         set_aside_damaged=args.set_aside_damaged,
         in_catalog=args.in_catalog,
     )
@@ -73,10 +74,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Load .gz log files as they arrive."""
+    """Load log files as they arrive, and set broken ones aside."""
     settings, outputs = _settings(spark, args), _outputs(spark, args)
-    arrivals = arriving_log_files(spark, args.arrivals)
-    job = load_continuously(arrivals, settings, outputs, args.checkpoint)
+    job = load_arriving_files(args.arrivals, settings, outputs, args.checkpoint)
     trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
     job.trigger(**trigger).start().awaitTermination()
 
@@ -84,8 +84,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Load an unclassified export under changed rules, and export the rest anew."""
     settings, outputs = _settings(spark, args), _outputs(spark, args)
-    exported = UnclassifiedExport(spark, args.from_prefix).read(settings.formats, args.from_run)
-    counts = replay.replay(exported, settings, outputs.warehouse, outputs.export, ingest.now())
+    export, rest = UnclassifiedExport(spark, args.from_prefix), outputs.export
+    counts = replay.replay(export, settings, outputs.warehouse, rest, ingest.now(), args.from_run)
     print(json.dumps(counts))
 
 
@@ -143,7 +143,8 @@ def _settings(spark: SparkSession, args: Arguments) -> Settings:
 
 
 def _outputs(spark: SparkSession, args: Arguments) -> ingest.Outputs:
-    return ingest.Outputs.of_project(spark, args.root, args.project, args.export_prefix)
+    place = args.root, args.project, args.export_prefix
+    return ingest.Outputs.of_project(spark, *place, shards=args.shards)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -162,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--json-vendor", action="store_true", help="also read newvendor- objects")
     load = argparse.ArgumentParser(add_help=False, parents=[rules])
     load.add_argument("--export-prefix", required=True, help="where unclassified lines go")
+    load.add_argument("--shards", type=int, default=1, help="export files per layout; default: 1")
     files = argparse.ArgumentParser(add_help=False, parents=[load])
     files.add_argument("--inputs", required=True, help="comma-separated paths and globs")
 
@@ -176,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("create", _create, settings)
     option = command("ingest", _ingest, files)
+    option("--launch-id", help="repeating a stopped launch under its id doubles nothing")
     option("--set-aside-damaged", action="store_true", help="list broken files instead of failing")
     option("--in-catalog", action="store_true", help="the project is a Spark catalog")
     option = command("backfill", _backfill, files)

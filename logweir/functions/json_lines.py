@@ -11,10 +11,7 @@ STRING = "STRING"
 INTEGER = "BIGINT"
 NUMBER = "BIGINT|DOUBLE|DECIMAL.*"
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', '_malformed')"
-)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def split_json_members(line: str, members: Mapping[str, str]) -> str:
@@ -69,5 +66,5 @@ def _is_one_object(line: str) -> str:
         f"{line} RLIKE {opening}"
         f" AND json_array_length(concat('[', {line}, ']')) = 1"
         f" AND json_array_length(concat('[', {line}, ',0]')) = 2"
-        f" AND to_json(from_json({line}, '_malformed STRING, _none STRING', {_STRICT})) = '{{}}'"
+        f" AND from_json({line}, 'map<string, string>', {_STRICT}) IS NOT NULL"
     )

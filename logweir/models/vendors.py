@@ -9,7 +9,7 @@ from logweir.functions.syntax import array_of, case, literal, matches
 from logweir.functions.text import is_data_line, is_present, split_on_tabs, split_on_whitespace
 from logweir.functions.urls import base_name
 from logweir.operators.formats import Formats, Layout
-from logweir.operators.frames import extend, summarise
+from logweir.operators.frames import extend, pin, summarise
 from logweir.operators.joins import broadcast_if_small
 from logweir.operators.mappers import as_source
 from logweir.operators.ordered import first_per_group
@@ -29,8 +29,8 @@ _DELIMITERS = {
     "whitespace": split_on_whitespace("line"),
 }
 
-# Dividing counts by a lot draws an example that is typical, not the commonest placeholder.
-_LOT = "(1 + pmod(xxhash64(value), 1000000))"
+# Words are counted under so many hashes, which bounds a field's profile even if it holds ids.
+_WORD_HASHES = 1 << 16
 
 _FIELD = ["feed", "delimiter", "field"]
 _KNOWN = ["like_layout", "canonical_column"]
@@ -49,19 +49,19 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
     unknown = with_layout(data_lines, formats).where("layout IS NULL")
     feed = f"regexp_replace({base_name('file_name')}, '[A-Za-z]*[0-9][0-9A-Za-z]*', '#') AS feed"
     feeds = checkpointed(unknown.selectExpr(feed, "line"))
-    values = checkpointed(_field_values(feeds.join(broadcast_if_small(_delimiters(feeds)), "feed")))
+    values = _field_values(feeds.join(broadcast_if_small(_delimiters(feeds)), "feed"))
     places = summarise(
         values,
         [*_FIELD, "position"],
-        lines="sum(count)",
-        example=f"max(if({is_present('value')}, (count / {_LOT}, value), NULL))",
+        lines="count(*)",
+        example=f"max(if({is_present('value')}, (xxhash64(line), value), NULL))",
     )
     fields = summarise(
         places, _FIELD, position="max_by(position, (lines, position))", example="max(example).value"
     )
 
     known = _stored_values(stored).union(_raw_values(data_lines, formats))
-    known = _patterns(known.groupBy(*_KNOWN, "value").count(), _KNOWN, "known_share")
+    known = _patterns(known, _KNOWN, "known_share")
     per_level = (f"sum(if(level = {level}, least(share, known_share), 0))" for level in (0, 1))
     overlaps = summarise(
         _patterns(values, _FIELD, "share").join(known, ["level", "pattern"]),
@@ -106,15 +106,14 @@ def _delimiters(feeds: DataFrame) -> DataFrame:
 
 
 def _field_values(lines: DataFrame) -> DataFrame:
-    """Count each field's values. JSON members are known by their name, tokens by their position."""
+    """One row per value. JSON members are known by their name, and tokens by their position."""
     split = extend(
         lines,
         names=f"if(delimiter = 'json', {all_json_members('line')}.key, NULL)",
         tokens=case((f"delimiter = '{name}'", tokens) for name, tokens in _DELIMITERS.items()),
     )
     values = split.selectExpr("*", "posexplode(tokens) AS (position, value)")
-    fields = extend(values, field="coalesce(names[position], concat('field_', position))")
-    return fields.groupBy(*_FIELD, "position", "value").count()
+    return extend(values, field="coalesce(names[position], concat('field_', position))")
 
 
 def _stored_values(stored: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ def _raw_values(lines: DataFrame, formats: Formats) -> DataFrame:
         mapper = formats.mapper(layout.name)
         fields = dict(zip(("request_time", "date_start"), reversed(mapper.time.fields)))
         fields["request_path"] = as_source(mapper.path).fields[0]
-        positions = {column: layout.positions.get(name, -1) for column, name in fields.items()}
+        positions = {column: layout.position(field) for column, field in fields.items()}
         entries = ", ".join(f"'{column}', get(tokens, {at})" for column, at in positions.items())
         return f"map({entries})"
 
@@ -148,7 +147,7 @@ def _patterns(values: DataFrame, field: list[str], share: str) -> DataFrame:
     """Each field's share of every pattern, on two levels: its words, and its values' outlines.
 
     Digits are masked, except in short codes. An outline tells which signs a value has, whether it
-    has letters and digits, and roughly how long it is.
+    has letters and digits, and roughly how long it is. No raw value is shuffled.
     """
     # Recent times since 1970 look alike in seconds and milliseconds, with or without a point.
     is_epoch = matches("value", "1[0-9]{9}(?:[.]?[0-9]{3})?")
@@ -156,14 +155,14 @@ def _patterns(values: DataFrame, field: list[str], share: str) -> DataFrame:
         [("octet_length(value) <= 3", "lower(value)"), (is_epoch, "'<epoch>'")],
         "regexp_replace(lower(value), '[0-8]', '9')",
     )
-    masked = extend(values.where(is_present("value")), text=text)
-    texts = summarise(masked, [*field, "text"], count="sum(count)")
+    texts = pin(values.where(is_present("value")).select(*field, "value"), text=text)
     words = "regexp_extract_all(text, '[a-z]+|[0-9]+', 0)"
     traits = ", ".join(f"int(text RLIKE '[{kind}]')" for kind in ("a-z", "0-9", *"./:=-"))
     outline = f"concat({traits}, floor(log(4, length(text))))"
     levels = f"posexplode(array({words}, array({outline}))) AS (level, patterns)"
-    patterns = texts.selectExpr("*", levels).selectExpr("*", "explode(patterns) AS pattern")
-    counts = checkpointed(summarise(patterns, [*field, "level", "pattern"], count="sum(count)"))
+    found = extend(texts.selectExpr(*field, levels), word="explode(patterns)")
+    patterns = extend(found, pattern=f"pmod(hash(word), {_WORD_HASHES})")
+    counts = checkpointed(summarise(patterns, [*field, "level", "pattern"], count="count(*)"))
     totals = summarise(counts, [*field, "level"], total="sum(count)")
     shares = counts.join(totals, [*field, "level"])
     return shares.selectExpr(*field, "level", "pattern", f"count / total AS {share}")

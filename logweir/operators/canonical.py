@@ -13,7 +13,7 @@ from logweir.functions.syntax import literal
 from logweir.functions.times import from_millis
 from logweir.operators.formats import Formats
 from logweir.operators.frames import extend, pin
-from logweir.operators.mappers import Mapper, Source
+from logweir.operators.mappers import Field, Mapper, Source
 from logweir.operators.parse import parse_lines, with_mapped
 from logweir.schema import MAPPED_COLUMNS
 
@@ -40,7 +40,7 @@ def with_record(
     return extend(records, date_start="CAST(request_time AS DATE)")
 
 
-def _source_of(column: str, mapper: Mapper) -> Source | str | None:
+def _source_of(column: str, mapper: Mapper) -> Source | Field:
     return mapper.columns.get(column)
 
 

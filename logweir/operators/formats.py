@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 
 from logweir.functions.syntax import case, is_in, literal
 from logweir.functions.text import split_on_tabs, split_on_whitespace
-from logweir.operators.mappers import BUILT_IN_MAPPERS, Mapper
+from logweir.operators.mappers import BUILT_IN_MAPPERS, Field, Mapper
 
 SPLITTERS = {"tab": split_on_tabs, "whitespace": split_on_whitespace}
 
@@ -41,6 +41,11 @@ class Layout:
             raise ValueError(f"layout {name!r}: fields must map names to positions from 0")
         return cls(name, SPLITTERS[split_on], positions)
 
+    def position(self, field: Field) -> int:
+        """The position of the first of a field's names that this layout has; -1 if none."""
+        names = field if isinstance(field, tuple) else (field,)
+        return next((self.positions[name] for name in names if name in self.positions), -1)
+
     @property
     def field_names(self) -> list[str]:
         """The fields by position, then by name, since two names may share a position."""

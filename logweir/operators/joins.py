@@ -11,6 +11,7 @@ from logweir.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_GROUPS = 50_000
+SALTS = 64
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -39,6 +40,27 @@ def join_objects(
     return blocked.join(repeated, ["uri", "_block"], how).drop("_block")
 
 
+def join_salted(
+    rows: DataFrame,
+    side: DataFrame,
+    key: str,
+    salt: str,
+    how: str = "inner",
+    limit: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join rows to a much smaller side without gathering a key's rows in one task.
+
+    If the side is too large to broadcast, it is repeated, and the number ``salt`` picks the copy
+    that a row meets.
+    """
+    side = checkpointed(side)
+    if _size(side) <= limit:
+        return rows.join(F.broadcast(side), key, how)
+    copies = extend(side, _salt=f"explode(sequence(0L, {SALTS - 1}))")
+    salted = extend(rows, _salt=f"pmod({salt}, {SALTS})")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, size: str, hot_groups: int = MAX_HOT_GROUPS
 ) -> DataFrame:

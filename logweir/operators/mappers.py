@@ -17,16 +17,19 @@ from logweir.schema import MAPPED_COLUMNS
 
 _READERS = {"string": str, "int": as_integer, "float": as_float, "double": as_double}
 
+# A field's name, or several aliases, of which the first that the layout declares is read.
+Field = str | tuple[str, ...] | None
+
 
 class Source:
     """A value computed from fields. ``convert`` gets each field as SQL and returns SQL."""
 
-    def __init__(self, convert: Callable[..., str], *fields: str | None):
+    def __init__(self, convert: Callable[..., str], *fields: Field):
         self.convert = convert
         self.fields = fields
 
 
-def as_source(value: Source | str | None, sql_type: str = "string") -> Source:
+def as_source(value: Source | Field, sql_type: str = "string") -> Source:
     """A bare field name stands for that field read as ``sql_type``, and ``None`` for null."""
     return value if isinstance(value, Source) else Source(_READERS[sql_type], value)
 
@@ -46,7 +49,7 @@ class Mapper:
     time: Source
     host: Source | str
     path: Source | str
-    columns: Mapping[str, Source | str]
+    columns: Mapping[str, Source | Field]
     cache_result: str | None = None
     no_time_texts: tuple[str, ...] = ()
 
@@ -79,23 +82,23 @@ def host_filled_from_url(host: str, url: str) -> str:
 # The vendors' field names for each canonical column. Stars and hyphens belong to the names.
 BUILT_IN_MAPPERS: Mapping[str, Mapper] = {
     "akamai": Mapper(
-        time=Source(epoch_seconds_to_millis, "request_time"),
+        time=Source(epoch_seconds_to_millis, ("request_time", "date_start")),
         host="request_host",
         path="request_path",
         cache_result="cache_status",
         columns={
             "stream_version": "stream_version",
-            "cpcode": "cp_code",
+            "cpcode": ("cpcode", "cp_code"),
             "request_id": "request_id",
             "client_ip": "client_ip",
             "http_status_code": "http_status_code",
             "request_host": "request_host",
             "request_path": "request_path",
-            "response_content_type": "response_content-type",
-            "user_agent": "user-agent_*",
+            "response_content_type": ("response_content_type", "response_content-type"),
+            "user_agent": ("user_agent", "user-agent_*"),
             "total_bytes": "total_bytes",
             "error_code": "error_code",
-            "turnaround_time": "turn_around_time",
+            "turnaround_time": ("turnaround_time", "turn_around_time"),
             "transfer_time": "transfer_time",
             "dns_lookup_time": "dns_lookup_time",
             "custom_field_unprocessed": "custom_field_*",

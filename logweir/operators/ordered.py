@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.times import slot_number
 from logweir.operators.frames import extend, summarise
+from logweir.session import checkpointed
 
 BLOCK_SECONDS = 600
 LINE_BLOCK = "shiftright(line_no, 14)"
@@ -67,6 +68,23 @@ def _with_earlier(
     return extend(joined, **{name: result}).drop("_block", "_carried")
 
 
+def with_running_totals(rows: DataFrame, order: Sequence[str], /, **amounts: str) -> DataFrame:
+    """Add, for each amount, its sum over all earlier rows of the whole table.
+
+    Rows are dealt into ranges of the order, and only the ranges' totals meet in one task.
+    """
+    ranged = checkpointed(extend(rows.repartitionByRange(*order), _range="spark_partition_id()"))
+    totals = summarise(ranged, ["_range"], **{name: f"sum({sql})" for name, sql in amounts.items()})
+    before = f"OVER (ORDER BY _range {EARLIER_ROWS})"
+    carried = totals.selectExpr("_range", *(f"sum({name}) {before} AS _{name}" for name in amounts))
+    within = over(["_range"], ", ".join(order), EARLIER_ROWS)
+    sums = {
+        name: f"coalesce(_{name}, 0) + coalesce(sum({sql}) {within}, 0)"
+        for name, sql in amounts.items()
+    }
+    return extend(ranged.join(carried, "_range"), **sums).select(*rows.columns, *sums)
+
+
 def with_overlapping_blocks(rows: DataFrame, time: str, reach_seconds: int) -> DataFrame:
     """Assign rows to a time ``block``, with copies in the neighbouring block that must see them.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.operators.components import connected_components
-from logweir.operators.frames import join_back, summarise
+from logweir.operators.frames import extend, join_back, summarise
+from logweir.operators.joins import join_groups, join_salted
 from logweir.operators.ordered import first_per_group
 from logweir.session import checkpointed
 
@@ -20,33 +21,52 @@ def overlap_groups(holdings: DataFrame, small_set_items: int = SMALL_SET_ITEMS)
 
     ``holdings`` has distinct rows of ``holder`` and ``item``. The result is exact:
 
-    1. Each item nominates its lowest holder, and a holder is linked to whoever three of its items
-       nominate. That is linear work and unites copies and resends, however many there are.
-    2. An item whose holders are now in one group can add nothing. What remains is usually a few
-       lines that unrelated sets have in common, and is settled by the size-aware method of Deng,
-       Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (SIGMOD 2018).
+    1. Holders with fewer than three items that reach beyond their own group can gain no link, and
+       are dropped with all items that reach no further.
+    2. Each item nominates its lowest remaining holder. A holder is linked to whoever three of its
+       items nominate, and to the lowest holder with the same first three items. That is linear
+       work and unites copies and resends, however many there are. Both steps are repeated.
+    3. What remains is usually a few lines that unrelated sets have in common, and is settled by the
+       size-aware method of Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical
+       Guarantees" (SIGMOD 2018).
     """
-    shared = checkpointed(_where_item(holdings, "count(*) > 1"))
-    nominees = summarise(shared, ["item"], other="min(holder)")
-    groups = connected_components(_frequent_pairs(join_back(shared, nominees, ["item"])))
-
-    grouped = join_back(shared, groups.toDF("holder", "root"), ["holder"], "left")
-    grouped = grouped.selectExpr("holder", "item", "coalesce(root, holder) AS root")
-    undecided = _where_item(grouped, "min(root) <> max(root)")
-    sizes = summarise(undecided, ["holder"], items="count(*)").where(f"items >= {MIN_SHARED}")
-    undecided = checkpointed(join_back(undecided, sizes, ["holder"]))
-    if undecided.isEmpty():
-        return groups
-    links = groups.union(_links_by_triples(undecided.where(f"items <= {small_set_items}")))
+    groups = holdings.selectExpr("holder AS node", "holder AS root").limit(0)
+    undecided = _undecided(extend(holdings, root="holder"))
+    while not undecided.isEmpty():
+        links = checkpointed(_nominations(undecided))
+        if links.isEmpty():
+            return connected_components(groups.union(_all_links(undecided, small_set_items)))
+        groups = checkpointed(connected_components(groups.union(links)))
+        moves = groups.toDF("root", "new_root")
+        moved = join_salted(undecided, moves, "root", "xxhash64(item)", "left")
+        undecided = _undecided(moved.selectExpr("holder", "item", "coalesce(new_root, root) root"))
+    return groups
+
+
+def _undecided(holdings: DataFrame) -> DataFrame:
+    """The holdings that may still link two groups, with their holder's number of such ``items``."""
+    spans = summarise(holdings, ["item"], reaches="min(root) <> max(root)").where("reaches")
+    reaching = checkpointed(join_back(holdings, spans, ["item"], "left_semi"))
+    sizes = summarise(reaching, ["holder"], items="count(*)").where(f"items >= {MIN_SHARED}")
+    return checkpointed(join_groups(reaching, checkpointed(sizes), "holder", "items"))
+
+
+def _nominations(undecided: DataFrame) -> DataFrame:
+    """Links between the roots of different groups, at most one for each holding."""
+    lowest = {"nominee": "min(struct(holder, root))"}
+    by_item = join_back(undecided, summarise(undecided, ["item"], **lowest), ["item"])
+    votes = by_item.groupBy("holder", "root", "nominee").count().where(f"count >= {MIN_SHARED}")
+    first_items = first_per_group(undecided, ["holder"], "item", MIN_SHARED)
+    starts = summarise(first_items, ["holder", "root"], start="sort_array(collect_list(item))")
+    by_start = join_back(starts, summarise(starts, ["start"], **lowest), ["start"])
+    links = votes.select("root", "nominee").union(by_start.select("root", "nominee"))
+    return links.selectExpr("root", "nominee.root AS other").where("root <> other")
+
+
+def _all_links(undecided: DataFrame, small_set_items: int) -> DataFrame:
+    links = _links_by_triples(undecided.where(f"items <= {small_set_items}"))
     large = undecided.where(f"items > {small_set_items}")
-    if not large.isEmpty():
-        links = links.union(_links_by_counting(large, undecided))
-    return connected_components(links)
-
-
-def _where_item(holdings: DataFrame, condition: str) -> DataFrame:
-    items = summarise(holdings, ["item"], wanted=condition).where("wanted")
-    return join_back(holdings, items, ["item"], "left_semi")
+    return links if large.isEmpty() else links.union(_links_by_counting(large, undecided))
 
 
 def _frequent_pairs(pairs: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from logweir.functions.urls import base_name, object_name
 from logweir.operators.formats import Formats, Layout
 from logweir.operators.frames import extend, pin, summarise
 from logweir.operators.joins import join_objects
-from logweir.operators.mappers import Mapper, Source, as_source
+from logweir.operators.mappers import Field, Mapper, Source, as_source
 from logweir.schema import CANONICAL_COLUMNS
 
-Pick = Callable[[Mapper], Source | str | None]
+Pick = Callable[[Mapper], Source | Field]
 
 
 def with_layout(objects: DataFrame, formats: Formats) -> DataFrame:
@@ -111,7 +111,7 @@ def _mapped_value(formats: Formats, name: str, pick: Pick) -> tuple[dict[str, st
 
     def position(index: int, layout: Layout) -> int | None:
         fields = sources[layout.name].fields
-        return layout.positions.get(fields[index]) if index < len(fields) else None
+        return layout.position(fields[index]) if index < len(fields) else None
 
     def converted(layout: Layout) -> str:
         source = sources[layout.name]

@@ -10,15 +10,13 @@ from logweir.functions.requests import BYTES
 from logweir.functions.syntax import case, literal
 from logweir.functions.text import is_present
 from logweir.functions.urls import object_name
-from logweir.operators.canonical import with_load_time
 from logweir.operators.frames import constant_rows, extend, join_back, summarise
 from logweir.operators.joins import broadcast_if_small, join_objects
-from logweir.operators.route import Settings, loadable_records, route_lines
-from logweir.plans.ingest import Outputs, load_lines
+from logweir.operators.route import Settings
+from logweir.plans.ingest import Outputs, load_lines, staged_load
 from logweir.schema import CANONICAL_COLUMNS
 from logweir.session import checkpointed
-from logweir.sinks.versioned import VersionedTable
-from logweir.sinks.warehouse import Warehouse
+from logweir.sinks.versioned import Folders, Step, VersionedTable
 
 
 def handled_names_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -32,12 +30,16 @@ def load_new_objects(
     outputs: Outputs,
     handled: VersionedTable,
     run_time: datetime,
+    launch_id: str | None = None,
 ) -> DataFrame:
     """Load the objects whose names the warehouse does not hold yet; report one row per object.
 
     ``action`` is already_loaded, same_name (a lower uri of the input has that name) or new. An
     object without a loadable line leaves no trace in the warehouse, so its name is kept in
     ``handled``; otherwise every later run would export and quarantine its lines again.
+
+    A stopped run doubles nothing when it is repeated under its ``launch_id`` or, without one, on
+    the same objects and an unchanged warehouse.
     """
     store = outputs.warehouse.store
     before = store.folders()
@@ -53,7 +55,8 @@ def load_new_objects(
     if new.isEmpty():
         return extend(objects, appended_rows="0L")
 
-    load_lines(join_objects(lines, new), settings, outputs, run_time)
+    step = Step(launch_id) if launch_id else _step_of(new, before)
+    load_lines(join_objects(lines, new), settings, outputs, run_time, step)
     appended = store.read(store.folders() - before).groupBy("file_name").count()
     appended_rows = "if(action = 'new', coalesce(count, 0), 0) AS appended_rows"
     counted = objects.join(appended, "file_name", "left")
@@ -64,15 +67,16 @@ def load_new_objects(
 
 
 def reload_redelivered(
-    lines: DataFrame, settings: Settings, warehouse: Warehouse, run_time: datetime
+    lines: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime
 ) -> DataFrame:
     """Replace the stored rows of every file name that occurs in ``lines`` again.
 
     Of several objects with one name, the lowest uri is loaded. Only the days that hold such rows
-    are rewritten, and one commit swaps old for new in all tables. Returns rows and bytes per table
-    and file name, counted before and after.
+    are rewritten, and one commit swaps old for new in all tables. Lines that reach no table are
+    exported or quarantined as in any load. Returns rows and bytes per table and file name, counted
+    before and after.
     """
-    store = warehouse.store
+    warehouse, store = outputs.warehouse, outputs.warehouse.store
     before = store.folders()
     stored = store.read(before).select("file_name", *store.partition_by).distinct()
     delivered = summarise(_objects_of(lines), ["file_name"], uri="min(uri)")
@@ -80,13 +84,12 @@ def reload_redelivered(
     names = broadcast_if_small(redelivered.select("file_name").distinct())
     touched = store.folders_of(redelivered, among=before)
 
-    record = ["layout", "destination", *CANONICAL_COLUMNS]
-    kept = warehouse.read(touched).join(names, "file_name", "left_anti")
-    new_lines = join_objects(lines, redelivered.select("uri").distinct())
-    routed = route_lines(new_lines, settings, warehouse.tables)
-    fresh = with_load_time(loadable_records(routed, settings.formats), run_time)
-    staged = warehouse.stage(kept.selectExpr(*record).union(fresh.selectExpr(*record)))
-    store.commit(staged, touched)
+    kept = store.stage(store.read(touched).join(names, "file_name", "left_anti"))
+    uris = redelivered.select("uri").distinct()
+    new_lines, step = join_objects(lines, uris), _step_of(uris, touched)
+    with staged_load(new_lines, settings, outputs, run_time, step) as (records, _):
+        staged = kept | store.stage_folder(records)
+        store.commit(staged, touched)
 
     file = ["destination", "file_name"]
     old = summarise(warehouse.read(touched), file, rows_before="count(*)", bytes_before=BYTES)
@@ -120,5 +123,11 @@ def widen_and_load(
     return counted.selectExpr(*pairs.columns, "old_rows", "new_rows", f"{gained} AS gained_values")
 
 
+def _step_of(uris: DataFrame, folders: Folders) -> Step:
+    """A step that is the same whenever the same objects meet the same stored rows."""
+    objects = uris.selectExpr("count(*)", "bit_xor(xxhash64(uri))").first()
+    return Step.of(*objects, *sorted(folders))
+
+
 def _objects_of(lines: DataFrame) -> DataFrame:
     return extend(lines.select("uri").distinct(), file_name=object_name("uri"))

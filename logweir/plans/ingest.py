@@ -4,51 +4,55 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from logweir.operators.canonical import with_load_time
+from logweir.functions.requests import KNOWN_BYTES
+from logweir.functions.syntax import case, is_in, literal
+from logweir.functions.urls import object_name
+from logweir.operators.canonical import with_load_time, with_record
+from logweir.operators.formats import Formats
+from logweir.operators.frames import extend, named
 from logweir.operators.route import (
+    DISPOSITIONS,
     FAILURES,
-    IS_REJECTED,
+    IS_LOADED,
     IS_UNCLASSIFIED,
-    RECORD_INPUTS,
     Settings,
-    loadable_records,
     route_lines,
 )
-from logweir.session import cached
 from logweir.sinks.catalog import CatalogTables
 from logweir.sinks.quarantine import rejected_lines, rejected_lines_table, unreadable_objects_table
-from logweir.sinks.unclassified import UnclassifiedExport
-from logweir.sinks.versioned import Step, VersionedTable
-from logweir.sinks.warehouse import Warehouse, project_folder
-from logweir.sources.gzip_bytes import IS_UNREADABLE, verify
+from logweir.sinks.unclassified import UnclassifiedExport, record_text
+from logweir.sinks.versioned import Step, VersionedTable, write_partitioned
+from logweir.sinks.warehouse import PARTITION_COLUMNS, Warehouse, conformed, project_folder
+from logweir.sources.gzip_bytes import DAMAGES
 from logweir.sources.log_files import (
     UriOfPath,
     find_files,
     input_entries,
     own_uri,
-    read_file_bytes,
     read_log_files,
     unpack_spread_out,
 )
+from logweir.storage import Storage, escape_glob
 
 log = logging.getLogger(__name__)
 
-_FOR_QUARANTINE_ONLY = ("uri", "line_no", "time_text", "line")
-
 
 @dataclass(frozen=True)
 class Outputs:
-    """Everything that a load writes to."""
+    """Everything that a load writes to. It stages its rows in ``folder``, beside the warehouse."""
 
     warehouse: Warehouse | CatalogTables
     export: UnclassifiedExport
     rejected_lines: VersionedTable
     unreadable_objects: VersionedTable
+    folder: str
 
     @classmethod
     def of_project(
@@ -58,6 +62,7 @@ class Outputs:
         project: str,
         export_prefix: str,
         in_catalog: bool = False,
+        shards: int = 1,
     ) -> Outputs:
         """A project's outputs under ``root``; with ``in_catalog``, it names a Spark catalog."""
         folder = project_folder(root, project)
@@ -67,9 +72,23 @@ class Outputs:
             warehouse = Warehouse(spark, warehouse_path(root, project))
         return cls(
             warehouse,
-            UnclassifiedExport(spark, export_prefix),
+            UnclassifiedExport(spark, export_prefix, shards),
             rejected_lines_table(spark, f"{folder}/rejected_lines"),
             unreadable_objects_table(spark, f"{folder}/unreadable_objects"),
+            folder,
+        )
+
+    def contents(self, formats: Formats) -> DataFrame:
+        """Each held line's ``sink``, ``target`` and ``file_name``, and a stored one's ``bytes``."""
+        stored = ["'warehouse'", "destination", "file_name", KNOWN_BYTES]
+        exported = ["'unclassified'", "layout", "file_name", "NULL"]
+        rejected = ["'quarantine'", "reason", object_name("uri"), "NULL"]
+        return (
+            self.warehouse.read()
+            .selectExpr(*stored)
+            .union(self.export.read(formats).selectExpr(*exported))
+            .union(self.rejected_lines.read().selectExpr(*rejected))
+            .toDF("sink", "target", "file_name", "bytes")
         )
 
 
@@ -111,6 +130,8 @@ def ingest(
     root: str,
     settings: Settings,
     run_time: datetime | None = None,
+    launch_id: str | None = None,
+    shards: int = 1,
     set_aside_damaged: bool = False,
     in_catalog: bool = False,
     uri_of: UriOfPath = own_uri,
@@ -119,16 +140,18 @@ def ingest(
 
     A plain path that does not exist fails the launch before anything is written, and so does a
     damaged file unless ``set_aside_damaged`` is set. No bad line ever does.
+
+    Launches may run at the same time. One that is repeated under the same ``launch_id``, as a
+    scheduler does after a stop, completes the outputs that are missing and doubles none.
     """
-    outputs = Outputs.of_project(spark, root, project, export_prefix, in_catalog)
+    if launch_id and in_catalog:
+        raise ValueError("catalog tables cannot record a launch id")
+    outputs = Outputs.of_project(spark, root, project, export_prefix, in_catalog, shards)
     entries = input_entries(input_list)
     log.info("input entries (%d): %s", len(entries), ",".join(entries))
-    files = find_files(spark, entries)
-    run_time = run_time or now()
-    if set_aside_damaged:
-        counts = load_objects(read_file_bytes(spark, files, uri_of), settings, outputs, run_time)
-    else:
-        counts = load_lines(read_log_files(spark, files, uri_of), settings, outputs, run_time)
+    lines = read_log_files(find_files(spark, entries), uri_of, strict=not set_aside_damaged)
+    step = Step(launch_id) if launch_id else None
+    counts = load_lines(lines, settings, outputs, run_time or now(), step)
     report = LoadReport(entries, counts)
     log.info("counters: %s; lines by disposition: %s", report.counters(), dict(report.lines))
     return report
@@ -141,38 +164,85 @@ def load_lines(
     run_time: datetime,
     step: Step | None = None,
 ) -> Counter[str]:
-    """Read and route raw lines once, write all three outputs, and count lines by disposition.
+    """Write raw lines to all outputs, and count them by disposition.
 
     The warehouse is committed last. With a ``step``, a repeated call completes the outputs that
     are still missing and doubles none.
     """
-    formats = settings.formats
-    # A line is kept either as tokens or, if it goes to quarantine, as text.
-    routed = route_lines(lines, settings, outputs.warehouse.tables).selectExpr(
-        "service",
-        "disposition",
-        *(name for name in RECORD_INPUTS if name != "tokens"),
-        f"if({IS_REJECTED}, NULL, tokens) AS tokens",
-        *(f"if({IS_REJECTED}, {name}, NULL) AS {name}" for name in _FOR_QUARANTINE_ONLY),
-    )
-    with cached(routed):
-        counts = count_dispositions(routed)
+    with staged_load(lines, settings, outputs, run_time, step) as (records, counts):
+        outputs.warehouse.append_folder(records, step)
+    return counts
+
+
+@contextmanager
+def staged_load(
+    lines: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime, step: Step | None
+) -> Iterator[tuple[str, Counter[str]]]:
+    """Fill the side outputs; give the folder of records for the warehouse, and the line counts.
+
+    One job reads, routes, counts and writes all lines, divided by sink, and nothing is cached.
+    Only the small part that is not for the warehouse is read again. Rows that tell an object's
+    ``damage``, as ``gzip_bytes.unpack`` gives them, go to the unreadable objects.
+    """
+    divided = _divided(lines, settings, outputs.warehouse.tables, run_time)
+    folders, counted = ("sink", *PARTITION_COLUMNS), Observation()
+    tallies = {each: f"count_if(reason = {literal(each)})" for each in (*DISPOSITIONS, *DAMAGES)}
+    # Counting after the shuffle stays exact when a lost executor's work is done again.
+    balanced = divided.hint("rebalance", *folders).observe(counted, *named(**tallies))
+    with Storage(lines.sparkSession, outputs.folder).staging_folder(outputs.folder) as staging:
+        write_partitioned(balanced, folders, staging)
+        counts = +Counter(counted.get)
+        damaged = sum(counts.pop(damage, 0) for damage in DAMAGES)
+
+        def set_aside(sink: str) -> DataFrame:
+            reader = lines.sparkSession.read.schema(divided.drop("sink").schema)
+            rows = reader.parquet(escape_glob(f"{staging}/sink={sink}"))
+            return rows.select("layout", "reason", "text", "rejected.*")
+
         if counts["nomatch"]:
-            outputs.export.write(routed.where(IS_UNCLASSIFIED), formats, run_time, step)
+            outputs.export.write_records(set_aside("export"), run_time, step)
         if counts.keys() - {"loaded", "nomatch"}:
-            outputs.rejected_lines.append(rejected_lines(routed), step)
-        outputs.warehouse.append(with_load_time(loadable_records(routed, formats), run_time), step)
-    return counts
+            outputs.rejected_lines.append(set_aside("quarantine"), step)
+        if damaged:
+            log.warning("%d unreadable objects are set aside", damaged)
+            outputs.unreadable_objects.append(set_aside("unreadable"), step)
+        yield f"{staging}/sink=warehouse", counts
+
+
+def _divided(
+    lines: DataFrame, settings: Settings, tables: Mapping[str, Sequence[str]], run_time: datetime
+) -> DataFrame:
+    """Each line with its ``sink``, in the form that this sink keeps."""
+    if "damage" not in lines.columns:
+        lines = extend(lines, damage="string(NULL)", stored_bytes="bigint(NULL)")
+    tests = {"unreadable": "damage IS NOT NULL", "warehouse": IS_LOADED, "export": IS_UNCLASSIFIED}
+    sink = case(((test, literal(name)) for name, test in tests.items()), "'quarantine'")
+    rejected = "struct(uri, line_no, service, destination, time_text, line, stored_bytes)"
+    formed = extend(route_lines(lines, settings, tables), sink=sink).selectExpr(
+        *("sink", "file_name", "layout", "layout_no"),
+        "coalesce(damage, disposition) AS reason",
+        f"if(sink = 'export', {record_text(settings.formats)}, NULL) AS text",
+        f"if({is_in('sink', ('quarantine', 'unreadable'))}, {rejected}, NULL) AS rejected",
+        *(
+            f"if(sink = 'warehouse', {name}, NULL) AS {name}"
+            for name in ("destination", "request_time", "tokens")
+        ),
+    )
+    records = with_load_time(with_record(formed, settings.formats), run_time)
+    return conformed(records, tables, "sink", "reason", "text", "rejected")
 
 
 def load_objects(
-    objects: DataFrame, settings: Settings, outputs: Outputs, run_time: datetime
+    objects: DataFrame,
+    settings: Settings,
+    outputs: Outputs,
+    run_time: datetime,
+    step: Step | None = None,
 ) -> Counter[str]:
     """Load objects from their stored bytes. A broken one is set aside whole, with its reason."""
-    counts = load_lines(unpack_spread_out(objects), settings, outputs, run_time)
-    unreadable = verify(objects).where(IS_UNREADABLE).withColumnRenamed("status", "reason")
-    outputs.unreadable_objects.append(unreadable)
-    return counts
+    stored_size = int(str(objects._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    lines = unpack_spread_out(objects, "length(content)", stored_size)
+    return load_lines(lines, settings, outputs, run_time, step)
 
 
 def quarantine(routed: DataFrame, table: VersionedTable) -> Counter[str]:

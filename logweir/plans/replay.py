@@ -2,51 +2,47 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
+import json
 import uuid
 from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from logweir.operators.canonical import with_load_time
 from logweir.operators.route import IS_LOADED, Settings, loadable_records, route
 from logweir.plans.ingest import Outputs, count_dispositions, load_lines
+from logweir.plans.ledger import Ledger
 from logweir.session import cached
-from logweir.sinks.unclassified import UnclassifiedExport
+from logweir.sinks.unclassified import UnclassifiedExport, read_records
 from logweir.sinks.versioned import Step
 from logweir.sinks.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
+from logweir.storage import Storage
 
 
 def replay(
-    exported: DataFrame,
+    export: UnclassifiedExport,
     settings: Settings,
     warehouse: Warehouse,
     remainder: UnclassifiedExport,
     run_time: datetime,
+    from_run: datetime | None = None,
 ) -> Counter[str]:
-    """Route the records of ``UnclassifiedExport.read`` anew, and count them by disposition.
+    """Route the records of an export, or of one run in it, anew; count them by disposition.
 
     Those that now have a table are appended under their original file name. All others are
-    written to ``remainder``, which is the export to replay after the next change. A stopped
-    replay can be repeated, and repeating a finished one does nothing.
+    written to ``remainder``, which is the export to replay after the next change. The warehouse
+    remembers the files that were replayed into it, so a later or repeated replay reads only others.
     """
-    formats = settings.formats
-    files = "\n".join(sorted(exported.inputFiles()))
-    step = Step(hashlib.sha256(files.encode()).hexdigest()[:16], 0)
-    if warehouse.store.version().has_taken(step):
-        log.warning("these files have been replayed already")
-        return Counter()
-    routed = route(exported, settings, warehouse.tables).drop("host", "path", "time_text", "folder")
-    with cached(routed):
-        counts = count_dispositions(routed)
-        if counts["unknown_layout"]:
-            raise LookupError("the export holds records of a layout that is no longer declared")
-        remainder.write(routed.where(f"NOT {IS_LOADED}"), formats, run_time, step)
-        warehouse.append(with_load_time(loadable_records(routed, formats), run_time), step)
+    formats, counts = settings.formats, Counter()
+    replayed = Ledger(f"{warehouse.store.path}/replayed", warehouse.store)
+    replayed.take_on(export.files(from_run))
+    for files, step in replayed.open_lots():
+        routed = route(read_records(files, formats), settings, warehouse.tables)
+        with cached(routed.drop("host", "path", "time_text", "folder")) as routed:
+            counts += count_dispositions(routed)
+            if counts["unknown_layout"]:
+                raise LookupError("the export holds records of a layout that is no longer declared")
+            remainder.write(routed.where(f"NOT {IS_LOADED}"), formats, run_time, step)
+            warehouse.append(with_load_time(loadable_records(routed, formats), run_time), step)
     return counts
 
 
@@ -57,12 +53,14 @@ def release_quarantined(settings: Settings, outputs: Outputs, run_time: datetime
     notes what it takes on before it writes anything, so after a stop the next call finishes it.
     """
     quarantine = outputs.rejected_lines
-    release = quarantine.version().properties.get("release")
+    storage, notes = Storage(quarantine.spark, quarantine.path), f"{quarantine.path}/releases"
+    begun = storage.read_notes(notes).values()
+    release = next((each for each in begun if not quarantine.has_taken(Step(each["id"], 1))), None)
     if release is None:
         release = {"id": uuid.uuid4().hex[:12], "folders": sorted(quarantine.folders())}
-        quarantine.commit(properties={"release": release})
+        storage.write_text(f"{notes}/{release['id']}.json", json.dumps(release))
     held = frozenset(release["folders"])
     lines = quarantine.read(held).select("uri", "line_no", "line")
     counts = load_lines(lines, settings, outputs, run_time, Step(release["id"], 0))
-    quarantine.commit(retired=held, properties={"release": None})
+    quarantine.commit(retired=held, step=Step(release["id"], 1))
     return counts

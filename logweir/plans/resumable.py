@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections import Counter
 from datetime import datetime
 
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from logweir.operators.route import Settings
 from logweir.plans.ingest import LoadReport, Outputs, load_lines, now
+from logweir.plans.ledger import Ledger
 from logweir.sinks.versioned import Step
 from logweir.sources.log_files import UriOfPath, find_files, input_entries, own_uri, read_log_files
 from logweir.storage import Storage
@@ -34,33 +34,24 @@ def ingest_in_slices(
 ) -> LoadReport:
     """Load an input list slice by slice, and report the lines that this start has read.
 
-    The first start fixes the slices and the run time in ``plan_file``. A slice is recorded as
-    finished by the same commit that publishes its rows, so a later start with the same plan file
-    neither reads a finished slice again nor finds half of an unfinished one in the tables.
+    The first start fixes the run time in ``plan_file``, and the slices in a table beside it. A
+    slice is recorded as finished by the same commit that publishes its rows, so a later start with
+    the same plan file neither reads a finished slice again nor finds half of one in the tables.
     """
     entries = input_entries(input_list)
     storage = Storage(spark, plan_file)
-    if not storage.exists(plan_file):
-        files = find_files(spark, entries)
-        starts = range(0, len(files), files_per_slice)
-        plan = {
-            "load_id": uuid.uuid4().hex[:12],
-            "entries": entries,
-            "run_time": (run_time or now()).isoformat(),
-            "slices": [files[start : start + files_per_slice] for start in starts],
-        }
-        storage.write_text(plan_file, json.dumps(plan))
-    plan = json.loads(storage.read_text(plan_file))
+    plan = {"entries": entries, "run_time": (run_time or now()).isoformat()}
+    if not storage.write_text(plan_file, json.dumps(plan)):
+        plan = json.loads(storage.read_text(plan_file))
     if plan["entries"] != entries:
         raise ValueError(f"{plan_file} belongs to a load of another input list")
 
+    slices, planning = Ledger(f"{plan_file}.slices", outputs.warehouse.store), Step("plan")
+    if not slices.table.has_taken(planning):
+        slices.take_on(find_files(spark, entries), files_per_slice, planning)
     run_time = datetime.fromisoformat(plan["run_time"])
     counts: Counter[str] = Counter()
-    progress = outputs.warehouse.store.version()
-    for number, files in enumerate(plan["slices"]):
-        step = Step(plan["load_id"], number)
-        if not progress.has_taken(step):
-            lines = read_log_files(spark, files, uri_of)
-            counts += load_lines(lines, settings, outputs, run_time, step)
-            log.info("finished slice %d of %d", number + 1, len(plan["slices"]))
+    for files, step in slices.open_lots():
+        counts += load_lines(read_log_files(files, uri_of), settings, outputs, run_time, step)
+        log.info("finished slice %s", step.writer)
     return LoadReport(entries, counts)

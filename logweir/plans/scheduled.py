@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.syntax import any_of, is_in, literal
+from logweir.functions.syntax import any_of, case, is_in, literal
+from logweir.functions.text import trimmed
+from logweir.functions.urls import object_name
 from logweir.operators.canonical import with_record
-from logweir.operators.frames import collect_at_most, extend, summarise
+from logweir.operators.frames import collect_at_most, extend, pin, summarise
 from logweir.operators.joins import join_objects
-from logweir.operators.route import IS_LOADED, RECORD_INPUTS, Settings, route_lines
-from logweir.session import cached, checkpointed
-from logweir.sinks.warehouse import Warehouse
+from logweir.operators.route import IS_LOADED, IS_UNCLASSIFIED, RECORD_INPUTS, Settings, route_lines
+from logweir.schema import CANONICAL_COLUMNS
+from logweir.session import checkpointed, shared_folder
+from logweir.sinks.gzip_text import write_gzip_text
+from logweir.sinks.quarantine import REJECTED_LINE_COLUMNS
+from logweir.sinks.unclassified import record_text
+from logweir.sinks.versioned import VersionedTable, write_partitioned
+from logweir.sinks.warehouse import DESTINATION, PARTITION_COLUMNS, Warehouse, conformed
 from logweir.sources.input_lists import failed_runs, object_reads
+from logweir.sources.log_files import own_uri, read_log_files
+from logweir.storage import Storage, bulk_listing, escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -37,40 +46,130 @@ def run_launches(
     """Append each launch's objects to its project, and report the rows per launch and table.
 
     A launch that names an absent path loads nothing; the others go on. An object is loaded once
-    for each time that it is listed, but parsed only once for all launches together. Only the
-    warehouses are written; ``reports.launches`` accounts for the lines that reach no table.
+    for each time that it is listed, but parsed only once, and one job writes for all projects,
+    whose warehouses have to lie on one store. ``triage_launches`` keeps the other lines.
     """
     if unknown := sorted(set(projects_of(runs)) - warehouses.keys()):
         raise LookupError(f"no warehouse was given for the projects {', '.join(unknown)}")
+    tables = {project: warehouse.tables for project, warehouse in warehouses.items()}
+    reads = _reads(runs, objects, "project", "started_at AS date_insert")
+    routed = _routed(lines, reads, settings, set().union(*tables.values()))
+    copies = join_objects(routed.where(IS_LOADED).select("uri", "line_no", *RECORD_INPUTS), reads)
+    records = _conformed_per_project(with_record(copies, settings.formats), tables)
+
+    spark, folders = runs.sparkSession, ("project_no", *PARTITION_COLUMNS)
+    beside = next((each.store.path for each in warehouses.values()), shared_folder(spark))
+    with Storage(spark, beside).staging_folder(beside) as staging:
+        write_partitioned(records.hint("rebalance", *folders), folders, staging)
+        with bulk_listing(spark, sum(map(len, tables.values()))):
+            written = spark.read.schema(records.schema).parquet(escape_glob(staging))
+        appended = summarise(
+            extend(written, table_spec=f"concat(project, ':', {DESTINATION})"),
+            ["run_id", "table_spec", "date_insert"],
+            appended_rows="count(*)",
+            objects="count(DISTINCT uri)",
+            first_request="min(request_time)",
+            last_request="max(request_time)",
+        )
+        report = checkpointed(appended)
+        for number, warehouse in enumerate(warehouses.values()):
+            warehouse.append_folder(f"{staging}/project_no={number}")
+    return report
+
+
+def launch_quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The lines that scheduled launches could neither load nor export, divided by reason."""
+    return VersionedTable(spark, path, {"run_id": "bigint", **REJECTED_LINE_COLUMNS}, ["reason"])
+
+
+def triage_launches(
+    runs: DataFrame,
+    objects: DataFrame,
+    lines: DataFrame,
+    settings: Settings,
+    tables: Collection[str],
+    quarantine: VersionedTable,
+    export_root: str | None = None,
+) -> DataFrame:
+    """Keep what each launch does not load, with the same few jobs however many launches there are.
+
+    Unclassified lines go to one file per launch and layout, in ``PREFIX/LAYOUT/STAMP`` of the
+    launch's own prefix and start; file and records carry its id. With ``export_root``, prefixes
+    are placed under that folder and cannot lead out of it. All other unloaded lines are
+    quarantined, and so are the unclassified ones of a launch without a prefix.
+
+    Returns the records and source files per launch, sink and target, as read back.
+    """
+    prefix = f"if({trimmed('txt_output_prefix')} <> '', txt_output_prefix, NULL)"
+    stamp = "translate(left(string(started_at), 19), ' -:', '-')"
+    reads = _reads(runs, objects, f"{prefix} AS prefix", f"{stamp} AS stamp")
+    unloaded = _routed(lines, reads, settings, tables).where(f"NOT {IS_LOADED}")
+    text = record_text(settings.formats, _run_id="string(run_id)")
+    copies = extend(
+        join_objects(unloaded, reads),
+        reason="disposition",
+        text=f"if({IS_UNCLASSIFIED} AND prefix IS NOT NULL, {text}, NULL)",
+        target="concat(prefix, if(endswith(prefix, '/'), '', '/'), layout, '/', stamp)",
+        name="concat(layout, '_nomatch_', stamp, '_', run_id, '-0000-of-0001.txt.gz')",
+    )
+    kept = checkpointed(copies.select(*quarantine.columns, "text", "target", "name"))
+
+    folder = _placed_under(runs.sparkSession, export_root) if export_root else "target"
+    records = extend(kept.where("text IS NOT NULL"), path=f"concat({folder}, '/', name)")
+    files = write_gzip_text(records)
+    staged = quarantine.stage(kept.where("text IS NULL"))
+    quarantine.commit(staged)
+
+    targets = records.selectExpr(f"{own_uri('path')} AS uri", "target").distinct()
+    members = "from_json(line, '_run_id string, _file_name string')"
+    exported = pin(join_objects(read_log_files(files), targets), record=members).selectExpr(
+        "bigint(record._run_id)", "'unclassified'", "target", "record._file_name"
+    )
+    rejected = quarantine.read(staged)
+    held = rejected.selectExpr("run_id", "'quarantine'", "reason", object_name("uri"))
+    both = exported.union(held).toDF("run_id", "sink", "target", "file_name")
+    counts = {"row_count": "count(*)", "files": "count(DISTINCT file_name)"}
+    return summarise(both, ["run_id", "sink", "target"], **counts)
+
+
+def _reads(runs: DataFrame, objects: DataFrame, *launch: str) -> DataFrame:
     if failures := failed_runs(runs, objects).count():
-        log.warning("%d launches name a path that does not exist and load nothing", failures)
-
-    tables = {project: sorted(warehouse.tables) for project, warehouse in warehouses.items()}
-    reaches = {
-        project: f"(project = {literal(project)} AND {is_in('destination', names)})"
-        for project, names in tables.items()
-    }
-    launches = runs.selectExpr("run_id", "project", "started_at AS date_insert")
-    reads = checkpointed(object_reads(runs, objects).join(launches, "run_id"))
-    routed = route_lines(lines, settings, set().union(*tables.values()))
-
-    with cached(routed.where(IS_LOADED).selectExpr("uri", "line_no", *RECORD_INPUTS)) as loadable:
-        copies = join_objects(loadable, reads)
-        for project, warehouse in warehouses.items():
-            warehouse.append(with_record(copies.where(reaches[project]), settings.formats))
-        yields = summarise(
-            loadable,
-            ["uri", "destination"],
-            lines="count(*)",
-            earliest="min(request_time)",
-            latest="max(request_time)",
+        log.warning("%d launches name a path that does not exist and read nothing", failures)
+    launches = runs.selectExpr("run_id", *launch)
+    return checkpointed(object_reads(runs, objects).join(launches, "run_id"))
+
+
+def _routed(
+    lines: DataFrame, reads: DataFrame, settings: Settings, tables: Collection[str]
+) -> DataFrame:
+    return route_lines(join_objects(lines, reads.select("uri").distinct()), settings, tables)
+
+
+def _conformed_per_project(
+    records: DataFrame, tables: Mapping[str, Mapping[str, Collection[str]]]
+) -> DataFrame:
+    """The records whose project has their table, without the values that it has no column for."""
+
+    def in_table_with(column: str) -> str:
+        return any_of(
+            f"project = {literal(project)} AND "
+            + is_in("destination", (name for name, columns in own.items() if column in columns))
+            for project, own in tables.items()
         )
-        appended = checkpointed(yields).join(reads, "uri").where(any_of(reaches.values()))
-    return summarise(
-        extend(appended, table_spec="concat(project, ':', destination)"),
-        ["run_id", "table_spec", "date_insert"],
-        appended_rows="sum(lines)",
-        objects="count(DISTINCT uri)",
-        first_request="min(earliest)",
-        last_request="max(latest)",
+
+    everywhere = in_table_with("file_name")
+    partial = [column for column in CANONICAL_COLUMNS if in_table_with(column) != everywhere]
+    number = case((f"project = {literal(name)}", str(no)) for no, name in enumerate(tables))
+    stored = records.where(everywhere).selectExpr(
+        *(column for column in records.columns if column not in partial),
+        *(f"if({in_table_with(column)}, {column}, NULL) AS {column}" for column in partial),
+        f"int({number}) AS project_no",
     )
+    return conformed(stored, {}, "project", "project_no", "run_id", "uri")
+
+
+def _placed_under(spark: SparkSession, root: str) -> str:
+    """The ``target`` under a root, in plain names that are neither dots nor overlong."""
+    plain = "regexp_replace(regexp_replace(target, '[^A-Za-z0-9/=-]', '_'), '[^/]{200}', '$0/')"
+    names = f"array_remove(split({plain}, '/'), '')"
+    return f"concat_ws('/', {literal(Storage(spark, root).qualified(root))}, {names})"

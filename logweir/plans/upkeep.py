@@ -31,14 +31,21 @@ def remove_copies(store: VersionedTable) -> DataFrame:
     """
     live = store.folders()
     identity = [column for column in store.columns if column != "date_insert"]
-    groups = summarise(
-        store.read(live), identity, date_insert="min(date_insert)", copies="count(*)"
-    )
-    groups = checkpointed(groups.selectExpr(*store.columns, "copies"))
+
+    def without_copies(folders: Folders) -> DataFrame:
+        first = {"date_insert": "min(date_insert)", "copies": "count(*)"}
+        return summarise(store.read(folders), identity, **first).select(*store.columns, "copies")
+
+    # Shuffling one hash per row rules out the days without copies; only the others are compared.
+    hashed = extend(store.read(live), content=f"xxhash64({', '.join(identity)})")
+    suspects = hashed.groupBy(*PARTITION_COLUMNS, "content").count().where("count > 1")
+    suspected = store.folders_of(suspects, among=live)
+    groups = checkpointed(without_copies(suspected))
     days = broadcast_if_small(groups.where("copies > 1").select(*PARTITION_COLUMNS).distinct())
     cleaned = groups.join(days, list(PARTITION_COLUMNS), "left_semi")
-    _publish(store, store.stage(cleaned), store.folders_of(days, among=live), cleaned.count())
-    return groups
+    touched = store.folders_of(days, among=suspected)
+    publish_checked(store, store.stage(cleaned), touched, cleaned.count())
+    return groups.union(extend(store.read(live - suspected), copies="1L"))
 
 
 def compact(table: VersionedTable, expired: Folders = frozenset()) -> None:
@@ -50,7 +57,7 @@ def compact(table: VersionedTable, expired: Folders = frozenset()) -> None:
     writes = Counter(map(partition_of, retained))
     scattered = frozenset(folder for folder in retained if writes[partition_of(folder)] > 1)
     rows = table.read(scattered)
-    _publish(table, table.stage(rows), expired | scattered, rows.count())
+    publish_checked(table, table.stage(rows), expired | scattered, rows.count())
 
 
 def compact_and_expire(store: VersionedTable, keep_from: date) -> DataFrame:
@@ -98,11 +105,14 @@ def reclassify(warehouse: Warehouse, rules: RuleSet, routes: Mapping[str, str])
     moves = checkpointed(placed(live).groupBy(*PARTITION_COLUMNS, *move_columns).count())
     losing = store.folders_of(moves.where("outcome = 'moved'"), among=live)
     staged = warehouse.stage(placed(losing).withColumnRenamed("new_destination", "destination"))
-    _publish(store, staged, losing, store.read(losing).count())
+    publish_checked(store, staged, losing, store.read(losing).count())
     return summarise(moves, move_columns, row_count="sum(count)")
 
 
-def _publish(store: VersionedTable, staged: Folders, retired: Folders, expected_rows: int) -> None:
+def publish_checked(
+    store: VersionedTable, staged: Folders, retired: Folders, expected_rows: int
+) -> None:
+    """Commit a rewrite, unless it has written another number of rows than expected."""
     written = store.read(staged).count()
     if written != expected_rows:
         raise RowCountMismatch(f"{store.path}: wrote {written} rows instead of {expected_rows}")

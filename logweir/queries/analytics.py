@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.models import caching, clients, demand, latency
 from logweir.operators.classify import classify_lines
 from logweir.queries.workspace import Workspace
-from logweir.reports import cards, edges, estimates, incidents, playback, traffic, viewers
+from logweir.reports import (
+    cards,
+    edges,
+    estimates,
+    incidents,
+    lifetimes,
+    playback,
+    traffic,
+    viewers,
+)
 from logweir.sources.data_folder import DataFolder
 
 
@@ -50,6 +59,11 @@ def cache_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.cache_efficiency(classified, data.formats)
 
 
+def simulate_cache_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much origin traffic longer cache lifetimes, or a shared cache, would save."""
+    return lifetimes.origin_traffic(DataFolder(spark, data_dir).requests)
+
+
 def cache_hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where in the cache hierarchy time is spent."""
     return edges.hop_latency(DataFolder(spark, data_dir).requests)

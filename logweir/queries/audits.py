@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.models import vendors
-from logweir.reports import deliveries, launches, layouts
+from logweir.operators.canonical import with_load_time
+from logweir.operators.route import loadable_records
+from logweir.plans import catchup
+from logweir.queries.workspace import RUN_TIME, Workspace
+from logweir.reports import deliveries, drift, launches, layouts
+from logweir.session import checkpointed
+from logweir.sinks.warehouse import conformed
 from logweir.sources import input_lists
 from logweir.sources.data_folder import DataFolder
 
@@ -28,6 +34,24 @@ def object_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return launches.run_coverage(data.runs, data.objects)
 
 
+def plan_catchup_launches(
+    spark: SparkSession, data_dir: str, budget_bytes: int = 50_000
+) -> DataFrame:
+    """Turn the objects that were never loaded into launches of limited size, oldest first."""
+    space = Workspace(spark, data_dir)
+    runs, objects = space.data.runs, space.data.objects
+    missed = objects.join(input_lists.object_reads(runs, objects), "uri", "left_anti")
+    lists = catchup.launch_lists_table(spark, f"{space.root}/launch_lists")
+    return catchup.plan_launches(checkpointed(missed), budget_bytes, lists)
+
+
+def compare_load_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, before a load is published, how far its values differ from the stored ones."""
+    data = DataFolder(spark, data_dir)
+    records = with_load_time(loadable_records(data.routed_lines(), data.formats), RUN_TIME)
+    return drift.drift(conformed(records, data.target_tables), data.requests)
+
+
 def reconcile_object_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every object, and show empty and unlisted objects."""
     data = DataFolder(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from logweir.functions.urls import object_name
 from logweir.operators import json_vendor
 from logweir.operators.canonical import canonical_records, to_records, with_load_time
 from logweir.operators.classify import classify, listed_in, with_host_and_path
-from logweir.operators.formats import Formats
+from logweir.operators.formats import Formats, Layout
 from logweir.operators.frames import extend
 from logweir.operators.headers import read_by_headers
 from logweir.operators.parse import (
@@ -133,6 +134,16 @@ def canonical_akamai_mixed_versions(spark: SparkSession, data_dir: str) -> DataF
     return _records(parsed, formats, formats.mapper("akamai").columns, "layout AS layout_version")
 
 
+def canonical_akamai_aliases(
+    spark: SparkSession, data_dir: str, declaration: Layout | None = None
+) -> DataFrame:
+    """Read all akamai objects by another declaration, by default that with the older names."""
+    data = DataFolder(spark, data_dir)
+    declaration = declaration or data.all_formats.layout("akamai_old")
+    formats = Formats((replace(declaration, name="akamai"),))
+    return _records(parse_lines(data.lines, formats), formats, formats.mapper("akamai").columns)
+
+
 def canonical_custom_mapper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a further vendor's JSON lines into typed records, through the extension point."""
     formats = json_vendor.add_to(Formats(layouts=()))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import secrets
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,8 @@ from logweir.operators.classify import IS_NOMATCH, classify_lines
 from logweir.operators.frames import summarise
 from logweir.operators.parse import field_values
 from logweir.operators.route import loadable_records
-from logweir.plans import incremental, ingest, masking, replay, scheduled, upkeep, upsert
+from logweir.plans import incremental, ingest, masking, removal, replay, scheduled, upkeep, upsert
+from logweir.plans.archive import Archive
 from logweir.queries.workspace import RUN_TIME, Workspace
 from logweir.session import checkpointed
 from logweir.sinks.quarantine import rejected_lines_table
@@ -22,8 +25,8 @@ from logweir.sinks.warehouse import request_store
 
 log = logging.getLogger(__name__)
 
-# Lets the masking be tried out unconfigured. Being public, it protects nothing.
-_PLACEHOLDER_SECRET = "placeholder"
+# Without a secret of the user's, tokens are safe but can be compared only within this process.
+_DRAWN_SECRET = secrets.token_hex(32)
 
 
 def ingest_gzip_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,34 @@ def ingest_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduled.run_launches(data.runs, data.objects, data.lines, data.settings(), warehouses)
 
 
+def triage_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each scheduled launch's unclassified lines, and quarantine its rejected ones."""
+    space = Workspace(spark, data_dir)
+    data = space.data
+    return scheduled.triage_launches(
+        data.runs,
+        data.objects,
+        data.lines,
+        data.settings(),
+        data.target_tables,
+        scheduled.launch_quarantine_table(spark, f"{space.root}/launch_quarantine"),
+        space.export_prefix,
+    )
+
+
+def roll_back_loads(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 3, 24, 20),
+    end: datetime = datetime(2025, 3, 25, 22),
+) -> DataFrame:
+    """Set aside the rows that were loaded in a faulty period, and name the files to load again."""
+    space = Workspace(spark, data_dir)
+    holding = request_store(spark, f"{space.root}/rolled_back")
+    to_reload = removal.files_to_reload_table(spark, f"{space.root}/files_to_reload")
+    return removal.roll_back(space.new_warehouse(filled=True).store, holding, to_reload, start, end)
+
+
 def ingest_new_objects_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the objects that the warehouse lacks; confirm that a second run adds nothing."""
     space = Workspace(spark, data_dir)
@@ -66,8 +97,8 @@ def ingest_new_objects_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_redelivered_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored rows of objects that were delivered anew, and compare before and after."""
     space = Workspace(spark, data_dir)
-    data, warehouse = space.data, space.new_warehouse(filled=True)
-    return incremental.reload_redelivered(data.lines, data.settings(), warehouse, RUN_TIME)
+    data, outputs = space.data, space.new_outputs(filled=True)
+    return incremental.reload_redelivered(data.lines, data.settings(), outputs, RUN_TIME)
 
 
 def widen_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +137,9 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_unclassified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that no rule recognises as gzip text per layout, and read them back."""
     space = Workspace(spark, data_dir)
-    values = field_values(space.data.formats)
-    return _exported(space).selectExpr("layout", "folder", "file_name", f"{values} AS field_values")
+    formats = space.data.formats
+    values = f"{field_values(formats)} AS field_values"
+    return _exported(space).read(formats).selectExpr("layout", "folder", "file_name", values)
 
 
 def replay_unclassified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,16 +194,24 @@ def mask_client_data(spark: SparkSession, data_dir: str, secret: str | None = No
     """Publish the stored requests with tokens in place of addresses and smart cards."""
     secret = secret or spark.conf.get(masking.SECRET_SETTING, None)
     if not secret:
-        log.warning("%s is not set; this copy must not be shared", masking.SECRET_SETTING)
+        log.warning("%s is not set; tokens will differ in the next session", masking.SECRET_SETTING)
     space = Workspace(spark, data_dir)
     table = masking.masked_table(spark, f"{space.root}/masked_requests")
-    masking.publish_masked(space.data.requests, secret or _PLACEHOLDER_SECRET, table)
+    masking.publish_masked(space.data.requests, secret or _DRAWN_SECRET, table)
     return table.read()
 
 
-def _exported(space: Workspace) -> DataFrame:
+def archive_landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the raw objects into a compressed archive, and return its verified manifest."""
+    space = Workspace(spark, data_dir)
+    archive = Archive(spark, f"{space.root}/archive")
+    archive.add(space.data.lines, space.data.objects, space.data.formats)
+    return archive.manifest.read()
+
+
+def _exported(space: Workspace) -> UnclassifiedExport:
     data = space.data
     export = UnclassifiedExport(space.spark, space.export_prefix)
     unclassified = classify_lines(data.lines, data.formats, data.rules()).where(IS_NOMATCH)
     export.write(unclassified, data.formats, RUN_TIME)
-    return export.read(data.formats, RUN_TIME)
+    return export

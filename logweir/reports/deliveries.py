@@ -65,7 +65,7 @@ def first_deliveries(lines: DataFrame, objects: DataFrame, formats: Formats) ->
         copies="count(*)",
     )
     return summarise(
-        per_object.join(objects, "uri", "left"),
+        join_objects(per_object, objects.select("uri", "arrived_at"), "left"),
         ["text", "layout"],
         first=f"min(struct({_DELIVERY_ORDER}, line_no))",
         copies="sum(copies)",
@@ -76,7 +76,8 @@ def first_deliveries(lines: DataFrame, objects: DataFrame, formats: Formats) ->
 def lag(lines: DataFrame, objects: DataFrame, formats: Formats) -> DataFrame:
     """Per CDN and day, how long it takes from serving a request to delivering its line."""
     day = ["layout", "date_start"]
-    delivered = canonical_records(lines, formats, columns=[]).join(objects, "uri")
+    timed = canonical_records(lines, formats, columns=[])
+    delivered = join_objects(timed, objects.select("uri", "arrived_at"))
     lags = extend(delivered, value=f"{to_millis('arrived_at')} - {to_millis('request_time')}")
     percents = {"median_lag_ms": 50, "p95_lag_ms": 95, "max_lag_ms": 100}
     days = exact_percentiles(lags, day, percents, {"late_lines": f"int(value > {LATE_AFTER_MS})"})
@@ -107,16 +108,18 @@ def gaps(objects: DataFrame, factor: int = 3) -> DataFrame:
 
 def overlapping_objects(lines: DataFrame) -> DataFrame:
     """Group the objects that share at least three distinct data lines, directly or in chains."""
-    texts = extend(lines.where(is_data_line()), holder="uri", item=digest(trimmed("line")))
-    holdings = checkpointed(summarise(texts, ["holder", "item"], copies="count(*)"))
-    members = checkpointed(overlap_groups(holdings.drop("copies")).toDF("holder", "group_uri"))
+    texts = extend(lines.where(is_data_line()), item=digest(trimmed("line")))
+    counts = {"line_no": "min(line_no)", "copies": "count(*)"}
+    holdings = checkpointed(summarise(texts, ["uri", "item"], **counts))
+    groups = overlap_groups(holdings.selectExpr("uri AS holder", "item"))
+    members = checkpointed(groups.toDF("uri", "group_uri"))
     sizes = summarise(members, ["group_uri"], group_size="count(*)")
     contents = summarise(
-        holdings.join(members, "holder"),
+        join_objects(holdings, members),
         ["group_uri"],
         group_lines="sum(copies)",
         distinct_lines="count(DISTINCT item)",
     )
     return join_back(members, sizes.join(contents, "group_uri"), ["group_uri"]).selectExpr(
-        "holder AS uri", "group_uri", "group_size", "group_lines", "distinct_lines"
+        "uri", "group_uri", "group_size", "group_lines", "distinct_lines"
     )

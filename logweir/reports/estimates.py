@@ -12,8 +12,13 @@ from logweir.sinks.versioned import VersionedTable, partition_of
 
 # 2^15 HyperLogLog registers: at most 32 KB per summary, with a standard error of 0.6%.
 AUDIENCE_REGISTER_BITS = 15
-# Quantile summaries place a rank to within one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL summary of this size holds about 12,000 values, and places a rank to within 0.1%.
+QUANTILE_SUMMARY_SIZE = 4_000
+# The summaries of so many splits of the scan are merged first, and then the results.
+SPLITS_PER_MERGE = 512
+
+_MERGE = f"spark_partition_id() DIV {SPLITS_PER_MERGE}"
+_QUANTILES = {f"p{p}_ms": f"kll_sketch_get_quantile_double(summary, 0.{p}D)" for p in (50, 90, 99)}
 
 AUDIENCE_COLUMNS = {
     "table_name": "string",
@@ -58,33 +63,36 @@ def rolling_audience(summaries: DataFrame) -> DataFrame:
 
 def latency_quantiles(requests: DataFrame) -> DataFrame:
     """Latency quantiles per CDN and service, and per CDN overall under a null ``table_name``."""
-    quantiles = f"percentile_approx(latency, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return (
-        extend(_per_core(requests).where("turnaround_time >= 0"), latency=LATENCY_MS)
-        .groupingSets([["layout", "table_name"], ["layout"]], "layout", "table_name")
-        .agg(*named(requests="count(*)", ms=quantiles))
-        .selectExpr("* EXCEPT (ms)", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms")
+    timed = extend(requests.where("turnaround_time >= 0"), latency=LATENCY_MS, merge=_MERGE)
+    summaries = summarise(
+        timed,
+        ["layout", "table_name", "merge"],
+        requests="count(*)",
+        summary=f"kll_sketch_agg_double(latency, {QUANTILE_SUMMARY_SIZE})",
     )
+    merged = f"kll_merge_agg_double(summary, {QUANTILE_SUMMARY_SIZE})"
+    groups = summaries.groupingSets([["layout", "table_name"], ["layout"]], "layout", "table_name")
+    totals = groups.agg(*named(requests="sum(requests)", summary=merged))
+    return extend(totals, **_QUANTILES).drop("summary")
 
 
 def heavy_paths(requests: DataFrame, one_in: int = 500) -> DataFrame:
     """The paths that draw at least one in so many requests, without shuffling the others.
 
-    A Misra-Gries summary names at most ``2 * one_in`` candidates and cannot miss a heavy path.
-    A second pass then counts just these.
+    Frequent-item summaries of the paths' hashes name at most ``2 * one_in`` candidates, and are
+    large enough that these cannot miss a heavy path. A second pass then counts just those paths.
     """
     paths = requests.where(is_present("request_path")).select("request_path")
-    summary = _per_core(paths).freqItems(["request_path"], 1 / (2 * one_in)).toDF("paths")
-    candidates = F.broadcast(summary.selectExpr("explode(paths) AS candidate"))
-    marked = paths.join(candidates, F.expr("request_path = candidate"), "left")
-    counts = summarise(marked, ["candidate"], uses="count(*)")
+    paths, tracked = extend(paths, hashed="xxhash64(request_path)"), 8 * one_in
+    summary = f"approx_top_k_accumulate(hashed, {tracked})"
+    summaries = summarise(extend(paths, merge=_MERGE), ["merge"], summary=summary)
+    commonest = f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {2 * one_in})"
+    found = summarise(extend(summaries, whole="0"), ["whole"], items=commonest)
+    candidates = F.broadcast(found.selectExpr("explode(items.item) AS hashed", "true AS is_common"))
+    marked = paths.join(candidates, "hashed", "left")
+    counts = marked.selectExpr("if(is_common, request_path, NULL) AS path").groupBy("path").count()
     return (
-        summarise(counts, [], total_requests="sum(uses)", counts="collect_list((candidate, uses))")
+        summarise(counts, [], total_requests="sum(count)", counts="collect_list((path, count))")
         .selectExpr("inline(counts) AS (request_path, estimated_requests)", "total_requests")
         .where(f"request_path IS NOT NULL AND estimated_requests * {one_in} >= total_requests")
     )
-
-
-def _per_core(rows: DataFrame) -> DataFrame:
-    """Have each core build one summary, so that merging them is cheap however many files exist."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -17,10 +17,8 @@ SLOT_SECONDS = 600
 MIN_ERRORS = 3
 MIN_ERROR_PERCENT = 20
 
-# The share of server errors that needs no explanation.
-NORMAL_ERROR_RATE = 0.01
-# The log-likelihood that naming one value has to earn: about the cost of picking one of twenty.
-COST_PER_VALUE = 3
+# The log-likelihood that naming one value has to earn: about the cost of picking one of 150.
+COST_PER_VALUE = 5
 
 _INCIDENT = ["layout", "started_at", "ended_at"]
 _COUNTS = {"requests": "count(*)", "server_errors": SERVER_ERRORS}
@@ -30,10 +28,6 @@ _ATTRIBUTES = {
     "network": "string(asnum)",
     "player": player_of("user_agent"),
 }
-_EXCESS_LIKELIHOOD = (
-    f"server_errors * ln(error_rate / {NORMAL_ERROR_RATE})"
-    f" + (requests - server_errors) * coalesce(ln((1 - error_rate) / {1 - NORMAL_ERROR_RATE}), 0)"
-)
 
 
 def incident_requests(requests: DataFrame) -> DataFrame:
@@ -66,39 +60,48 @@ def incidents(requests: DataFrame) -> DataFrame:
 def explanations(requests: DataFrame, most: int = 10) -> DataFrame:
     """Per incident, the few combinations of edge, host, network and player that its errors hit.
 
-    Each of the 16 ways to group an incident's requests by some of these attributes is tried. A
-    group earns the log-likelihood by which its errors exceed the normal rate, less a cost for each
-    value that it names. The grouping whose failing groups earn most is the explanation, and its
-    ``most`` largest groups are returned. ``*`` stands for any value, so a row of four stars means
-    that the errors are spread over the whole CDN.
+    Each of the 16 ways to group an incident's requests by some of these attributes is tried, with
+    up to ``most`` of its worst groups. They earn the log-likelihood by which they differ from the
+    rest of the incident, less a cost for each value named, and those that earn most are returned.
+    A missing value is never blamed. ``*`` stands for any value, so a row of four stars, which earns
+    nothing, means that the errors are spread over the whole CDN.
     """
     attributes = {name: f"coalesce({if_present(sql)}, '-')" for name, sql in _ATTRIBUTES.items()}
     group = [*_INCIDENT, *attributes]
     cells = summarise(extend(incident_requests(requests), **attributes), group, **_COUNTS)
+    cells = checkpointed(cells)
+    totals = summarise(cells, _INCIDENT, total="sum(requests)", all_errors="sum(server_errors)")
     for name in attributes:
-        cells = cells.selectExpr(f"* EXCEPT ({name})", f"explode(array({name}, NULL)) AS {name}")
+        choices = f"if({name} = '-', array(NULL), array({name}, NULL))"
+        cells = cells.selectExpr(f"* EXCEPT ({name})", f"explode({choices}) AS {name}")
     uses = [f"int({name} IS NOT NULL)" for name in attributes]
     groups = extend(
-        summarise(cells, group, **sums_of(_COUNTS)),
-        error_rate="server_errors / requests",
+        summarise(cells, group, **sums_of(_COUNTS)).join(broadcast_if_small(totals), _INCIDENT),
+        excess="server_errors - requests * all_errors / total",
+        named=" + ".join(uses),
         grouped_by=array_of(uses, "int"),
     )
-    earning = f"{_EXCESS_LIKELIHOOD} - {COST_PER_VALUE} * ({' + '.join(uses)})"
-    scored = extend(groups.where(f"error_rate > {NORMAL_ERROR_RATE}"), earning=earning)
-    failing = checkpointed(scored.where("earning > 0"))
-
     grouping = [*_INCIDENT, "grouped_by"]
-    totals = extend(
-        summarise(failing, grouping, total="round(sum(earning), 6)", covered="sum(server_errors)"),
-        all_errors=f"max(covered) OVER (PARTITION BY {', '.join(_INCIDENT)})",
-    )
-    best = first_per_group(totals, _INCIDENT, "total DESC, grouped_by DESC", 1).drop("place")
-    order = f"server_errors DESC, {', '.join(attributes)}"
-    return first_per_group(failing.join(best, grouping), _INCIDENT, order, most).selectExpr(
+    order = f"excess DESC, {', '.join(attributes)}"
+    worst = first_per_group(groups.where("excess > 0 OR named = 0"), grouping, order, most)
+    so_far = {name: f"sum({name}) {over(grouping, 'place')}" for name in _COUNTS}
+    blamed = extend(worst, errors=so_far["server_errors"], size=so_far["requests"])
+    rest = _likelihood("(all_errors - errors)", "(total - size)")
+    alike, cost = _likelihood("all_errors", "total"), f"{COST_PER_VALUE} * named * place"
+    gain = f"{_likelihood('errors', 'size')} + {rest} - {alike} - {cost}"
+    choice = f"struct(round({gain}, 6), -named * place, grouped_by, place)"
+    chosen = extend(blamed, best=f"max({choice}) OVER (PARTITION BY {', '.join(_INCIDENT)})")
+    return chosen.where("grouped_by = best.grouped_by AND place <= best.place").selectExpr(
         *_INCIDENT,
         "place",
         *(f"coalesce({name}, '*') AS {name}" for name in attributes),
         *_COUNTS,
-        "error_rate",
+        "server_errors / requests AS error_rate",
         "server_errors / all_errors AS error_share",
     )
+
+
+def _likelihood(errors: str, requests: str) -> str:
+    """The log-likelihood of so many errors in so many requests, at their own rate."""
+    parts = (errors, f"({requests} - {errors})")
+    return f"({' + '.join(f'if({n} > 0, {n} * ln({n} / {requests}), 0)' for n in parts)})"

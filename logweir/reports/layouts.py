@@ -12,7 +12,7 @@ from logweir.functions.times import from_millis
 from logweir.operators.canonical import canonical_records
 from logweir.operators.formats import Formats, Layout
 from logweir.operators.frames import extend, pin, summarise
-from logweir.operators.mappers import Mapper, as_source
+from logweir.operators.mappers import Field, Mapper, as_source
 from logweir.operators.parse import field_names, field_values, parse_lines, with_layout, with_mapped
 from logweir.schema import CANONICAL_COLUMNS, MAPPED_COLUMNS
 
@@ -126,7 +126,7 @@ def conversion_losses(lines: DataFrame, formats: Formats) -> DataFrame:
     )
 
 
-def _main_field(column: str, mapper: Mapper) -> str | None:
+def _main_field(column: str, mapper: Mapper) -> Field:
     return as_source(mapper.columns.get(column)).fields[0]
 
 
@@ -140,7 +140,7 @@ def layouts_by_content(lines: DataFrame, formats: Formats) -> DataFrame:
 
     def fitting_lines(layout: Layout) -> str:
         tokens, time = splits[layout.split], formats.mapper(layout.name).time
-        fields = (f"get({tokens}, {layout.positions.get(name, -1)})" for name in time.fields)
+        fields = (f"get({tokens}, {layout.position(field)})" for field in time.fields)
         has_time = f"{from_millis(time.convert(*fields))} IS NOT NULL"
         return f"count_if(size({tokens}) = {layout.width} AND {has_time})"
 

@@ -49,6 +49,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width that the session's user has chosen for its shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

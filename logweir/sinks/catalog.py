@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from logweir.functions.syntax import identifier
 from logweir.schema import CANONICAL_COLUMNS, ddl
-from logweir.session import shared_folder
 from logweir.sinks.versioned import Step
-from logweir.sinks.warehouse import MissingTable
 from logweir.storage import Storage, escape_glob
 
 
@@ -32,22 +30,14 @@ class CatalogTables:
                 self._names[".".join(parts)] = identifier(catalog, *parts)
         self.tables = {key: spark.table(name).columns for key, name in self._names.items()}
 
-    def append(self, records: DataFrame, step: Step | None = None) -> None:
-        """Add each record to its ``destination``, without the columns that this table lacks."""
+    def append_folder(self, folder: str, step: Step | None = None) -> None:
+        """Add records that are written in folders by table, without the columns that it lacks."""
         if step is not None:
             raise ValueError("catalog tables cannot record steps; load into a Warehouse instead")
-        shared = shared_folder(self.spark)
-        storage = Storage(self.spark, shared)
-        # Dividing the records once lets each append read only its own.
-        with storage.staging_folder(shared) as staging:
-            rows = records.select("destination", *CANONICAL_COLUMNS)
-            rows.hint("rebalance", "destination").write.partitionBy("destination").parquet(staging)
-            found = storage.glob(f"{escape_glob(staging)}/destination=*")
-            folders = {unquote(folder.rpartition("=")[2]): folder for folder in found}
-            if unknown := sorted(folders.keys() - self.tables.keys()):
-                raise MissingTable(f"there are no tables {', '.join(unknown)}")
-            for destination, folder in folders.items():
-                self._insert(destination, folder)
+        tables = Storage(self.spark, folder).glob(f"{escape_glob(folder)}/dataset=*/table_name=*")
+        for table in tables:
+            names = (unquote(level.partition("=")[2]) for level in table.split("/")[-2:])
+            self._insert(".".join(names), table)
 
     def _insert(self, destination: str, folder: str) -> None:
         rows = self.spark.read.schema(ddl(CANONICAL_COLUMNS)).parquet(escape_glob(folder))

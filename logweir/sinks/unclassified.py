@@ -1,81 +1,114 @@
 """The export of lines that no rule recognises: dated gzip text per layout, for triage.
 
 A record is one JSON object with every field by name, plus ``_model`` (the layout), ``_file_name``
-and ``_service``. Files are ``PREFIX/LAYOUT/STAMP/LAYOUT_nomatch_STAMP-SSSS-of-NNNN.txt.gz``.
+and ``_service``. Files are ``PREFIX/LAYOUT/STAMP/LAYOUT_nomatch_STAMP-SSSS-of-NNNN.txt.gz``. Where
+launches have to be told apart, ``_LAUNCH`` follows the stamp in a file's name.
 """
 
 from __future__ import annotations
 
+import gzip
+import uuid
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.syntax import literal
 from logweir.operators.formats import Formats, Layout
-from logweir.operators.frames import pin
+from logweir.operators.frames import extend, pin
 from logweir.operators.parse import field_names, field_values, with_layout_number
+from logweir.sinks.gzip_text import write_gzip_text
 from logweir.sinks.versioned import Step
-from logweir.sources.log_files import read_gzip_text
+from logweir.sources.log_files import find_files, read_log_files
 from logweir.storage import Storage, escape_glob
 
 STAMP_FORMAT = "%Y%m%d-%H%M%S"
 
 
+def record_text(formats: Formats, **more: str) -> str:
+    """The record of a split and classified line, with any further members."""
+    members = {"_model": "layout", "_file_name": "file_name", "_service": "service", **more}
+    names = f"concat({field_names(formats)}, {literal(list(members))})"
+    values = f"concat({field_values(formats)}, array({', '.join(members.values())}))"
+    return f"to_json(map_from_arrays({names}, {values}))"
+
+
+def read_records(files: DataFrame, formats: Formats) -> DataFrame:
+    """The records in a table of export files, as split lines with the ``folder`` they lie in."""
+    record = "from_json(line, 'map<string, string>', map('mode', 'FAILFAST'))"
+    records = pin(read_log_files(files), record=record).selectExpr(
+        "record",
+        "record['_model'] AS layout",
+        "record['_file_name'] AS file_name",
+        "substring_index(substring_index(uri, '/', -3), '/', 2) AS folder",
+    )
+    names = formats.constant(_names_by_position, "array<string>")
+    # Looking a name up scans the whole map, so first try the place where it was written.
+    value = "if(get(map_keys(record), at) = name, map_values(record)[at], record[name])"
+    tokens = f"transform({names}, (name, at) -> coalesce({value}, ''))"
+    return pin(with_layout_number(records, formats), tokens=tokens).drop("record")
+
+
 class UnclassifiedExport:
-    """The export under one prefix."""
+    """The export under one prefix. Each write gives a layout ``shards`` files."""
 
-    def __init__(self, spark: SparkSession, prefix: str):
+    def __init__(self, spark: SparkSession, prefix: str, shards: int = 1):
+        if shards < 1:
+            raise ValueError("an export needs at least one shard")
         self.spark = spark
         self.prefix = str(prefix).rstrip("/")
+        self.shards = shards
         self._storage = Storage(spark, self.prefix)
 
     def write(
         self, classified: DataFrame, formats: Formats, run_time: datetime, step: Step | None = None
     ) -> None:
-        """Export split and classified lines. A layout without lines gets no folder.
+        """Export split and classified lines; see ``write_records``."""
+        self.write_records(extend(classified, text=record_text(formats)), run_time, step)
 
-        Each layout gets one file, or several once it outgrows Spark's advisory partition size. A
-        step writes to ``STAMP.WRITER-NUMBER``, and skips its finished layouts when it is repeated.
+    def write_records(self, records: DataFrame, run_time: datetime, step: Step | None) -> None:
+        """Export rows of ``layout`` and ``text``. A layout without rows gets no folder.
+
+        Writes never replace each other's files. A repeated step keeps the stamp of its first try
+        and adds only the files that are still missing.
         """
-        names = f"concat({field_names(formats)}, array('_model', '_file_name', '_service'))"
-        values = f"concat({field_values(formats)}, array(layout, file_name, service))"
-        text = f"to_json(map_from_arrays({names}, {values}))"
-        records = classified.selectExpr("layout", f"{text} AS text")
+        stamp = self._stamp(run_time, step)
+        launch = step.name if step else uuid.uuid4().hex[:12]
         with self._storage.staging_folder(self.prefix) as staging:
-            writer = records.hint("rebalance", "layout").write.partitionBy("layout")
-            writer.option("zlib.compress.level", "BEST_SPEED").text(staging, compression="gzip")
-            for folder in self._storage.glob(f"{escape_glob(staging)}/layout=*"):
-                self._publish(folder, run_time.strftime(STAMP_FORMAT), step)
+            root = literal(self._storage.qualified(staging))
+            path = f"concat_ws('/', {root}, layout, pmod(xxhash64(text), {self.shards}))"
+            write_gzip_text(records.selectExpr(f"{path} AS path", "text"))
+            for folder in self._storage.glob(f"{escape_glob(staging)}/*"):
+                self._publish(folder, stamp, launch, may_drop_launch=step is None)
+
+    def files(self, run_time: datetime | None = None) -> DataFrame:
+        """The ``path`` and ``size`` of the files of one run time, or of all."""
+        stamp = run_time.strftime(STAMP_FORMAT) if run_time else "*"
+        return find_files(self.spark, [f"{self.prefix}/*/{stamp}/*.txt.gz"])
 
     def read(self, formats: Formats, run_time: datetime | None = None) -> DataFrame:
-        """The records of one run, or of all, as split lines with the ``folder`` they lie in."""
-        stamp = run_time.strftime(STAMP_FORMAT) if run_time else ""
-        files = self._storage.glob(f"{escape_glob(self.prefix)}/[^_]*/{stamp}*/*.txt.gz")
-        record = "from_json(line, 'map<string, string>', map('mode', 'FAILFAST'))"
-        records = pin(read_gzip_text(self.spark, files), record=record).selectExpr(
-            "record",
-            "record['_model'] AS layout",
-            "record['_file_name'] AS file_name",
-            "substring_index(substring_index(path, '/', -3), '/', 2) AS folder",
-        )
-        names = formats.constant(_names_by_position, "array<string>")
-        # Looking a name up scans the whole map, so first try the place where it was written.
-        value = "if(get(map_keys(record), at) = name, map_values(record)[at], record[name])"
-        tokens = f"transform({names}, (name, at) -> coalesce({value}, ''))"
-        return pin(with_layout_number(records, formats), tokens=tokens).drop("record")
-
-    def _publish(self, folder: str, stamp: str, step: Step | None) -> None:
-        layout = unquote(folder.rpartition("=")[2])
-        parent = f"{self.prefix}/{layout}"
-        suffix = f".{step.writer}-{step.number:06d}" if step else ""
-        if step and self._storage.glob(f"{escape_glob(parent)}/*{escape_glob(suffix)}"):
-            return
-        parts = self._storage.glob(f"{escape_glob(folder)}/part-*")
-        for shard, part in enumerate(parts):
-            name = f"{layout}_nomatch_{stamp}-{shard:04d}-of-{len(parts):04d}.txt.gz"
-            self._storage.move(part, f"{folder}/{name}")
-        if not self._storage.move(folder, f"{parent}/{stamp}{suffix}"):
-            raise FileExistsError(f"another run of the same second has written {parent}/{stamp}")
+        """The records of one run time, or of all; see ``read_records``."""
+        return read_records(self.files(run_time), formats)
+
+    def _stamp(self, run_time: datetime, step: Step | None) -> str:
+        stamp = run_time.strftime(STAMP_FORMAT)
+        if step is None:
+            return stamp
+        note = f"{self.prefix}/_stamps/{step.name}"
+        return stamp if self._storage.write_text(note, stamp) else self._storage.read_text(note)
+
+    def _publish(self, staged: str, stamp: str, launch: str, may_drop_launch: bool) -> None:
+        layout = staged.rpartition("/")[2]
+        stem = f"{self.prefix}/{layout}/{stamp}/{layout}_nomatch_{stamp}"
+        endings = [f"-{shard:04d}-of-{self.shards:04d}.txt.gz" for shard in range(self.shards)]
+        for shard, ending in enumerate(endings):
+            if not self._storage.exists(f"{staged}/{shard}"):
+                self._storage.write_bytes(f"{staged}/{shard}", gzip.compress(b""))
+            self._storage.move(f"{staged}/{shard}", f"{stem}_{launch}{ending}")
+        # Each launch shows its files before it looks, so at most one can find itself alone.
+        if may_drop_launch and len(self._storage.glob(f"{escape_glob(stem)}*")) == self.shards:
+            for ending in endings:
+                self._storage.move(f"{stem}_{launch}{ending}", f"{stem}{ending}")
 
 
 def _names_by_position(layout: Layout) -> list[str | None]:

@@ -1,23 +1,24 @@
 """Write, audit, publish: partitioned Parquet tables whose changes appear whole or not at all.
 
 Spark's own append and overwrite modes expose half-written data when a job stops. Here every write
-goes to a new batch folder, and only becomes visible when a small version file names it::
+goes to a new batch folder, and only becomes visible when a small marker names it::
 
     TABLE/data/batch=ID/PARTITION=VALUE/.../part-*.parquet
-    TABLE/versions/0000000007.json
+    TABLE/commits/NAME.json
 
-Nothing is overwritten or deleted, so a job may read and rewrite a table in one query, and a stop
-at any moment leaves the previous version intact.
+A marker lists just the folders that its own write adds and retires, and has a name of its own. So
+any number of jobs can append at once. No data is overwritten or deleted, so a job may read and
+rewrite a table in one query, and a stop at any moment leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,25 +38,21 @@ class Step(NamedTuple):
     """One of a writer's numbered pieces of work. A table takes each step at most once."""
 
     writer: str
-    number: int
-
-
-class ConcurrentRewrite(RuntimeError):
-    """Another job has replaced rows that this one was rewriting."""
+    number: int = 0
 
+    @classmethod
+    def of(cls, *facts: object) -> Step:
+        """The step of work that these facts identify."""
+        return cls(hashlib.sha256(repr(facts).encode()).hexdigest()[:16])
 
-@dataclass(frozen=True)
-class Version:
-    """A table's live folders, the last step of each writer, and free-form properties."""
+    @property
+    def name(self) -> str:
+        """The step as part of a file name."""
+        return f"{quote(self.writer, safe='')}.{self.number}"
 
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_steps: dict[str, int] = field(default_factory=dict)
-    properties: dict[str, Any] = field(default_factory=dict)
 
-    def has_taken(self, step: Step | None) -> bool:
-        """Whether this step, or a later one of its writer, is already committed."""
-        return step is not None and step.number <= self.last_steps.get(step.writer, -1)
+class ConcurrentRewrite(RuntimeError):
+    """Another job is replacing, or has replaced, rows that this one was rewriting."""
 
 
 def partition_of(folder: str) -> Partition:
@@ -63,6 +60,14 @@ def partition_of(folder: str) -> Partition:
     return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
 
 
+def write_partitioned(balanced: DataFrame, partition_by: Sequence[str], folder: str) -> None:
+    """Write rebalanced rows: one file for a small partition, and many for a hot one."""
+    # A task's cost here is the number of files it opens, so little data still needs every core.
+    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with setting(balanced.sparkSession, smallest_task, "16k"):
+        balanced.write.partitionBy(*partition_by).parquet(folder)
+
+
 class VersionedTable:
     """A table at ``path``; it reads as empty until its first commit."""
 
@@ -78,20 +83,13 @@ class VersionedTable:
         self.columns = dict(columns)
         self.partition_by = tuple(partition_by)
         self._storage = Storage(spark, self.path)
-        self._seen: Version | None = None
-
-    def version(self) -> Version:
-        """The latest version. Only the first call lists the files; later ones look ahead."""
-        if self._seen is None:
-            files = self._version_files()
-            self._seen = self._load(files[-1]) if files else Version()
-        while self._storage.exists(following := self._version_file(self._seen.number + 1)):
-            self._seen = self._load(following)
-        return self._seen
 
     def folders(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> Folders:
         """The live folders of the wanted partitions."""
-        return frozenset(each for each in self.version().folders if wanted(partition_of(each)))
+        markers = self._storage.read_notes(f"{self.path}/commits").values()
+        added = {folder for marker in markers for folder in marker["added"]}
+        live = added.difference(*(marker["retired"] for marker in markers))
+        return frozenset(folder for folder in live if wanted(partition_of(folder)))
 
     def folders_of(self, rows: DataFrame, among: Folders | None = None) -> Folders:
         """The folders, by default among the live ones, of the partitions that rows fall into."""
@@ -102,28 +100,36 @@ class VersionedTable:
         touched = set(map(tuple, collect_at_most(values, MAX_PARTITIONS, "partitions")))
         return frozenset(folder for folder in live if partition_of(folder) in touched)
 
+    def has_taken(self, step: Step | None) -> bool:
+        """Whether this step is already committed."""
+        return step is not None and self._storage.exists(f"{self.path}/commits/{step.name}.json")
+
     def read(self, folders: Folders | None = None) -> DataFrame:
         """The rows of the given folders, by default of all live ones. Later commits don't show."""
         folders = self.folders() if folders is None else folders
         if not folders:
             return constant_rows(self.spark, [], ddl(self.columns))
-        paths = [escape_glob(f"{self.path}/data/{folder}") for folder in sorted(folders)]
         reader = self.spark.read.schema(ddl({**self.columns, "batch": "string"}))
-        with bulk_listing(self.spark):
-            rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        with bulk_listing(self.spark, len(folders)):
+            rows = reader.option("basePath", f"{self.path}/data").parquet(
+                *map(escape_glob, self.paths_of(folders))
+            )
         return rows.selectExpr(*self.columns)
 
-    def stage(self, rows: DataFrame) -> Folders:
-        """Write rows where no reader sees them yet.
-
-        Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        """
-        batch = f"batch={uuid.uuid4().hex[:16]}"
+    def stage(self, rows: DataFrame, order: Sequence[str] = ()) -> Folders:
+        """Write rows where no reader sees them yet, with each file in any ``order`` given."""
+        batch = _new_batch()
         balanced = rows.selectExpr(*self.columns).hint("rebalance", *self.partition_by)
-        # A task's cost here is the number of files it opens, so little data still needs every core.
-        smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with setting(rows.sparkSession, smallest_task, "16k"):
-            balanced.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{batch}")
+        if order:
+            balanced = balanced.sortWithinPartitions(*self.partition_by, *order)
+        write_partitioned(balanced, self.partition_by, f"{self.path}/data/{batch}")
+        return self._written(batch)
+
+    def stage_folder(self, folder: str) -> Folders:
+        """Take over a folder, if there is one, of rows that are partitioned like the table."""
+        batch = _new_batch()
+        if self._storage.exists(folder):
+            self._storage.move(folder, f"{self.path}/data/{batch}")
         return self._written(batch)
 
     def commit(
@@ -131,21 +137,23 @@ class VersionedTable:
         staged: Folders = frozenset(),
         retired: Folders = frozenset(),
         step: Step | None = None,
-        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish ``staged`` and withdraw ``retired`` at once, unless the step is already taken."""
-        while not (current := self.version()).has_taken(step):
-            if not retired <= set(current.folders):
+        if self.has_taken(step):
+            return
+        name = step.name if step else uuid.uuid4().hex
+        marker = json.dumps({"name": name, "added": sorted(staged), "retired": sorted(retired)})
+        if not retired:
+            self._storage.write_text(f"{self.path}/commits/{name}.json", marker)
+            return
+        # A rewrite shows its claim before it looks, so one of two rivals always sees the other.
+        with self._storage.temporary_note(f"{self.path}/claims", marker):
+            for file, claim in self._storage.read_notes(f"{self.path}/claims").items():
+                if claim["name"] != name and retired.intersection(claim["retired"]):
+                    raise ConcurrentRewrite(f"another job has claimed the same rows in {file}")
+            if not retired <= self.folders():
                 raise ConcurrentRewrite(f"{self.path} was rewritten meanwhile; run the job again")
-            following = Version(
-                current.number + 1,
-                sorted((set(current.folders) - retired) | staged),
-                {**current.last_steps, **({step.writer: step.number} if step else {})},
-                {**current.properties, **(properties or {})},
-            )
-            file = self._version_file(following.number)
-            if self._storage.write_text(file, json.dumps(asdict(following))):
-                return
+            self._storage.write_text(f"{self.path}/commits/{name}.json", marker)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows."""
@@ -153,24 +161,26 @@ class VersionedTable:
 
     def replace(self, folders: Folders, rows: DataFrame, step: Step | None = None) -> None:
         """Put rows in place of the given folders. Rows appended meanwhile are kept."""
-        if step is None or not self.version().has_taken(step):
+        if not self.has_taken(step):
             self.commit(self.stage(rows), folders, step)
 
-    def unused_paths(self) -> list[str]:
-        """Retired or unpublished data and old versions, to be purged while no job is running."""
-        unused = self._written("batch=*") - self.folders()
-        return [*sorted(f"{self.path}/data/{each}" for each in unused), *self._version_files()[:-1]]
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+    def unused_folders(self) -> Folders:
+        """Retired or unpublished data, to be purged while no job is running."""
+        return self._written("batch=*") - self.folders()
 
-    def _version_files(self) -> list[str]:
-        return self._storage.glob(f"{escape_glob(self.path)}/versions/*.json")
+    def unused_paths(self) -> list[str]:
+        """The full paths of ``unused_folders``."""
+        return self.paths_of(self.unused_folders())
 
-    def _load(self, file: str) -> Version:
-        return Version(**json.loads(self._storage.read_text(file)))
+    def paths_of(self, folders: Folders) -> list[str]:
+        """The full paths of data folders, in order."""
+        return sorted(f"{self.path}/data/{folder}" for folder in folders)
 
     def _written(self, batch: str) -> Folders:
         levels = [batch, *(f"{column}=*" for column in self.partition_by)]
         paths = self._storage.glob(f"{escape_glob(self.path)}/data/{'/'.join(levels)}")
         return frozenset("/".join(path.split("/")[-len(levels) :]) for path in paths)
+
+
+def _new_batch() -> str:
+    return f"batch={uuid.uuid4().hex[:16]}"

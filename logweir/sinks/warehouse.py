@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from logweir.functions.syntax import is_in
 from logweir.operators.frames import extend
 from logweir.schema import CANONICAL_COLUMNS, LOAD_COLUMNS, STORED_COLUMNS
 from logweir.sinks.versioned import Folders, Step, VersionedTable, partition_of
+from logweir.storage import Storage
 
 DESTINATION = "concat(dataset, '.', table_name)"
 PARTITION_COLUMNS = ("dataset", "table_name", "date_start")
@@ -39,7 +43,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = request_store(spark, path)
-        if "tables" not in self.store.version().properties:
+        self._storage = Storage(spark, path)
+        if not self._storage.exists(f"{self.store.path}/tables/created.json"):
             raise MissingTable(f"there is no warehouse at {path}")
 
     @classmethod
@@ -47,20 +52,20 @@ class Warehouse:
         cls, spark: SparkSession, path: str, tables: Mapping[str, Sequence[str]]
     ) -> Warehouse:
         """Set up empty tables, given as ``{"dataset.table": canonical columns}``."""
-        store = request_store(spark, path)
-        if store.version().number:
+        declared = json.dumps(_merged({}, tables))
+        if not Storage(spark, path).write_text(f"{path}/tables/created.json", declared):
             raise FileExistsError(f"there is a warehouse at {path} already")
-        store.commit(properties={"tables": _merged({}, tables)})
         return cls(spark, path)
 
     @property
     def tables(self) -> dict[str, list[str]]:
         """The columns of each table, by ``dataset.table``."""
-        return self.store.version().properties["tables"]
+        return reduce(_merged, self._storage.read_notes(f"{self.store.path}/tables").values(), {})
 
     def declare(self, tables: Mapping[str, Sequence[str]]) -> None:
         """Add tables or columns. No data is rewritten: old rows read as null in new columns."""
-        self.store.commit(properties={"tables": _merged(self.tables, tables)})
+        note = f"{self.store.path}/tables/{uuid.uuid4().hex}.json"
+        self._storage.write_text(note, json.dumps(_merged({}, tables)))
 
     def read(self, folders: Folders | None = None) -> DataFrame:
         """The rows of all tables with their ``destination``; null where a table lacks a column."""
@@ -76,19 +81,7 @@ class Warehouse:
 
     def conform(self, records: DataFrame, *keep: str) -> DataFrame:
         """Records as their ``destination`` stores them, without values it has no column for."""
-        tables = self.tables
-
-        def stored(column: str) -> str:
-            lacking = [name for name, columns in tables.items() if column not in columns]
-            return f"if({is_in('destination', lacking)}, NULL, {column}) AS {column}"
-
-        return records.selectExpr(
-            "layout",
-            "substring_index(destination, '.', 1) AS dataset",
-            "substr(destination, instr(destination, '.') + 1) AS table_name",
-            *map(stored, CANONICAL_COLUMNS),
-            *keep,
-        )
+        return conformed(records, self.tables, *keep)
 
     def stage(self, records: DataFrame) -> Folders:
         """Write records to their destinations without publishing them."""
@@ -100,9 +93,30 @@ class Warehouse:
 
     def append(self, records: DataFrame, step: Step | None = None) -> None:
         """Add records, which carry ``layout``, ``destination`` and the canonical columns."""
-        if not self.store.version().has_taken(step):
+        if not self.store.has_taken(step):
             self.store.commit(self.stage(records), step=step)
 
+    def append_folder(self, folder: str, step: Step | None = None) -> None:
+        """Add conformed records that are already written, in folders by table and day."""
+        if not self.store.has_taken(step):
+            self.store.commit(self.store.stage_folder(folder), step=step)
+
+
+def conformed(records: DataFrame, tables: Mapping[str, Sequence[str]], *keep: str) -> DataFrame:
+    """The stored columns of records, null where their ``destination`` lacks the column."""
+
+    def stored(column: str) -> str:
+        lacking = [name for name, columns in tables.items() if column not in columns]
+        return f"if({is_in('destination', lacking)}, NULL, {column}) AS {column}"
+
+    return records.selectExpr(
+        "layout",
+        "substring_index(destination, '.', 1) AS dataset",
+        "substr(destination, instr(destination, '.') + 1) AS table_name",
+        *map(stored, CANONICAL_COLUMNS),
+        *keep,
+    )
+
 
 def _merged(
     tables: Mapping[str, Sequence[str]], additions: Mapping[str, Sequence[str]]

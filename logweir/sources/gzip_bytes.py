@@ -1,31 +1,35 @@
-"""Check and unpack gzip objects that are stored as bytes, in columns ``uri`` and ``content``.
+"""Check and unpack gzip objects, given by ``uri`` and either their ``content`` or a ``path``.
 
-Spark has no gzip function, so this runs in Python workers. Objects are unpacked piece by piece,
-and no task ever holds an object's whole text.
+Spark has no gzip function, so this runs in Python workers. Objects are unpacked piece by piece and
+split into lines by Arrow, and no task holds more than ``HELD_BYTES`` of one object's text.
 """
 
 from __future__ import annotations
 
 import codecs
-import gzip
-import io
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from logweir.task_files import TaskFiles
+
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-IS_UNREADABLE = "status IN ('not_gzip', 'damaged')"
+DAMAGES = ("not_gzip", "damaged")
+HELD_BYTES = 64 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _PACKED_PIECE = 16 << 10
+_READ_BYTES = 1 << 20
 _TEXT_PER_BATCH = 4 << 20
 
 _VERDICTS = pa.schema(
@@ -37,85 +41,154 @@ _VERDICTS = pa.schema(
         "valid_utf8": pa.bool_(),
     }
 )
-_LINES = pa.schema({"uri": pa.string(), "line_no": pa.int64(), "line": pa.string()})
+_LINES = pa.schema(
+    {
+        "uri": pa.string(),
+        "line_no": pa.int64(),
+        "line": pa.string(),
+        "damage": pa.string(),
+        "stored_bytes": pa.int64(),
+    }
+)
+
+_Opener = Callable[[], pa.NativeFile]
+
+
+class _Unsound(Exception):
+    """The object is no sound gzip; the argument is one of ``DAMAGES``."""
 
 
 def verify(objects: DataFrame) -> DataFrame:
     """Each object's ``status`` (not_gzip, damaged, empty or ok), sizes and UTF-8 validity."""
     schema = "uri string, status string, stored_bytes bigint, text_bytes bigint, valid_utf8 boolean"
-    return objects.select("uri", "content").mapInArrow(_verify_batches, schema)
+    return objects.mapInArrow(_verify_batches, schema)
 
 
-def unpack_lines(objects: DataFrame, strict: bool = False) -> DataFrame:
+def unpack(objects: DataFrame, strict: bool = False, held_bytes: int = HELD_BYTES) -> DataFrame:
     """The ``uri``, ``line_no`` (from 1) and ``line`` of every sound object.
 
-    Any other object gives no lines, not even its readable beginning, or fails the job if
-    ``strict``. Lines end at LF, CRLF or CR, and malformed UTF-8 becomes U+FFFD.
+    Any other object gives no lines, not even its readable beginning, but one row with its
+    ``damage`` and ``stored_bytes``. If ``strict``, it fails the job unless it has no bytes at all.
+    Lines end at LF, CRLF or CR, and malformed UTF-8 becomes U+FFFD.
     """
-    unpack = partial(_unpack_batches, strict=strict)
-    schema = "uri string, line_no bigint, line string"
-    return objects.select("uri", "content").mapInArrow(unpack, schema)
+    schema = "uri string, line_no bigint, line string, damage string, stored_bytes bigint"
+    return objects.mapInArrow(partial(_unpack_batches, strict=strict, limit=held_bytes), schema)
 
 
-def _inflate(content: bytes) -> Iterator[bytes]:
+def unpack_lines(objects: DataFrame) -> DataFrame:
+    """Only the lines of ``unpack``."""
+    return unpack(objects).where("damage IS NULL").select("uri", "line_no", "line")
+
+
+def _objects(batch: pa.RecordBatch, files: TaskFiles) -> Iterator[tuple[str, int, _Opener]]:
+    uris = batch["uri"].to_pylist()
+    if "content" in batch.schema.names:
+        for uri, content in zip(uris, batch["content"]):
+            yield uri, content.as_buffer().size, partial(pa.BufferReader, content.as_buffer())
+    else:
+        for uri, size, path in zip(uris, batch["size"].to_pylist(), batch["path"].to_pylist()):
+            yield uri, size, partial(files.open, path)
+
+
+def _inflate(open_object: _Opener) -> Iterator[bytes]:
     """Unpack a series of gzip members; unlike ``gzip``, refuse any padding after them."""
-    member = zlib.decompressobj(_GZIP_WINDOW)
-    for start in range(0, len(content), _PACKED_PIECE):
-        packed = content[start : start + _PACKED_PIECE]
-        while packed:
-            if member.eof:
-                member = zlib.decompressobj(_GZIP_WINDOW)
-            yield member.decompress(packed)
-            packed = member.unused_data
-    if not member.eof:
-        raise zlib.error("the last gzip member is cut short")
-
-
-def _inspect(content: bytes) -> dict[str, object]:
-    if not content.startswith(_GZIP_MAGIC):
-        return {"status": "not_gzip"}
+    member = None
+    with open_object() as stream:
+        while stored := stream.read(_READ_BYTES):
+            if member is None and not stored.startswith(_GZIP_MAGIC):
+                break
+            for start in range(0, len(stored), _PACKED_PIECE):
+                packed = stored[start : start + _PACKED_PIECE]
+                while packed:
+                    if member is None or member.eof:
+                        member = zlib.decompressobj(_GZIP_WINDOW)
+                    try:
+                        yield member.decompress(packed)
+                    except zlib.error as error:
+                        raise _Unsound("damaged") from error
+                    packed = member.unused_data
+    if member is None or not member.eof:
+        raise _Unsound("damaged" if member else "not_gzip")
+
+
+def _verified(open_object: _Opener, limit: int) -> Iterable[bytes]:
+    """The text of an object that has proved sound. Only a very large one is unpacked twice."""
+    held, size = [], 0
+    for piece in _inflate(open_object):
+        size += len(piece)
+        if size <= limit:
+            held.append(piece)
+    return held if size <= limit else _inflate(open_object)
+
+
+def _whole_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The same text in chunks that part no line, and no CR from its LF."""
+    text, due = bytearray(), _TEXT_PER_BATCH
+    for piece in pieces:
+        text += piece
+        if len(text) >= due:
+            if end := max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1:
+                yield bytes(text[:end])
+                del text[:end]
+            due = 2 * len(text) + _TEXT_PER_BATCH
+    if text:
+        yield bytes(text)
+
+
+def _numbered_lines(uri: str, pieces: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    first = 1
+    for chunk in _whole_lines(pieces):
+        text = chunk.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n")
+        lines = pc.split_pattern(pa.array([text.decode(errors="replace")]), "\n").values
+        count = len(lines)
+        unharmed = pa.nulls(count, pa.string()), pa.nulls(count, pa.int64())
+        places = pa.repeat(uri, count), np.arange(first, first + count)
+        yield pa.record_batch([*places, lines, *unharmed], schema=_LINES)
+        first += count
+
+
+def _unpack_batches(
+    batches: Iterator[pa.RecordBatch], strict: bool, limit: int
+) -> Iterator[pa.RecordBatch]:
+    def rows_of(uri: str, size: int, opener: _Opener) -> Iterator[pa.RecordBatch]:
+        try:
+            text = _inflate(opener) if strict else _verified(opener, limit)
+            yield from _numbered_lines(uri, text)
+        except _Unsound as damage:
+            if strict and size:
+                raise ValueError(f"cannot read {uri}: {damage}") from damage
+            row = {"uri": uri, "damage": str(damage), "stored_bytes": size}
+            yield pa.RecordBatch.from_pylist([row], _LINES)
+
+    files, waiting, size = TaskFiles(), [], 0
+    for stored in (each for batch in batches for each in _objects(batch, files)):
+        for rows in rows_of(*stored):
+            waiting.append(rows)
+            if (size := size + rows.nbytes) >= _TEXT_PER_BATCH:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _inspect(open_object: _Opener) -> dict[str, object]:
     decoder = codecs.getincrementaldecoder("utf-8")(errors="ignore")
     text_bytes = valid_bytes = 0
     try:
-        for piece in _inflate(content):
+        for piece in _inflate(open_object):
             text_bytes += len(piece)
             valid_bytes += len(decoder.decode(piece).encode())
-    except zlib.error:
-        return {"status": "damaged"}
+    except _Unsound as damage:
+        return {"status": str(damage)}
     status = "ok" if text_bytes else "empty"
     return {"status": status, "text_bytes": text_bytes, "valid_utf8": valid_bytes == text_bytes}
 
 
-def _objects(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    for uri, content in zip(*batch.columns):
-        yield uri.as_py(), content.as_py()
-
-
 def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
     for batch in batches:
         verdicts = [
-            {"uri": uri, "stored_bytes": len(content), **_inspect(content)}
-            for uri, content in _objects(batch)
+            {"uri": uri, "stored_bytes": size, **_inspect(opener)}
+            for uri, size, opener in _objects(batch, files)
         ]
         yield pa.RecordBatch.from_pylist(verdicts, _VERDICTS)
-
-
-def _unpack_batches(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
-    uris, numbers, lines, size = [], [], [], 0
-    for uri, content in (each for batch in batches for each in _objects(batch)):
-        status = _inspect(content)["status"]
-        if strict and status not in ("ok", "empty"):
-            raise ValueError(f"cannot read {uri}: {status}")
-        if status != "ok":
-            continue
-        with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace") as text:
-            for number, line in enumerate(text, start=1):
-                uris.append(uri)
-                numbers.append(number)
-                lines.append(line.removesuffix("\n"))
-                size += len(uri) + len(line)
-                if size >= _TEXT_PER_BATCH:
-                    yield pa.record_batch([uris, numbers, lines], _LINES)
-                    uris, numbers, lines, size = [], [], [], 0
-    if lines:
-        yield pa.record_batch([uris, numbers, lines], _LINES)

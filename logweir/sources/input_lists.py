@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.syntax import literal
 from logweir.functions.text import trimmed
-from logweir.operators.frames import extend
+from logweir.operators.frames import extend, join_back, summarise
+from logweir.operators.joins import SALTS
 
 ENTRIES = (
     "array_remove(transform(split(coalesce(input_file_list, ''), ','), "
@@ -53,11 +54,19 @@ def object_reads(runs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def match_globs(globs: DataFrame, objects: DataFrame) -> DataFrame:
-    """The pairs of a glob ``entry`` and a ``uri`` that it matches, found by an equality join.
+    """The pairs of a glob ``entry`` and a ``uri`` that it matches."""
+    # Both sides have equally many slashes, so no wildcard of the LIKE pattern can match one.
+    pattern = f"translate(regexp_replace(entry, '[!%_]', {literal('!$0')}), '*?', '%_')"
+    return glob_candidates(globs, objects).where(f"uri LIKE {pattern} ESCAPE '!'")
+
+
+def glob_candidates(globs: DataFrame, objects: DataFrame) -> DataFrame:
+    """The pairs of an ``entry`` and a ``uri`` that are worth checking, found by an equality join.
 
     A glob's *shape* says how many literal characters each of its path segments starts and ends
-    with. Schedulers fill in a few templates, so even millions of globs have few shapes. Globs and
-    uris are both cut down to those literal characters, joined on them, and then checked in full.
+    with. Its *clue* is the text between two of its wildcards that the fewest other globs share.
+    Schedulers fill in a few templates, so the globs under one literal folder have few shapes. Each
+    uri is cut down to the shapes of its own folders, and offers every stretch of a clue's length.
     """
     literal_ends = (
         "if(segment RLIKE '[*?]', array("
@@ -68,16 +77,40 @@ def match_globs(globs: DataFrame, objects: DataFrame) -> DataFrame:
         "array_join(zip_with(segments, shape, (segment, ends) -> "
         "if(ends IS NULL, segment, concat(left(segment, ends[0]), right(segment, ends[1])))), '/')"
     )
-    shaped = extend(_split(globs, "entry"), shape=f"transform(segments, segment -> {literal_ends})")
-    shapes = shaped.select("depth", "shape").distinct()
-    shaped_uris = _split(objects, "uri").join(shapes, "depth")
-    cut_uris = shaped_uris.selectExpr("uri", "shape", f"{literal_text} AS text")
-    cut_globs = shaped.selectExpr("entry", "shape", f"{literal_text} AS text")
-    # Both sides have equally many slashes, so no wildcard of the LIKE pattern can match one.
-    pattern = f"translate(regexp_replace(entry, '[!%_]', {literal('!$0')}), '*?', '%_')"
-    candidates = cut_uris.join(cut_globs, ["shape", "text"])
-    return candidates.where(f"uri LIKE {pattern} ESCAPE '!'").select("entry", "uri")
+    shaped = extend(
+        _split(_with_clue(globs), "entry"),
+        shape=f"transform(segments, segment -> {literal_ends})",
+        folder="regexp_extract(entry, '^([^*?]*)/')",
+        clue_size="length(clue)",
+    )
+    form = ["folder", "shape", "clue_size"]
+    # One folder may hold most objects, so its few shapes are repeated and its uris dealt out.
+    shapes = shaped.select(*form, "depth").distinct()
+    shapes = extend(shapes, salt=f"explode(sequence(0L, {SALTS - 1}))")
+    folders = "transform(segments, (segment, n) -> array_join(slice(segments, 1, n), '/'))"
+    placed = extend(
+        _split(objects.select("uri"), "uri"),
+        folder=f"explode(array_distinct({folders}))",
+        salt=f"pmod(xxhash64(uri), {SALTS})",
+    )
+    stretches = "transform(sequence(1, length(uri) + 1), at -> substr(uri, at, clue_size))"
+    cut_uris = placed.join(shapes, ["folder", "depth", "salt"]).selectExpr(
+        "uri",
+        *form,
+        f"{literal_text} AS text",
+        f"explode(if(clue_size = 0, array(''), array_distinct({stretches}))) AS clue",
+    )
+    cut_globs = extend(shaped, text=literal_text)
+    return cut_uris.join(cut_globs, [*form, "text", "clue"]).select("entry", "uri")
+
+
+def _with_clue(globs: DataFrame) -> DataFrame:
+    inner = "regexp_extract_all(entry, '[*?]([^*?]++)(?=[*?])')"
+    clues = globs.selectExpr("entry", f"explode_outer({inner}) AS clue")
+    shared = summarise(clues.where("clue IS NOT NULL"), ["clue"], globs="count(*)")
+    rarest = "coalesce(min(struct(globs, -length(clue), clue)).clue, '')"
+    return summarise(join_back(clues, shared, ["clue"], "left"), ["entry"], clue=rarest)
 
 
 def _split(rows: DataFrame, path: str) -> DataFrame:
-    return extend(rows.selectExpr(path, f"split({path}, '/') AS segments"), depth="size(segments)")
+    return extend(extend(rows, segments=f"split({path}, '/')"), depth="size(segments)")

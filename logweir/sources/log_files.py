@@ -1,26 +1,38 @@
-"""Gzip log files, named by a comma-separated list of paths and globs."""
+"""Gzip log files of any name and size. Tasks list and read them, and the listing is a table."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import math
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.text import percent_decoded
-from logweir.operators.frames import constant_rows
-from logweir.sources.gzip_bytes import unpack_lines
-from logweir.sources.spreading import lines_spread_out
-from logweir.storage import Storage, bulk_listing, escape_glob
+from logweir.session import checkpointed, shuffle_partitions
+from logweir.sources.gzip_bytes import unpack
+from logweir.storage import Storage
+from logweir.task_files import TaskFiles
 
-log = logging.getLogger(__name__)
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FILE_COLUMNS = {"path": "string", "size": "bigint"}
+
+# Sizes are stored bytes, which unpack to about ten times as much text.
+NEVER_LARGE_BYTES = 1 << 20
+TASK_BYTES = 32 << 20
+OPEN_COST_BYTES = 64 << 10
 
 _BLANKS = "".join(map(chr, range(0x21)))
-_LOOKUP_THREADS = 16
+_ENTRIES_PER_TASK = 200
+_FILES = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 UriOfPath = Callable[[str], str]
+_Found = Iterator[tuple[str, int | None]]
 
 
 def input_entries(input_list: str | None) -> list[str]:
@@ -29,29 +41,21 @@ def input_entries(input_list: str | None) -> list[str]:
     return [entry for entry in entries if entry]
 
 
-def find_files(spark: SparkSession, entries: Sequence[str]) -> list[str]:
-    """The files that the entries name, once for each entry that names them.
+def find_files(spark: SparkSession, entries: Sequence[str]) -> DataFrame:
+    """The ``path`` and ``size`` of the files that the entries name, once for each such entry.
 
     Only ``*`` and ``?`` are wildcards. A glob may match nothing, but a plain path has to be a file.
-    Spark cannot read files whose names start with a dot or an underscore, so globs skip those with
-    a warning, and a plain path to one is refused.
     """
-    # Lookups mostly wait for the store, so a long list is resolved by several threads.
-    with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
-        return [file for found in pool.map(partial(_find, spark), entries) for file in found]
+    files = checkpointed(_look_up(_paths(spark, entries), _named_files))
+    if absent := files.where("size IS NULL").selectExpr("min(path)").first()[0]:
+        raise FileNotFoundError(f"the input list names {absent}, which is no file")
+    return files
 
 
-def _find(spark: SparkSession, entry: str) -> list[str]:
-    found = Storage(spark, entry).glob_files(escape_glob(entry, keep="*?"))
-    hidden = {file for file in found if file.rpartition("/")[2].startswith((".", "_"))}
-    if "*" not in entry and "?" not in entry:
-        if not found:
-            raise FileNotFoundError(f"the input list names {entry}, which is no file")
-        if hidden:
-            raise ValueError(f"Spark cannot read the hidden file {entry}")
-    elif hidden:
-        log.warning("skipping hidden files: %s", ", ".join(sorted(hidden)))
-    return [file for file in found if file not in hidden]
+def files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``size`` of all files anywhere under a folder."""
+    children = _look_up(_paths(spark, [f"{folder.rstrip('/')}/*"]), _matches)
+    return checkpointed(_look_up(children.repartition(shuffle_partitions(spark), "path"), _walked))
 
 
 def own_uri(path: str) -> str:
@@ -59,54 +63,67 @@ def own_uri(path: str) -> str:
     return f"if(startswith({path}, 'file:'), substr({path}, 6), {path})"
 
 
-def read_log_files(
-    spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri
-) -> DataFrame:
-    """The ``uri``, ``line_no`` and ``line`` of gzip files. A damaged file fails the job.
+def read_log_files(files: DataFrame, uri_of: UriOfPath = own_uri, strict: bool = True) -> DataFrame:
+    """The rows of ``gzip_bytes.unpack`` for a table of files, whatever these are called.
+
+    When the files are copies, ``uri_of`` turns the SQL for a file's path into the SQL for its
+    original uri.
+    """
+    count, total = files.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    by_size = math.ceil((total + count * OPEN_COST_BYTES) / TASK_BYTES)
+    tasks = max(1, by_size, min(count, files.sparkSession.sparkContext.defaultParallelism))
+    objects = files.repartition(tasks, "path").selectExpr(f"{uri_of('path')} AS uri", "*")
+    return unpack_spread_out(objects, "size", total, strict)
+
+
+def unpack_spread_out(objects: DataFrame, size: str, total: int, strict: bool = False) -> DataFrame:
+    """Like ``gzip_bytes.unpack``, and shuffle just the lines that come from large objects.
 
-    Files ending in ``.gz`` are streamed by Spark's text source, which has no line numbers to give.
-    Any other is read as bytes and unpacked as gzip all the same. When the files are copies,
-    ``uri_of`` turns the SQL for a file's path into the SQL for its original uri.
+    Gzip cannot be split, so one task has to unpack an object, but after a shuffle many tasks share
+    the far greater work of parsing it. An object is large if its ``size`` exceeds what a task is
+    given, or half of one shuffle partition's share of the ``total``.
     """
-    texts = read_gzip_text(spark, [file for file in files if file.endswith(".gz")])
-    lines = as_log_lines(texts, uri_of)
-    if others := [file for file in files if not file.endswith(".gz")]:
-        return lines.union(unpack_spread_out(read_file_bytes(spark, others, uri_of), strict=True))
-    return lines
+    width = shuffle_partitions(objects.sparkSession)
+    limit = min(max(total // (2 * width), NEVER_LARGE_BYTES), TASK_BYTES)
+    if total <= limit:
+        return unpack(objects, strict)
+    small, large = objects.where(f"{size} <= {limit}"), objects.where(f"{size} > {limit}")
+    return unpack(small, strict).union(unpack(large, strict).repartition(width))
+
+
+def _paths(spark: SparkSession, entries: Sequence[str]) -> DataFrame:
+    qualified = Storage(spark, "/").qualified
+    paths = [each if ":/" in each.partition("/")[0] + "/" else qualified(each) for each in entries]
+    paths = sorted(path.replace("file:///", "file:/", 1) for path in paths)
+    table = pa.table([paths, [None] * len(paths)], schema=_FILES)
+    return spark.createDataFrame(table).repartition(len(paths) // _ENTRIES_PER_TASK + 1)
 
 
-def read_gzip_text(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The ``path`` and ``line`` of ``.gz`` files, with the lines of large ones spread out."""
-    if not files:
-        return constant_rows(spark, [], "path string, line string")
-    with bulk_listing(spark):
-        return with_paths(spark.read.text([escape_glob(file) for file in files]))
+def _look_up(paths: DataFrame, find: Callable[[TaskFiles, str, int | None], _Found]) -> DataFrame:
+    return paths.mapInArrow(partial(_look_up_batches, find=find), "path string, size bigint")
 
 
-def with_paths(text: DataFrame) -> DataFrame:
-    """The ``path`` and ``line`` of Spark's text source, with large files spread out."""
-    lines = lines_spread_out(
-        text, "_metadata.file_size", lambda part: part.select("value", "_metadata.file_path")
-    )
-    return lines.selectExpr(f"{percent_decoded('file_path')} AS path", "value AS line")
+def _look_up_batches(batches: Iterator[pa.RecordBatch], find: Callable) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
+    rows = (row for batch in batches for row in batch.sort_by("path").to_pylist())
+    found = (each for row in rows for each in find(files, row["path"], row["size"]))
+    while some := list(islice(found, 10_000)):
+        yield pa.record_batch(list(zip(*some)), schema=_FILES)
 
 
-def unpack_spread_out(objects: DataFrame, strict: bool = False) -> DataFrame:
-    """Like ``gzip_bytes.unpack_lines``, with the lines of large objects spread out."""
-    return lines_spread_out(objects, "length(content)", partial(unpack_lines, strict=strict))
+def _matches(files: TaskFiles, pattern: str, _: int | None = None) -> _Found:
+    """Files with their size, and folders without one."""
+    return ((path, found.size) for path, found in files.glob(pattern))
 
 
-def as_log_lines(texts: DataFrame, uri_of: UriOfPath = own_uri) -> DataFrame:
-    """Give rows of ``path`` and ``line`` the columns of log lines."""
-    return texts.selectExpr(f"{uri_of('path')} AS uri", "bigint(NULL) AS line_no", "line")
+def _named_files(files: TaskFiles, entry: str, _: int | None) -> _Found:
+    """The files of an entry. A plain path that is no file comes back without a size."""
+    if "*" in entry or "?" in entry:
+        return ((path, size) for path, size in _matches(files, entry) if size is not None)
+    return iter([next(_matches(files, entry), (entry, None))])
 
 
-def read_file_bytes(
-    spark: SparkSession, files: Sequence[str], uri_of: UriOfPath = own_uri
-) -> DataFrame:
-    """The ``uri`` and stored ``content`` of files of up to 2 GB each."""
-    if not files:
-        return constant_rows(spark, [], "uri string, content binary")
-    with bulk_listing(spark):
-        stored = spark.read.format("binaryFile").load([escape_glob(file) for file in files])
-    return stored.selectExpr(f"{uri_of('path')} AS uri", "content")
+def _walked(files: TaskFiles, path: str, size: int | None) -> _Found:
+    if size is not None:
+        return iter([(path, size)])
+    return ((file, found.size) for file, found in files.walk(path))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from logweir.session import setting
 
+_PATHS_PER_TASK = 50
+
 
 def escape_glob(path: str, keep: str = "") -> str:
     """A pattern that matches the path literally, apart from the wildcards in ``keep``."""
@@ -17,10 +21,10 @@ def escape_glob(path: str, keep: str = "") -> str:
     return "".join(f"\\{sign}" if sign in special else sign for sign in path)
 
 
-def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let a reader look up its many paths with one task per core, not one task per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+def bulk_listing(spark: SparkSession, paths: int) -> AbstractContextManager[None]:
+    """Let a reader look up its many paths with a few dozen in each task, not one."""
+    tasks = paths // _PATHS_PER_TASK + 1
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
 class Storage:
@@ -31,6 +35,7 @@ class Storage:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(path).getFileSystem(configuration)
+        self._notes: dict[str, dict] = {}
 
     def qualified(self, path: str) -> str:
         """The path made absolute, with its scheme."""
@@ -50,21 +55,32 @@ class Storage:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(joined.split("\0"))
 
-    def glob_files(self, pattern: str) -> list[str]:
-        """Like ``glob``, but without folders that hold anything."""
-        folders = {child.rpartition("/")[0] for child in self.glob(f"{pattern}/*")}
-        return [path for path in self.glob(pattern) if path not in folders]
-
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         with closing(self._files.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
+    def read_notes(self, folder: str) -> dict[str, dict]:
+        """The content of each JSON file in a folder. They never change, so each is read once."""
+        files = self.glob(f"{escape_glob(folder)}/*.json")
+        for file in set(files) - self._notes.keys():
+            try:
+                self._notes[file] = json.loads(self.read_text(file))
+            except Py4JJavaError:
+                # A temporary note may go between the listing and the reading.
+                if self.exists(file):
+                    raise
+        return {file: self._notes[file] for file in files if file in self._notes}
+
     def write_text(self, path: str, text: str) -> bool:
+        """Like ``write_bytes``, in UTF-8."""
+        return self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all; false if it exists already."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         with closing(self._files.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.move(draft, path):
             return True
         self._files.delete(self._path(draft), False)
@@ -82,6 +98,16 @@ class Storage:
             return False
         raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def temporary_note(self, folder: str, text: str) -> Iterator[None]:
+        """Show a new JSON file in a folder for the duration of a block."""
+        file = f"{folder}/{uuid.uuid4().hex}.json"
+        self.write_text(file, text)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path(file), False)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder that Spark's readers skip, removed again when the block ends."""

@@ -11,19 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.session import cached
 from logweir.sinks.versioned import Step, VersionedTable
 from logweir.sources.data_folder import SCHEMAS
-from logweir.sources.log_files import as_log_lines, with_paths
 from logweir.storage import Storage
 
 BYTES_PER_BATCH = 64 << 30
 
-
-def arriving_log_files(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """A stream of the lines of the ``.gz`` files that appear anywhere under a folder."""
-    reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", bytes_per_batch)
-    text = reader.text(folder, pathGlobFilter="*.gz", recursiveFileLookup=True)
-    return as_log_lines(with_paths(text))
+# Spark ignores files a week older than the newest, as moved or restored ones often are.
+_NEVER_TOO_OLD = "3650000d"
 
 
 def arriving_lines(
@@ -32,9 +25,9 @@ def arriving_lines(
     schema: str = SCHEMAS["log_lines"],
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """A stream of the Parquet files of log lines that appear anywhere under a folder."""
+    """A stream of a growing Parquet table of log lines, however old its new files claim to be."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.option("maxFileAge", _NEVER_TOO_OLD).parquet(folder, recursiveFileLookup=True)
 
 
 def each_batch(

@@ -15,8 +15,11 @@ from logweir.operators.formats import Formats
 from logweir.operators.frames import extend
 from logweir.operators.route import Settings
 from logweir.plans.ingest import Outputs, load_lines, now
+from logweir.plans.ledger import Ledger
+from logweir.plans.resumable import FILES_PER_SLICE
 from logweir.session import cached
 from logweir.sinks.versioned import Step, VersionedTable
+from logweir.sources.log_files import files_under, read_log_files
 from logweir.streaming.batches import each_batch
 
 FIRST_SIGHTING_COLUMNS = {
@@ -41,6 +44,31 @@ def load_continuously(
     )
 
 
+def load_arriving_files(
+    folder: str,
+    settings: Settings,
+    outputs: Outputs,
+    checkpoint: str,
+    clock: Callable[[], datetime] = now,
+) -> DataStreamWriter:
+    """Load every file that appears under a folder exactly once, whatever its name or age.
+
+    Spark's file source would skip some names and keep all paths in one process. So each trigger
+    lists the folder in tasks and compares it with a table of the files taken so far. A file that is
+    no sound gzip is set aside, so files have to be complete when they enter the folder.
+    """
+    store = outputs.warehouse.store
+    taken = Ledger(f"{checkpoint}/files", store)
+
+    def load_new_files(tick: DataFrame, number: int) -> None:
+        taken.take_on(files_under(store.spark, folder), FILES_PER_SLICE)
+        for files, step in taken.open_lots():
+            load_lines(read_log_files(files, strict=False), settings, outputs, clock(), step)
+
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_new_files)
+
+
 def first_sightings_table(spark: SparkSession, path: str) -> VersionedTable:
     """Distinct log lines, by the hour of their request."""
     return VersionedTable(spark, path, FIRST_SIGHTING_COLUMNS, ["hour_no"])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.functions.requests import VOLUME
 from logweir.functions.syntax import sums_of
 from logweir.functions.text import is_present
+from logweir.functions.times import slot_number
 from logweir.operators.canonical import to_records
 from logweir.operators.classify import IS_NOMATCH, RuleSet, classify_lines
 from logweir.operators.formats import Formats
@@ -25,39 +26,47 @@ SESSION_COLUMNS = {
     "requests": "bigint",
     "bytes": "double",
     "first_day": "date",
-    "last_day": "date",
+    "last_hour": "bigint",
 }
 
 _VIEWER = ["client_ip", "service"]
+_PLACE = {"first_day": "date(session_start)", "last_hour": slot_number("session_end", 3600)}
 
 
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Sessions by their first and last day, so that a batch finds those that it may touch."""
-    return VersionedTable(spark, path, SESSION_COLUMNS, ["first_day", "last_day"])
+    """Sessions by their first day and last hour, so that those which have ended are left alone."""
+    return VersionedTable(spark, path, SESSION_COLUMNS, list(_PLACE))
 
 
 def track_sessions(
     lines: DataFrame, formats: Formats, rules: RuleSet, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Merge each batch with the stored sessions of the same days, per client and service."""
+    """Merge each batch with the stored sessions, per client and service.
+
+    Only the hours with a session that the batch extends are rewritten.
+    """
 
     def merge(batch: DataFrame, step: Step) -> None:
         classified = classify_lines(batch, formats, rules).where(f"NOT {IS_NOMATCH}")
         requests = to_records(classified, formats, ["client_ip", "total_bytes"])
         spans = request_spans(requests.where(is_present("client_ip")), _VIEWER, **VOLUME)
         with cached(spans):
-            nearby = _folders_within_reach(table, spans)
-            both = table.read(nearby).drop("first_day", "last_day").unionByName(spans)
+            touched = _touched_folders(table, spans)
+            both = table.read(touched).drop(*_PLACE).unionByName(spans)
             sessions = merge_spans(both, _VIEWER, **sums_of(VOLUME))
-            dated = extend(sessions, first_day="date(session_start)", last_day="date(session_end)")
-            table.replace(nearby, dated, step)
+            table.replace(touched, extend(sessions, **_PLACE), step)
 
     return each_batch(lines, checkpoint, merge)
 
 
-def _folders_within_reach(table: VersionedTable, spans: DataFrame) -> Folders:
-    moments = (f"session_start - {PAUSE}", f"session_end + {PAUSE}")
-    dates = ", ".join(f"string(date({moment}))" for moment in moments)
-    reached = spans.selectExpr(f"explode(array({dates})) AS day").distinct()
-    days = [row.day for row in collect_at_most(reached, MAX_PARTITIONS, "days")]
-    return table.folders(lambda span: any(span[0] <= day <= span[1] for day in days))
+def _touched_folders(table: VersionedTable, spans: DataFrame) -> Folders:
+    reaches = spans.selectExpr(
+        *_VIEWER, f"session_start - {PAUSE} AS since", f"session_end + {PAUSE} AS until"
+    )
+    bounds = reaches.selectExpr(slot_number("since", 3600), "string(date(until))").distinct()
+    reached = collect_at_most(bounds, MAX_PARTITIONS, "hours")
+    nearby = table.folders(
+        lambda place: any(place[0] <= day and hour <= int(place[1]) for hour, day in reached)
+    )
+    met = table.read(nearby).join(reaches, _VIEWER)
+    return table.folders_of(met.where("session_end >= since AND session_start <= until"), nearby)

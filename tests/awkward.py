@@ -102,10 +102,12 @@ def write_awkward_folder(folder: Path) -> str:
     chance.shuffle(lines)
     listed = [name for name in [*objects, "gs://bucket/logs/empty-MF.gz"] if chance.random() < 0.9]
     waits = [0, 0.0004, 60, 61, 600, 9000, 200_000]
+    landed = [(name, 9, NOON + timedelta(seconds=chance.choice(waits))) for name in listed]
+    sizes = {"a": 30_000, "B": -1, "c": 20_000, "d": 170_000, "é": 1, "f,g": 5, "h ": 5}
     return write_folder(
         folder,
         log_lines=lines,
-        log_objects=[(name, 9, NOON + timedelta(seconds=chance.choice(waits))) for name in listed],
+        log_objects=[*landed, *((f"/never/{name}", size, NOON) for name, size in sizes.items())],
         gzip_objects=[(name, packed(texts)) for name, texts in objects.items()],
         ingest_runs=_runs(listed),
         loaded_requests=_requests(chance),
@@ -174,8 +176,9 @@ def _runs(listed: list[str]) -> list[tuple]:
         ",".join(listed),
     ]
     projects = ["main", "../a b:c"]
+    prefixes = [None, " ", "gs://out/../é *" + "x" * 300, "/out/"]
     return [
-        (no, NOON + timedelta(hours=no % 3), projects[no % 2], text, None)
+        (no, NOON + timedelta(hours=no % 3), projects[no % 2], text, prefixes[no % 4])
         for no, text in enumerate(lists)
     ]
 
@@ -194,6 +197,9 @@ def _requests(chance: Random) -> list[dict]:
             rows += [row] * chance.choice([1, 1, 1, 2, 9])
             if chance.random() < 0.1:
                 rows.append({**row, "date_insert": NOON + timedelta(days=1)})
+    for hours in (-1, 0, 25, 26):
+        loaded = NOON.replace(day=24, hour=20) + timedelta(hours=hours)
+        rows += [request(date_insert=loaded, file_name=f"early-{min(hours, 1)}.gz")] * 2
     for link in range(24):
         for card in (link * 7 % 25, (link + 1) * 7 % 25):
             shared = {"client_ip": f"198.51.100.{link}", "custom_field_unprocessed": f"ring{card}"}

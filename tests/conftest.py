@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,7 @@ from logweir.session import build_session
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources.data_folder import DataFolder
 from tests.awkward import write_awkward_folder
-from tests.samples import write_folder
+from tests.samples import given_data, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return given_data()
 
 
 @pytest.fixture(scope="session")

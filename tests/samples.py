@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.schema import CANONICAL_COLUMNS
@@ -76,8 +77,14 @@ SETTINGS = {
 }
 
 
+def given_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def _given_table(name: str) -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet"
+    return given_data() / "sf0.001" / f"{name}.parquet"
 
 
 @cache

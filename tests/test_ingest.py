@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
-from logweir.plans import incremental, replay, resumable
+from logweir.plans import incremental, ledger, replay, resumable
 from logweir.plans.ingest import ingest, load_lines
 from logweir.queries.loads import ingest_gzip_objects
 from logweir.queries.statements import load_statements
 from logweir.sinks.unclassified import UnclassifiedExport
+from logweir.sinks.warehouse import Warehouse
+from logweir.streaming.ingest import load_arriving_files
 from tests.samples import RUN_TIME, frame, log_line, numbered, packed, uri, write_gzip
 from tests.support import Stop, assert_same_rows, rows, run_sql, stop_at_call
 
@@ -75,7 +79,7 @@ def test_damaged_file_fails_the_launch_or_is_set_aside_whole(launch, outputs, sa
     write_gzip(tmp_path / "in" / "akamai-sound", LINES)
     # This file is cut short on purpose.
     (tmp_path / "in" / "akamai-cut.gz").write_bytes(packed(LINES * 999)[:-20])
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(PythonException, match="akamai-cut.gz: damaged"):
         launch(f"{tmp_path}/in/*")
     assert held(outputs, sample) == (0, 0, 0)
     launch(f"{tmp_path}/in/*", set_aside_damaged=True)
@@ -84,6 +88,85 @@ def test_damaged_file_fails_the_launch_or_is_set_aside_whole(launch, outputs, sa
     assert unreadable == [(f"{tmp_path}/in/akamai-cut.gz", "damaged")]
 
 
+def land_awkward_files(folder):
+    """Five sound files that Spark's own sources would skip, and one cut short on purpose."""
+    for name in ("_akamai.gz", ".akamai.gz", "akamai.GZ", "akamai", "akamai-old.gz"):
+        write_gzip(folder / name, LINES)
+    os.utime(folder / "akamai-old.gz", (time.time() - 8 * 86400,) * 2)
+    (folder / "akamai-cut.gz").write_bytes(packed(LINES * 999)[:-20])
+
+
+def test_a_launch_loses_no_file_whatever_its_name(launch, outputs, sample, tmp_path):
+    land_awkward_files(tmp_path / "in")
+    launch(f"{tmp_path}/in/*", set_aside_damaged=True)
+    assert held(outputs, sample) == (10, 10, 10)
+    assert rows(outputs.rejected_lines.read(), "line_no") == [(5,)] * 5 + [(6,)] * 5
+
+
+def test_a_running_stream_loses_no_file_and_outlives_a_broken_one(outputs, sample, tmp_path):
+    def wait_for(stored_rows):
+        deadline = time.time() + 180
+        while outputs.warehouse.read().count() < stored_rows:
+            assert not query.awaitTermination(1) and time.time() < deadline
+
+    write_gzip(tmp_path / "in" / "akamai.gz", LINES)
+    land_awkward_files(tmp_path / "awkward")
+    job = load_arriving_files(f"{tmp_path}/in", sample.settings(), outputs, f"{tmp_path}/progress")
+    query = job.trigger(processingTime="1 second").start()
+    try:
+        wait_for(2)
+        (tmp_path / "awkward").rename(tmp_path / "in" / "_restored")
+        wait_for(12)
+    finally:
+        query.stop()
+    write_gzip(tmp_path / "in" / "akamai-last.gz", LINES)
+    job.trigger(availableNow=True).start().awaitTermination()
+    assert held(outputs, sample) == (14, 14, 14)
+    assert rows(outputs.unreadable_objects.read(), "reason") == [("damaged",)]
+    assert outputs.rejected_lines.read().where("line_no IS NULL").isEmpty()
+
+
+def test_a_launch_that_is_repeated_after_a_stop_doubles_nothing(
+    launch, outputs, sample, tmp_path, monkeypatch
+):
+    land_awkward_files(tmp_path / "in")
+    stop_at_call(monkeypatch, Warehouse, "append_folder", 1)
+    with pytest.raises(Stop):
+        launch(f"{tmp_path}/in/*", set_aside_damaged=True, launch_id="nightly/7")
+    assert held(outputs, sample) == (0, 10, 10)
+    for _ in range(2):
+        launch(f"{tmp_path}/in/*", set_aside_damaged=True, launch_id="nightly/7")
+    assert held(outputs, sample) == (10, 10, 10)
+    assert outputs.unreadable_objects.read().count() == 1
+
+
+def test_a_load_reads_each_line_once_and_caches_none(spark, sample, outputs, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = frame(spark, "log_lines", numbered({uri(): LINES}))
+    monkeypatch.setattr(type(lines), "persist", None)
+    load_lines(lines.mapInArrow(counted, lines.schema), sample.settings(), outputs, RUN_TIME)
+    assert seen.value == len(LINES) and held(outputs, sample) == (2, 2, 2)
+
+
+def test_a_ledger_merges_finished_lots_and_still_knows_their_files(spark, outputs, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_FINISHED_LOTS", 2)
+    store = outputs.warehouse.store
+    taken = ledger.Ledger(f"{outputs.folder}/taken", store)
+    files = spark.range(7).selectExpr("string(id) AS path", "id AS size")
+    taken.take_on(files.where("size < 6"), files_per_lot=2)
+    for _, step in taken.open_lots():
+        store.commit(step=step)
+    assert not list(taken.open_lots()) and len(taken.table.folders()) == 1
+    taken.take_on(files)
+    assert [rows(lot) for lot, _ in taken.open_lots()] == [[("6", 6)]]
+
+
 def test_load_into_catalog_tables(spark, launch, tmp_path):
     spark.sql("CREATE SCHEMA it_akamai_ott_logs")
     spark.sql(
@@ -132,7 +215,7 @@ def test_sliced_load_goes_on_where_it_stopped(
         start(str(files[1]))
 
 
-def test_incremental_load_handles_no_object_twice(spark, sample, outputs, tmp_path):
+def test_incremental_load_handles_no_object_twice(spark, sample, outputs, tmp_path, monkeypatch):
     objects = {uri(): LINES, "gs://z/logs/akamai-1.gz": LINES, uri(name=2): LINES[2:]}
     lines = frame(spark, "log_lines", numbered(objects))
     handled = incremental.handled_names_table(spark, f"{tmp_path}/handled")
@@ -141,6 +224,9 @@ def test_incremental_load_handles_no_object_twice(spark, sample, outputs, tmp_pa
         report = incremental.load_new_objects(lines, sample.settings(), outputs, handled, RUN_TIME)
         return rows(report, "action", "appended_rows")
 
+    stop_at_call(monkeypatch, outputs.warehouse.store, "commit", 1)
+    with pytest.raises(Stop):
+        run()
     assert run() == [("new", 0), ("new", 2), ("same_name", 0)]
     assert run() == [("already_loaded", 0)] * 3
     assert held(outputs, sample) == (2, 4, 4)
@@ -155,15 +241,34 @@ def loaded(spark, sample, outputs):
 
 def test_replay_divides_the_export_between_tables_and_a_new_export(spark, sample, loaded, tmp_path):
     remainder = UnclassifiedExport(spark, f"{tmp_path}/remainder")
-    exported = loaded.export.read(sample.formats)
-    draft = sample.settings("draft")
+    export, draft = loaded.export, sample.settings("draft")
     for expected in ({"loaded": 1, "nomatch": 1}, {}):
-        assert replay.replay(exported, draft, loaded.warehouse, remainder, RUN_TIME) == expected
+        assert replay.replay(export, draft, loaded.warehouse, remainder, RUN_TIME) == expected
         assert held(replace(loaded, export=remainder), sample) == (3, 1, 3)
 
 
+def test_a_replay_after_a_stop_and_more_loads_stores_each_record_once(
+    launch, spark, sample, loaded, tmp_path, monkeypatch
+):
+    remainder = UnclassifiedExport(spark, f"{tmp_path}/remainder")
+    draft = sample.settings("draft")
+
+    def replay_and_load():
+        replay.replay(loaded.export, draft, loaded.warehouse, remainder, RUN_TIME)
+        launch(write_gzip(tmp_path / "akamai.gz", LINES[2:4]))
+
+    stop_at_call(monkeypatch, loaded.warehouse.store, "commit", 2)
+    replay_and_load()
+    with pytest.raises(Stop):
+        replay_and_load()
+    launch(f"{tmp_path}/akamai.gz")
+    replay_and_load()
+    assert loaded.warehouse.read().where("request_host = 'shop.example'").count() == 3
+    assert remainder.read(sample.formats).count() == 3
+
+
 def test_release_from_quarantine_survives_a_stop(sample, loaded, monkeypatch):
-    stop_at_call(monkeypatch, loaded.rejected_lines, "commit", 3)
+    stop_at_call(monkeypatch, loaded.rejected_lines, "commit", 2)
     with pytest.raises(Stop):
         replay.release_quarantined(sample.settings("draft"), loaded, RUN_TIME)
     replay.release_quarantined(sample.settings("draft"), loaded, RUN_TIME)

@@ -148,6 +148,23 @@ def test_incidents_are_explained_by_their_planted_causes(spark):
     ]
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_a_small_noisy_outage_over_a_whole_cdn_blames_nothing(spark, seed):
+    chance = Random(seed)
+    requests = [
+        request(
+            edge_ip=chance.choice([*"abcdefghijkl", "-"]),
+            request_host=chance.choice("mnopq"),
+            asnum=chance.randrange(6),
+            http_status_code=chance.choice([200, 503]),
+        )
+        for _ in range(40)
+    ]
+    requests += [request(edge_ip="-", http_status_code=503)] * 3
+    explained = incidents.explanations(stored(spark, requests))
+    assert rows(explained, "edge", "host", "network", "player") == [("*", "*", "*", "*")]
+
+
 def test_templates_mark_what_varies_and_keep_what_does_not(spark):
     titles = ["".join(letters) for letters in product("xyz", repeat=4)]
     requests = [("vod", f"https://vod/v1/{title}/manifest.mpd?t=1") for title in titles]

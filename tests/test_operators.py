@@ -10,14 +10,15 @@ from random import Random
 
 import pytest
 
+from logweir.operators import overlap
 from logweir.operators.components import connected_components
 from logweir.operators.frames import collect_at_most
-from logweir.operators.joins import broadcast_if_small, join_objects
-from logweir.operators.ordered import with_earlier_count, with_earlier_max
+from logweir.operators.joins import broadcast_if_small, join_groups, join_objects, join_salted
+from logweir.operators.ordered import with_earlier_count, with_earlier_max, with_running_totals
 from logweir.operators.overlap import overlap_groups
 from logweir.operators.quantiles import exact_percentiles
 from logweir.session import setting
-from logweir.sources.input_lists import match_globs
+from logweir.sources.input_lists import glob_candidates, match_globs
 from tests.samples import frame
 from tests.support import physical_plan, rows
 
@@ -51,6 +52,13 @@ def test_overlap_groups_are_exact_however_sets_are_divided(spark, small_set_item
     assert rows(groups) == expected
 
 
+def test_objects_whose_lines_each_occur_alone_elsewhere_are_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_all_links", None)
+    alone = spark.range(20).selectExpr("id AS holder", "id AS item")
+    sharing = spark.range(20, 5020).selectExpr("id", "explode(sequence(0L, 19))")
+    assert rows(overlap_groups(alone.union(sharing))) == [(no, 20) for no in range(20, 5020)]
+
+
 def test_percentiles_by_nearest_rank(spark):
     chance = Random(6)
     groups = {
@@ -93,6 +101,39 @@ def test_globs_match_like_a_pattern_per_pair(spark):
     )
 
 
+def test_globs_that_differ_only_inside_meet_only_their_own_objects(spark):
+    globs = spark.range(5000).selectExpr("format_string('in/*cdn*-%d-*.gz', id) AS entry")
+    objects = spark.range(5000).selectExpr("format_string('in/a.cdn.x-%d-y.gz', id) AS uri")
+    assert glob_candidates(globs, objects).count() == 5000
+    assert rows(match_globs(globs, objects)) == sorted(
+        (f"in/*cdn*-{no}-*.gz", f"in/a.cdn.x-{no}-y.gz") for no in range(5000)
+    )
+
+
+def test_running_totals_cross_ranges_even_if_most_of_the_order_ties(spark):
+    table = spark.range(5000, numPartitions=4).selectExpr("id DIV 4000 AS first", "id")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        totals = with_running_totals(table, ["first", "id"], ahead="1", total="id")
+    assert rows(totals.drop("first")) == [(n, n, n * (n - 1) // 2) for n in range(5000)]
+
+
+def test_joins_keep_a_hot_key_on_many_tasks(spark):
+    table = spark.range(3000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    groups = table.groupBy("key").count()
+    expected = [(id, 1 if id % 3 else 1000) for id in range(3000)]
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        for joined in (
+            join_groups(table, groups, "key", "count", hot_groups=10),
+            join_salted(table, groups, "key", "id", limit=0),
+        ):
+            found = rows(joined, "id", "count", "spark_partition_id()")
+            assert [row[:2] for row in found] == expected
+            assert len({task for _, count, task in found if count > 1}) >= 6
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(1000, True), (0, False)])
 def test_objects_are_broadcast_only_within_the_limit(spark, limit, is_broadcast):
     lines = frame(spark, "log_lines", [("a", 1), ("a", 10**6), ("a", None), ("b", 1)])

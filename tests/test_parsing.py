@@ -147,6 +147,21 @@ def test_added_vendor_is_routed_beside_the_built_in_ones(spark, sample):
         json_vendor.add_to(settings.formats)
 
 
+@pytest.mark.parametrize(
+    "names, expected",
+    [
+        ("date_start cp_code user-agent_* turn_around_time x y", (1, "a", 2.0)),
+        ("date_start cp_code user_agent turn_around_time cpcode turnaround_time", (None, "a", 3.0)),
+        ("request_time CPCODE user-agent a b c", (None, None, None)),
+    ],
+)
+def test_the_first_declared_alias_is_read_even_if_malformed(spark, names, expected):
+    positions = {name: position for position, name in enumerate(names.split())}
+    formats = Formats((Layout.from_json("akamai", "whitespace", json.dumps(positions)),))
+    records = canonical_records(lines_of(spark, {uri(): ["0 1 a 2 junk 3"]}), formats)
+    assert rows(records, "cpcode", "user_agent", "turnaround_time") == [expected]
+
+
 def test_json_lines_need_a_complete_object_and_an_integer_time(spark, tmp_path):
     nothing = (None,) * 5
     good = {
@@ -159,6 +174,7 @@ def test_json_lines_need_a_complete_object_and_an_integer_time(spark, tmp_path):
         '{"reply": "{\\"code\\": 200}", "at": 1, "peer": ""}': ("", *nothing[:4]),
         '{"reply": [{"code": 200}, {"at": 5}], "at": 1, "peer": "p"}': ("p", *nothing[:4]),
         '{"at": 1, "peer": "p", "peer": "p", "_malformed": 1}': ("p", *nothing[:4]),
+        '{"_none": 1, "_corrupt_record": 1, "at": 1, "peer": "p"}': ("p", *nothing[:4]),
     }
     bad = ['{"at": 1', '{"at": 1} x', '{"at": 1},{}', '{"at": 1}]', '[{"at": 1}]', "{'at': 1}", ""]
     bad += ['{"at": "1"}', '{"at": 1.0}', '{"at": 1e3}', '{"At": 1}', '{"at": 253402300800000}']

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from logweir.models import vendors
 from logweir.operators.classify import Needle, Rule, RuleSet, with_service
 from logweir.queries import analytics, audits, lines
 from logweir.session import setting, shared_folder
@@ -43,6 +44,26 @@ def test_exact_percentiles_parse_the_lines_once(plan_of):
     assert len(re.findall(r"FileScan parquet \[uri#\d+,line#", plan_of(audits.delivery_lag))) == 1
 
 
+@pytest.mark.parametrize(
+    "query", [analytics.approx_latency_quantiles, analytics.approx_heavy_paths]
+)
+def test_estimates_keep_the_splits_of_their_scan(plan_of, query):
+    assert not re.search(r"Coalesce \d", plan_of(query))
+
+
+def test_value_profiles_shuffle_only_patterns(spark, typical_dir, monkeypatch):
+    plans, checkpointed = [], vendors.checkpointed
+
+    def watched(table):
+        plans.append(physical_plan(table))
+        return checkpointed(table)
+
+    monkeypatch.setattr(vendors, "checkpointed", watched)
+    plans.append(physical_plan(audits.infer_new_vendor_fields(spark, typical_dir)))
+    keys = " ".join(re.findall(r"hashpartitioning\(.*", "\n".join(plans)))
+    assert "pattern#" in keys and not re.search(r"\b(value|text)#", keys)
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(analytics.top_content_per_service))
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import gzip
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import timedelta
+from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -13,7 +17,7 @@ from logweir.operators.frames import constant_rows, extend
 from logweir.operators.parse import field_values
 from logweir.session import setting
 from logweir.sinks.unclassified import UnclassifiedExport
-from logweir.sinks.versioned import ConcurrentRewrite, Step, VersionedTable
+from logweir.sinks.versioned import ConcurrentRewrite, Step, VersionedTable, partition_of
 from logweir.sinks.warehouse import DESTINATION, MissingTable, Warehouse
 from tests.samples import RUN_TIME, frame, log_line, numbered, request, uri
 from tests.support import rows
@@ -58,13 +62,35 @@ def test_a_step_is_taken_once_per_writer(table):
     assert rows(table.read(), "n") == [(0,), (2,), (3,)]
 
 
-def test_commit_that_loses_a_race_builds_on_the_winner(table, monkeypatch):
-    late, stale = table.stage(values(table, (1, "a"))), [table.version()]
-    table.append(values(table, (2, "a")))
-    latest = table.version
-    monkeypatch.setattr(table, "version", lambda: stale.pop() if stale else latest())
-    table.commit(late)
-    assert rows(table.read(), "n") == [(1,), (2,)]
+def reopened(table):
+    return VersionedTable(table.spark, table.path, table.columns, table.partition_by)
+
+
+def test_overlapping_appends_all_stay_and_do_not_grow(table):
+    def write(writer):
+        own = reopened(table)
+        for number in range(40):
+            own.commit(frozenset([f"batch={writer}{number:02d}/part=a"]))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    assert len(table.folders()) == 160
+    assert len({file.stat().st_size for file in Path(table.path).glob("commits/*.json")}) == 1
+
+
+def test_of_rival_rewrites_at_most_one_is_published(table):
+    def rewrite(old, writer):
+        own = reopened(table)
+        start.wait()
+        with suppress(ConcurrentRewrite):
+            own.commit(frozenset([old.replace("old", writer)]), frozenset([old]))
+
+    start = Barrier(4)
+    for number in range(10):
+        table.commit(frozenset([old := f"batch=old/part={number}"]))
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(rewrite, [old] * 4, "abcd"))
+    assert sorted(map(partition_of, table.folders())) == [(str(number),) for number in range(10)]
 
 
 def test_loads_create_neither_warehouse_nor_table(spark, outputs, tmp_path):
@@ -112,17 +138,19 @@ def test_export_never_replaces_or_doubles_records(spark, sample, unclassified, t
     for run_time in (RUN_TIME, RUN_TIME + timedelta(hours=1)):
         export.write(unclassified, sample.formats, run_time, Step("stream", 0))
     export.write(unclassified, sample.formats, RUN_TIME)
-    with pytest.raises(FileExistsError):
-        export.write(unclassified, sample.formats, RUN_TIME)
-    assert export.read(sample.formats).count() == 2 * 4
+    export.write(unclassified, sample.formats, RUN_TIME)
+    folders = export.read(sample.formats).groupBy("folder").count()
+    assert rows(folders) == [("akamai/20250402-060000", 3 * 1), ("raiway/20250402-060000", 3 * 3)]
 
 
-def test_large_export_is_sharded(spark, sample, tmp_path):
-    lines = spark.range(4000, numPartitions=4).selectExpr("'akamai' uri", "md5(string(id)) line")
-    export = UnclassifiedExport(spark, str(tmp_path))
+@pytest.mark.parametrize("shards, count", [(1, 4000), (4, 4000), (4, 1)])
+def test_only_the_caller_decides_the_number_of_files(spark, sample, tmp_path, shards, count):
+    lines = spark.range(count, numPartitions=8).selectExpr("'akamai' uri", "md5(string(id)) line")
+    export = UnclassifiedExport(spark, str(tmp_path), shards)
     classified = classify_lines(lines, sample.formats, sample.rules())
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
         export.write(classified, sample.formats, RUN_TIME)
     endings = sorted(file.name[-19:] for file in tmp_path.rglob("*.gz"))
-    assert endings == [f"{shard:04d}-of-0004.txt.gz" for shard in range(4)]
-    assert export.read(sample.formats).count() == 4000
+    assert endings == [f"{shard:04d}-of-{shards:04d}.txt.gz" for shard in range(shards)]
+    assert export.read(sample.formats).count() == count
+    assert spark.read.text(f"{tmp_path}/akamai/*").count() == count

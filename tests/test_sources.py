@@ -77,14 +77,14 @@ def test_files_keep_their_names_and_are_read_once_per_mention(spark, tmp_path):
     files = [write_gzip(tmp_path / name, [name]) for name in names]
     write_gzip(tmp_path / "empty.gz", [])
     entries = [f"{tmp_path}/*", files[0], f"{tmp_path}/*.tmp"]
-    lines = log_files.read_log_files(spark, log_files.find_files(spark, entries))
+    lines = log_files.read_log_files(log_files.find_files(spark, entries))
     assert rows(lines, "uri", "line") == sorted([*zip(files, names), (files[0], names[0])])
 
 
 def test_globs_match_files_but_no_folders(spark, tmp_path):
     wanted = write_gzip(tmp_path / "a.gz", ["a"])
     write_gzip(tmp_path / "folder.gz" / "b.gz", ["b"])
-    lines = log_files.read_log_files(spark, log_files.find_files(spark, [f"{tmp_path}/*.gz"]))
+    lines = log_files.read_log_files(log_files.find_files(spark, [f"{tmp_path}/*.gz"]))
     assert rows(lines, "uri") == [(wanted,)]
 
 
@@ -93,9 +93,22 @@ def test_absent_path_fails(spark, tmp_path):
         log_files.find_files(spark, [f"{tmp_path}/absent.gz"])
 
 
-def test_file_that_spark_would_skip_fails(spark, tmp_path):
-    with pytest.raises(ValueError, match="_akamai.gz"):
-        log_files.find_files(spark, [write_gzip(tmp_path / "_akamai.gz", ["a"])])
+def test_wildcards_work_in_folders_and_match_hidden_names(spark, tmp_path):
+    wanted = [write_gzip(tmp_path / name, ["a"]) for name in ("_x/d/.a.gz", "y/d/_b.gz")]
+    for other in ("y/e/_c.gz", "y/d/abc.gz", "z"):
+        write_gzip(tmp_path / other, ["a"])
+    found = log_files.find_files(spark, [f"file://{tmp_path}/*/d/??.gz", wanted[1]])
+    assert rows(found, "path") == [(f"file:{path}",) for path in (*wanted, wanted[1])]
+
+
+def test_an_object_too_large_to_hold_is_still_set_aside_whole(spark):
+    sound = packed(["line\r"] * 1_500_000)
+    objects = frame(spark, "gzip_objects", [("sound", sound), ("cut", sound[:-1])])
+    found = gzip_bytes.unpack(objects, held_bytes=1000).groupBy("uri", "line", "damage")
+    assert rows(found.max("line_no")) == [
+        ("cut", None, "damaged", None),
+        ("sound", "line", None, 1_500_000),
+    ]
 
 
 @pytest.mark.parametrize("suffix", [".gz", ".log"])
@@ -103,6 +116,7 @@ def test_only_the_lines_of_a_large_file_are_spread_over_tasks(spark, tmp_path, s
     chance = Random(10)
     contents = {"large": [chance.randbytes(200).hex() for _ in range(12_000)], "small": ["x"] * 99}
     files = [write_gzip(tmp_path / f"{name}{suffix}", lines) for name, lines in contents.items()]
-    lines = log_files.read_log_files(spark, files).selectExpr("*", "spark_partition_id() AS task")
+    lines = log_files.read_log_files(log_files.find_files(spark, files))
+    lines = lines.selectExpr("*", "spark_partition_id() AS task")
     spread = summarise(lines, ["uri"], lines="count(*)", is_spread="count(DISTINCT task) > 1")
     assert rows(spread) == [(files[0], 12_000, True), (files[1], 99, False)]

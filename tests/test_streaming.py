@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -129,6 +130,28 @@ def test_late_line_unites_sessions_across_midnight(spark, feed, sample):
     ]
 
 
+def test_a_batch_leaves_the_files_of_ended_sessions_alone(spark, feed, sample):
+    table = sessions.session_table(spark, feed.output)
+    formats, rules = sample.formats, sample.rules()
+    job = sessions.track_sessions(feed.stream(), formats, rules, table, feed.checkpoint)
+    feed.deliver(job, [log_line(time=at(minutes)) for minutes in (0, 100, 200)])
+    before = set(table.read().inputFiles())
+    feed.deliver(job, [log_line(time=at(210)), log_line(client="192.0.2.2")])
+    assert len(before) == 3 and len(before & set(table.read().inputFiles())) == 2
+    assert rows(table.read(), "requests") == [(1,), (1,), (1,), (2,)]
+
+
+def test_no_file_is_too_old_for_a_stream(spark, feed, sample):
+    table = ingest.first_sightings_table(spark, feed.output)
+    job = ingest.pass_on_once(feed.stream(), sample.formats, table, feed.checkpoint)
+    feed.deliver(job, [log_line()])
+    restored = feed.folder / "in" / "restored.parquet"
+    pq.write_table(arrow_table("log_lines", numbered({uri(): [log_line(size=1)]})), restored)
+    os.utime(restored, (0, 0))
+    feed.run(job)
+    assert table.read().count() == 2
+
+
 def test_objects_arriving_together_do_not_see_each_other_across_batches(spark, feed, sample):
     late = late_lines.late_lines_table(spark, feed.output)
     progress = late_lines.progress_table(spark, f"{feed.output}-progress")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hmac
+import runpy
 import shutil
 
 import pytest
 
 from logweir.operators.frames import extend
 from logweir.plans import incremental, masking, upkeep, upsert
+from logweir.queries import loads
 from logweir.sinks.warehouse import Warehouse
-from tests.samples import NOON, RUN_TIME, frame, log_line, numbered, request, uri
+from tests.samples import NOON, RUN_TIME, frame, log_line, numbered, request, uri, write_folder
 from tests.support import Stop, physical_plan, rows, stop_at_call
 
 DAY = 86400
@@ -28,9 +30,9 @@ def test_copies_are_removed_and_clean_days_left_alone(spark, outputs):
     assert rows(upkeep.remove_copies(store), "copies") == [(1,), (1,), (3,)]
     assert rows(store.read(), "date_insert") == [(NOON,)] * 3
     assert clean_day < store.folders()
-    version = store.version()
+    folders = store.folders()
     upkeep.remove_copies(store)
-    assert store.version() == version
+    assert store.folders() == folders
 
 
 @pytest.fixture
@@ -47,9 +49,9 @@ def test_compaction_keeps_every_retained_row_in_one_file(scattered):
     assert rows(report, *columns) == [("compacted", 6, 6, 600.0), ("expired", 3, 0, 0.0)]
     assert rows(scattered.read()) == retained
     assert len(scattered.read().inputFiles()) == 1
-    version = scattered.version()
+    folders = scattered.folders()
     upkeep.compact_and_expire(scattered, NOON.date())
-    assert scattered.version() == version
+    assert scattered.folders() == folders
 
 
 def test_table_needs_none_of_its_unused_paths(spark, scattered, tmp_path):
@@ -98,11 +100,19 @@ def test_reloading_replaces_one_files_rows_however_often_it_runs(spark, sample,
     objects = {uri(): [log_line(size=7)] * 3, uri(name="new"): [log_line()]}
     for _ in range(2):
         lines = frame(spark, "log_lines", numbered(objects))
-        incremental.reload_redelivered(lines, sample.settings(), warehouse, RUN_TIME)
+        incremental.reload_redelivered(lines, sample.settings(), outputs, RUN_TIME)
         expected = [("logs/akamai-0.gz", 100.0), *[(name, 7.0)] * 3]
         assert rows(warehouse.read(), "file_name", "total_bytes") == expected
 
 
+def test_reloading_keeps_the_lines_that_reach_no_table(spark, sample, outputs):
+    outputs.warehouse.store.append(stored(spark, request(file_name="logs/akamai-1.gz")))
+    lines = numbered({uri(): [log_line(host="news.example"), log_line(host="box.example")]})
+    lines = frame(spark, "log_lines", lines)
+    incremental.reload_redelivered(lines, sample.settings(), outputs, RUN_TIME)
+    assert rows(outputs.contents(sample.formats), "sink") == [("quarantine",), ("unclassified",)]
+
+
 def test_merge_keeps_the_latest_version_and_can_be_repeated(spark, tmp_path):
     def versions(*pairs):
         return stored(spark, *(request(request_id=key, total_bytes=size) for key, size in pairs))
@@ -141,6 +151,13 @@ def test_masked_copy_holds_keyed_tokens_and_no_originals(spark, tmp_path, secret
     assert "0x" not in physical_plan(masking.mask(requests, secret))
 
 
+def test_masking_without_a_secret_uses_none_that_is_known(spark, tmp_path):
+    folder = write_folder(tmp_path, loaded_requests=[request()])
+    tokens = [rows(loads.mask_client_data(spark, folder), "client_token") for _ in range(2)]
+    afresh = runpy.run_path(loads.__file__)["mask_client_data"](spark, folder)
+    assert tokens[0] == tokens[1] != rows(afresh, "client_token")
+
+
 def test_masking_needs_a_secret(spark):
     with pytest.raises(ValueError, match="secret"):
         masking.mask(stored(spark), "")

@@ -57,6 +57,11 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<STRUCT<{schema}>>))")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes, without a scan; for a stored table, its files'."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that has to be small, and fail instead of cutting it short if it is not."""
     found = rows.take(limit + 1)

@@ -16,7 +16,7 @@ from logweir.functions.syntax import case, is_in, literal
 from logweir.functions.urls import object_name
 from logweir.operators.canonical import with_load_time, with_record
 from logweir.operators.formats import Formats
-from logweir.operators.frames import extend, named
+from logweir.operators.frames import estimated_bytes, extend, named
 from logweir.operators.route import (
     DISPOSITIONS,
     FAILURES,
@@ -240,8 +240,7 @@ def load_objects(
     step: Step | None = None,
 ) -> Counter[str]:
     """Load objects from their stored bytes. A broken one is set aside whole, with its reason."""
-    stored_size = int(str(objects._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    lines = unpack_spread_out(objects, "length(content)", stored_size)
+    lines = unpack_spread_out(objects, "length(content)", estimated_bytes(objects))
     return load_lines(lines, settings, outputs, run_time, step)
 
 

@@ -9,12 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.frames import summarise
+from logweir.operators.frames import estimated_bytes, summarise
 
 TEXT = "coalesce(CAST(text AS STRING), '')"
 
 # Less text than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 256 << 10
+_SMALL_TABLE_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,17 +49,18 @@ class Size(NamedTuple):
         return max(1, busy, math.ceil(self.bytes / task_bytes))
 
 
-def spread(texts: DataFrame, size: Size | None = None) -> DataFrame:
-    """Deal the texts out anew only if they lie in so few partitions that most cores would idle."""
-    size = size or Size.of(texts)
+def spread(texts: DataFrame) -> DataFrame:
+    """Deal a small table out anew if it lies in so few partitions that most cores would idle."""
+    if estimated_bytes(texts) > _SMALL_TABLE_BYTES:
+        return texts
+    size = Size.of(texts)
     tasks = size.tasks(texts.sparkSession)
     return texts.repartition(tasks) if 2 * size.partitions <= tasks else texts
 
 
 def gather(texts: DataFrame, task_bytes: int) -> DataFrame:
     """Merge small partitions, without a shuffle, for work that gets cheaper as a task goes on."""
-    size = Size.of(texts)
-    return spread(texts, size).coalesce(size.tasks(texts.sparkSession, task_bytes))
+    return spread(texts).coalesce(Size.of(texts).tasks(texts.sparkSession, task_bytes))
 
 
 def constant_array(numbers: Iterable[int]) -> Column:

@@ -37,21 +37,23 @@ def fit_quality(
     that a line without neighbours can be judged too. The fit uses a sample of whole documents,
     drawn by hash, of at most ``max_documents`` and ``max_lines``; only its features are collected.
 
-    Null labels are ignored, and of conflicting ones 0 wins. Repeated rows count once. Without any
-    labelled document, the model gives every text that is not blank a score of one half.
+    Null labels are ignored, and of conflicting ones 0 wins. Of rows with one id, the least text
+    counts. Without any labelled document, the model scores every text that is not blank one half.
     """
+    texts = texts_of(docs)
     marks = labels.where("quality IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "quality")
-    labelled = summarise(marks, ["doc_id"], label="int(min(quality))")
-    texts = extend(texts_of(docs), draw="xxhash64(doc_id, text)")
-    sized = texts.selectExpr("doc_id", "draw", r"size(split(text, '\n')) AS lines").distinct()
-    drawn = sized.where(f"lines <= {max_lines}").join(labelled, "doc_id").orderBy("draw")
-    counted = extend(
-        checkpointed(drawn.limit(max_documents)), so_far="sum(lines) OVER (ORDER BY draw)"
+    labelled = summarise(marks, ["doc_id"], label="int(min(quality))", draw="xxhash64(doc_id)")
+    present = labelled.join(texts.select("doc_id").distinct(), "doc_id")
+    drawn = texts.join(F.broadcast(present.orderBy("draw").limit(max_documents)), "doc_id")
+    described = checkpointed(
+        summarise(drawn, ["draw", "label"], text="min(text)").mapInArrow(
+            _describe, "draw bigint, label int, longest bigint, features array<float>"
+        )
     )
-    sample = counted.where(f"so_far <= {max_lines}").select("doc_id", "draw", "label")
-    chosen = texts.join(F.broadcast(sample), ["doc_id", "draw"]).distinct()
-    schema = "draw bigint, label int, longest bigint, features array<float>"
-    return _fit(chosen.mapInArrow(_describe, schema).toArrow().sort_by("draw"))
+    sizes = described.selectExpr("draw", f"size(features) DIV {len(FEATURES)} AS lines")
+    counted = extend(sizes.where(f"lines <= {max_lines}"), so_far="sum(lines) OVER (ORDER BY draw)")
+    sample = described.join(F.broadcast(counted.where(f"so_far <= {max_lines}")), "draw")
+    return _fit(sample.toArrow().sort_by("draw"))
 
 
 def quality_score(model: ChainCrf) -> Column:

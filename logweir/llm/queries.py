@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from logweir.llm.corpus import read_table, spread
 from logweir.llm.crf import ChainCrf
 from logweir.operators.frames import constant_rows
 
+# DuckDB statements of what some of the queries return, under the same names.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"

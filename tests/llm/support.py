@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,13 @@ def stored_texts(data_dir: str) -> dict[int, str]:
     return {id: text or "" for id, text in stored(data_dir, "documents", "doc_id", "text").items()}
 
 
+def run_sql(file: Path, data_dir: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for table in ("documents", "pages", "conversations"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return pa.table(database.sql(file.read_text()))
+
+
 def assert_runs_no_python(table: DataFrame) -> None:
     plan = physical_plan(table)
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -30,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A fold costs the square of a word's length, so longer words are merged with a heap instead.
 MAX_FOLDED_BYTES = 128
+BATCH_BYTES = 8 << 20
 
 # While it is folded, a word is an array of cells: an empty one, then one per token. From the
 # highest bits down, a cell holds the rank of merging with the next token, its index, and its token.
@@ -76,7 +77,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, cache_bytes: int = CACHE_BYT
 
     A null or empty text has no ids. Every row is encoded whole, even if its id is null or
     repeated. Other columns are ignored, and an empty table gives no rows.
+
+    A task has two Python workers with a batch in flight on either side of each, so this sets the
+    session's limit on Arrow batches to ``BATCH_BYTES``.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     numbered = gather(texts_of(docs), TASK_BYTES).mapInArrow(
         partial(_number_words, vocabulary=vocabulary, cache_bytes=cache_bytes),
         "doc_ids array<bigint>, texts array<array<int>>, known int, words array<array<bigint>>",
@@ -138,32 +143,32 @@ def _number_words(
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts: their word numbers, and the cells of the words that are new."""
     ranks, split = vocabulary.ranks, regex.compile(vocabulary.pattern).findall
-    tokens = [token.decode(errors="surrogateescape") for token in ranks]
     singles = np.array([ranks[bytes([byte])] for byte in range(256)])
     pairs = np.array([ranks.get(pair.to_bytes(2, "big"), _NONE) for pair in range(1 << 16)])
     numbers = None
     for batch in in_slices(batches, 1 << 20):
         if numbers is None or numbers.size_bytes > cache_bytes:
-            numbers = WordNumbers(tokens)
+            numbers = WordNumbers(ranks)
         known = len(numbers)
         texts, new = numbers.number(map(split, batch["text"].to_pylist()))
-        words = _first_cells([word.encode() for word in new], ranks, singles, pairs)
+        words = _first_cells(new, ranks, singles, pairs)
         doc_ids, texts, words = (as_lists(x, [0, len(x)]) for x in (batch["doc_id"], texts, words))
         yield pa.record_batch([doc_ids, texts, [known], words], schema=_NUMBERED)
 
 
 def _first_cells(
-    words: list[bytes], ranks: dict[bytes, int], singles: np.ndarray, pairs: np.ndarray
+    words: pa.Array, ranks: dict[bytes, int], singles: np.ndarray, pairs: np.ndarray
 ) -> pa.ListArray:
     """A cell for each byte of each word. Words too long to fold get their finished tokens."""
-    data, offsets = text_bytes(pa.array(words, pa.binary()))
+    data, offsets = text_bytes(words)
     data, lengths = data.astype(np.int64), np.diff(offsets)
     merges = pairs[data << 8 | np.roll(data, -1)]
     merges[offsets[1:][lengths > 0] - 1] = _NONE
     cells = merges << 2 * _BITS | ranges(1, lengths) << _BITS | singles[data]
     folded = as_lists(np.insert(cells, offsets[:-1], _NO_MERGE | _NONE), offsets_of(lengths + 1))
     long = np.flatnonzero(lengths > MAX_FOLDED_BYTES)
-    finished = [_NO_MERGE | np.array([_NONE, *_merge_by_heap(words[n], ranks)]) for n in long]
+    merged = (_merge_by_heap(word, ranks) for word in words.take(long).to_pylist())
+    finished = [_NO_MERGE | np.array([_NONE, *tokens]) for tokens in merged]
     order = np.arange(len(words))
     order[long] = len(words) + np.arange(len(long))
     return pa.concat_arrays([folded, pa.array(finished, folded.type)]).take(order)

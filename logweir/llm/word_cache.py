@@ -3,40 +3,63 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import count, islice
+from collections.abc import Iterable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from logweir.llm.arrays import as_lists, offsets_of
 
 # New words get rarer the longer a task runs, so tokenising tasks are given about this much text.
 TASK_BYTES = 256 << 20
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 48 << 20
 
 ID_LISTS = pa.list_(pa.int32())
 
-_ENTRY_BYTES = 110
-
 
 class WordNumbers:
-    """Numbers words in the order in which they are first met, after some that are known."""
+    """Numbers words in the order in which they are first met, after some that are known.
+
+    Words are found by their sorted hashes and then compared, which takes a fifth of the memory of
+    a dictionary.
+    """
 
-    def __init__(self, known: Sequence = ()):
-        self._numbers = defaultdict(count(len(known)).__next__, zip(known, count()))
-        self.size_bytes = 0
+    def __init__(self, known: Iterable[bytes] = ()):
+        self._words = pa.array([], pa.binary())
+        self._hashes, self._numbers = np.empty(0, np.int64), np.empty(0, np.int32)
+        self._numbers_of(pa.array(list(known), pa.binary()))
 
     def __len__(self) -> int:
-        return len(self._numbers)
-
-    def number(self, texts: Iterable[list]) -> tuple[pa.ListArray, list]:
-        """The numbers of each text's words, and the words that were new, in order."""
-        before, number_of = len(self), self._numbers.__getitem__
-        numbered = [np.fromiter(map(number_of, words), np.int32, len(words)) for words in texts]
-        new = list(islice(reversed(self._numbers), len(self) - before))[::-1]
-        self.size_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new))
-        return as_lists(np.concatenate(numbered), offsets_of(list(map(len, numbered)))), new
+        return len(self._words)
+
+    @property
+    def size_bytes(self) -> int:
+        """The memory that the words and their index take."""
+        return self._words.nbytes + self._hashes.nbytes + self._numbers.nbytes
+
+    def number(self, texts: Iterable[list[str] | list[bytes]]) -> tuple[pa.ListArray, pa.Array]:
+        """The numbers of each text's words, and the bytes of the words that were new, in order."""
+        before, distinct = len(self), defaultdict(count().__next__)
+        places = [np.fromiter(map(distinct.__getitem__, words), int, len(words)) for words in texts]
+        numbers = self._numbers_of(pa.array(list(distinct), pa.binary()))[np.concatenate(places)]
+        return as_lists(numbers, offsets_of(list(map(len, places)))), self._words[before:]
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        numbers, is_new = np.zeros(len(words), np.int32), np.ones(len(words), bool)
+        if len(self):
+            numbers[order] = self._numbers.take(slots, mode="clip")
+            is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
+        numbers[is_new] = len(self) + np.arange(is_new.sum())
+        added, slots = order[is_new[order]], slots[is_new[order]]
+        self._hashes = np.insert(self._hashes, slots, hashes[added])
+        self._numbers = np.insert(self._numbers, slots, numbers[added])
+        self._words = pa.concat_arrays([self._words, words.filter(is_new)])
+        return numbers
 
 
 def spell(texts: pa.ListArray, ids_of_words: pa.ListArray) -> pa.ListArray:

@@ -7,8 +7,11 @@ longest first, each into the open sequence with the least room that still holds
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from logweir.llm.arrays import as_binary, as_lists, in_slices, offsets_of, owners_of, ranges
+from logweir.llm.arrays import as_binary, in_slices, offsets_of, owners_of, ranges
 from logweir.llm.corpus import gather, texts_of
 from logweir.llm.word_cache import CACHE_BYTES, ID_LISTS, TASK_BYTES, WordNumbers, spell
 from logweir.operators.frames import summarise
@@ -33,6 +36,7 @@ _PIECE = {
 }
 _PLACE = ("sequence_id", "offset")
 _WORDS_PER_CALL = 256
+_PLAIN_WORD = re.compile("([A-Za-z]+)([,.]?)")
 _SPACING_PROBE = " Two  words,\tthen\r\n\n3 more\x0bof\x0cthem. "
 
 
@@ -146,35 +150,61 @@ def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
         yield pa.record_batch([batch["row"], *places], ["row", *_PLACE])
 
 
+class _WordTokenizer:
+    """A tokenizer for single words, with the shortcuts that a probe shows it to allow."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        apart = chain.from_iterable(self._encode(_SPACING_PROBE.split()))
+        self._drops_spacing = [list(apart)] == self._encode([_SPACING_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        plain = [*(string.ascii_letters + end for end in ("", ",", ".")), *added]
+        plain = [word for word in plain if _PLAIN_WORD.fullmatch(word)]
+        self._only_lowers = list(map(self._merge_plain, plain)) == self._encode(plain)
+
+    def split(self, text: bytes) -> list[bytes]:
+        """The text's words if white space leaves no trace in the ids, and else the whole text."""
+        return text.split() if self._drops_spacing else [text]
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. Plain words go straight to the merges, which is three times as fast."""
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [self._only_lowers and self._merge_plain(text) for text in texts]
+        others = iter(self._encode([text for text, own in zip(texts, ids) if not own]))
+        return pa.array([own or next(others) for own in ids], ID_LISTS)
+
+    def _merge_plain(self, word: str) -> list[int] | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        return [token.id for part in plain.groups() if part for token in self._merge(part.lower())]
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        ids: list[list[int]] = [[] for _ in words]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            for word, token in zip(encoded.word_ids, encoded.ids):
+                ids[start + word].append(token)
+        return ids
+
+
 def _tokenise(
     batches: Iterator[pa.RecordBatch], definition: str, cache_bytes: int
 ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Documents' ids and token ids. A tokenizer that drops white space sees each word once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe = _SPACING_PROBE.encode()
-    by_word = _ids_of(probe.split(), tokenizer).values == _ids_of([probe], tokenizer).values
-    numbers = None
+    """The ids and the token ids of documents, with each distinct word tokenised once."""
+    tokenizer, numbers = _WordTokenizer(definition), None
     for batch in in_slices(batches, 2 << 20):
         if numbers is None or numbers.size_bytes > cache_bytes:
             numbers, known = WordNumbers(), pa.array([], ID_LISTS)
         texts = batch["text"].cast(pa.binary()).to_pylist()
-        numbered, new = numbers.number(text.split() if by_word else [text] for text in texts)
-        known = pa.concat_arrays([known, _ids_of(new, tokenizer)])
+        numbered, new = numbers.number(map(tokenizer.split, texts))
+        known = pa.concat_arrays([known, tokenizer.ids_of(new)])
         yield batch["doc_id"], spell(numbered, known)
 
 
-def _ids_of(words: list[bytes], tokenizer: Tokenizer) -> pa.ListArray:
-    ids, counts = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
-        counts += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-    return as_lists(np.array(ids, np.int32), offsets_of(counts))
-
-
 def _cut(doc_ids: pa.Array, tokens: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     ids = np.insert(tokens.values.to_numpy(), tokens.offsets.to_numpy()[1:], end_id)
     sizes = tokens.value_lengths().to_numpy().astype(np.int64) + 1

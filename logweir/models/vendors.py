@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.functions.json_lines import all_json_members
-from logweir.functions.syntax import array_of, case, literal, matches
-from logweir.functions.text import is_data_line, is_present, split_on_tabs, split_on_whitespace
+from logweir.functions.syntax import array_of, case, is_in, literal, matches
+from logweir.functions.text import (
+    as_double,
+    is_data_line,
+    is_present,
+    percent_decoded,
+    split_on_tabs,
+    split_on_whitespace,
+)
 from logweir.functions.urls import base_name
 from logweir.operators.formats import Formats, Layout
 from logweir.operators.frames import extend, pin, summarise
 from logweir.operators.joins import broadcast_if_small
 from logweir.operators.mappers import as_source
-from logweir.operators.ordered import first_per_group
+from logweir.operators.ordered import first_per_group, over
 from logweir.operators.parse import parse_lines, with_layout
 from logweir.schema import CANONICAL_COLUMNS, MAPPED_COLUMNS
 from logweir.session import checkpointed
@@ -32,32 +39,47 @@ _DELIMITERS = {
 # Words are counted under so many hashes, which bounds a field's profile even if it holds ids.
 _WORD_HASHES = 1 << 16
 
+_DURATIONS = ("turnaround_time", "transfer_time")
 _FIELD = ["feed", "delimiter", "field"]
 _KNOWN = ["like_layout", "canonical_column"]
 _PROPOSAL = ["canonical_column", "like_layout", "resemblance"]
 
 
 def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> DataFrame:
-    """One row per field of each unknown ``feed``, the objects whose names differ only in ids.
+    """Apply ``draft_feeds`` to the objects of unknown layout whose names differ only in ids."""
+    unknown = with_layout(lines, formats).where("layout IS NULL")
+    feed = f"regexp_replace({base_name('file_name')}, '[A-Za-z]*[0-9][0-9A-Za-z]*', '#')"
+    return draft_feeds(extend(unknown, feed=feed), lines, formats, stored)
+
+
+def draft_feeds(
+    unknown: DataFrame, lines: DataFrame, formats: Formats, stored: DataFrame
+) -> DataFrame:
+    """One row per field of each ``feed`` of ``unknown`` lines, with the column that it may mean.
 
     The ``delimiter`` is the one that cuts most lines into equally many fields. A field is compared
-    with the stored columns of each CDN, and with their raw times and URLs, by the overlap of its
-    values' patterns. Fields and columns are then paired off, best ``resemblance`` (0 to 1) first.
-    A field that resembles no free column well enough gets no ``canonical_column``.
+    with the stored columns of each CDN, and with the raw times and URLs in its ``lines``, by the
+    overlap of its values' patterns. Fields and columns are then paired off, best ``resemblance``
+    (0 to 1) first. A field that resembles no free column well enough gets no ``canonical_column``.
     """
     data_lines = lines.where(is_data_line())
-    unknown = with_layout(data_lines, formats).where("layout IS NULL")
-    feed = f"regexp_replace({base_name('file_name')}, '[A-Za-z]*[0-9][0-9A-Za-z]*', '#') AS feed"
-    feeds = checkpointed(unknown.selectExpr(feed, "line"))
+    feeds = checkpointed(unknown.where(is_data_line()).select("feed", "line"))
     values = _field_values(feeds.join(broadcast_if_small(_delimiters(feeds)), "feed"))
     places = summarise(
         values,
         [*_FIELD, "position"],
         lines="count(*)",
+        variety="approx_count_distinct(value) / count(*)",
+        magnitude=f"avg(log1p({as_double('value')}))",
         example=f"max(if({is_present('value')}, (xxhash64(line), value), NULL))",
     )
     fields = summarise(
-        places, _FIELD, position="max_by(position, (lines, position))", example="max(example).value"
+        places,
+        _FIELD,
+        position="max_by(position, (lines, position))",
+        example="max(example).value",
+        magnitude="max(magnitude)",
+        variety="max(variety)",
     )
 
     known = _stored_values(stored).union(_raw_values(data_lines, formats))
@@ -68,9 +90,21 @@ def draft_layouts(lines: DataFrame, formats: Formats, stored: DataFrame) -> Data
         [*_FIELD, *_KNOWN],
         resemblance=f"round(sqrt({' * '.join(per_level)}), 6)",
     )
-    return fields.join(_pair_off(overlaps), ["feed", "field"], "left").select(
-        "feed", "delimiter", "position", "field", "example", *_PROPOSAL
-    )
+    proposals = _tell_lookalikes_apart(fields.join(_pair_off(overlaps), ["feed", "field"], "left"))
+    return proposals.select("feed", "delimiter", "position", "field", "example", *_PROPOSAL)
+
+
+def _tell_lookalikes_apart(proposals: DataFrame) -> DataFrame:
+    """A feed's longest duration is its turnaround time, and a lone, varied address its client."""
+    is_duration = is_in("canonical_column", _DURATIONS)
+    place = f"row_number() {over(['feed', is_duration], 'magnitude DESC, field')}"
+    lacks_client = "count_if(canonical_column = 'client_ip') OVER (PARTITION BY feed) = 0"
+    corrections = [
+        (is_duration, f"get({literal(_DURATIONS)}, {place} - 1)"),
+        (f"canonical_column = 'edge_ip' AND variety > 0.1 AND {lacks_client}", "'client_ip'"),
+    ]
+    column = case(corrections, "canonical_column")
+    return proposals.selectExpr("* EXCEPT (canonical_column)", f"{column} AS canonical_column")
 
 
 def _pair_off(overlaps: DataFrame) -> DataFrame:
@@ -99,20 +133,22 @@ def _delimiters(feeds: DataFrame) -> DataFrame:
         ["feed", "preference"],
         splits_most="2 * sum(if(width > 1, count, 0)) > sum(count)",
         merit="max(count * ln(greatest(width, 1)))",
+        usual_width="max_by(width, (count, width))",
     )
     ways = extend(ways, delimiter=f"{literal(list(_DELIMITERS))}[preference]")
     order = "(delimiter = 'json' AND splits_most) DESC, merit DESC, preference"
-    return first_per_group(ways, ["feed"], order, 1).select("feed", "delimiter")
+    return first_per_group(ways, ["feed"], order, 1).select("feed", "delimiter", "usual_width")
 
 
 def _field_values(lines: DataFrame) -> DataFrame:
-    """One row per value. JSON members are known by their name, and tokens by their position."""
+    """One row per value. JSON members are known by name, and tokens of whole lines by position."""
     split = extend(
         lines,
         names=f"if(delimiter = 'json', {all_json_members('line')}.key, NULL)",
         tokens=case((f"delimiter = '{name}'", tokens) for name, tokens in _DELIMITERS.items()),
     )
-    values = split.selectExpr("*", "posexplode(tokens) AS (position, value)")
+    whole = "if(delimiter = 'json' OR size(tokens) = usual_width, tokens, NULL)"
+    values = split.selectExpr("*", f"posexplode({whole}) AS (position, value)")
     return extend(values, field="coalesce(names[position], concat('field_', position))")
 
 
@@ -146,19 +182,27 @@ def _raw_values(lines: DataFrame, formats: Formats) -> DataFrame:
 def _patterns(values: DataFrame, field: list[str], share: str) -> DataFrame:
     """Each field's share of every pattern, on two levels: its words, and its values' outlines.
 
-    Digits are masked, except in short codes. An outline tells which signs a value has, whether it
-    has letters and digits, and roughly how long it is. No raw value is shuffled.
+    Digits are masked, except in short codes and at the start of a whole number. An outline tells
+    which signs a value has, how many dots, whether it has letters and digits, and roughly how long
+    it is. No raw value is shuffled.
     """
     # Recent times since 1970 look alike in seconds and milliseconds, with or without a point.
     is_epoch = matches("value", "1[0-9]{9}(?:[.]?[0-9]{3})?")
     text = case(
-        [("octet_length(value) <= 3", "lower(value)"), (is_epoch, "'<epoch>'")],
-        "regexp_replace(lower(value), '[0-8]', '9')",
+        [
+            ("octet_length(value) <= 3", "lower(value)"),
+            (is_epoch, "'<epoch>'"),
+            (matches("value", "[0-9]+"), "rpad(left(value, 1), length(value), '9')"),
+        ],
+        f"regexp_replace(lower({percent_decoded('value')}), '[0-8]', '9')",
     )
     texts = pin(values.where(is_present("value")).select(*field, "value"), text=text)
     words = "regexp_extract_all(text, '[a-z]+|[0-9]+', 0)"
-    traits = ", ".join(f"int(text RLIKE '[{kind}]')" for kind in ("a-z", "0-9", *"./:=-"))
-    outline = f"concat({traits}, floor(log(4, length(text))))"
+    signs = [f"contains(text, '{sign}')" for sign in "/:=-"]
+    kinds = ["text RLIKE '[a-z]'", "text RLIKE '[0-9]'", *signs]
+    dots = "least(octet_length(text) - octet_length(replace(text, '.')), 2)"
+    traits = ", ".join(f"int({kind})" for kind in kinds)
+    outline = f"concat({traits}, {dots}, floor(log(4, length(text))))"
     levels = f"posexplode(array({words}, array({outline}))) AS (level, patterns)"
     found = extend(texts.selectExpr(*field, levels), word="explode(patterns)")
     patterns = extend(found, pattern=f"pmod(hash(word), {_WORD_HASHES})")

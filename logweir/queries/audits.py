@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.urls import folder_of
 from logweir.models import vendors
 from logweir.operators.canonical import with_load_time
+from logweir.operators.frames import extend
 from logweir.operators.route import loadable_records
 from logweir.plans import catchup
 from logweir.queries.workspace import RUN_TIME, Workspace
@@ -103,6 +105,13 @@ def infer_new_vendor_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.draft_layouts(data.lines, data.formats, data.requests)
 
 
+def draft_trial_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft a layout for each vendor on trial, whose logs lie in a folder of their own."""
+    data = DataFolder(spark, data_dir)
+    trials = extend(data.table("trial_lines"), feed=folder_of("uri"))
+    return vendors.draft_feeds(trials, data.lines, data.formats, data.requests)
+
+
 def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find objects that were delivered again under another name or bucket."""
     data = DataFolder(spark, data_dir)

@@ -15,6 +15,7 @@ from logweir.schema import STORED_COLUMNS, ddl
 
 SCHEMAS = {
     "log_lines": "uri string, line_no bigint, line string",
+    "trial_lines": "uri string, line_no bigint, line string",
     "log_objects": "uri string, size_bytes bigint, arrived_at timestamp_ntz",
     "gzip_objects": "uri string, content binary",
     "ingest_runs": (

@@ -107,6 +107,7 @@ def write_awkward_folder(folder: Path) -> str:
     return write_folder(
         folder,
         log_lines=lines,
+        trial_lines=lines,
         log_objects=[*landed, *((f"/never/{name}", size, NOON) for name, size in sizes.items())],
         gzip_objects=[(name, packed(texts)) for name, texts in objects.items()],
         ingest_runs=_runs(listed),

@@ -201,3 +201,19 @@ def test_fields_of_unknown_feeds_are_recognised(spark, larger_dir):
         ("newvendor-#.json.gz", "json", 0, "at", "request_time"),
         ("newvendor-#.json.gz", "json", 2, "url", "request_path"),
     }
+
+
+def test_trial_feeds_tell_durations_addresses_and_ports_apart(spark, larger_dir):
+    data, chance = DataFolder(spark, larger_dir), Random(11)
+
+    def line():
+        first_byte = chance.uniform(0.002, 0.05)
+        address = f"10.0.{chance.randrange(250)}.{chance.randrange(1, 20)}"
+        return f"{first_byte:.3f};{address};{chance.randrange(10_000, 65_536)};{2 * first_byte:.3f}"
+
+    lines = [*(line() for _ in range(300)), f"shifted;{line()}"]
+    unknown = frame(spark, "trial_lines", numbered({"x": lines})).selectExpr("uri AS feed", "line")
+    draft = vendors.draft_feeds(unknown, data.lines, data.formats, data.requests)
+    first, address, port, whole = dict(rows(draft, "position", "canonical_column")).values()
+    assert (first, address, whole) == ("transfer_time", "client_ip", "turnaround_time")
+    assert port != "asnum"

@@ -11,6 +11,7 @@ from logweir.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_GROUPS = 50_000
+MIN_HOT_ROWS = 64
 SALTS = 64
 
 
@@ -71,7 +72,7 @@ def join_groups(
     once, and should be stored tables.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
-    is_hot = F.col(size) >= total / hot_groups
+    is_hot = F.col(size) >= max(total / hot_groups, MIN_HOT_ROWS)
     hot = groups.where(is_hot)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.where(~is_hot), key))

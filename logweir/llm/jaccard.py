@@ -26,7 +26,9 @@ from logweir.llm.shingles import Banding, Overlaps, Shingles
 from logweir.operators.components import connected_components
 from logweir.operators.frames import extend, summarise
 from logweir.operators.joins import broadcast_if_small, join_groups
-from logweir.session import checkpointed
+from logweir.session import checkpointed, shuffle_partitions
+
+_LEAST_TASK_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -214,8 +216,12 @@ def _in_tiles(tiles: DataFrame, candidates: DataFrame, tiling: Tiling) -> Groupe
     keyed = extend(dealt, low="least(block, other)", high="greatest(block, other)")
     # Near copies compress so well that Spark, going by shuffled bytes, would use too few tasks.
     size = tiles.selectExpr("sum(bytes * meets)").first()[0] or 0
-    tasks = size // tiling.most_bytes + 1
-    return keyed.repartition(tasks, "anchor", "low", "high").groupBy("anchor", "low", "high")
+    width = min(shuffle_partitions(tiles.sparkSession), size // _LEAST_TASK_BYTES)
+    tasks = max(size // tiling.most_bytes + 1, width)
+    # The tiles of a neighbourhood go to consecutive tasks, so that no task gets several by chance.
+    number = "abs(xxhash64(anchor) DIV 2) + bigint(high) * (high + 1) DIV 2 + low"
+    placed = extend(keyed, task=f"int(({number}) % {tasks})").repartitionById(tasks, "task")
+    return placed.groupBy("task", "anchor", "low", "high")
 
 
 def _link_counts(checked: DataFrame, cores: DataFrame) -> DataFrame:

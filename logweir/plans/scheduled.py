@@ -19,7 +19,7 @@ from logweir.session import checkpointed, shared_folder
 from logweir.sinks.gzip_text import write_gzip_text
 from logweir.sinks.quarantine import REJECTED_LINE_COLUMNS
 from logweir.sinks.unclassified import record_text
-from logweir.sinks.versioned import VersionedTable, write_partitioned
+from logweir.sinks.versioned import Step, VersionedTable, write_partitioned
 from logweir.sinks.warehouse import DESTINATION, PARTITION_COLUMNS, Warehouse, conformed
 from logweir.sources.input_lists import failed_runs, object_reads
 from logweir.sources.log_files import own_uri, read_log_files
@@ -47,7 +47,8 @@ def run_launches(
 
     A launch that names an absent path loads nothing; the others go on. An object is loaded once
     for each time that it is listed, but parsed only once, and one job writes for all projects,
-    whose warehouses have to lie on one store. ``triage_launches`` keeps the other lines.
+    whose warehouses have to lie on one store. Repeating the same launches doubles nothing.
+    ``triage_launches`` keeps the other lines.
     """
     if unknown := sorted(set(projects_of(runs)) - warehouses.keys()):
         raise LookupError(f"no warehouse was given for the projects {', '.join(unknown)}")
@@ -71,9 +72,9 @@ def run_launches(
             first_request="min(request_time)",
             last_request="max(request_time)",
         )
-        report = checkpointed(appended)
+        report, step = checkpointed(appended), _step_of(runs)
         for number, warehouse in enumerate(warehouses.values()):
-            warehouse.append_folder(f"{staging}/project_no={number}")
+            warehouse.append_folder(f"{staging}/project_no={number}", step)
     return report
 
 
@@ -98,7 +99,8 @@ def triage_launches(
     are placed under that folder and cannot lead out of it. All other unloaded lines are
     quarantined, and so are the unclassified ones of a launch without a prefix.
 
-    Returns the records and source files per launch, sink and target, as read back.
+    Returns the records and source files per launch, sink and target, as read back. Repeating the
+    same launches doubles nothing.
     """
     prefix = f"if({trimmed('txt_output_prefix')} <> '', txt_output_prefix, NULL)"
     stamp = "translate(left(string(started_at), 19), ' -:', '-')"
@@ -118,7 +120,7 @@ def triage_launches(
     records = extend(kept.where("text IS NOT NULL"), path=f"concat({folder}, '/', name)")
     files = write_gzip_text(records)
     staged = quarantine.stage(kept.where("text IS NULL"))
-    quarantine.commit(staged)
+    quarantine.commit(staged, step=_step_of(runs))
 
     targets = records.selectExpr(f"{own_uri('path')} AS uri", "target").distinct()
     members = "from_json(line, '_run_id string, _file_name string')"
@@ -132,6 +134,10 @@ def triage_launches(
     return summarise(both, ["run_id", "sink", "target"], **counts)
 
 
+def _step_of(runs: DataFrame) -> Step:
+    return Step.of(*runs.selectExpr("count(*)", "bit_xor(xxhash64(run_id))").first())
+
+
 def _reads(runs: DataFrame, objects: DataFrame, *launch: str) -> DataFrame:
     if failures := failed_runs(runs, objects).count():
         log.warning("%d launches name a path that does not exist and read nothing", failures)

@@ -35,7 +35,8 @@ def test_each_project_keeps_only_its_own_tables_and_columns(spark, sample, lande
     }
     runs = [(no, NOON, name, f"{uri()},{uri()}") for no, name in enumerate(tables)]
     runs = frame(spark, "ingest_runs", runs)
-    scheduled.run_launches(runs, *landed, sample.settings(), warehouses)
+    for _ in range(2):
+        scheduled.run_launches(runs, *landed, sample.settings(), warehouses)
     held = [rows(warehouse.read(), "client_ip") for warehouse in warehouses.values()]
     assert held == [[("192.0.2.1",)] * 2, [(None,)] * 2, []]
 

@@ -13,6 +13,9 @@ from logweir.operators.frames import estimated_bytes, summarise
 
 TEXT = "coalesce(CAST(text AS STRING), '')"
 
+# Spark keeps track of every pair of tasks in a shuffle, so beyond this, groups share a task.
+MAX_TASKS = 50_000
+
 # Less text than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 256 << 10
 _SMALL_TABLE_BYTES = 32 << 20
@@ -63,6 +66,11 @@ def gather(texts: DataFrame, task_bytes: int) -> DataFrame:
     return spread(texts).coalesce(Size.of(texts).tasks(texts.sparkSession, task_bytes))
 
 
+def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each of ``count`` numbered groups a task, or the same share of ``MAX_TASKS``."""
+    return rows.repartitionById(min(count, MAX_TASKS), number)
+
+
 def constant_array(numbers: Iterable[int]) -> Column:
     """An array of long integers that reaches Spark in one call and is folded into a constant."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")

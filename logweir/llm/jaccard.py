@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from logweir.llm.arrays import as_lists, elements, in_slices, whole
-from logweir.llm.corpus import spread, texts_of
+from logweir.llm.corpus import deal, spread, texts_of
 from logweir.llm.shingles import Banding, Overlaps, Shingles
 from logweir.operators.components import connected_components
 from logweir.operators.frames import extend, summarise
@@ -220,7 +220,7 @@ def _in_tiles(tiles: DataFrame, candidates: DataFrame, tiling: Tiling) -> Groupe
     tasks = max(size // tiling.most_bytes + 1, width)
     # The tiles of a neighbourhood go to consecutive tasks, so that no task gets several by chance.
     number = "abs(xxhash64(anchor) DIV 2) + bigint(high) * (high + 1) DIV 2 + low"
-    placed = extend(keyed, task=f"int(({number}) % {tasks})").repartitionById(tasks, "task")
+    placed = deal(extend(keyed, task=f"int(({number}) % {tasks})"), "task", tasks)
     return placed.groupBy("task", "anchor", "low", "high")
 
 

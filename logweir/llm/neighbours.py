@@ -10,13 +10,13 @@ would have been met with the wanted probability. So recall needs no tuning to th
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logweir.llm.arrays import elements, ranges
+from logweir.llm.corpus import MAX_TASKS
 from logweir.operators.frames import extend, summarise
 
 LABEL_BITS = 48
@@ -57,15 +57,11 @@ def nearest_neighbours(
     blocks = max(1, math.ceil(queries.count() / block_rows))
     indexed = _dealt(vectors, shard=_one_of(shards), block=_each_of(blocks))
     asked = _dealt(queries, shard=_each_of(shards), block=_one_of(blocks))
-    left, right = (
-        side.repartition(shards * blocks, "shard", "block", "width").groupBy(
-            "shard", "block", "width"
-        )
-        for side in (indexed, asked)
-    )
-    search = partial(_search_shard, k=k, recall=recall, trees=trees)
+    tile, tasks = ["shard", "block", "width"], min(shards * blocks, MAX_TASKS)
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (indexed, asked))
     found = left.cogroup(right).applyInArrow(
-        lambda shard, block: search(shard, block), "query_id bigint, vec_id bigint, score double"
+        lambda shard, block: _search_shard(shard, block, k, recall, trees),
+        "query_id bigint, vec_id bigint, score double",
     )
     ranked = extend(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from logweir.llm.arrays import as_binary, in_slices, offsets_of, owners_of, ranges
-from logweir.llm.corpus import gather, texts_of
+from logweir.llm.corpus import deal, gather, texts_of
 from logweir.llm.word_cache import CACHE_BYTES, ID_LISTS, TASK_BYTES, WordNumbers, spell
 from logweir.operators.frames import summarise
 from logweir.session import checkpointed
@@ -79,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 32_768) ->
     # The row's place in the checkpoint parts repeated rows, and is the same if a task is rerun.
     shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).cast("int")
     dealt = pieces.select(F.struct("*").alias("row"), shard.alias("shard"))
-    ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions(
+    ordered = deal(dealt, "shard", shards).sortWithinPartitions(
         "shard", F.desc("row.length"), "row.doc_id", "row.piece"
     )
     schema = StructType([dealt.schema["row"], *(StructField(name, LongType()) for name in _PLACE)])

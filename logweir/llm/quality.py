@@ -8,7 +8,6 @@ weighted by their lengths.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +57,8 @@ def fit_quality(
 
 def quality_score(model: ChainCrf) -> Column:
     """The score of the column ``text``, from 0 to 1. Null, empty and blank texts score 0."""
-    score = partial(_scores, model=model)
-    return F.arrow_udf(lambda texts: score(texts), "double")(F.expr(f"make_valid_utf8({TEXT})"))
+    score = F.arrow_udf(lambda texts: _scores(texts, model), "double")
+    return score(F.expr(f"make_valid_utf8({TEXT})"))
 
 
 def score_quality(docs: DataFrame, model: ChainCrf, threshold: float = THRESHOLD) -> DataFrame:

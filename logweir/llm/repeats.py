@@ -34,7 +34,7 @@ from logweir.llm.arrays import (
     run_offsets,
     text_bytes,
 )
-from logweir.llm.corpus import TEXT, Size
+from logweir.llm.corpus import TEXT, Size, deal
 from logweir.llm.prefix_free import Parsing
 
 _PHRASES_AT_ONCE = 1 << 18
@@ -77,20 +77,21 @@ def _search(docs: DataFrame, length: int, whole_characters: bool, block_bytes: i
     spark, size = docs.sparkSession, Size.of(docs)
     blocks, shards = size.tasks(spark, block_bytes), size.tasks(spark, 2 * block_bytes)
     search = _Search(Parsing(length), shards, whole_characters)
-    texts = docs.select(
+    numbered = docs.select(
         F.struct("*").withField("text", F.lit("")).alias("row"),
         F.expr(f"coalesce(bigint(doc_id), {_LAST_DOCUMENT}) AS owner"),
         F.expr(f"binary({TEXT}) AS text"),
         F.expr(f"int(pmod(xxhash64(doc_id, {TEXT}), {blocks})) AS block"),
-    ).repartitionById(blocks, "block")
+    )
+    texts = deal(numbered, "block", blocks)
 
     def at_blocks(answers: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        delivered = answers.repartitionById(blocks, "block").groupBy("block")
+        delivered = deal(answers, "block", blocks).groupBy("block")
         paired = texts.groupBy("block").cogroup(delivered)
         return paired.applyInArrow(lambda block, mail: step(block, mail), schema)
 
     def at_shards(messages: DataFrame, step: Callable, answer: str) -> DataFrame:
-        delivered = messages.repartitionById(shards, "shard").groupBy("shard")
+        delivered = deal(messages, "shard", shards).groupBy("shard")
         return delivered.applyInArrow(lambda mail: step(mail), f"block int, shard int, {answer}")
 
     tags = texts.groupBy("block").applyInArrow(

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from logweir.llm import corpus
 from logweir.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack
 from logweir.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts, with_clashing
@@ -73,7 +74,8 @@ def test_odd_and_long_texts_while_the_word_cache_overflows(spark, name):
     assert rows(pieces) == expected_pieces(dict(enumerate(texts)), name, 500)
 
 
-def test_shards_place_every_piece_even_if_repeated_or_without_id(spark):
+def test_shards_place_every_piece_even_if_repeated_or_without_id(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_TASKS", 4)
     pieces = spark.range(6000).selectExpr(
         "nullif(id % 5, 0) AS doc_id", "0 AS piece", "id * id % 60 + 1 AS length"
     )

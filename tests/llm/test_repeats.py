@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from logweir.llm import corpus
 from logweir.llm.arrays import text_bytes
 from logweir.llm.prefix_free import Parsing
 from logweir.llm.queries import repeated_passages
@@ -82,7 +83,8 @@ def test_stored_documents_match_brute_force(spark, larger_dir):
 
 
 @pytest.mark.parametrize("alphabet, length", [("a\0", 50), ("abcdefgh é漢", 50), ("abc", 21)])
-def test_many_blocks_and_shards_match_brute_force(spark, alphabet, length):
+def test_many_blocks_and_shards_match_brute_force(spark, monkeypatch, alphabet, length):
+    monkeypatch.setattr(corpus, "MAX_TASKS", 3)
     texts = spliced_texts(length, alphabet, 300)
     found = found_by_spark(documents(spark, texts), length=length, block_bytes=4000)
     assert found == brute_force(list(enumerate(texts)), length)

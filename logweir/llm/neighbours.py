@@ -10,6 +10,7 @@ would have been met with the wanted probability. So recall needs no tuning to th
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    recall: float = 0.95,
-    trees: int = 64,
+    recall: float = 0.9,
+    trees: int = 128,
     shard_rows: int = 32_768,
     block_rows: int = 16_384,
 ) -> DataFrame:
@@ -59,8 +60,9 @@ def nearest_neighbours(
     asked = _dealt(queries, shard=_each_of(shards), block=_one_of(blocks))
     tile, tasks = ["shard", "block", "width"], min(shards * blocks, MAX_TASKS)
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (indexed, asked))
+    goal = Goal.of_one_shard(k, recall, shards)
     found = left.cogroup(right).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, recall, trees),
+        lambda shard, block: _search_shard(shard, block, goal, trees),
         "query_id bigint, vec_id bigint, score double",
     )
     ranked = extend(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
@@ -91,6 +93,28 @@ def _dealt(rows: DataFrame, **places: str) -> DataFrame:
     return extend(unique, width="size(embedding)", **places)
 
 
+class Goal(NamedTuple):
+    """Keep the ``k`` best, and go on until the ``sure`` best are each met with this ``chance``."""
+
+    k: int
+    sure: int
+    chance: float
+
+    @classmethod
+    def of_one_shard(cls, k: int, recall: float, shards: int) -> Goal:
+        """Neighbours fall into shards at random, so a shard has to be sure of only its best few.
+
+        The chance that it holds more of them uses up to a quarter of the misses that are allowed.
+        """
+
+        def crowded(sure: int) -> float:
+            ways = (math.comb(k - 1, n) * (shards - 1) ** (k - 1 - n) for n in range(sure, k))
+            return sum(ways) / shards ** (k - 1)
+
+        sure = next((n for n in range(1, k) if crowded(n) < (1 - recall) / 4), k)
+        return cls(k, sure, recall + crowded(sure))
+
+
 class Forest:
     """The sorted labels of one shard's vectors, tree after tree in a single array."""
 
@@ -111,7 +135,7 @@ class Forest:
         return bits.astype(np.int64) | (np.arange(len(self._planes)) << LABEL_BITS)
 
     def search(
-        self, own_id: int, query: np.ndarray, labels: np.ndarray, k: int, recall: float
+        self, own_id: int, query: np.ndarray, labels: np.ndarray, goal: Goal
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The nearest ids, their distances, and how many vectors had to be measured."""
         cut = np.arange(LABEL_BITS + 1)[:, None]
@@ -130,11 +154,11 @@ class Forest:
                 seen[rows] = True
                 ids = np.concatenate([ids, self.ids[rows]])
                 distances = np.append(distances, np.linalg.norm(self.vectors[rows] - query, axis=1))
-                best = np.lexsort((ids, distances))[:k]
+                best = np.lexsort((ids, distances))[: goal.k]
                 ids, distances, low, high = ids[best], distances[best], lows[level], highs[level]
-            if len(ids) == k:
-                in_one_tree = self._agreement(norm, distances[-1]) ** (LABEL_BITS - level)
-                if (1 - in_one_tree) ** len(labels) < 1 - recall:
+            if len(ids) == goal.k:
+                in_a_tree = self._agreement(norm, distances[goal.sure - 1]) ** (LABEL_BITS - level)
+                if (1 - in_a_tree) ** len(labels) < 1 - goal.chance:
                     break
         return ids, distances, int(seen.sum())
 
@@ -147,13 +171,13 @@ class Forest:
         return 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, recall: float, trees: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, goal: Goal, trees: int) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return _FOUND.empty_table()
     forest = Forest(*_ids_and_vectors(shard.sort_by("vec_id")), trees)
     query_ids, queries = _ids_and_vectors(block)
     asked = zip(query_ids, queries, forest.labels_of(queries))
-    ids, distances, _ = zip(*(forest.search(*query, k, recall) for query in asked))
+    ids, distances, _ = zip(*(forest.search(*query, goal) for query in asked))
     askers = np.repeat(query_ids, [len(found) for found in ids])
     return pa.table([askers, np.concatenate(ids), np.concatenate(distances)], schema=_FOUND)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logweir.llm.neighbours import Forest, measured_recall, nearest_neighbours
+from logweir.llm.neighbours import Forest, Goal, measured_recall, nearest_neighbours
 from logweir.llm.queries import nearest_embeddings
 from tests.llm.support import stored, with_clashing
 from tests.support import rows
@@ -51,7 +51,7 @@ def test_recall_holds_far_from_the_origin_over_many_shards_and_blocks(spark):
     indexed = table(spark, vectors)
     queries = indexed.where("vec_id % 50 = 0")
     exact = exact_neighbours(vectors, range(0, 6000, 50))
-    found = nearest_neighbours(indexed, queries, shard_rows=1000, block_rows=50)
+    found = nearest_neighbours(indexed, queries, recall=0.95, shard_rows=1000, block_rows=50)
     exhaustive = nearest_neighbours(indexed, queries, recall=1)
     assert rows(exhaustive.drop("score")) == exact
     assert measured_recall(found, exhaustive) == pytest.approx(recall(rows(found), exact))
@@ -63,11 +63,17 @@ def test_a_search_among_clusters_measures_few_vectors():
     centres = np.repeat(chance.normal(size=(200, 32)), 50, axis=0)
     vectors = centres + 0.1 * chance.normal(size=centres.shape)
     forest = Forest(np.arange(len(vectors)), vectors, trees=32)
-    ids, _, measured = forest.search(0, vectors[0], forest.labels_of(vectors[:1])[0], 10, 0.99)
+    [labels] = forest.labels_of(vectors[:1])
+    ids, _, measured = forest.search(0, vectors[0], labels, Goal(10, 10, 0.99))
     assert ids.tolist() == [id for *_, id in exact_neighbours(vectors, [0])]
     assert measured < len(vectors) / 50
 
 
+def test_the_more_shards_the_fewer_neighbours_each_has_to_be_sure_of():
+    assert [Goal.of_one_shard(10, 0.9, shards).sure for shards in (1, 4, 40, 400)] == [10, 6, 2, 1]
+    assert Goal.of_one_shard(10, 1, 400) == (10, 10, 1)
+
+
 def test_ties_go_to_the_smaller_id(spark):
     copies = table(spark, [[1.0, 2.0]] * 300)
     found = nearest_neighbours(copies, copies.where("vec_id = 1"), k=3)

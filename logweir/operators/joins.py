@@ -63,7 +63,11 @@ def join_salted(
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, hot_groups: int = MAX_HOT_GROUPS
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str | list[str],
+    size: str,
+    hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Inner-join rows to one narrow row per ``key``, whose column ``size`` counts the key's rows.
 

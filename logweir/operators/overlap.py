@@ -45,20 +45,25 @@ def overlap_groups(holdings: DataFrame, small_set_items: int = SMALL_SET_ITEMS)
 
 def _undecided(holdings: DataFrame) -> DataFrame:
     """The holdings that may still link two groups, with their holder's number of such ``items``."""
-    spans = summarise(holdings, ["item"], reaches="min(root) <> max(root)").where("reaches")
-    reaching = checkpointed(join_back(holdings, spans, ["item"], "left_semi"))
+    spans = summarise(holdings, ["item"], reaches="min(root) <> max(root)", holders="count(*)")
+    reaching = join_groups(holdings, checkpointed(spans.where("reaches")), "item", "holders")
+    reaching = checkpointed(reaching.select(*holdings.columns))
     sizes = summarise(reaching, ["holder"], items="count(*)").where(f"items >= {MIN_SHARED}")
     return checkpointed(join_groups(reaching, checkpointed(sizes), "holder", "items"))
 
 
 def _nominations(undecided: DataFrame) -> DataFrame:
     """Links between the roots of different groups, at most one for each holding."""
-    lowest = {"nominee": "min(struct(holder, root))"}
-    by_item = join_back(undecided, summarise(undecided, ["item"], **lowest), ["item"])
+
+    def with_nominee(rows: DataFrame, key: str) -> DataFrame:
+        lowest = summarise(rows, [key], nominee="min(struct(holder, root))", holders="count(*)")
+        return join_groups(rows, checkpointed(lowest), key, "holders")
+
+    by_item = with_nominee(undecided, "item")
     votes = by_item.groupBy("holder", "root", "nominee").count().where(f"count >= {MIN_SHARED}")
     first_items = first_per_group(undecided, ["holder"], "item", MIN_SHARED)
     starts = summarise(first_items, ["holder", "root"], start="sort_array(collect_list(item))")
-    by_start = join_back(starts, summarise(starts, ["start"], **lowest), ["start"])
+    by_start = with_nominee(checkpointed(starts), "start")
     links = votes.select("root", "nominee").union(by_start.select("root", "nominee"))
     return links.selectExpr("root", "nominee.root AS other").where("root <> other")
 

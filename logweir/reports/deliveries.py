@@ -9,8 +9,8 @@ from logweir.functions.times import from_millis, to_millis
 from logweir.functions.urls import folder_of
 from logweir.operators.canonical import canonical_records
 from logweir.operators.formats import Formats
-from logweir.operators.frames import extend, join_back, summarise
-from logweir.operators.joins import join_objects
+from logweir.operators.frames import extend, summarise
+from logweir.operators.joins import join_groups, join_objects
 from logweir.operators.ordered import (
     BLOCK_SECONDS,
     LINE_BLOCK,
@@ -39,8 +39,9 @@ def copied_objects(lines: DataFrame, objects: DataFrame) -> DataFrame:
     # A checksum that ignores order needs no shuffle of the lines and rules most objects out.
     unordered = {"line_count": "count(*)", "checksum": "sum(xxhash64(line) & 16777215)"}
     checksums = checkpointed(summarise(lines, ["uri"], **unordered))
-    repeated = checksums.groupBy(*unordered).count().where("count > 1")
-    suspects = join_objects(lines, join_back(checksums, repeated, list(unordered)).select("uri"))
+    repeated = checkpointed(checksums.groupBy(*unordered).count().where("count > 1"))
+    alike = join_groups(checksums, repeated, list(unordered), "count")
+    suspects = join_objects(lines, alike.select("uri"))
 
     texts = suspects.selectExpr("uri", "line_no", "sha2(line, 256) AS text")
     placed = with_earlier_count(texts, "place", ["uri"], "line_no", LINE_BLOCK)
@@ -51,7 +52,8 @@ def copied_objects(lines: DataFrame, objects: DataFrame) -> DataFrame:
     content = ["line_count", *_FINGERPRINT]
     original = f"min(struct({_DELIVERY_ORDER})).uri"
     groups = summarise(deliveries, content, original_uri=original, group_size="count(*)")
-    copies = join_back(deliveries, groups, content).where("uri <> original_uri")
+    grouped = join_groups(deliveries, checkpointed(groups), content, "group_size")
+    copies = grouped.where("uri <> original_uri")
     return copies.select("uri", "original_uri", "line_count", "group_size")
 
 
@@ -120,6 +122,7 @@ def overlapping_objects(lines: DataFrame) -> DataFrame:
         group_lines="sum(copies)",
         distinct_lines="count(DISTINCT item)",
     )
-    return join_back(members, sizes.join(contents, "group_uri"), ["group_uri"]).selectExpr(
+    totals = checkpointed(sizes.join(contents, "group_uri"))
+    return join_groups(members, totals, "group_uri", "group_size").select(
         "uri", "group_uri", "group_size", "group_lines", "distinct_lines"
     )

@@ -8,11 +8,15 @@ from logweir.functions.syntax import literal
 from logweir.functions.text import trimmed
 from logweir.operators.frames import extend, join_back, summarise
 from logweir.operators.joins import SALTS
+from logweir.session import checkpointed
 
 ENTRIES = (
     "array_remove(transform(split(coalesce(input_file_list, ''), ','), "
     f"entry -> {trimmed('entry')}), '')"
 )
+MAX_GLOBS_PER_KEY = 16
+
+_EVERY_SALT = f"explode(sequence(0L, {SALTS - 1}))"
 _IS_GLOB = "(contains(entry, '*') OR contains(entry, '?'))"
 
 
@@ -64,9 +68,11 @@ def glob_candidates(globs: DataFrame, objects: DataFrame) -> DataFrame:
     """The pairs of an ``entry`` and a ``uri`` that are worth checking, found by an equality join.
 
     A glob's *shape* says how many literal characters each of its path segments starts and ends
-    with. Its *clue* is the text between two of its wildcards that the fewest other globs share.
-    Schedulers fill in a few templates, so the globs under one literal folder have few shapes. Each
-    uri is cut down to the shapes of its own folders, and offers every stretch of a clue's length.
+    with. Schedulers fill in a few templates, so the globs under one literal folder have few shapes.
+    Each uri is cut down to the shapes of its own folders, and meets the globs with the same text.
+
+    Where many globs share that text, each also gets a *clue*: what stands between two of its
+    wildcards and in the fewest other globs. Uris then offer every stretch of a clue's length.
     """
     literal_ends = (
         "if(segment RLIKE '[*?]', array("
@@ -78,38 +84,40 @@ def glob_candidates(globs: DataFrame, objects: DataFrame) -> DataFrame:
         "if(ends IS NULL, segment, concat(left(segment, ends[0]), right(segment, ends[1])))), '/')"
     )
     shaped = extend(
-        _split(_with_clue(globs), "entry"),
+        _split(globs, "entry"),
         shape=f"transform(segments, segment -> {literal_ends})",
         folder="regexp_extract(entry, '^([^*?]*)/')",
-        clue_size="length(clue)",
     )
-    form = ["folder", "shape", "clue_size"]
+    key = f"xxhash64(folder, to_json(shape), {literal_text})"
+    keyed = checkpointed(extend(shaped, key=key))
     # One folder may hold most objects, so its few shapes are repeated and its uris dealt out.
-    shapes = shaped.select(*form, "depth").distinct()
-    shapes = extend(shapes, salt=f"explode(sequence(0L, {SALTS - 1}))")
+    shapes = extend(keyed.select("folder", "depth", "shape").distinct(), salt=_EVERY_SALT)
     folders = "transform(segments, (segment, n) -> array_join(slice(segments, 1, n), '/'))"
     placed = extend(
         _split(objects.select("uri"), "uri"),
         folder=f"explode(array_distinct({folders}))",
         salt=f"pmod(xxhash64(uri), {SALTS})",
     )
-    stretches = "transform(sequence(1, length(uri) + 1), at -> substr(uri, at, clue_size))"
-    cut_uris = placed.join(shapes, ["folder", "depth", "salt"]).selectExpr(
-        "uri",
-        *form,
-        f"{literal_text} AS text",
-        f"explode(if(clue_size = 0, array(''), array_distinct({stretches}))) AS clue",
-    )
-    cut_globs = extend(shaped, text=literal_text)
-    return cut_uris.join(cut_globs, [*form, "text", "clue"]).select("entry", "uri")
+    uris = extend(placed.join(shapes, ["folder", "depth", "salt"]), key=key)
+    crowded = keyed.groupBy("key").count().where(f"count > {MAX_GLOBS_PER_KEY}")
+    if crowded.isEmpty():
+        return uris.join(keyed, "key").select("entry", "uri")
+
+    clued = checkpointed(_with_clue(join_back(keyed, crowded, ["key"], "left_semi")))
+    sizes = extend(clued.selectExpr("key", "length(clue) AS size").distinct(), salt=_EVERY_SALT)
+    stretches = "transform(sequence(1, length(uri) + 1), at -> substr(uri, at, size))"
+    offers = extend(uris.join(sizes, ["key", "salt"]), clue=f"explode(array_distinct({stretches}))")
+    by_clue = offers.where("length(clue) = size").join(clued, ["key", "clue"])
+    by_key = uris.join(join_back(keyed, crowded, ["key"], "left_anti"), "key")
+    return by_key.select("entry", "uri").union(by_clue.select("entry", "uri"))
 
 
 def _with_clue(globs: DataFrame) -> DataFrame:
     inner = "regexp_extract_all(entry, '[*?]([^*?]++)(?=[*?])')"
-    clues = globs.selectExpr("entry", f"explode_outer({inner}) AS clue")
+    clues = globs.selectExpr("entry", "key", f"explode_outer({inner}) AS clue")
     shared = summarise(clues.where("clue IS NOT NULL"), ["clue"], globs="count(*)")
     rarest = "coalesce(min(struct(globs, -length(clue), clue)).clue, '')"
-    return summarise(join_back(clues, shared, ["clue"], "left"), ["entry"], clue=rarest)
+    return summarise(join_back(clues, shared, ["clue"], "left"), ["entry", "key"], clue=rarest)
 
 
 def _split(rows: DataFrame, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from logweir.operators.ordered import with_earlier_count, with_earlier_max, with
 from logweir.operators.overlap import overlap_groups
 from logweir.operators.quantiles import exact_percentiles
 from logweir.session import setting
+from logweir.sources import input_lists
 from logweir.sources.input_lists import glob_candidates, match_globs
 from tests.samples import frame
 from tests.support import physical_plan, rows
@@ -84,7 +85,9 @@ def test_running_values_carry_across_empty_blocks(spark):
     assert rows(counted, "earlier", "highest") == [*enumerate([None, None, 7, 7, 7, 9])]
 
 
-def test_globs_match_like_a_pattern_per_pair(spark):
+@pytest.mark.parametrize("globs_per_key", [0, 16, 999])
+def test_globs_match_like_a_pattern_per_pair(spark, monkeypatch, globs_per_key):
+    monkeypatch.setattr(input_lists, "MAX_GLOBS_PER_KEY", globs_per_key)
     chance = Random(7)
     uris = {"".join(chance.choices("ab/%_![😀", k=size % 7)) for size in range(900)}
     globs = {"".join(chance.choices("ab/%_![**?", k=size % 6)) for size in range(400)}

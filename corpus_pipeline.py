@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of their input. Results pass from stage to stage as Parquet under
-``spark.checkpoint.dir``, so a lost executor never costs more than part of one stage.
+``spark.checkpoint.dir``, so a lost executor never costs more than part of one stage. The first
+stage lowers the session's limit on Arrow batches, for itself and those that follow.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm import jaccard, packing, quality, repeats
-from logweir.llm.corpus import read_table, spread
+from logweir.llm.corpus import read_table, spread, use_small_batches
 from logweir.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, quality_model, tokenizer_file
 from logweir.session import new_work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects; it learns from the folder's labels."""
+    use_small_batches(spark)
     return quality.drop_low_quality(spread(docs), quality_model(spark, sf_dir))
 
 

@@ -90,3 +90,5 @@ def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         cuts = run_offsets(starts // size)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    # A worker may now idle beside those of other stages, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()

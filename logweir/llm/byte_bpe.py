@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import as_binary, as_lists, in_slices, offsets_of, ranges, text_bytes
-from logweir.llm.corpus import gather, texts_of
+from logweir.llm.corpus import gather, texts_of, use_small_batches
 from logweir.llm.word_cache import CACHE_BYTES, ID_LISTS, TASK_BYTES, WordNumbers, spell
 
 # Contractions; runs of letters, digits or other signs, each after at most one space; white space.
@@ -30,7 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A fold costs the square of a word's length, so longer words are merged with a heap instead.
 MAX_FOLDED_BYTES = 128
-BATCH_BYTES = 8 << 20
 
 # While it is folded, a word is an array of cells: an empty one, then one per token. From the
 # highest bits down, a cell holds the rank of merging with the next token, its index, and its token.
@@ -78,10 +77,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, cache_bytes: int = CACHE_BYT
     A null or empty text has no ids. Every row is encoded whole, even if its id is null or
     repeated. Other columns are ignored, and an empty table gives no rows.
 
-    A task has two Python workers with a batch in flight on either side of each, so this sets the
-    session's limit on Arrow batches to ``BATCH_BYTES``.
+    A task has two Python workers, so this calls ``use_small_batches`` on the session.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    use_small_batches(docs.sparkSession)
     numbered = gather(texts_of(docs), TASK_BYTES).mapInArrow(
         partial(_number_words, vocabulary=vocabulary, cache_bytes=cache_bytes),
         "doc_ids array<bigint>, texts array<array<int>>, known int, words array<array<bigint>>",

@@ -15,6 +15,7 @@ TEXT = "coalesce(CAST(text AS STRING), '')"
 
 # Spark keeps track of every pair of tasks in a shuffle, so beyond this, groups share a task.
 MAX_TASKS = 50_000
+BATCH_BYTES = 4 << 20
 
 # Less text than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 256 << 10
@@ -52,6 +53,15 @@ class Size(NamedTuple):
         return max(1, busy, math.ceil(self.bytes / task_bytes))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, pass texts to Python in Arrow batches of at most ``BATCH_BYTES``.
+
+    At Spark's default of 64 MB, the buffers on both sides of each worker take hundreds of megabytes
+    outside the heap, and idle workers hold on to them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def spread(texts: DataFrame) -> DataFrame:
     """Deal a small table out anew if it lies in so few partitions that most cores would idle."""
     if estimated_bytes(texts) > _SMALL_TABLE_BYTES:

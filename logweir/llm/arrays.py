@@ -83,12 +83,17 @@ def multipliers(purpose: str, count: int) -> np.ndarray:
     return np.frombuffer(hashlib.shake_128(purpose.encode()).digest(8 * count), "<u8") | 1
 
 
+def release_memory() -> None:
+    """Hand back what earlier tasks of this worker have freed, and the allocators would keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Batches cut between rows, so that each holds at most ``size`` bytes and one more text."""
     for batch in batches:
+        release_memory()
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = run_offsets(starts // size)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
-    # A worker may now idle beside those of other stages, and Arrow would keep what it has freed.
-    pa.default_memory_pool().release_unused()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from logweir.llm.arrays import as_binary, in_slices, offsets_of, owners_of, ranges
+from logweir.llm.arrays import as_binary, in_slices, offsets_of, owners_of, ranges, release_memory
 from logweir.llm.corpus import deal, gather, texts_of
 from logweir.llm.word_cache import CACHE_BYTES, ID_LISTS, TASK_BYTES, WordNumbers, spell
 from logweir.operators.frames import summarise
@@ -138,6 +138,7 @@ class BestFit:
 
 
 def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
     current = None
     for batch in batches:
         lengths = batch["row"].field("length").to_pylist()

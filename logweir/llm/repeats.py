@@ -31,6 +31,7 @@ from logweir.llm.arrays import (
     distinct_rows,
     elements,
     offsets_of,
+    release_memory,
     run_offsets,
     text_bytes,
 )
@@ -110,6 +111,7 @@ class _Block:
     """The texts of one block and their phrases, laid out alike whenever it is read."""
 
     def __init__(self, rows: pa.Table, parsing: Parsing, shards: int):
+        release_memory()
         self.rows = rows.sort_by([("owner", "ascending"), ("text", "ascending")])
         self.parsing = parsing
         data, offsets = text_bytes(self.rows["text"])

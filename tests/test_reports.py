@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from logweir.reports import drift, lifetimes, traffic, viewers
+from logweir.reports import deliveries, drift, lifetimes, traffic, viewers
 from logweir.session import setting
 from tests.samples import NOON, frame, request
 from tests.support import rows
@@ -107,3 +107,12 @@ def test_drift_measures_shifted_shares_and_names_new_values(stored):
         ("akamai", 4, 4, 0.5, 2, 2, "b"),
         ("raiway", 0, 1, None, 1, 1, "-"),
     ]
+
+
+def test_a_gap_is_longer_than_three_times_its_folders_median(spark):
+    feeds = {"a/": (0, 10, 10.0004, 20, 30, 60, 90.001), "A/": (5, 900), "": (0, 1, 86_400)}
+    objects = [(f"{feed}{time}.gz", 1, at(time)) for feed in feeds for time in feeds[feed]]
+    assert rows(deliveries.gaps(frame(spark, "log_objects", objects))) == [
+        ("", at(1), at(86_400), 86_399_000, 1000),
+        ("a/", at(60), at(90.001), 30_001, 10_000),
+    ]

@@ -7,9 +7,10 @@ from random import Random
 
 import pytest
 
+from logweir.queries.audits import delivery_gaps
 from logweir.reports import deliveries, drift, lifetimes, traffic, viewers
 from logweir.session import setting
-from tests.samples import NOON, frame, request
+from tests.samples import NOON, frame, request, write_folder
 from tests.support import rows
 
 MIDNIGHT = 12 * 3600
@@ -116,3 +117,10 @@ def test_a_gap_is_longer_than_three_times_its_folders_median(spark):
         ("", at(1), at(86_400), 86_399_000, 1000),
         ("a/", at(60), at(90.001), 30_001, 10_000),
     ]
+
+
+def test_gaps_are_found_in_the_listing_of_a_data_folder(spark, tmp_path):
+    objects = [(f"feed/{time}.gz", 0, at(time)) for time in (0, 60, 120, 3600)]
+    found = delivery_gaps(spark, write_folder(tmp_path, log_objects=objects))
+    assert found.columns == ["folder", "gap_start", "gap_end", "gap_ms", "usual_gap_ms"]
+    assert rows(found) == [("feed/", at(120), at(3600), 3_480_000, 60_000)]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 1 << 20
 
 
 def build_session(
@@ -87,3 +89,14 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the jobs of a block pass rows to Python in batches of about ``SMALL_BATCH_BYTES``.
+
+    Long rows otherwise fill batches of 64 MB. Each worker holds several copies of those, and keeps
+    the memory afterwards. Where blocks overlap, only the first one restores the setting.
+    """
+    if spark.conf.get(BATCH_SETTING, None) == str(SMALL_BATCH_BYTES):
+        return nullcontext()
+    return setting(spark, BATCH_SETTING, SMALL_BATCH_BYTES)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from logweir.session import checkpointed
+from logweir.session import checkpointed, small_batches
 from logweir.task_files import TaskFiles
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -29,7 +29,8 @@ def write_gzip_text(lines: DataFrame) -> DataFrame:
     ended = lines.selectExpr("path", r"binary(concat(text, '\n')) AS text")
     members = ended.mapInArrow(_pack, "path string, member binary")
     ordered = members.repartition("path").sortWithinPartitions("path")
-    return checkpointed(ordered.mapInArrow(_write, "path string, size bigint"))
+    with small_batches(lines.sparkSession):
+        return checkpointed(ordered.mapInArrow(_write, "path string, size bigint"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

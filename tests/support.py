@@ -80,3 +80,14 @@ def stop_at_call(monkeypatch, target: object, method: str, number: int) -> None:
         return original(*arguments, **options)
 
     monkeypatch.setattr(target, method, stopping)
+
+
+def refusing_large_batches(step: Callable, limit: int = 4 << 20) -> Callable:
+    """A function for ``mapInArrow`` that fails if it is given a batch of over ``limit`` bytes."""
+
+    def checked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > limit:
+            raise MemoryError(f"a batch of {batch.nbytes:,} bytes")
+        return batch
+
+    return lambda *arguments: step(*arguments[:-1], map(checked, arguments[-1]))

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 from threading import Barrier
 
 import pytest
@@ -16,11 +17,12 @@ from logweir.operators.classify import classify_lines
 from logweir.operators.frames import constant_rows, extend
 from logweir.operators.parse import field_values
 from logweir.session import setting
+from logweir.sinks import gzip_text
 from logweir.sinks.unclassified import UnclassifiedExport
 from logweir.sinks.versioned import ConcurrentRewrite, Step, VersionedTable, partition_of
 from logweir.sinks.warehouse import DESTINATION, MissingTable, Warehouse
 from tests.samples import RUN_TIME, frame, log_line, numbered, request, uri
-from tests.support import rows
+from tests.support import refusing_large_batches, rows
 
 
 @pytest.fixture
@@ -154,3 +156,16 @@ def test_only_the_caller_decides_the_number_of_files(spark, sample, tmp_path, sh
     assert endings == [f"{shard:04d}-of-{shards:04d}.txt.gz" for shard in range(shards)]
     assert export.read(sample.formats).count() == count
     assert spark.read.text(f"{tmp_path}/akamai/*").count() == count
+
+
+def test_a_large_gzip_file_passes_through_python_in_small_batches(spark, tmp_path, monkeypatch):
+    for step in ("_pack", "_write"):
+        monkeypatch.setattr(gzip_text, step, refusing_large_batches(getattr(gzip_text, step)))
+    chance, file = Random(4), tmp_path / "large.gz"
+    texts = [chance.randbytes(5000).hex() for _ in range(2000)]
+    lines = frame(spark, "log_lines", numbered({str(file): texts})).coalesce(1)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "64m"):
+        written = gzip_text.write_gzip_text(lines.selectExpr("uri AS path", "line AS text"))
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+    assert rows(written) == [(str(file), file.stat().st_size)]
+    assert sorted(gzip.decompress(file.read_bytes()).decode().splitlines()) == sorted(texts)

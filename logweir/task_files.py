@@ -6,6 +6,7 @@ output themselves. Arrow reaches the same stores: local and network disks, HDFS,
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import uuid
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _STORE_AND_PATH = re.compile(r"(file:(?://(?=/))?|[a-z][a-z0-9+.-]*://[^/]*|)(.*)", re.DOTALL)
 # Hadoop keeps a checksum beside each file that it writes to a disk, and never lists it.
 _CHECKSUM = re.compile(r"\..+\.crc", re.DOTALL)
+_ANY_NAME = re.compile(".*", re.DOTALL)
 
 
 class TaskFiles:
@@ -63,20 +65,20 @@ class TaskFiles:
 
     def _matches(self, folder: str, names: list[str]) -> Iterator[tuple[str, fs.FileInfo]]:
         wanted = re.escape(names[0]).replace(r"\*", ".*").replace(r"\?", ".")
-        for entry in self._listing(folder):
-            if re.fullmatch(wanted, entry.base_name, re.DOTALL):
-                path = f"{folder}/{entry.base_name}"
-                yield from self._matches(path, names[1:]) if names[1:] else [(path, entry)]
-
-    def _listing(self, folder: str) -> list[fs.FileInfo]:
+        for entry in self._listing(folder, re.compile(wanted, re.DOTALL)):
+            path = f"{folder}/{entry.base_name}"
+            yield from self._matches(path, names[1:]) if names[1:] else [(path, entry)]
+
+    def _listing(self, folder: str, wanted: re.Pattern = _ANY_NAME) -> Iterator[fs.FileInfo]:
+        """A disk gives its entries one by one. Arrow lists a folder of another store only whole."""
+        files, inner = self._locate(folder)
+        inner = inner or "/"
+        if isinstance(files, fs.LocalFileSystem):
+            return _disk_entries(files, inner, wanted)
         if self._last_listing[0] != folder:
-            files, inner = self._locate(folder)
-            is_folder = files.get_file_info(inner or "/").type == fs.FileType.Directory
-            found = files.get_file_info(fs.FileSelector(inner or "/")) if is_folder else []
-            if isinstance(files, fs.LocalFileSystem):
-                found = [entry for entry in found if not _CHECKSUM.fullmatch(entry.base_name)]
+            found = files.get_file_info(fs.FileSelector(inner)) if _is_folder(files, inner) else []
             self._last_listing = folder, found
-        return self._last_listing[1]
+        return (entry for entry in self._last_listing[1] if wanted.fullmatch(entry.base_name))
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         store, rest = _STORE_AND_PATH.fullmatch(path).groups()
@@ -85,3 +87,18 @@ class TaskFiles:
             self._stores[store] = fs.FileSystem.from_uri(f"{uri}/")
         files, base = self._stores[store]
         return files, base.rstrip("/") + rest
+
+
+def _is_folder(files: fs.FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type == fs.FileType.Directory
+
+
+def _disk_entries(files: fs.FileSystem, folder: str, wanted: re.Pattern) -> Iterator[fs.FileInfo]:
+    if not _is_folder(files, folder):
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if wanted.fullmatch(entry.name) and not _CHECKSUM.fullmatch(entry.name):
+                found = files.get_file_info(entry.path)
+                if found.type != fs.FileType.NotFound:
+                    yield found

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 import zlib
 from contextlib import suppress
 from random import Random
@@ -13,6 +14,7 @@ import pytest
 from logweir.operators.frames import summarise
 from logweir.queries.lines import read_gzip_objects
 from logweir.sources import gzip_bytes, log_files
+from logweir.task_files import TaskFiles
 from tests.samples import frame, numbered, packed, write_gzip
 from tests.support import rows
 
@@ -120,3 +122,32 @@ def test_only_the_lines_of_a_large_file_are_spread_over_tasks(spark, tmp_path, s
     lines = lines.selectExpr("*", "spark_partition_id() AS task")
     spread = summarise(lines, ["uri"], lines="count(*)", is_spread="count(DISTINCT task) > 1")
     assert rows(spread) == [(files[0], 12_000, True), (files[1], 99, False)]
+
+
+@pytest.mark.parametrize("listing, ending", [(TaskFiles.glob, "/*.gz"), (TaskFiles.walk, "")])
+def test_a_folder_is_listed_without_holding_its_entries(tmp_path, listing, ending):
+    for number in range(10_000):
+        (tmp_path / f"{number}.gz").touch()
+    tracemalloc.start()
+    try:
+        count = sum(1 for _ in listing(TaskFiles(), f"{tmp_path}{ending}"))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == 10_000
+    assert peak_bytes < 100_000
+
+
+def test_listings_follow_links_but_leave_out_broken_ones_and_checksums(tmp_path):
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "a").write_text("abc")
+    (tmp_path / "d" / ".a.crc").touch()
+    for name, target in {"file": "d/a", "folder": "d", "broken": "absent"}.items():
+        (tmp_path / name).symlink_to(target)
+
+    def sizes(listing):
+        return {path.removeprefix(f"{tmp_path}/"): found.size for path, found in listing}
+
+    assert sizes(TaskFiles().glob(f"{tmp_path}/*")) == {"d": None, "file": 3, "folder": None}
+    assert sizes(TaskFiles().glob(f"{tmp_path}/*/*")) == {"d/a": 3, "folder/a": 3}
+    assert sizes(TaskFiles().walk(str(tmp_path))) == {"d/a": 3, "file": 3, "folder/a": 3}

@@ -63,7 +63,9 @@ def _touched_folders(table: VersionedTable, spans: DataFrame) -> Folders:
     reaches = spans.selectExpr(
         *_VIEWER, f"session_start - {PAUSE} AS since", f"session_end + {PAUSE} AS until"
     )
-    bounds = reaches.selectExpr(slot_number("since", 3600), "string(date(until))").distinct()
+    # Days are compared as text, in which a day after year 9999 would come first.
+    last_day = "string(least(date(until), DATE '9999-12-31'))"
+    bounds = reaches.selectExpr(slot_number("since", 3600), last_day).distinct()
     reached = collect_at_most(bounds, MAX_PARTITIONS, "hours")
     nearby = table.folders(
         lambda place: any(place[0] <= day and hour <= int(place[1]) for hour, day in reached)

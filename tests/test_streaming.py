@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
 import pyarrow as pa
@@ -130,6 +130,18 @@ def test_late_line_unites_sessions_across_midnight(spark, feed, sample):
     ]
 
 
+def test_a_session_is_extended_in_the_last_minutes_of_year_9999(spark, feed, sample):
+    table = sessions.session_table(spark, feed.output)
+    formats, rules = sample.formats, sample.rules()
+    job = sessions.track_sessions(feed.stream(), formats, rules, table, feed.checkpoint)
+    times = [datetime(9999, 12, 31, 23, minute) for minute in (50, 55)]
+    for time in times:
+        feed.deliver(job, [log_line(time=time)])
+    assert rows(table.read(), "string(session_start)", "string(session_end)", "requests") == [
+        (*map(str, times), 2)
+    ]
+
+
 def test_a_batch_leaves_the_files_of_ended_sessions_alone(spark, feed, sample):
     table = sessions.session_table(spark, feed.output)
     formats, rules = sample.formats, sample.rules()
